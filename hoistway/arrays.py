@@ -12,7 +12,9 @@ import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame
 
-_SUM_FAN_IN = 32
+_MERGE_FAN_IN = 32
+
+Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def map_to_arrays(df: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterable]) -> RDD:
@@ -29,12 +31,22 @@ def map_to_arrays(df: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], I
     return df.mapInArrow(packed, "item binary").rdd.map(lambda row: pickle.loads(row.item))
 
 
-def tree_sum(arrays: RDD) -> np.ndarray:
-    """The sum of equally shaped arrays. No process receives more than a few dozen of them."""
-    levels = math.ceil(math.log(max(arrays.getNumPartitions(), 2), _SUM_FAN_IN))
+def tree_merge(parts: RDD, merge: Merge) -> np.ndarray | None:
+    """Merge all parts, if there are any. No process receives more than a few dozen of them."""
+
+    def merge_present(left: np.ndarray | None, right: np.ndarray | None) -> np.ndarray | None:
+        if left is None or right is None:
+            return right if left is None else left
+        return merge(left, right)
+
+    levels = math.ceil(math.log(max(parts.getNumPartitions(), 2), _MERGE_FAN_IN))
     if levels == 1:
-        return arrays.reduce(operator.add)
-    return arrays.treeReduce(operator.add, levels)
+        return parts.fold(None, merge_present)
+    return parts.treeAggregate(None, merge_present, merge_present, levels)
+
+
+def tree_sum(arrays: RDD) -> np.ndarray | None:
+    return tree_merge(arrays, operator.add)
 
 
 def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:

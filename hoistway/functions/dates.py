@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hoistway.functions.names import ColumnOrName, column
+from hoistway.functions.values import array_literal
 
 # Spark's parsers forgive padding and partial dates, so the shape of the text is checked first.
 _ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
@@ -17,6 +18,10 @@ _SHORT_YEAR = r"\A[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}\z"
 # Two-digit years from this one up belong to the 1900s, as in POSIX.
 CENTURY_PIVOT = 69
 
+MONTH_NAMES = (
+    "January February March April May June July August September October November December".split()
+)
+
 
 def parse_timestamp(
     text: ColumnOrName, formats: Sequence[str] = (), *, strict: bool = False
@@ -41,15 +46,15 @@ def parse_timestamp(
 def parse_date(text: ColumnOrName, *, pivot: int = CENTURY_PIVOT, strict: bool = False) -> Column:
     """Read a date like '01-Apr-23'. Other text gives null, or fails the job if `strict` is set."""
     source = column(text)
-    in_2000s = F.when(source.rlike(_SHORT_YEAR), F.try_to_date(source, "d-MMM-yy"))
-    centuries_back = (F.year(in_2000s) >= 2000 + pivot).cast("int")
-    parsed = F.add_months(in_2000s, -1200 * centuries_back)
+    century = F.when(F.right(source, F.lit(2)) >= f"{pivot:02d}", "19").otherwise("20")
+    in_full = F.overlay(source, century, F.length(source) - 1, 0)
+    parsed = F.when(source.rlike(_SHORT_YEAR), F.try_to_date(in_full, "d-MMM-yyyy"))
     return _or_fail(parsed, source) if strict else parsed
 
 
 def month_name(month: ColumnOrName) -> Column:
     """The full English name of month 1 to 12."""
-    return F.date_format(F.make_date(F.lit(2000), column(month), F.lit(15)), "MMMM")
+    return F.get(array_literal(MONTH_NAMES, "string"), column(month) - 1)
 
 
 def date_parts(date: ColumnOrName) -> dict[str, Column]:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from hoistway.functions.names import column
 from hoistway.functions.values import array_literal, category_ordinal
-from hoistway.ml.log_loss import fit_tasks
+from hoistway.ml.blocks import spread_for_fit
 from hoistway.ml.logistic import MAX_CLASSES
 from hoistway.ml.scaling import Features, feature_vector
 from hoistway.operators.bounds import bounded_rows
+from hoistway.storage import checkpoint
 
 
 class ForestClassifier(Estimator):
@@ -29,9 +30,10 @@ class ForestClassifier(Estimator):
         self.trees, self.max_depth, self.seed = trees, max_depth, seed
 
     def _fit(self, dataset: DataFrame) -> ForestModel:
-        rows = dataset.select(
+        labelled = dataset.select(
             feature_vector(self.features).alias("features"), column(self.label).alias("label")
         ).where(F.col("label").isNotNull())
+        rows = checkpoint(labelled)
         label_type = rows.schema["label"].dataType.simpleString()
         per_class = rows.groupBy("label").agg(
             F.count("*").alias("n_rows"), F.max(F.size("features")).alias("width")
@@ -42,8 +44,7 @@ class ForestClassifier(Estimator):
             return ForestModel(self.features, label_type, classes, None)
 
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-        tasks = fit_tasks(rows, sum(row.n_rows for row in found), found[0].width)
-        examples = rows.repartition(tasks).select(
+        examples = spread_for_fit(rows, sum(row.n_rows for row in found), found[0].width).select(
             _as_vector("features").alias("_vector"),
             category_ordinal("label", classes).cast("double").alias("_class", metadata=nominal),
         )

@@ -1,87 +1,74 @@
-"""The log loss and its gradient for many logistic models, from one pass over cached rows."""
+"""Passes over training blocks that serve many logistic models at once.
+
+`weights` are indexed by model, class and feature, with the intercept last, and `subsets` gives
+the subset of the rows that each model learns from.
+"""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from typing import Self
 
 import numpy as np
-import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
-
-from hoistway.arrays import map_to_arrays, to_matrix, to_membership, tree_sum
+from pyspark import RDD
 
-# Blocks of this height keep the scores of a few hundred models in the processor's cache.
-_BLOCK_ROWS = 512
-_PARTITION_BYTES = 128 << 20
+from hoistway.arrays import tree_sum
 
 # Smaller exponents give subnormal floats, which add nothing and slow the arithmetic down.
 _LOWEST_EXPONENT = -60.0
 
 
-class TrainingBlocks:
-    """Training rows as dense single-precision blocks, cached on the executors while in use.
+def centred_blocks(blocks: RDD, centre: np.ndarray) -> RDD:
+    """Blocks for the passes below: less `centre`, in single precision, and with a column of 1."""
 
-    `rows` has `features`, a class number `label` and the row's `subsets`. Features are stored less
-    `centre` and followed by a 1 for the intercept. A lost block is rebuilt from `rows`.
-    """
+    def convert(block: tuple) -> tuple:
+        raw, member, labels = block
+        features = np.ones((len(raw), len(centre) + 1), dtype=np.float32)
+        features[:, :-1] = raw - centre
+        if not np.isfinite(features).all():
+            raise ValueError("Features must be finite numbers; fill or drop the others")
+        return features, member, labels
+
+    return blocks.map(convert)
 
-    def __init__(self, rows: DataFrame, n_rows: int, n_subsets: int, centre: np.ndarray):
-        def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            for batch in batches:
-                for start in range(0, len(batch), _BLOCK_ROWS):
-                    part = batch.slice(start, _BLOCK_ROWS)
-                    features = np.ones((len(part), len(centre) + 1), dtype=np.float32)
-                    features[:, :-1] = to_matrix(part["features"], len(centre)) - centre
-                    if not np.isfinite(features).all():
-                        raise ValueError("Features must be finite numbers; fill or drop the others")
-                    member = to_membership(part["subsets"], n_subsets).T.copy()
-                    yield features, part["label"].to_numpy(), member
-
-        blocks = map_to_arrays(rows.repartition(fit_tasks(rows, n_rows, len(centre))), to_blocks)
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._blocks.unpersist()
-
-    def log_loss(
-        self, weights: np.ndarray, subsets: np.ndarray, targets: np.ndarray | None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each model's summed loss over its subset, and the gradients, shaped like `weights`.
-
-        `weights` is indexed by model, class and feature. With `targets`, every model has a single
-        row of weights and tells its target class from the rest.
-        """
-        shared = self._blocks.context.broadcast(weights.astype(np.float32))
-
-        def partial_sums(blocks: Iterator[tuple]) -> Iterator[np.ndarray]:
-            n_models, n_classes, width = shared.value.shape
-            stacked = shared.value.reshape(-1, width)
-            loss, gradient = np.zeros(n_models), np.zeros(stacked.shape)
-            for features, labels, member in blocks:
-                scores, counted = stacked @ features.T, member[subsets].astype(np.float32)
-                if targets is None:
-                    loss += _softmax_loss(scores.reshape(n_models, n_classes, -1), labels, counted)
-                else:
-                    loss += _binary_loss(scores, labels == targets[:, None], counted)
-                gradient += scores @ features
-            yield np.concatenate([loss, gradient.ravel()])
-
-        total = tree_sum(self._blocks.mapPartitions(partial_sums))
-        shared.destroy()
-        return total[: len(weights)], total[len(weights) :].reshape(weights.shape)
-
-
-def fit_tasks(rows: DataFrame, n_rows: int, width: int) -> int:
-    """Partitions for an iterative fit: all cores if there is work for them, and none too large."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    by_memory = math.ceil(4 * n_rows * (width + 1) / _PARTITION_BYTES)
-    return max(1, by_memory, min(cores, math.ceil(n_rows / _BLOCK_ROWS)))
+
+def log_loss(
+    blocks: RDD, weights: np.ndarray, subsets: np.ndarray, targets: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each model's summed loss over its subset, and the gradients, shaped like `weights`.
+
+    With `targets`, every model has one row of weights and tells its target class from the rest.
+    """
+    shared = blocks.context.broadcast(weights.astype(np.float32))
+
+    def partial_sums(own_blocks: Iterator[tuple]) -> Iterator[np.ndarray]:
+        n_models, n_classes, width = shared.value.shape
+        stacked = shared.value.reshape(-1, width)
+        loss, gradient = np.zeros(n_models), np.zeros(stacked.shape)
+        for features, member, labels in own_blocks:
+            scores, counted = stacked @ features.T, member[subsets].astype(np.float32)
+            if targets is None:
+                loss += _softmax_loss(scores.reshape(n_models, n_classes, -1), labels, counted)
+            else:
+                loss += _binary_loss(scores, labels == targets[:, None], counted)
+            gradient += scores @ features
+        yield np.concatenate([loss, gradient.ravel()])
+
+    total = tree_sum(blocks.mapPartitions(partial_sums))
+    shared.destroy()
+    return total[: len(weights)], total[len(weights) :].reshape(weights.shape)
+
+
+def held_out_hits(blocks: RDD, weights: np.ndarray, subsets: np.ndarray) -> np.ndarray:
+    """Per model, the rows outside its subset and how many of them its highest score gets right."""
+
+    def count(block: tuple) -> np.ndarray:
+        features, member, labels = block
+        scores = features @ weights.reshape(-1, weights.shape[2]).T
+        right = scores.reshape(len(features), *weights.shape[:2]).argmax(axis=2).T == labels
+        outside = ~member[subsets]
+        return np.stack([outside.sum(axis=1), (outside & right).sum(axis=1)], axis=1)
+
+    return tree_sum(blocks.map(count))
 
 
 def _softmax_loss(scores: np.ndarray, labels: np.ndarray, counted: np.ndarray) -> np.ndarray:

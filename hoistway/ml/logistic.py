@@ -8,19 +8,22 @@ its own scaling: scalers are affine, so they are folded into the weights and tas
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD
 from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoistway.functions.names import column
 from hoistway.functions.values import category_ordinal
+from hoistway.ml.blocks import cached, spread_for_fit, to_blocks
 from hoistway.ml.descent import minimize_together
-from hoistway.ml.log_loss import TrainingBlocks
+from hoistway.ml.log_loss import centred_blocks, held_out_hits, log_loss
 from hoistway.ml.logistic_model import MODES, LogisticModel
-from hoistway.ml.scaling import Branch, Features, as_affine, feature_vector, standard
-from hoistway.ml.statistics import SubsetStatistics, require_cells, scatter_matrices
+from hoistway.ml.scaling import Branch, Features, Transform, as_affine, feature_vector, standard
+from hoistway.ml.statistics import SubsetStatistics, require_cells
 from hoistway.operators.bounds import bounded_rows
 
 MAX_CLASSES = 10_000
@@ -32,6 +35,31 @@ _WEIGHTS_PER_PASS = 1 << 21
 _NEVER = -1e30
 
 
+class SubsetFit(NamedTuple):
+    """A model, the number of rows outside its subset, and how many of these it predicts right."""
+
+    model: LogisticModel
+    n_held_out: int
+    n_correct: int
+
+
+class _Census(NamedTuple):
+    label_type: str
+    classes: list
+    class_sizes: np.ndarray
+    width: int
+
+
+class _TrainingSet(NamedTuple):
+    """Centred blocks. The mean and covariance of the largest subset orient the search of all."""
+
+    census: _Census
+    transforms: list[list[Transform]]
+    centre: np.ndarray
+    covariance: np.ndarray
+    blocks: RDD
+
+
 class LogisticClassifier(Estimator):
     """Scales the features by `branches`, then minimises log loss plus half the squared weights.
 
@@ -56,76 +84,50 @@ class LogisticClassifier(Estimator):
         self.max_iterations, self.tolerance = max_iterations, tolerance
 
     def _fit(self, dataset: DataFrame) -> LogisticModel:
-        return self.fit_subsets(dataset, F.array(F.lit(0)), 1)[0]
+        return self.fit_subsets(dataset, F.array(F.lit(0)), 1)[0].model
 
-    def fit_subsets(self, df: DataFrame, subsets: Column, n_subsets: int) -> list[LogisticModel]:
-        """One model per subset. `subsets` gives the numbers of those that a row belongs to."""
+    def fit_subsets(self, df: DataFrame, subsets: Column, n_subsets: int) -> list[SubsetFit]:
+        """One fit per subset. `subsets` gives the numbers of those that a row belongs to."""
         rows = df.select(
             feature_vector(self.features).alias("features"),
-            column(self.label).alias("label"),
             subsets.alias("subsets"),
-        ).where(F.col("label").isNotNull() & (F.size("subsets") > 0))
-        classes, class_sizes = _class_sizes(rows, n_subsets)
-        label_type = rows.schema["label"].dataType.simpleString()
-        if not classes:
-            return [LogisticModel.untrained(self.features, self.mode, label_type)] * n_subsets
-
-        statistics = SubsetStatistics(rows, n_subsets)
-        transforms = [[fit(statistics, s) for fit in self.branches] for s in range(n_subsets)]
-        weights_per_model = len(classes) * (len(as_affine(transforms[0])[1]) + 1)
-        require_cells(n_subsets * weights_per_model, "models")
-        centre, covariance = _shape_of_largest(statistics, class_sizes.sum(axis=1))
-        numbered = rows.withColumn("label", category_ordinal("label", classes))
-
-        models = []
-        group_size = max(1, _WEIGHTS_PER_PASS // weights_per_model)
-        with TrainingBlocks(numbered, class_sizes.sum(axis=1).max(), n_subsets, centre) as blocks:
-            for first in range(0, n_subsets, group_size):
-                group = np.arange(first, min(first + group_size, n_subsets))
-                matrices = np.stack([as_affine(transforms[s])[0] for s in group])
-                fitted = self._solve(blocks, group, matrices, covariance, class_sizes[group])
-                for subset, solution in zip(group, fitted):
-                    matrix, offset = as_affine(transforms[subset])
-                    present = class_sizes[subset] > 0
-                    weights = solution[present, :-1]
-                    intercepts = solution[present, -1] - weights @ (centre @ matrix + offset)
-                    if self.mode == "multinomial" and present.any():
-                        intercepts -= intercepts.mean()
-                    known = [name for name, occurs in zip(classes, present) if occurs]
-                    models.append(
-                        LogisticModel(
-                            self.features,
-                            self.mode,
-                            label_type,
-                            known,
-                            transforms[subset],
-                            weights,
-                            intercepts,
-                        )
-                    )
-        return models
-
-    def _solve(
-        self,
-        blocks: TrainingBlocks,
-        subsets: np.ndarray,
-        matrices: np.ndarray,
-        covariance: np.ndarray,
-        class_sizes: np.ndarray,
-    ) -> np.ndarray:
-        """Per subset and class, the weights of the scaled features and the score at the centre.
-
-        The search runs in coordinates in which the features are uncorrelated and the curvature is
-        about 1. That changes no minimum, and saves most of the passes.
+            column(self.label).alias("label"),
+        ).where(F.col("label").isNotNull())
+        census = _take_census(rows, n_subsets)
+        if not census.classes:
+            untrained = LogisticModel.untrained(self.features, self.mode, census.label_type)
+            return [SubsetFit(untrained, 0, 0)] * n_subsets
+
+        sizes = census.class_sizes.sum(axis=1)
+        largest = int(sizes.argmax())
+        numbered = rows.withColumn("label", category_ordinal("label", census.classes))
+        spread = spread_for_fit(numbered, sizes[largest], census.width)
+        with cached(to_blocks(spread, n_subsets)) as raw:
+            statistics = SubsetStatistics(rows, raw, n_subsets)
+            transforms = [[fit(statistics, s) for fit in self.branches] for s in range(n_subsets)]
+            centre, covariance = statistics.mean[largest], statistics.covariance_of([largest])[0]
+            weights_per_model = len(census.classes) * (len(as_affine(transforms[0])[1]) + 1)
+            require_cells(n_subsets * weights_per_model, "models")
+            group_size = max(1, _WEIGHTS_PER_PASS // weights_per_model)
+            groups = np.split(np.arange(n_subsets), range(group_size, n_subsets, group_size))
+            with cached(centred_blocks(raw, centre)) as blocks:
+                data = _TrainingSet(census, transforms, centre, covariance, blocks)
+                return [fit for group in groups for fit in self._fit_group(data, group)]
+
+    def _fit_group(self, data: _TrainingSet, subsets: np.ndarray) -> list[SubsetFit]:
+        """Search in coordinates in which features are uncorrelated and the curvature is about 1.
+
+        That moves no minimum, since the penalty ignores rotations, and it saves most of the passes.
         """
         one_vs_rest = self.mode == "one_vs_rest"
-        n_subsets, n_classes = class_sizes.shape
-        variances, rotations = np.linalg.eigh(matrices.mT @ covariance @ matrices)
+        class_sizes = data.census.class_sizes[subsets]
+        matrices = np.stack([as_affine(data.transforms[subset])[0] for subset in subsets])
+        variances, rotations = np.linalg.eigh(matrices.mT @ data.covariance @ matrices)
         to_raw = _with_intercept(matrices @ rotations)
         unit, intercepts = _starting_frame(variances, class_sizes, one_vs_rest)
-        n_problems = n_subsets * n_classes if one_vs_rest else n_subsets
-        subset_of = np.repeat(subsets, n_problems // n_subsets)
-        target_of = np.tile(np.arange(n_classes), n_subsets)
+        n_problems = class_sizes.size if one_vs_rest else len(subsets)
+        subset_of = np.repeat(subsets, n_problems // len(subsets))
+        target_of = np.tile(np.arange(class_sizes.shape[1]), len(subsets))
 
         def unpack(points: np.ndarray) -> np.ndarray:
             rotated = points.reshape(unit.shape) * unit
@@ -135,18 +137,37 @@ class LogisticClassifier(Estimator):
         def objective(points: np.ndarray, running: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             rotated = unpack(points)
             raw = (rotated @ to_raw.mT).reshape(n_problems, -1, to_raw.shape[1])
+            targets = target_of[running] if one_vs_rest else None
             loss, slope = np.zeros(n_problems), np.zeros_like(raw)
-            loss[running], slope[running] = blocks.log_loss(
-                raw[running], subset_of[running], target_of[running] if one_vs_rest else None
+            loss[running], slope[running] = log_loss(
+                data.blocks, raw[running], subset_of[running], targets
             )
             rotated[..., -1] = 0
             penalty = (rotated**2).reshape(n_problems, -1).sum(axis=1) / 2
-            gradient = (slope.reshape(n_subsets, n_classes, -1) @ to_raw + rotated) * unit
+            gradient = (slope.reshape(*class_sizes.shape, -1) @ to_raw + rotated) * unit
             return loss + penalty, gradient.reshape(n_problems, -1)
 
         start = np.zeros_like(unit).reshape(n_problems, -1)
-        best = minimize_together(objective, start, self.max_iterations, self.tolerance)
-        return unpack(best) @ _with_intercept(rotations).mT
+        best = unpack(minimize_together(objective, start, self.max_iterations, self.tolerance))
+        hits = held_out_hits(data.blocks, best @ to_raw.mT, subsets).tolist()
+        return [
+            SubsetFit(self._model(data, subset, solution), *counts)
+            for subset, solution, counts in zip(subsets, best @ _with_intercept(rotations).mT, hits)
+        ]
+
+    def _model(self, data: _TrainingSet, subset: int, solution: np.ndarray) -> LogisticModel:
+        """`solution` has each class's weights for the scaled features, and its central score."""
+        census, transforms = data.census, data.transforms[subset]
+        present = census.class_sizes[subset] > 0
+        matrix, offset = as_affine(transforms)
+        weights = solution[present, :-1]
+        intercepts = solution[present, -1] - weights @ (data.centre @ matrix + offset)
+        if self.mode == "multinomial" and present.any():
+            intercepts -= intercepts.mean()
+        classes = [name for name, occurs in zip(census.classes, present) if occurs]
+        return LogisticModel(
+            self.features, self.mode, census.label_type, classes, transforms, weights, intercepts
+        )
 
 
 def logistic_regression(
@@ -156,27 +177,22 @@ def logistic_regression(
     return LogisticClassifier(features, label, mode, **settings).fit(df)
 
 
-def _class_sizes(rows: DataFrame, n_subsets: int) -> tuple[list, np.ndarray]:
-    """The sorted classes, and the number of rows per subset and class."""
-    counted = rows.select(F.explode("subsets").alias("subset"), "label").groupBy("subset", "label")
-    found = bounded_rows(counted.count(), MAX_CLASSES * n_subsets, "classes in all subsets")
-    classes = sorted({label for _, label, _ in found})
+def _take_census(rows: DataFrame, n_subsets: int) -> _Census:
+    """The sorted classes, the number of rows per subset and class, and the number of features."""
+    counts = (
+        rows.select(F.size("features").alias("width"), "subsets", "label")
+        .withColumn("subset", F.explode("subsets"))
+        .groupBy("subset", "label")
+        .agg(F.count("*").alias("size"), F.max("width").alias("width"))
+    )
+    found = bounded_rows(counts, MAX_CLASSES * n_subsets, "classes in all subsets")
+    classes = sorted({row.label for row in found})
     place = {label: index for index, label in enumerate(classes)}
     sizes = np.zeros((n_subsets, len(classes)), dtype=np.int64)
-    for subset, label, size in found:
-        sizes[subset, place[label]] = size
-    return classes, sizes
-
-
-def _shape_of_largest(
-    statistics: SubsetStatistics, sizes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and covariance of the largest subset, which set the search's coordinates for all."""
-    largest = int(sizes.argmax())
-    own = statistics.rows.where(F.array_contains("subsets", largest))
-    centre = statistics.mean[largest]
-    scatter = scatter_matrices(own.withColumn("subsets", F.array(F.lit(0))), centre[None])[0]
-    return centre, scatter / sizes[largest]
+    for row in found:
+        sizes[row.subset, place[row.label]] = row.size
+    width = max((row.width for row in found), default=0)
+    return _Census(rows.schema["label"].dataType.simpleString(), classes, sizes, width)
 
 
 def _starting_frame(

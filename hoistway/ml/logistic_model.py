@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -70,42 +70,26 @@ class LogisticModel(Model):
             "intercepts": self.intercepts.tolist(),
         }
 
-    def scorer(self) -> Callable[[pa.Array], np.ndarray]:
-        """A function from raw feature vectors to probabilities, for use inside tasks."""
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        scored = dataset.withColumn("probabilities", self._probabilities())
+        likeliest = F.array_position("probabilities", F.array_max("probabilities")).cast("int") - 1
+        classes = array_literal(self.classes, self.label_type)
+        return scored.withColumn("prediction", F.get(classes, likeliest))
+
+    def _probabilities(self) -> Column:
         if not self.classes:
-            return lambda vectors: np.zeros((len(vectors), 0))
+            return array_literal([], "double")
         matrix, offset = as_affine(self.transforms)
         slopes, base = matrix @ self.weights.T, self.intercepts + self.weights @ offset
         one_vs_rest = self.mode == "one_vs_rest"
 
-        def probabilities(vectors: pa.Array) -> np.ndarray:
+        @F.arrow_udf("array<double>")
+        def probabilities(vectors: pa.Array) -> pa.Array:
             # Unlike a matrix product, einsum rounds equal rows equally wherever they stand.
             scores = np.einsum("rf,fc->rc", to_matrix(vectors, len(slopes)), slopes) + base
             if one_vs_rest:
                 scores = -np.logaddexp(0, -scores)
             odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-            return odds / odds.sum(axis=1, keepdims=True)
-
-        return probabilities
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return apply_models([self], dataset, F.lit(0))
-
-
-def apply_models(models: Sequence[LogisticModel], df: DataFrame, choice: Column) -> DataFrame:
-    """Score each row with the model whose number `choice` gives, all in one pass."""
-    scorers = [model.scorer() for model in models]
-
-    @F.arrow_udf("array<double>")
-    def score(vectors: pa.Array, choices: pa.Array) -> pa.Array:
-        choices = choices.to_numpy()
-        by_model = [
-            from_matrix(scorers[number](vectors.filter(choices == number)))
-            for number in np.unique(choices)
-        ]
-        return pa.concat_arrays(by_model).take(np.argsort(np.argsort(choices, kind="stable")))
+            return from_matrix(odds / odds.sum(axis=1, keepdims=True))
 
-    classes = array_literal([model.classes for model in models], f"array<{models[0].label_type}>")
-    likeliest = F.array_position("probabilities", F.array_max("probabilities")).cast("int") - 1
-    scored = df.withColumn("probabilities", score(feature_vector(models[0].features), choice))
-    return scored.withColumn("prediction", F.get(F.get(classes, choice), likeliest))
+        return probabilities(feature_vector(self.features))

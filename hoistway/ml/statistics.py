@@ -1,7 +1,7 @@
 """Feature statistics for many overlapping subsets of a table, such as the folds of a validation.
 
 Each statistic takes one aggregation for all subsets together, and runs only when first used. Only
-one value per subset and feature leaves the cluster.
+the statistics themselves leave the cluster.
 """
 
 from __future__ import annotations
@@ -10,13 +10,13 @@ from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoistway.arrays import map_to_arrays, to_matrix, to_membership, tree_sum
-from hoistway.functions.names import ColumnOrName, column
-from hoistway.functions.values import array_literal, nan_to_null
+from hoistway.arrays import tree_merge, tree_sum
+from hoistway.functions.values import array_literal
+from hoistway.ml.blocks import to_blocks
 from hoistway.operators.ordering import running_total
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -29,124 +29,80 @@ class SubsetStatistics:
     """Statistics as arrays indexed by subset and then feature. Missing values are skipped.
 
     `rows` has `features`, an array<double>, and `subsets`, the numbers of the row's subsets.
+    `blocks` are the same rows from `to_blocks`.
     """
 
-    def __init__(self, rows: DataFrame, n_subsets: int):
-        self.rows = rows.select("features", "subsets")
-        self.n_subsets = n_subsets
+    def __init__(self, rows: DataFrame, blocks: RDD, n_subsets: int):
+        self._rows, self._blocks = rows, blocks
+        moments = tree_merge(blocks.map(_block_moments), _merge_moments)
+        self.is_empty = moments is None
+        count, mean, squares, lowest, highest = (
+            np.zeros((5, n_subsets, 0)) if moments is None else np.nan_to_num(moments)
+        )
+        self.width = count.shape[1]
+        self.count, self.minimum, self.maximum = count.astype(np.int64), lowest, highest
+        # Rounding must not move a constant feature off its mean, or give it a deviation.
+        self.mean = mean.clip(lowest, highest)
+        self.deviation = np.sqrt(squares / np.maximum(count, 1)) * (lowest < highest)
 
     @classmethod
-    def of_table(cls, df: DataFrame, features: ColumnOrName) -> SubsetStatistics:
-        """The statistics of all rows, as subset 0."""
-        vector = column(features).cast("array<double>")
-        return cls(df.select(vector.alias("features"), F.array(F.lit(0)).alias("subsets")), 1)
-
-    @property
-    def is_empty(self) -> bool:
-        return self._moments.num_rows == 0
-
-    @cached_property
-    def width(self) -> int:
-        return max(self._moments["feature"].drop_null().to_pylist(), default=-1) + 1
-
-    @cached_property
-    def count(self) -> np.ndarray:
-        return self._as_matrix(self._moments, "count")
-
-    @cached_property
-    def minimum(self) -> np.ndarray:
-        return self._as_matrix(self._moments, "minimum")
-
-    @cached_property
-    def maximum(self) -> np.ndarray:
-        return self._as_matrix(self._moments, "maximum")
-
-    @cached_property
-    def mean(self) -> np.ndarray:
-        """Clipped, so that rounding cannot move a constant feature off its own mean."""
-        return self._as_matrix(self._moments, "mean").clip(self.minimum, self.maximum)
-
-    @cached_property
-    def deviation(self) -> np.ndarray:
-        """The population deviation; exactly 0 for a constant feature."""
-        return self._as_matrix(self._moments, "deviation") * (self.minimum < self.maximum)
+    def of_table(cls, df: DataFrame, features: Column) -> SubsetStatistics:
+        """The statistics of all rows that have features, as subset 0."""
+        rows = df.select(features.alias("features"), F.array(F.lit(0)).alias("subsets")).dropna()
+        return cls(rows, to_blocks(rows, 1), 1)
 
     @cached_property
-    def quartiles(self) -> tuple[np.ndarray, ...]:
+    def quartiles(self) -> np.ndarray:
         """The three exact quartiles, interpolated linearly between neighbouring values.
 
         They are read off a cumulative histogram that is itself sorted across the cluster, whereas
         `percentile` would gather all values of a feature in one task.
         """
-        histogram = self._cells().dropna().groupBy("subset", "feature", "value").count()
-        cumulative = running_total(histogram, ["subset", "feature", "value"], "count", "through")
-        sizes = self.count.astype(np.int64).ravel()
-        cell = F.col("subset") * self.width + F.col("feature")
-        size = F.get(array_literal(sizes.tolist(), "bigint"), cell)
-        start = F.get(array_literal((sizes.cumsum() - sizes).tolist(), "bigint"), cell)
-
-        def value_at(rank: Column) -> Column:
-            return F.min(F.when(F.col("through") - start > rank, F.col("value")))
-
-        estimates = []
-        for share in QUARTILES:
-            place = share * (size - 1)
-            below, above = value_at(F.floor(place)), value_at(F.ceil(place))
-            estimates.append((below + F.min(place % 1) * (above - below)).alias(str(share)))
-        table = cumulative.groupBy("subset", "feature").agg(*estimates).toArrow()
-        return tuple(self._as_matrix(table, str(share)) for share in QUARTILES)
-
-    @cached_property
-    def covariance(self) -> np.ndarray:
-        """One population covariance matrix per subset. A missing value counts as the mean."""
-        sizes = self.count.max(axis=1, initial=1)
-        return scatter_matrices(self.rows, self.mean) / sizes[:, None, None]
-
-    @cached_property
-    def _moments(self) -> pa.Table:
-        return (
-            self._cells()
-            .groupBy("subset", "feature")
-            .agg(
-                F.count("value").alias("count"),
-                F.min("value").alias("minimum"),
-                F.max("value").alias("maximum"),
-                F.avg("value").alias("mean"),
-                F.stddev_pop("value").alias("deviation"),
-            )
-            .toArrow()
+        histogram = (
+            self._rows.select(F.explode("subsets").alias("subset"), "features")
+            .select("subset", F.posexplode("features").alias("feature", "value"))
+            .dropna()
+            .groupBy((F.col("subset") * self.width + F.col("feature")).alias("cell"), "value")
+            .count()
         )
-
-    def _cells(self) -> DataFrame:
-        return (
-            self.rows.select(F.explode("subsets").alias("subset"), "features")
-            .select("subset", F.posexplode_outer("features").alias("feature", "value"))
-            .withColumn("value", nan_to_null("value"))
+        sizes = self.count.ravel()
+        size = F.get(array_literal(sizes.tolist(), "bigint"), "cell")
+        start = F.get(array_literal((sizes.cumsum() - sizes).tolist(), "bigint"), "cell")
+        cumulative = running_total(histogram, ["cell", "value"], "count", "through").select(
+            "cell", "value", size.alias("size"), (F.col("through") - start).alias("through")
         )
 
-    def _as_matrix(self, table: pa.Table, name: str) -> np.ndarray:
-        subset, feature, value = table.select(["subset", "feature", name]).drop_null().columns
-        matrix = np.zeros((self.n_subsets, self.width))
-        matrix[subset.to_numpy(), feature.to_numpy()] = value.to_numpy()
-        return matrix
+        def quantile(share: float) -> Column:
+            place = f"{share}D * (size - 1)"
+            below = f"min(value) FILTER (WHERE through > floor({place}))"
+            above = f"min(value) FILTER (WHERE through > ceil({place}))"
+            return F.expr(f"{below} + ({place}) % 1 * ({above} - {below})")
 
+        found = cumulative.groupBy("cell", "size").agg(*map(quantile, QUARTILES)).toArrow()
+        quartiles = np.zeros((len(QUARTILES), sizes.size))
+        quartiles[:, found["cell"].to_numpy()] = [values.to_numpy() for values in found.columns[2:]]
+        return quartiles.reshape(len(QUARTILES), *self.count.shape)
 
-def scatter_matrices(rows: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Per subset, the sum of the outer products of its rows' distances from its centre."""
-    n_subsets, width = centres.shape
-    require_cells(n_subsets * width * width, "covariances")
+    @cached_property
+    def covariance(self) -> np.ndarray:
+        """One population covariance matrix per subset. A missing value counts as the mean."""
+        return self.covariance_of(list(range(len(self.mean))))
 
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        total = np.zeros((n_subsets, width, width))
-        for batch in batches:
-            features = to_matrix(batch["features"], width)
-            for subset, member in enumerate(to_membership(batch["subsets"], n_subsets).T):
-                centred = features[member] - centres[subset]
-                centred[np.isnan(centred)] = 0
-                total[subset] += centred.T @ centred
-        yield total
+    def covariance_of(self, subsets: list[int]) -> np.ndarray:
+        centres, shape = self.mean[subsets], (len(subsets), self.width, self.width)
+        require_cells(int(np.prod(shape)), "covariances")
 
-    return tree_sum(map_to_arrays(rows.select("features", "subsets"), scatter))
+        def scatter(blocks: Iterator[tuple]) -> Iterator[np.ndarray]:
+            total = np.zeros(shape)
+            for features, member, _ in blocks:
+                for own_total, own_rows, centre in zip(total, member[subsets], centres):
+                    centred = features[own_rows] - centre
+                    centred[np.isnan(centred)] = 0
+                    own_total += centred.T @ centred
+            yield total
+
+        sizes = self.count[subsets].max(axis=1, initial=1)
+        return tree_sum(self._blocks.mapPartitions(scatter)) / sizes[:, None, None]
 
 
 def require_cells(cells: int, what: str) -> None:
@@ -157,16 +113,26 @@ def require_cells(cells: int, what: str) -> None:
         )
 
 
-def approx_quartiles(df: DataFrame, features: ColumnOrName, accuracy: int = 1000) -> DataFrame:
-    """Per feature `position`: `n_rows` and `q1` to `q3`, each within 1/`accuracy` in rank.
-
-    One pass builds a bounded summary per feature (Greenwald and Khanna, 2001); only summaries are
-    shuffled. Every estimate is a value that occurs.
-    """
-    estimates = F.percentile_approx("value", list(QUARTILES), accuracy)
-    return (
-        df.select(F.posexplode(column(features).cast("array<double>")).alias("position", "value"))
-        .groupBy("position")
-        .agg(F.count("value").alias("n_rows"), estimates.alias("q"))
-        .select("position", "n_rows", *[F.col("q")[i].alias(f"q{i + 1}") for i in range(3)])
-    )
+def _block_moments(block: tuple) -> np.ndarray:
+    """Count, mean, squared distance from the mean, minimum and maximum, by subset and feature."""
+    features, member, _ = block
+    moments = np.empty((5, len(member), features.shape[1]))
+    for subset, own_rows in enumerate(member):
+        own = features[own_rows]
+        lowest, highest = np.fmin.reduce(own, initial=np.nan), np.fmax.reduce(own, initial=np.nan)
+        missing = np.isnan(own)
+        count = len(own) - np.count_nonzero(missing, axis=0)
+        own[missing] = 0
+        mean = own.sum(axis=0) / np.maximum(count, 1)
+        own -= mean
+        own[missing] = 0
+        moments[:, subset] = count, mean, np.einsum("rf,rf->f", own, own), lowest, highest
+    return moments
+
+
+def _merge_moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The pairwise update of Chan, Golub and LeVeque (1979), which subtracts no large squares."""
+    count, gap = left[0] + right[0], right[1] - left[1]
+    share = right[0] / np.maximum(count, 1)
+    mean, squares = left[1] + gap * share, left[2] + right[2] + gap**2 * left[0] * share
+    return np.stack([count, mean, squares, np.fmin(left[3], right[3]), np.fmax(left[4], right[4])])

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 from statistics import fmean, pstdev
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
@@ -17,11 +18,9 @@ from pyspark.sql import functions as F
 
 from hoistway.functions.names import column
 from hoistway.ml.logistic import LogisticClassifier
-from hoistway.ml.logistic_model import apply_models
 from hoistway.ml.metrics import accuracy
 from hoistway.ml.splits import Folds, stratified_folds
 from hoistway.operators.bounds import small_table
-from hoistway.operators.profiling import stack
 from hoistway.storage import checkpoint
 
 log = logging.getLogger(__name__)
@@ -32,6 +31,9 @@ _COMPARISON = (
     "fold_accuracies array<double>, cv_mean double, cv_std double"
 )
 
+# Each fold's held-out rows and right predictions, by repeat and fold, and the fit to all rows.
+_FoldFits = tuple[list[tuple[int, int]], Transformer | None]
+
 
 @dataclass(frozen=True)
 class FoldedRows:
@@ -79,7 +81,8 @@ def predict(model: Transformer, df: DataFrame, out: str = "prediction") -> DataF
 
 
 def assign_folds(df: DataFrame, key: str, label: str, folds: Folds = Folds()) -> FoldedRows:
-    """Draw the folds once, so that several estimators can be judged on the same ones."""
+    """Draw folds of the labelled rows once, so that estimators can be judged on the same ones."""
+    df = df.where(column(label).isNotNull())
     in_order = F.sort_array(F.collect_list(F.struct("repeat_no", "fold_no")))["fold_no"]
     fold_nos = stratified_folds(df, key, label, folds).groupBy(key).agg(in_order.alias("fold_nos"))
     rows = checkpoint(df.join(fold_nos, key))
@@ -92,13 +95,10 @@ def cross_validate(data: FoldedRows, estimator: Estimator, refit: bool = False)
     if data.n_rows < data.folds.k:
         model = estimator.fit(data.rows) if refit else None
         return Validation(small_table(spark, [], _FOLD_SCORES), [], model)
-    if isinstance(estimator, LogisticClassifier):
-        predictions, model = _fit_folds_together(data, estimator, refit)
-    else:
-        predictions, model = _fit_folds_in_turn(data, estimator, refit)
-    per_fold = accuracy(predictions, data.label, "prediction", ["repeat_no", "fold_no"])
-    scores = sorted(per_fold.collect())
-    accuracies = [score.accuracy for score in scores]
+    together = isinstance(estimator, LogisticClassifier)
+    hits, model = (_fit_folds_together if together else _fit_folds_in_turn)(data, estimator, refit)
+    accuracies = [n_correct / n_rows for n_rows, n_correct in hits]
+    scores = [(*divmod(i, data.folds.k), *hits[i], accuracies[i]) for i in range(len(hits))]
     return Validation(small_table(spark, scores, _FOLD_SCORES), accuracies, model)
 
 
@@ -121,28 +121,21 @@ def compare_models(
     return small_table(test.sparkSession, results, _COMPARISON)
 
 
-def _fit_folds_together(
-    data: FoldedRows, estimator: LogisticClassifier, refit: bool
-) -> tuple[DataFrame, Transformer | None]:
+def _fit_folds_together(data: FoldedRows, estimator: LogisticClassifier, refit: bool) -> _FoldFits:
     """Subset `repeat * k + fold` lacks that fold; the one after them all, if any, lacks nothing."""
-    k = data.folds.k
-    n_subsets = k * data.folds.repeats + refit
+    k, n_folds = data.folds.k, data.folds.k * data.folds.repeats
     held_out_of = F.transform("fold_nos", lambda fold, repeat: repeat * k + fold)
-    subsets = F.array_except(F.sequence(F.lit(0), F.lit(n_subsets - 1)), held_out_of)
-    models = estimator.fit_subsets(data.rows, subsets, n_subsets)
-    trials = data.rows.select("*", F.posexplode("fold_nos").alias("repeat_no", "fold_no"))
-    predictions = apply_models(models, trials, F.col("repeat_no") * k + F.col("fold_no"))
-    return predictions, models[-1] if refit else None
-
-
-def _fit_folds_in_turn(
-    data: FoldedRows, estimator: Estimator, refit: bool
-) -> tuple[DataFrame, Transformer | None]:
-    trials = []
-    for repeat in range(data.folds.repeats):
-        for fold in range(data.folds.k):
-            held_out = F.col("fold_nos")[repeat] == fold
-            model = estimator.fit(data.rows.where(~held_out))
-            trial = predict(model, data.rows.where(held_out))
-            trials.append(trial.withColumns({"repeat_no": F.lit(repeat), "fold_no": F.lit(fold)}))
-    return stack(trials), estimator.fit(data.rows) if refit else None
+    subsets = F.array_except(F.sequence(F.lit(0), F.lit(n_folds + refit - 1)), held_out_of)
+    fits = estimator.fit_subsets(data.rows, subsets, n_folds + refit)
+    hits = [(fit.n_held_out, fit.n_correct) for fit in fits[:n_folds]]
+    return hits, fits[-1].model if refit else None
+
+
+def _fit_folds_in_turn(data: FoldedRows, estimator: Estimator, refit: bool) -> _FoldFits:
+    hits = []
+    for repeat, fold in product(range(data.folds.repeats), range(data.folds.k)):
+        held_out = F.col("fold_nos")[repeat] == fold
+        trial = predict(estimator.fit(data.rows.where(~held_out)), data.rows.where(held_out))
+        score = accuracy(trial, data.label, "prediction").first()
+        hits.append((score.n_rows, score.n_correct))
+    return hits, estimator.fit(data.rows) if refit else None

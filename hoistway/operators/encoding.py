@@ -27,17 +27,13 @@ def level_prefix(col: str) -> str:
     return f"{col.upper()}_"
 
 
-def level_names(cols: Sequence[str]) -> Column:
-    """The row's level name for each of `cols`; null where it has no value."""
-    names = [F.concat(F.lit(level_prefix(name)), column(name).cast("string")) for name in cols]
-    return F.array(*names)
-
-
 def vocabulary(df: DataFrame, cols: Sequence[str], names: ColumnOrName | None = None) -> list[str]:
     """The levels of `cols` that occur in `df`, or in its array column `names` if that is given."""
-    source = level_names(cols) if names is None else column(names)
-    found = df.select(F.explode(source).alias("name")).where(F.col("name").isNotNull()).distinct()
-    levels = sorted(row.name for row in bounded_rows(found, MAX_LEVELS, f"levels of {list(cols)}"))
+    if names is None:
+        found = category_counts(df, [], cols)
+    else:
+        found = df.select(F.explode(column(names))).distinct()
+    levels = sorted(row[0] for row in bounded_rows(found, MAX_LEVELS, f"levels of {list(cols)}"))
     prefixes = map(level_prefix, cols)
     by_column = (level for prefix in prefixes for level in levels if level.startswith(prefix))
     return list(dict.fromkeys(by_column))
@@ -97,13 +93,23 @@ def category_count_lists(df: DataFrame, keys: Keys, cols: Sequence[str]) -> Data
 
 def dense_counts(df: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Replace the lists of `category_count_lists` by `counts` with one entry per level."""
+    names = array_literal(levels, "string")
 
-    def count_of(level: Column) -> Column:
-        place = F.array_position("features", level).cast("int")
-        return F.coalesce(F.get("counts", place - 1), F.lit(0))
+    def placed(name: Column, count: Column) -> Column:
+        return F.struct(F.array_position(names, name).cast("int").alias("place"), count.alias("n"))
 
-    dense = F.transform(array_literal(levels, "string"), count_of)
-    return df.withColumn("counts", dense).drop("features")
+    def padded(dense: Column, size: Column) -> Column:
+        return F.concat(dense, F.array_repeat(F.lit(0).cast("bigint"), size - F.size(dense)))
+
+    # Stepping from entry to entry costs as much as a key has levels, not as the vocabulary has.
+    entries = F.filter(F.zip_with("features", "counts", placed), lambda entry: entry["place"] > 0)
+    counts = F.aggregate(
+        F.sort_array(entries),
+        array_literal([], "bigint"),
+        lambda dense, entry: F.concat(padded(dense, entry["place"] - 1), F.array(entry["n"])),
+        lambda dense: padded(dense, F.lit(len(levels))),
+    )
+    return df.withColumn("counts", counts).drop("features")
 
 
 def factorize(df: DataFrame, col: str, order_by: Sequence[str], out: str = "label") -> DataFrame:
@@ -128,5 +134,12 @@ def _unit_vector(place: Column, size: int) -> Column:
 
 
 def _level_counts(df: DataFrame, keys: Keys, cols: Sequence[str]) -> DataFrame:
-    levels = df.select(*columns(keys), F.posexplode(level_names(cols)).alias("_kind", "feature"))
-    return grouped(levels, keys, also=["_kind", "feature"]).agg(F.count("*").alias("n_rows"))
+    """Rows per key, column and value. Values get their long names only once they are counted."""
+    values = F.array(*[value.cast("string") for value in columns(cols)])
+    cells = df.select(*columns(keys), F.posexplode(values).alias("_kind", "_value"))
+    prefix = F.lit(list(map(level_prefix, cols)))[F.col("_kind")]
+    return (
+        grouped(cells, keys, also=["_kind", "_value"])
+        .agg(F.count("*").alias("n_rows"))
+        .select(*columns(keys), "_kind", F.concat(prefix, "_value").alias("feature"), "n_rows")
+    )

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoistway.functions.names import column, listed
+from hoistway.functions.names import column, listed, quote
 from hoistway.operators.bounds import rows_if_few
 from hoistway.operators.columns import require_distinct_names, select_columns
 from hoistway.operators.filters import filter_token_mismatch
@@ -134,28 +134,25 @@ def join_row_counts(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     `n_left_null` have no key and `n_left_matched` have a partner, and `n_left_keys` distinct keys,
     of which `n_left_unmatched_keys` have no partner.
     """
-
-    def marked(df: DataFrame, is_left: bool) -> DataFrame:
-        return df.select(column(on).alias("key"), F.lit(is_left).alias("is_left"))
-
+    key = quote(on)
     per_key = (
-        marked(left, True)
-        .unionByName(marked(right, False))
+        left.selectExpr(f"{key} AS key", "1 AS left_rows", "0 AS right_rows")
+        .unionByName(right.selectExpr(f"{key} AS key", "0 AS left_rows", "1 AS right_rows"))
         .groupBy("key")
-        .agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
+        .agg(F.expr("sum(left_rows) AS left_rows"), F.expr("sum(right_rows) AS right_rows"))
     )
-    keyed = F.col("key").isNotNull()
-    totals = {"n_pairs": F.sum(F.when(keyed, F.col("left") * F.col("right")))}
-    for side, opposite in (("left", "right"), ("right", "left")):
-        rows, has_partner = F.col(side), F.col(opposite) > 0
+    totals = {"n_pairs": "sum(if(key IS NULL, 0, left_rows * right_rows))"}
+    for side, partners in (("left", "right_rows"), ("right", "left_rows")):
+        rows = f"{side}_rows"
+        keyed = f"key IS NOT NULL AND {rows} > 0"
         totals |= {
-            f"n_{side}": F.sum(rows),
-            f"n_{side}_null": F.sum(F.when(~keyed, rows)),
-            f"n_{side}_matched": F.sum(F.when(keyed & has_partner, rows)),
-            f"n_{side}_keys": F.count_if(keyed & (rows > 0)),
-            f"n_{side}_unmatched_keys": F.count_if(keyed & (rows > 0) & ~has_partner),
+            f"n_{side}": f"sum({rows})",
+            f"n_{side}_null": f"sum({rows}) FILTER (WHERE key IS NULL)",
+            f"n_{side}_matched": f"sum({rows}) FILTER (WHERE {keyed} AND {partners} > 0)",
+            f"n_{side}_keys": f"count_if({keyed})",
+            f"n_{side}_unmatched_keys": f"count_if({keyed} AND {partners} = 0)",
         }
-    return per_key.agg(*[F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items()])
+    return per_key.selectExpr(*[f"coalesce({total}, 0) AS {name}" for name, total in totals.items()])
 
 
 def _merge(left: DataFrame, right: DataFrame, on: str, how: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoistway.functions.values import array_literal
+from hoistway.ml.quantile_sketch import approx_quartiles
 from hoistway.ml.scaling import (
     feature_union,
     minmax_scale,
@@ -16,7 +17,6 @@ from hoistway.ml.scaling import (
     standard_scale,
 )
 from hoistway.ml.splits import ordered_split, random_split, stratified_folds, training_rows
-from hoistway.ml.statistics import approx_quartiles
 from hoistway.operators.encoding import dense_counts
 from hoistway.plans.embeddings import EMBEDDING_PREFIX, embedding_sources, load_encoder
 from hoistway.plans.features import (

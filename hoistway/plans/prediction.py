@@ -24,7 +24,7 @@ from hoistway.storage import child, read_text, require_apart, require_path, run_
 MODEL_FILE = "outcome_model.json"
 INTERCEPT = "(intercept)"
 
-_TO_CONVERGENCE = {"max_iterations": 1000, "tolerance": 1e-9}
+_TO_CONVERGENCE = {"max_iterations": 1000, "tolerance": 1e-7}
 
 
 @dataclass(frozen=True)

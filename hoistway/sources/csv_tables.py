@@ -6,8 +6,6 @@ For folders of files that each have their own header, see `deliveries`.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +28,7 @@ from hoistway.functions.values import (
     type_rank,
 )
 from hoistway.operators.columns import require_columns
+from hoistway.session import session_settings
 from hoistway.storage import require_path, require_replaceable
 
 # Doubled quotes and no trimming. Spark's defaults are backslash escapes and trimmed cells, and
@@ -43,6 +42,13 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# Level columns may differ by case alone, like 'Passed' and 'PASSED'. And dozens of columns fused
+# into one generated method can pass 8000 bytes, beyond which the JVM only interprets it.
+WIDE_TABLE_SETTINGS = {
+    "spark.sql.caseSensitive": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 # A file with quoted line breaks cannot be split, so no written file may outgrow one task.
 _MAX_RECORDS_PER_FILE = 1_000_000
 
@@ -54,7 +60,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     files in the order of their names.
     """
     require_replaceable(df.sparkSession, path)
-    with case_sensitive_names(df.sparkSession):
+    with session_settings(df.sparkSession, WIDE_TABLE_SETTINGS):
         df.selectExpr(*map(_nan_as_null, df.schema)).write.options(
             **_DIALECT, header=True, lineSep="\n", maxRecordsPerFile=_MAX_RECORDS_PER_FILE
         ).csv(path, mode="overwrite")
@@ -135,18 +141,6 @@ def read_cell(text: Column, kind: DataType) -> Column:
     return text.try_cast(kind)
 
 
-@contextmanager
-def case_sensitive_names(spark: SparkSession) -> Iterator[None]:
-    """Let columns differ by case alone, as those of the levels 'Passed' and 'PASSED' do."""
-    setting = "spark.sql.caseSensitive"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def _nan_as_null(field: StructField) -> str:
     name = quote(field.name)
     if isinstance(field.dataType, (DoubleType, FloatType)):

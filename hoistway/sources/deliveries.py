@@ -19,37 +19,44 @@ from hoistway.functions.names import normalize_name
 from hoistway.functions.values import INFERRED_TYPES, marker_to_null, type_rank
 from hoistway.sources.csv_tables import read_cell
 from hoistway.sources.documents import DOCUMENT_SCHEMA, FORMATS, parse_document
-from hoistway.storage import require_path, total_bytes
+from hoistway.storage import input_files, require_path, total_bytes
+
+MAX_FILE_BYTES = 1 << 30
 
 _BYTES_PER_TASK = 32 << 20
 _BYTES_PER_BATCH = 4 << 20
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
+def read_files(spark: SparkSession, path: str, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
     """One row per file at or below `path`: `file_path`, `file_name` and binary `content`.
 
+    A file over `max_bytes` has null content and will be rejected; `read_csv` streams such files.
     As everywhere in Spark, names that start with '_' or '.' are not data.
     """
     require_path(spark, path)
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    files = scan.select(F.col("_metadata.file_path").alias("uri"), "length", "content")
     # Spark budgets 4 MB for opening a file, which would give every few dozen small files a task.
-    tasks = max(
-        spark.sparkContext.defaultParallelism, math.ceil(total_bytes(spark, path) / _BYTES_PER_TASK)
-    )
-    filled = scan.select(F.col("_metadata.file_path").alias("uri"), "content").coalesce(tasks)
+    by_size = math.ceil(total_bytes(spark, path) / _BYTES_PER_TASK)
+    files = files.coalesce(max(spark.sparkContext.defaultParallelism, by_size))
 
     # The scan passes over files without bytes, but an empty delivery has to be reported.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty = (
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(input_files(scan), pa.string())}))
+    unread = (
         listing.select(F.regexp_replace("uri", "^([^:/]+):///", "$1:/").alias("uri"))
-        .join(filled, "uri", "anti")
-        .withColumn("content", F.lit(b""))
+        .join(files.drop("content"), "uri", "left")
+        .where(F.col("length").isNull() | (F.col("length") > max_bytes))
+        .withColumn("content", F.when(F.col("length").isNull(), F.lit(b"")))
     )
     file_path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    return filled.unionByName(empty).select(
-        file_path.alias("file_path"),
-        F.substring_index(file_path, "/", -1).alias("file_name"),
-        "content",
+    return (
+        files.where(F.col("length") <= max_bytes)
+        .unionByName(unread)
+        .select(
+            file_path.alias("file_path"),
+            F.substring_index(file_path, "/", -1).alias("file_name"),
+            "content",
+        )
     )
 
 
@@ -181,7 +188,7 @@ def _small_chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Parsed cells take many times the memory of their text, so few files are open at a time."""
     start = size = 0
     for index, content in enumerate(batch["content"]):
-        size += content.as_buffer().size
+        size += content.as_buffer().size if content.is_valid else 0
         if size >= _BYTES_PER_BATCH or index == len(batch) - 1:
             yield batch.slice(start, index + 1 - start)
             start, size = index + 1, 0

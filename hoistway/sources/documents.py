@@ -31,7 +31,10 @@ class _Number(str):
 
 
 def parse_document(
-    file_name: str, content: bytes, file_format: str | None = None, accept: Sequence[str] = FORMATS
+    file_name: str,
+    content: bytes | None,
+    file_format: str | None = None,
+    accept: Sequence[str] = FORMATS,
 ) -> dict:
     """A file's status and, unless it cannot be read, its columns in order of normalised name.
 
@@ -42,6 +45,8 @@ def parse_document(
         _, dot, file_format = file_name.rpartition(".")
         if not dot or file_format not in accept:
             return {"status": "bad_suffix", "reason": f"the suffix is not {' or '.join(accept)}"}
+    if content is None:
+        return {"status": "unreadable", "reason": "the file is too large to be read in one piece"}
     try:
         text = content.decode("utf-8-sig")
         if not text or text.isspace():

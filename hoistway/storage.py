@@ -102,6 +102,13 @@ def names_in(spark: SparkSession, path: str) -> Iterator[str]:
         yield entries.next().getPath().getName()
 
 
+def input_files(df: DataFrame) -> list[str]:
+    """`df.inputFiles()` in one call to the JVM, where PySpark makes several calls per file."""
+    strings = df.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    uris = strings.join("\n", df._jdf.inputFiles())
+    return uris.split("\n") if uris else []
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when the file or folder at `path` is rewritten."""
     file_system, location = _resolve(spark, path)
