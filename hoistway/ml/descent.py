@@ -10,7 +10,7 @@ import numpy as np
 
 log = logging.getLogger(__name__)
 
-_MEMORY = 10
+_MEMORY = 30
 _SUFFICIENT_DECREASE = 1e-4
 _ROUNDING_SLACK = 1e-7
 
@@ -38,7 +38,8 @@ def minimize_together(
             break
         step = _direction(gradient, history) * (length * running)[:, None]
         new_value, new_gradient = objective(point + step, running)
-        history.append((step, (new_gradient - gradient) * running[:, None]))
+        change = (new_gradient - gradient) * running[:, None]
+        history.append((step, change, _dot(step, change)))
         expected = value + _SUFFICIENT_DECREASE * _dot(gradient, step)
         taken = running & (new_value <= expected + _ROUNDING_SLACK * value)
         point = np.where(taken[:, None], point + step, point)
@@ -50,18 +51,18 @@ def minimize_together(
     return point
 
 
-def _direction(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def _direction(gradient: np.ndarray, history: Sequence[tuple]) -> np.ndarray:
     """The quasi-Newton direction from past steps and the gradient changes that they caused."""
     direction, shares = -gradient, []
-    for step, change in reversed(history):
-        shares.append(_ratio(_dot(step, direction), _dot(step, change)))
+    for step, change, curvature in reversed(history):
+        shares.append(_ratio(_dot(step, direction), curvature))
         direction -= shares[-1] * change
     if history:
-        step, change = history[-1]
-        stretch = _ratio(_dot(step, change), _dot(change, change))
+        _, change, curvature = history[-1]
+        stretch = _ratio(curvature, _dot(change, change))
         direction *= np.where(stretch > 0, stretch, 1)
-    for step, change in history:
-        direction += (shares.pop() - _ratio(_dot(change, direction), _dot(step, change))) * step
+    for step, change, curvature in history:
+        direction += (shares.pop() - _ratio(_dot(change, direction), curvature)) * step
     return direction
 
 

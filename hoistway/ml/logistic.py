@@ -29,7 +29,7 @@ from hoistway.operators.bounds import bounded_rows
 MAX_CLASSES = 10_000
 
 # Subsets are fitted in groups of at most this many weights, which bounds what a pass broadcasts.
-_WEIGHTS_PER_PASS = 1 << 21
+_WEIGHTS_PER_PASS = 1 << 20
 
 # The intercept of a class that a subset lacks: its probability is 0 whatever the features.
 _NEVER = -1e30

@@ -31,6 +31,16 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
+def on_all_cores(stored: DataFrame) -> DataFrame:
+    """A stored table in at least one partition per core, ahead of costly work on each row.
+
+    Spark sizes partitions by bytes, which leaves cores idle when rows are small but slow. A large
+    table has enough partitions already and is not shuffled.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores)
+
+
 def hot_keys(df: DataFrame, key: str) -> HotKeys:
     """Keys with more rows than one task should take, null included, and the slices each needs.
 

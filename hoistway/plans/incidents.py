@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoistway.functions.strings import upper_without
 from hoistway.operators.aggregates import concat_text
 from hoistway.operators.bounds import small_table
+from hoistway.operators.skew import on_all_cores
 from hoistway.schemas import DEVICE, NARRATIVE
 from hoistway.sources.tables import read_table
 from hoistway.text.terms import (
@@ -21,12 +22,6 @@ from hoistway.text.terms import (
 DOMAIN_STOP_WORDS = ("elevator", "elevators")
 
 
-def narrative_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data folder's stop words and the domain's own."""
-    own = small_table(spark, [(word,) for word in DOMAIN_STOP_WORDS], "word string")
-    return read_table(spark, data_dir, "stop_words").unionByName(own)
-
-
 def cleaned_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narratives in upper case, with the ever-present 'ELEVATOR' cut out."""
     narrative = upper_without(NARRATIVE, "ELEVATOR").alias("narrative")
@@ -42,33 +37,31 @@ def device_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 most frequent words of the narratives, weighted for a word cloud."""
-    incidents = read_table(spark, data_dir, "incidents")
-    return term_frequencies(incidents, NARRATIVE, narrative_stop_words(spark, data_dir))
+    return term_frequencies(*_corpus(spark, data_dir))
 
 
 def incident_lemma_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 most frequent base forms of words in the narratives."""
-    return lemma_frequencies(
-        read_table(spark, data_dir, "incidents"),
-        NARRATIVE,
-        read_table(spark, data_dir, "lemma_forms"),
-        narrative_stop_words(spark, data_dir),
-    )
+    return lemma_frequencies(*_corpus(spark, data_dir), read_table(spark, data_dir, "lemma_forms"))
 
 
 def incident_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-word phrases of the narratives: neighbours that chance does not explain."""
-    incidents = read_table(spark, data_dir, "incidents")
-    return collocations(incidents, NARRATIVE, narrative_stop_words(spark, data_dir))
+    return collocations(*_corpus(spark, data_dir))
 
 
 def incident_cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 entries of the word cloud, in which phrases displace their single words."""
-    incidents = read_table(spark, data_dir, "incidents")
-    return cloud_weights(incidents, NARRATIVE, narrative_stop_words(spark, data_dir))
+    return cloud_weights(*_corpus(spark, data_dir))
 
 
 def approx_incident_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up about 0.4% of the narratives or more, counted by a sketch."""
-    incidents = read_table(spark, data_dir, "incidents")
-    return dominant_words(incidents, NARRATIVE, narrative_stop_words(spark, data_dir))
+    return dominant_words(*_corpus(spark, data_dir))
+
+
+def _corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str, DataFrame]:
+    """The narratives, their column, and the stop words of the data folder and of the domain."""
+    narratives = on_all_cores(read_table(spark, data_dir, "incidents").select(NARRATIVE))
+    own = small_table(spark, [(word,) for word in DOMAIN_STOP_WORDS], "word string")
+    return narratives, NARRATIVE, read_table(spark, data_dir, "stop_words").unionByName(own)

@@ -18,7 +18,12 @@ from hoistway.ml.scaling import (
 )
 from hoistway.ml.splits import ordered_split, random_split, stratified_folds, training_rows
 from hoistway.operators.encoding import dense_counts
-from hoistway.plans.embeddings import EMBEDDING_PREFIX, embedding_sources, load_encoder
+from hoistway.plans.embeddings import (
+    EMBEDDING_PREFIX,
+    embedding_sources,
+    load_encoder,
+    with_embeddings,
+)
 from hoistway.plans.features import (
     TARGET,
     count_history,
@@ -29,7 +34,7 @@ from hoistway.plans.features import (
 from hoistway.plans.inspections import CATEGORIES, build_clean_inspections
 from hoistway.schemas import DEVICE, ORDER_TEXT
 from hoistway.sources.tables import read_table
-from hoistway.text.embeddings import TextEncoder, embed_text
+from hoistway.text.embeddings import TextEncoder
 
 
 def ordered_counts(inspections: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -48,7 +53,7 @@ def shuffled_counts(inspections: DataFrame) -> DataFrame:
 
 def with_model_inputs(devices: DataFrame, names: Sequence[str], encoder: TextEncoder) -> DataFrame:
     """Replace counts and text by `inputs`: a count per name, then the text's embedding."""
-    embedded = embed_text(dense_counts(devices, names), ORDER_TEXT, encoder)
+    embedded = dense_counts(with_embeddings(devices, encoder), names)
     inputs = F.concat(F.col("counts").cast("array<double>"), "embedding")
     return embedded.withColumn("inputs", inputs).drop("counts", ORDER_TEXT, "n_tokens", "embedding")
 

@@ -24,7 +24,9 @@ from hoistway.storage import child, read_text, require_apart, require_path, run_
 MODEL_FILE = "outcome_model.json"
 INTERCEPT = "(intercept)"
 
-_TO_CONVERGENCE = {"max_iterations": 1000, "tolerance": 1e-7}
+# One-vs-rest normalises its probabilities, which magnifies errors where all of them are small.
+_TOLERANCES = {"multinomial": 1e-7, "one_vs_rest": 1e-9}
+_MAX_ITERATIONS = 1000
 
 
 @dataclass(frozen=True)
@@ -69,8 +71,7 @@ def run_fit(spark: SparkSession, inspections: str, output: str) -> DataFrame:
     """Fit the outcome model to the training devices' history counts and store it in `output`."""
     require_apart(spark, output, inspections)
     devices, names = ordered_counts(read_records(spark, inspections, TABLES["inspections"]))
-    classifier = logistic_regression(training_rows(devices), "counts", TARGET, **_TO_CONVERGENCE)
-    model = OutcomeModel(names, classifier)
+    model = OutcomeModel(names, _fit_to_convergence(devices, "multinomial"))
     model.save(spark, output)
     return model.weights(spark)
 
@@ -98,9 +99,7 @@ def predict_next_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_vs_rest_outcome_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test device's probability of every outcome, from one binary model per outcome."""
     devices, _ = ordered_counts(read_table(spark, data_dir, "inspections"))
-    model = logistic_regression(
-        training_rows(devices), "counts", TARGET, "one_vs_rest", **_TO_CONVERGENCE
-    )
+    model = _fit_to_convergence(devices, "one_vs_rest")
     chances = F.arrays_zip(array_literal(model.classes, "string"), "probabilities")
     return (
         model.transform(held_out_rows(devices))
@@ -113,3 +112,8 @@ def one_vs_rest_outcome_probabilities(spark: SparkSession, data_dir: str) -> Dat
             (F.col("outcome") == F.col(TARGET)).alias("is_actual"),
         )
     )
+
+
+def _fit_to_convergence(devices: DataFrame, mode: str) -> LogisticModel:
+    limits = {"max_iterations": _MAX_ITERATIONS, "tolerance": _TOLERANCES[mode]}
+    return logistic_regression(training_rows(devices), "counts", TARGET, mode, **limits)

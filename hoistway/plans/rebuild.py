@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoistway.operators.profiling import stack
-from hoistway.plans.embeddings import EMBEDDED_COLUMNS, embedding_sources, load_encoder
+from hoistway.plans.embeddings import (
+    EMBEDDED_COLUMNS,
+    embedding_sources,
+    load_encoder,
+    with_embeddings,
+)
 from hoistway.plans.features import build_device_features
 from hoistway.plans.inspections import build_clean_inspections, build_indicators
 from hoistway.plans.orders import build_clean_orders
 from hoistway.schemas import DEVICE, ORDER_TEXT, TABLES
 from hoistway.sources.tables import read_records, write_table
 from hoistway.storage import child, fingerprint, read_text, require_apart, run_folder, write_text
-from hoistway.text.embeddings import embed_text
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +59,7 @@ def run_rebuild(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     stage(
         "device_embeddings",
         [inspections, orders, tokens],
-        lambda: embed_text(devices, ORDER_TEXT, encoder).select(*EMBEDDED_COLUMNS),
+        lambda: with_embeddings(devices, encoder).select(*EMBEDDED_COLUMNS),
     )
     return stack(_describe(df, name, no) for no, (name, df) in enumerate(stored.items(), start=1))
 

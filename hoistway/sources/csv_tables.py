@@ -6,6 +6,7 @@ For folders of files that each have their own header, see `deliveries`.
 from __future__ import annotations
 
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,17 +43,21 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-# Level columns may differ by case alone, like 'Passed' and 'PASSED'. And dozens of columns fused
-# into one generated method can pass 8000 bytes, beyond which the JVM only interprets it.
-WIDE_TABLE_SETTINGS = {
-    "spark.sql.caseSensitive": "true",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-}
-
 # A file with quoted line breaks cannot be split, so no written file may outgrow one task.
 _MAX_RECORDS_PER_FILE = 1_000_000
 
 
+def wide_columns(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Spark copes with one column per category level.
+
+    Such columns may differ by case alone, like 'Passed' and 'PASSED'. And dozens of them fused
+    into one generated method can pass 8000 bytes, beyond which the JVM only interprets it.
+    """
+    return session_settings(
+        spark, {"spark.sql.caseSensitive": "true", "spark.sql.codegen.hugeMethodLimit": "8000"}
+    )
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of UTF-8 CSV files with headers, replacing the table there before.
 
@@ -60,7 +65,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     files in the order of their names.
     """
     require_replaceable(df.sparkSession, path)
-    with session_settings(df.sparkSession, WIDE_TABLE_SETTINGS):
+    with wide_columns(df.sparkSession):
         df.selectExpr(*map(_nan_as_null, df.schema)).write.options(
             **_DIALECT, header=True, lineSep="\n", maxRecordsPerFile=_MAX_RECORDS_PER_FILE
         ).csv(path, mode="overwrite")

@@ -40,7 +40,7 @@ def term_frequencies(
 
 
 def lemma_frequencies(
-    df: DataFrame, text: str, lemmas: DataFrame, stop_words: DataFrame, top: int = CLOUD_SIZE
+    df: DataFrame, text: str, stop_words: DataFrame, lemmas: DataFrame, top: int = CLOUD_SIZE
 ) -> DataFrame:
     """`term_frequencies` after each word is replaced, once, by its dictionary lemma."""
     base_forms = (
