@@ -59,6 +59,9 @@ _REPORTS = (
     ingest.ingest_files,
     ingest.load_order_files,
     ingest.load_installed_files,
+    ingest.load_inspection_files,
+    ingest.load_alteration_files,
+    ingest.load_incident_files,
     ingest.infer_file_schemas,
     ingest.header_spellings,
     licence_updates.merge_licence_deliveries,
@@ -100,6 +103,7 @@ _REPORTS = (
     orders.readable_order_texts,
     orders.earliest_orders,
     orders.inspections_without_orders,
+    orders.inspections_with_orders,
     orders.inspection_order_flags,
     orders.order_coverage_by_outcome,
     risk.impute_risk_scores,
@@ -109,6 +113,7 @@ _REPORTS = (
     risk.risk_by_inspection_type,
     incidents.cleaned_narratives,
     incidents.device_narratives,
+    incidents.device_narrative_parts,
     incidents.incident_terms,
     incidents.incident_lemma_terms,
     incidents.incident_collocations,

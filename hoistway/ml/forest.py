@@ -93,6 +93,6 @@ def random_forest(df: DataFrame, features: Features, label: str, **settings) ->
 
 
 def _as_vector(features: Features) -> Column:
-    """MLlib refuses vectors without entries; a constant in their place yields the majority class."""
+    """MLlib refuses empty vectors; a constant in their place yields the majority class."""
     values = feature_vector(features)
     return array_to_vector(F.when(F.size(values) > 0, values).otherwise(F.array(F.lit(0.0))))

@@ -152,7 +152,7 @@ def join_row_counts(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
             f"n_{side}_keys": f"count_if({keyed})",
             f"n_{side}_unmatched_keys": f"count_if({keyed} AND {partners} = 0)",
         }
-    return per_key.selectExpr(*[f"coalesce({total}, 0) AS {name}" for name, total in totals.items()])
+    return per_key.selectExpr(*[f"coalesce({sql}, 0) AS {name}" for name, sql in totals.items()])
 
 
 def _merge(left: DataFrame, right: DataFrame, on: str, how: str) -> DataFrame:

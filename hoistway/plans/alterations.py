@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hoistway.operators.aggregates import count_combinations, group_counts, grouped
 from hoistway.operators.joins import join_full, join_inner, lookup
+from hoistway.operators.skew import hot_keys
 from hoistway.plans.register import device_register, read_register, register_of
 from hoistway.schemas import ALTERATION_STATUS, ALTERATION_TYPE, DEVICE, INSTALLED_LOCATION, TABLES
 from hoistway.sources.tables import read_records, read_table, write_table
@@ -27,9 +28,10 @@ def frequent_places(
     """
     filled = {ALTERATION_TYPE: "n_type", ALTERATION_STATUS: "n_status"}
     places = group_counts(register, _PLACE, {}, size="n_entries")
-    counts = places.join(group_counts(alterations, DEVICE, filled), DEVICE)
-    pairs = [(F.col(name) * F.col("n_entries")).alias(name) for name in ["n_rows", *filled.values()]]
-    return counts.select(*_PLACE, *pairs).where(F.col("n_rows") > more_than)
+    per_device = group_counts(alterations, DEVICE, filled)
+    counts = lookup(places, per_device, DEVICE, "inner", hot_keys(register, DEVICE))
+    pairs = {name: F.col(name) * F.col("n_entries") for name in ["n_rows", *filled.values()]}
+    return counts.withColumns(pairs).drop("n_entries").where(F.col("n_rows") > more_than)
 
 
 def alterations_of_frequent_places(
@@ -40,7 +42,8 @@ def alterations_of_frequent_places(
         *_PLACE, F.col("n_rows").alias("n_group_rows")
     )
     entries = checkpoint(lookup(register, sizes, _PLACE, "inner"))
-    return join_inner(entries, alterations, DEVICE).select(*register.columns, *_KIND, "n_group_rows")
+    pairs = join_inner(entries, alterations, DEVICE)
+    return pairs.select(*register.columns, *_KIND, "n_group_rows")
 
 
 def run_frequent_alterations(
@@ -69,7 +72,8 @@ def register_alterations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequently_altered_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered elevators with more than five alterations, by device and location."""
-    return frequent_places(register_of(spark, data_dir), read_table(spark, data_dir, "alterations"))
+    register = checkpoint(register_of(spark, data_dir).select(*_PLACE))
+    return frequent_places(register, read_table(spark, data_dir, "alterations"))
 
 
 def frequently_altered_rows(spark: SparkSession, data_dir: str) -> DataFrame:

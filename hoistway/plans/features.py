@@ -26,7 +26,7 @@ from hoistway.plans.inspections import CATEGORIES, TIME, build_clean_inspections
 from hoistway.plans.orders import ISSUED, NO_TEXT, build_clean_orders
 from hoistway.plans.outputs import write_names
 from hoistway.schemas import DEVICE, INSPECTION, ORDER_TEXT, OUTCOME, TABLES
-from hoistway.sources.csv_tables import write_csv
+from hoistway.sources.csv_tables import level_columns, write_csv
 from hoistway.sources.tables import read_records, table_path
 from hoistway.storage import checkpoint, child, require_apart, run_folder
 
@@ -107,7 +107,9 @@ def run_features(spark: SparkSession, inspections: str, orders: str, output: str
     """Write the training table with order texts as a wide CSV, `<output>/features`."""
     require_apart(spark, output, inspections, orders)
     devices = read_device_features(spark, inspections, orders)
-    write_csv(widen(devices, write_codes(devices, output)), child(output, "features"))
+    names = write_codes(devices, output)
+    with level_columns(spark):
+        write_csv(widen(devices, names), child(output, "features"))
     return devices
 
 
@@ -117,7 +119,8 @@ def run_history_features(spark: SparkSession, inspections: str, output: str) ->
     raw = read_records(spark, inspections, TABLES["inspections"])
     devices = with_labels(count_history(history_of(build_clean_inspections(raw, CATEGORIES))))
     names = write_codes(devices, output)
-    write_csv(widen(devices, names), child(output, "history_features"))
+    with level_columns(spark):
+        write_csv(widen(devices, names), child(output, "history_features"))
     return dense_counts(devices, names)
 
 

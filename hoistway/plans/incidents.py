@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoistway.functions.strings import upper_without
-from hoistway.operators.aggregates import concat_text
+from hoistway.operators.aggregates import concat_text, concat_text_parts
 from hoistway.operators.bounds import small_table
 from hoistway.operators.skew import on_all_cores
 from hoistway.schemas import DEVICE, NARRATIVE
@@ -35,6 +35,13 @@ def device_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.toDF(DEVICE, "n_narratives", "narratives")
 
 
+def device_narrative_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`device_narratives` in ordered parts of bounded size, for documents beyond one value."""
+    incidents = read_table(spark, data_dir, "incidents")
+    parts = concat_text_parts(incidents, DEVICE, NARRATIVE, ["incidentnumber"])
+    return parts.toDF(DEVICE, "part", "n_narratives", "narratives")
+
+
 def incident_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 most frequent words of the narratives, weighted for a word cloud."""
     return term_frequencies(*_corpus(spark, data_dir))

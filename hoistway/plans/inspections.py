@@ -17,7 +17,7 @@ from hoistway.operators.ordering import position_in_group, row_position, sort_ro
 from hoistway.operators.profiling import stack
 from hoistway.plans.outputs import set_aside_unreadable_dates, write_names
 from hoistway.schemas import DEVICE, INSPECTION, INSPECTION_DATE, INSPECTION_TYPE, OUTCOME, TABLES
-from hoistway.sources.csv_tables import write_csv
+from hoistway.sources.csv_tables import level_columns, write_csv
 from hoistway.sources.tables import read_records, read_table, table_path
 from hoistway.storage import child, require_apart, run_folder
 
@@ -70,8 +70,9 @@ def run_indicators(spark: SparkSession, inspections: str, output: str) -> DataFr
     require_apart(spark, output, inspections)
     raw = read_records(spark, inspections, TABLES["inspections"])
     encoded, names = build_indicators(build_clean_inspections(raw))
-    wide = spread_array(encoded.select("indicators", DEVICE, INSPECTION), "indicators", names, 0)
-    write_csv(wide, child(output, "indicators"))
+    exported = encoded.select("indicators", DEVICE, INSPECTION)
+    with level_columns(spark):
+        write_csv(spread_array(exported, "indicators", names, blank=0), child(output, "indicators"))
     write_names(spark, child(output, "indicator_names.json"), names)
     return encoded
 

@@ -9,7 +9,7 @@ from hoistway.functions.dates import parse_timestamp
 from hoistway.functions.strings import merge_text
 from hoistway.operators.aggregates import grouped, percent
 from hoistway.operators.cleaning import OTHER, fill_missing
-from hoistway.operators.joins import flag_membership, join_anti
+from hoistway.operators.joins import flag_membership, join_anti, join_semi
 from hoistway.operators.ordering import head, sort_rows
 from hoistway.plans.inspections import MIN_ROWS
 from hoistway.plans.outputs import set_aside_unreadable_dates
@@ -89,6 +89,12 @@ def inspections_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_anti(read_table(spark, data_dir, "inspections"), orders, INSPECTION)
 
 
+def inspections_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inspections that at least one order refers to, each row once."""
+    orders = read_table(spark, data_dir, "inspection_orders")
+    return join_semi(read_table(spark, data_dir, "inspections"), orders, INSPECTION)
+
+
 def inspection_order_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inspection with `has_order`: whether any order refers to it."""
     return _flagged_inspections(spark, data_dir, DEVICE)

@@ -46,6 +46,8 @@ QUALIFY row_position < 5
 
 INSPECTIONS_WITHOUT_ORDERS_SQL = f"SELECT * FROM inspections i WHERE NOT {_HAS_ORDER}"
 
+INSPECTIONS_WITH_ORDERS_SQL = f"SELECT * FROM inspections i WHERE {_HAS_ORDER}"
+
 INSPECTION_ORDER_FLAGS_SQL = f"""
 SELECT inspectionnumber, elevatingdevicesnumber, {_HAS_ORDER} AS has_order FROM inspections i
 """

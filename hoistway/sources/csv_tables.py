@@ -5,8 +5,10 @@ For folders of files that each have their own header, see `deliveries`.
 
 from __future__ import annotations
 
+import threading
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,16 +48,20 @@ _DIALECT = {
 # A file with quoted line breaks cannot be split, so no written file may outgrow one task.
 _MAX_RECORDS_PER_FILE = 1_000_000
 
+# Settings belong to the session, so one thread must not restore them under another.
+_LEVEL_COLUMNS_LOCK = threading.RLock()
 
-def wide_columns(spark: SparkSession) -> AbstractContextManager:
-    """A block in which Spark copes with one column per category level.
+
+@contextmanager
+def level_columns(spark: SparkSession) -> Iterator[None]:
+    """A block in which a table with one column per category level can be built and written.
 
     Such columns may differ by case alone, like 'Passed' and 'PASSED'. And dozens of them fused
     into one generated method can pass 8000 bytes, beyond which the JVM only interprets it.
     """
-    return session_settings(
-        spark, {"spark.sql.caseSensitive": "true", "spark.sql.codegen.hugeMethodLimit": "8000"}
-    )
+    settings = {"spark.sql.caseSensitive": "true", "spark.sql.codegen.hugeMethodLimit": "8000"}
+    with _LEVEL_COLUMNS_LOCK, session_settings(spark, settings):
+        yield
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -65,10 +71,9 @@ def write_csv(df: DataFrame, path: str) -> None:
     files in the order of their names.
     """
     require_replaceable(df.sparkSession, path)
-    with wide_columns(df.sparkSession):
-        df.selectExpr(*map(_nan_as_null, df.schema)).write.options(
-            **_DIALECT, header=True, lineSep="\n", maxRecordsPerFile=_MAX_RECORDS_PER_FILE
-        ).csv(path, mode="overwrite")
+    df.selectExpr(*map(_nan_as_null, df.schema)).write.options(
+        **_DIALECT, header=True, lineSep="\n", maxRecordsPerFile=_MAX_RECORDS_PER_FILE
+    ).csv(path, mode="overwrite")
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

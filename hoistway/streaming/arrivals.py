@@ -12,7 +12,7 @@ from hoistway.schemas import TABLES
 from hoistway.storage import child, exists, require_path
 
 BATCH_BYTES_SETTING = "spark.hoistway.streaming.maxBytesPerBatch"
-DEFAULT_BATCH_BYTES = 1 << 36
+DEFAULT_BATCH_BYTES = 1 << 40
 
 
 def arriving_rows(spark: SparkSession, path: str, table: str) -> DataFrame:

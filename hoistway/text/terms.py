@@ -128,8 +128,11 @@ def _without(df: DataFrame, stop_words: DataFrame, col: str = "word") -> DataFra
 
 def _fold_plurals(counts: DataFrame) -> DataFrame:
     """A singular's group holds at most itself and its plural, and the shorter one names it."""
-    folded = counts.groupBy(singular("word")).agg(F.min("word").alias("term"), F.sum("n").alias("n"))
-    return folded.select("term", "n")
+    return (
+        counts.groupBy(singular("word"))
+        .agg(F.min("word").alias("term"), F.sum("n").alias("n"))
+        .select("term", "n")
+    )
 
 
 def _top_terms(terms: DataFrame, top: int) -> DataFrame:

@@ -24,7 +24,7 @@ EXPIRIES = [
 ]
 PLACES = [
     *["1 MILL RD ON CA"] * 12,
-    *("1 mill road qc ca", "1 MILL RD ON CA", "\t1 MILL RD ON CA ", '1 "A", B\\\r\nÉ 😀😀 CA'),
+    *("1 mill road qc ca", "1\u00a0MILL RD ON CA", "\t1 MILL RD ON CA ", '1 "A", B\\\r\nÉ 😀😀 CA'),
     *("1A MILL RD ON CA", "N/A", "ABCD", "AB", "A", " ", "", None),
 ]
 ADDRESSES = ["2 QUAY ST", "", "N/A", " padded ", 'a,"b"\nc', "back\\", None]

@@ -7,11 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from hoistway.operators.bounds import INLINE_ROWS_SETTING, small_table
-from hoistway.operators.skew import ROWS_PER_SLICE_SETTING
+from hoistway.operators.bounds import small_table
 from hoistway.session import build_session, session_settings
 from tests.awkward_records import awkward_tables
-from tests.support import write_tables
+from tests.support import LARGE_TABLE_SETTINGS, write_tables
 
 # Thousands of tiny jobs never repay the optimising compiler.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -21,7 +20,7 @@ QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+U
 def spark(tmp_path_factory):
     """The zone has daylight saving, so that any use of it on times without zone would show."""
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.extraJavaOptions": QUICK_START_JVM,
@@ -65,11 +64,5 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def large_table_paths(spark):
-    """Treat small inputs like large ones: many partitions, sliced keys, joins for constants."""
-    settings = {
-        ROWS_PER_SLICE_SETTING: "8",
-        INLINE_ROWS_SETTING: "1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LARGE_TABLE_SETTINGS):
         yield

@@ -13,8 +13,17 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from hoistway.operators.bounds import INLINE_ROWS_SETTING
+from hoistway.operators.skew import ROWS_PER_SLICE_SETTING
 from hoistway.schemas import TABLES
 
+# Treat small inputs like large ones: many partitions, sliced keys, and joins instead of constants.
+LARGE_TABLE_SETTINGS = {
+    ROWS_PER_SLICE_SETTING: "8",
+    INLINE_ROWS_SETTING: "1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def write_parquet(path: Path, table: str, rows: Iterable[tuple]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -66,7 +66,7 @@ def test_region_of_short_addresses(check):
 
 
 def test_first_token_knows_unicode_white_space(check):
-    check(first_token("text"), {" 12A B": "12A", "\t1 B": "1", " \n": None, None: None})
+    check(first_token("text"), {"\u00a012A\u2003B": "12A", "\t1 B": "1", " \n": None, None: None})
 
 
 def test_a_term_is_cut_out_in_one_pass(check):

@@ -23,13 +23,13 @@ VERDICTS = [
     ("a.csv.bak", "", "bad_suffix", None, None),
     ("csv", "a\n1", "bad_suffix", None, None),
     ("a.csv", "", "unreadable", None, None),
-    ("a.csv", "﻿ \r\n", "unreadable", None, None),
+    ("a.csv", "\ufeff \r\n", "unreadable", None, None),
     ("a.csv", 'a,b\n1,"cut\n', "unreadable", None, None),
     ("a.csv", 'a,b\n1,"cut""', "unreadable", None, None),
     ("a.csv", "a,A\n1,2,\n", "unreadable", None, None),
     ("a.csv", "Risk Score,riskscore\n", "header_clash", None, None),
     ("a.csv", "a,a\n1,2\n", "header_clash", None, None),
-    ("_a/b: [c]+%41*.csv", '﻿"b c",a_é.\r\n', "ok", ["A_É.", "BC"], 0),
+    ("_a/b: [c]+%41*.csv", '\ufeff"b c",a_é.\r\n', "ok", ["A_É.", "BC"], 0),
     (".csv", '\nb,a\n\n5" pipe,"x\ny"\n1\n1\n \n,\n', "ok", ["A", "B"], 5),
     ("x" * 400 + ".csv", "a\n" + "y" * 200_000, "ok", ["A"], 1),
     ("a.json", '[{"a": 1}', "unreadable", None, None),
@@ -41,7 +41,7 @@ VERDICTS = [
     ("a.json", "[" * 200_000, "unreadable", None, None),
     ("a.json", '[{"a b": 1}, {"AB": 2}]', "header_clash", None, None),
     ("a.json", "[]", "ok", [], 0),
-    ("a.json", '﻿[{"b": null}, {}, {"a": "\\ud800"}]', "ok", ["A", "B"], 3),
+    ("a.json", '\ufeff[{"b": null}, {}, {"a": "\\ud800"}]', "ok", ["A", "B"], 3),
     ("a.json", '{"a": {"0": 1}, "b": {"0": 2, "7": true}, "c": {}}', "ok", ["A", "B", "C"], 2),
 ]
 
@@ -132,8 +132,9 @@ def test_order_files_load_by_their_own_headers(spark, tmp_path):
 def test_json_values_must_have_the_declared_kind(spark, tmp_path):
     devices = [2**63 - 1, 2**63, 1.0, "1", True, None]
     statuses = ["N/A", "", " é\n", 5, False, None]
-    records = [{"Elevating Devices Number": d, "DeviceStatus": s} for d, s in zip(devices, statuses)]
-    columns = {name: {i: row[name] for i, row in enumerate(records)} for name in records[0]}
+    names = ["Elevating Devices Number", "DeviceStatus"]
+    records = [dict(zip(names, values)) for values in zip(devices, statuses)]
+    columns = {name: {i: row[name] for i, row in enumerate(records)} for name in names}
     files = [("a.json", "installed", json.dumps(document)) for document in (records, columns)]
     loaded = ingest.load_installed_files(spark, archive_of(tmp_path, *files))
     values = [(2**63 - 1, "N/A"), (None, ""), (None, " é\n"), *[(None, None)] * 3]
@@ -175,7 +176,7 @@ def test_types_are_inferred_from_every_record(spark, tmp_path):
 def test_spellings_count_each_file_once(spark, tmp_path, last_file, shared):
     data_dir = archive_of(
         tmp_path,
-        ("a.csv", "one", '﻿"Unit No",Unit No,x\n'),
+        ("a.csv", "one", '\ufeff"Unit No",Unit No,x\n'),
         ("b.json", "two", '[{"unit\\u0020no": 1}]'),
         ("c.csv", "two", "Unit No\n"),
         ("d.json", "three", last_file),
@@ -224,7 +225,12 @@ def test_the_batch_and_stream_jobs_agree_on_the_sample(spark, sample_dir):
     assert files.total() == len(datasets)
     totals = [(*group, files[group], records[group]) for group in files]
     assert_rows(stream_ingest_files(spark, sample_dir), totals)
-    assert ingest.load_order_files(spark, sample_dir).count() == records["order", "ok"] > 0
+    for dataset, load in [
+        ("inspection", ingest.load_inspection_files),
+        ("altered", ingest.load_alteration_files),
+        ("incident", ingest.load_incident_files),
+    ]:
+        assert load(spark, sample_dir).count() == records[dataset, "ok"] > 0
 
 
 @pytest.mark.parametrize(

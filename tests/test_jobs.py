@@ -43,14 +43,15 @@ def test_raw_files_become_a_register_that_later_jobs_read(spark, run, tmp_path):
 
     inspections, alterations = tmp_path / "inspections.parquet", tmp_path / "alterations.parquet"
     write_parquet(inspections, "inspections", [(n, 0, None, None, "ab"[n // 3]) for n in range(4)])
-    run("register-inspections", tmp_path / "register", inspections, tmp_path / "a", "--rare-share=.5")
+    register = tmp_path / "register"
+    run("register-inspections", register, inspections, tmp_path / "a", "--rare-share=.5")
     merged = spark.read.parquet(str(tmp_path / "a" / "register_inspections"))
     assert_rows(
         merged.select("owneraddress", "licenseholderaddress", "inspectionoutcome").distinct(),
         [("N/A", "x\ny", "a"), ("N/A", "x\ny", "Other")],
     )
     write_parquet(alterations, "alterations", [(0, None, None)] * 2)
-    run("frequent-alterations", tmp_path / "register", alterations, tmp_path / "b", "--more-than=1")
+    run("frequent-alterations", register, alterations, tmp_path / "b", "--more-than=1")
     assert spark.read.parquet(str(tmp_path / "b" / "frequent_alterations")).count() == 2
 
     run("expiry-calendar", licences, tmp_path / "c")
@@ -124,7 +125,8 @@ def test_wide_exports_keep_each_device_with_its_own_values(spark, run, awkward_d
     embedded = {int(row[DEVICE]): row for row in csv_records(tmp_path / "embedded")}
     vectors = {row[0]: row[-1] for row in sql_rows(awkward_dir, DEVICE_EMBEDDINGS_SQL)}
     assert plain.keys() == embedded.keys() == vectors.keys()
-    for device, features, counts, outcome, label, text in sql_rows(awkward_dir, DEVICE_FEATURES_SQL):
+    expected = sql_rows(awkward_dir, DEVICE_FEATURES_SQL)
+    for device, features, counts, outcome, label, text in expected:
         own = {**dict.fromkeys(names, 0), **dict(zip(features, counts))}
         cells = {DEVICE: device, **own, "label": label, "directivewithinformation": text}
         assert list(plain[device].items()) == [(name, str(cell)) for name, cell in cells.items()]

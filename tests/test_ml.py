@@ -137,7 +137,8 @@ def test_multinomial_weights_agree_with_mllib(examples):
     scaled = scaling.standard_scale(examples, "x").withColumn("features", array_to_vector("scaled"))
     mllib = LogisticRegression(labelCol="y", regParam=1 / len(LABELS), standardization=False)
     ours = logistic_regression(examples, "x", "y", tolerance=1e-10)
-    np.testing.assert_allclose(ours.weights, mllib.fit(scaled).coefficientMatrix.toArray(), atol=0.01)
+    theirs = mllib.fit(scaled).coefficientMatrix.toArray()
+    np.testing.assert_allclose(ours.weights, theirs, atol=0.01)
 
 
 def test_one_vs_rest_on_a_union_is_exact_and_survives_storage(examples):
@@ -146,7 +147,8 @@ def test_one_vs_rest_on_a_union_is_exact_and_survives_storage(examples):
     restored = LogisticModel.from_dict(json.loads(json.dumps(model.to_dict())))
     inputs = exact.union_features(COUNTS, COUNTS)
     chances = matrix(restored.transform(examples), "probabilities")
-    np.testing.assert_allclose(chances, exact.one_vs_rest_chances(inputs, LABELS, inputs), atol=1e-3)
+    expected = exact.one_vs_rest_chances(inputs, LABELS, inputs)
+    np.testing.assert_allclose(chances, expected, atol=1e-3)
 
 
 @pytest.mark.parametrize("mode", MODES)
@@ -179,8 +181,8 @@ def test_missing_features_are_refused(table):
 
 
 def test_scalers_and_a_forest_compose_in_a_pipeline(examples):
-    stages = [scaling.FeatureUnion("x", [scaling.robust], "z"), ForestClassifier("z", "y", trees=20)]
-    model = fit_pipeline(examples.where("id < 160"), stages)
+    scaler = scaling.FeatureUnion("x", [scaling.robust], "z")
+    model = fit_pipeline(examples.where("id < 160"), [scaler, ForestClassifier("z", "y", trees=20)])
     tested = predict(model, examples.where("id >= 160"))
     assert accuracy(tested, "y", "prediction").first().accuracy > 0.8
 

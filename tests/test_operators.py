@@ -135,8 +135,8 @@ def test_a_value_exactly_at_the_threshold_is_not_rare(table):
 
 
 def test_imputing_twice_changes_no_value(table):
-    df = table("k int, s double", (1, 2.0), (1, 5.0), (1, NAN), (2, None), (None, 9.0), (None, None))
-    once = cleaning.impute_from_group(df, "k", "s").drop("source")
+    rows = [(1, 2.0), (1, 5.0), (1, NAN), (2, None), (None, 9.0), (None, None)]
+    once = cleaning.impute_from_group(table("k int, s double", *rows), "k", "s").drop("source")
     expected = [(1, 2.0), (1, 5.0), (1, 5.0), (2, None), (None, 9.0), (None, None)]
     assert_rows(once, expected)
     assert_rows(cleaning.impute_from_group(once, "k", "s").drop("source"), expected)

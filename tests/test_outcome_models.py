@@ -6,6 +6,7 @@ from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from hoistway.plans import embeddings, evaluation, incidents, keys, model_inputs, prediction
@@ -22,7 +23,8 @@ def sample(sample_dir):
     """The sample's training table in memory, by device number."""
     rows = sorted(sql_rows(sample_dir, DEVICE_FEATURES_SQL))
     names = sorted({name for row in rows for name in row[1]}, key=lambda n: ("TYPE_" not in n, n))
-    counts = np.array([[dict(zip(*row[1:3])).get(name, 0) for name in names] for row in rows], float)
+    histories = [dict(zip(row[1], row[2])) for row in rows]
+    counts = np.array([[history.get(name, 0) for name in names] for history in histories], float)
     n_train = 3 * len(rows) // 4
     outcomes, labels = np.unique([row[3] for row in rows[:n_train]], return_inverse=True)
     inputs = exact.standardized(counts[:n_train], counts[:n_train])
@@ -72,7 +74,8 @@ def test_sketched_quartiles_of_all_inputs(spark, sample_dir, sample):
 
 
 def test_delivered_weights_reach_the_minimum(spark, sample_dir, sample):
-    found = {row[:2]: row[2] for row in prediction.outcome_model_weights(spark, sample_dir).collect()}
+    rows = prediction.outcome_model_weights(spark, sample_dir).collect()
+    found = {(row.outcome, row.feature): row.weight for row in rows}
     features = [*sample.names, "(intercept)"]
     weights = np.array([[found[outcome, name] for name in features] for outcome in sample.outcomes])
     assert len(found) == weights.size
@@ -100,7 +103,8 @@ def test_next_outcomes_come_from_the_stored_model(spark, sample_dir, sample):
 def test_one_vs_rest_probabilities(spark, sample_dir, sample):
     found = sorted(prediction.one_vs_rest_outcome_probabilities(spark, sample_dir).collect())
     train, test = np.split(sample.counts, [sample.n_train])
-    chances = exact.one_vs_rest_chances(sample.inputs, sample.labels, exact.standardized(test, train))
+    scored = exact.standardized(test, train)
+    chances = exact.one_vs_rest_chances(sample.inputs, sample.labels, scored)
     given = np.reshape([row.probability for row in found], chances.shape)
     np.testing.assert_allclose(given, chances, atol=0.005)
     predicted = [sample.outcomes[place] for place in given.argmax(axis=1)]
@@ -154,40 +158,33 @@ def test_sketched_profiles_of_awkward_records(spark, awkward_dir):
     profile = keys.approx_key_profile(spark, awkward_dir).collect()
     assert len(profile) == 28
     for table, column, _, n_filled, estimate, _ in profile:
-        filled = f"FROM {table} WHERE {column}::VARCHAR <> 'nan' OR typeof({column}) <> 'DOUBLE'"
-        (truth,) = sql_rows(awkward_dir, f"SELECT count({column}), count(DISTINCT {column}) {filled}")
-        assert n_filled == truth[0]
-        assert abs(estimate - truth[1]) <= 0.05 * truth[1]
+        cells = sql_rows(awkward_dir, f"SELECT {column} FROM {table}")
+        filled = [cell for (cell,) in cells if not pd.isna(cell)]
+        assert n_filled == len(filled)
+        assert estimate == pytest.approx(len(set(filled)), rel=0.05)
     words = {row.term for row in incidents.approx_incident_terms(spark, awkward_dir).collect()}
     assert {"door", "doors"} <= words
     assert not {"the", "and", "elevator"} & words
 
 
-MODEL_REPORTS = [
-    evaluation.train_outcome_model,
-    evaluation.compare_outcome_models,
-    evaluation.forest_outcome_model,
-    evaluation.union_model_cross_validation,
-    prediction.predict_next_outcome,
-    prediction.one_vs_rest_outcome_probabilities,
-    model_inputs.feature_union_vectors,
-    model_inputs.approx_feature_quartiles,
-    embeddings.finetune_text_encoder,
-]
-SINGLE_DEVICE_RESULTS = [
-    [(1, "Other", None, 0.0, None, None)],
-    [(mode, 0, 1, None, None, None, None) for mode in ("multinomial", "one_vs_rest")],
-    [(1, "Other", "test", None, 0.0, 0.0)],
-    [],
-    [(1, 2, None, None)],
-    [],
-    [(1, "test", None)],
-    [],
-    [(name, "test", 1, 1, 0, 0, 0.0) for name in ("base", "tuned")],
-]
-
-
-@pytest.mark.parametrize(("report", "expected"), list(zip(MODEL_REPORTS, SINGLE_DEVICE_RESULTS)))
+SINGLE_DEVICE_RESULTS = {
+    evaluation.train_outcome_model: [(1, "Other", None, 0.0, None, None)],
+    evaluation.compare_outcome_models: [
+        (mode, 0, 1, None, None, None, None) for mode in ("multinomial", "one_vs_rest")
+    ],
+    evaluation.forest_outcome_model: [(1, "Other", "test", None, 0.0, 0.0)],
+    evaluation.union_model_cross_validation: [],
+    prediction.predict_next_outcome: [(1, 2, None, None)],
+    prediction.one_vs_rest_outcome_probabilities: [],
+    model_inputs.feature_union_vectors: [(1, "test", None)],
+    model_inputs.approx_feature_quartiles: [],
+    embeddings.finetune_text_encoder: [
+        (name, "test", 1, 1, 0, 0, 0.0) for name in ("base", "tuned")
+    ],
+}
+
+
+@pytest.mark.parametrize(("report", "expected"), SINGLE_DEVICE_RESULTS.items())
 def test_a_single_device_leaves_nothing_to_train_on(spark, tmp_path, report, expected):
     visits = [(number, 1, None, "Visit", "Passed") for number in (1, 2)]
     assert sorted(report(spark, write_tables(tmp_path, inspections=visits)).collect()) == expected

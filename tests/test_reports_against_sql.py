@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from hoistway.catalog import REPORTS
 from hoistway.plans.orders_sql import CLEAN_ORDERS_SQL
+from hoistway.session import session_settings
 from hoistway.streaming.inspections_sql import CURRENT_INSPECTIONS_SQL
 from hoistway.streaming.orders_sql import ORDER_COVERAGE_SQL
-from tests.support import assert_rows, run_sql
+from tests.support import LARGE_TABLE_SETTINGS, assert_rows, physical_plan, run_sql
 
 
 def _statement_beside(report) -> str | None:
@@ -28,25 +31,37 @@ STATEMENTS = {
     "stream_order_coverage": ORDER_COVERAGE_SQL,
 }
 
+# Each case names a data-folder fixture and the settings to run it with.
+CASES = {"awkward_dir": LARGE_TABLE_SETTINGS, "sample_dir": {}, "empty_dir": {}}
 
-def check(spark, data_dir: str, name: str) -> list[tuple]:
-    columns, expected = run_sql(data_dir, STATEMENTS[name])
-    result = REPORTS[name](spark, data_dir)
-    assert result.columns == columns
-    assert_rows(result, expected)
-    return expected
 
+@pytest.fixture(scope="module", params=CASES)
+def case(request, spark):
+    """A data folder and the pending results of the selected reports.
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_records_on_the_paths_for_large_tables(spark, awkward_dir, large_table_paths, name):
-    assert check(spark, awkward_dir, name)
+    A small query mostly waits for its planner, so several run at once, each in its own session.
+    """
+    data_dir, settings = request.getfixturevalue(request.param), CASES[request.param]
 
+    def compute(name: str):
+        session = spark.newSession()
+        with session_settings(session, settings):
+            result = REPORTS[name](session, data_dir)
+            return result.columns, result.collect(), physical_plan(result)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_records(spark, sample_dir, name):
-    assert check(spark, sample_dir, name)
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield request.param, data_dir, {name: pool.submit(compute, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, empty_dir, name)
+def test_report_equals_its_statement(case, name):
+    kind, data_dir, results = case
+    columns, rows, plan = results[name].result()
+    expected_columns, expected_rows = run_sql(data_dir, STATEMENTS[name])
+    assert expected_rows or kind == "empty_dir"
+    assert columns == expected_columns
+    assert_rows(rows, expected_rows)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)

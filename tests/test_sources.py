@@ -24,7 +24,7 @@ def file_with(folder, name: str, text: str) -> str:
 
 def test_written_csv_reads_back_exactly(spark, table, tmp_path):
     draw = random.Random(2)
-    pieces = [*'",\\\n\r \t#\0﻿ é😀', "\r\n", "N/A", "null"]
+    pieces = [*'",\\\n\r \t#\0\ufeff\u2028é😀', "\r\n", "N/A", "null"]
 
     def text() -> str | None:
         return draw.choice([None, *["".join(draw.choices(pieces, k=draw.randrange(5)))] * 5])
@@ -63,7 +63,8 @@ def test_outputs_must_lie_apart_from_inputs(spark):
 
 @pytest.mark.parametrize("end", ["\n", "\r\n"])
 def test_raw_csv_is_read_by_header_against_a_schema(spark, tmp_path, end):
-    lines = ["﻿Note,Extra,Risk Score,Unit No", '"a,""b""\nc",x,1.5,0', "", " ,x,N/A,one", "NULL"]
+    header = "\ufeffNote,Extra,Risk Score,Unit No"
+    lines = [header, '"a,""b""\nc",x,1.5,0', "", " ,x,N/A,one", "NULL"]
     path = file_with(tmp_path, "raw.csv", end.join(lines) + end)
     expected = [(0, 1.5, 'a,"b"\nc'), (None, None, " "), (None, None, None)]
     assert_rows(read_records(spark, path, SCORES), expected)

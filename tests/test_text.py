@@ -77,7 +77,8 @@ def test_embedding_by_join_and_by_broadcast(table, max_broadcast_bytes):
         (None, 0, [0.0, 0.0]),
     ]
     encoder = TokenTableEncoder(tokens, 2, 4, max_broadcast_bytes)
-    assert_rows(embed_text(table("t string", *[row[0] for row in expected]), "t", encoder), expected)
+    texts = table("t string", *[row[0] for row in expected])
+    assert_rows(embed_text(texts, "t", encoder), expected)
 
 
 def test_triplet_loss_by_hand(table):
