@@ -1,4 +1,4 @@
-"""Entry point for `python -m hoistway` and for spark-submit."""
+"""Entry point for `python -m hoistway`."""
 
 import sys
 
