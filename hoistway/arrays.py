@@ -51,6 +51,8 @@ def tree_sum(arrays: RDD) -> np.ndarray | None:
 
 def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """A column of equally long vectors as a matrix with one row each."""
+    if not (vectors.value_lengths().fill_null(-1).to_numpy() == width).all():
+        raise ValueError(f"Every row needs a vector of {width} numbers")
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
 
 

@@ -81,6 +81,6 @@ def _summaries(positions: np.ndarray, lane: int, n_rows: int, marks: np.ndarray)
             "position": positions.astype(np.int32),
             "lane": np.full(len(positions), lane, dtype=np.int32),
             "n_rows": np.full(len(positions), n_rows, dtype=np.int64),
-            "marks": from_matrix(marks),
+            "marks": from_matrix(marks.astype(np.float64)),
         }
     )

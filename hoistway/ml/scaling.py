@@ -111,8 +111,9 @@ def as_affine(transforms: Sequence[Transform]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def feature_vector(features: Features) -> Column:
+    """The features as one numeric array. An array column keeps its type, which may be narrower."""
     if isinstance(features, str):
-        return column(features).cast("array<double>")
+        return column(features)
     return F.array(*[feature.cast("double") for feature in columns(features)])
 
 

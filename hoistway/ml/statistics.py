@@ -28,7 +28,7 @@ MAX_CELLS = 1 << 25
 class SubsetStatistics:
     """Statistics as arrays indexed by subset and then feature. Missing values are skipped.
 
-    `rows` has `features`, an array<double>, and `subsets`, the numbers of the row's subsets.
+    `rows` has `features`, a numeric array, and `subsets`, the numbers of the row's subsets.
     `blocks` are the same rows from `to_blocks`.
     """
 
@@ -47,8 +47,8 @@ class SubsetStatistics:
 
     @classmethod
     def of_table(cls, df: DataFrame, features: Column) -> SubsetStatistics:
-        """The statistics of all rows that have features, as subset 0."""
-        rows = df.select(features.alias("features"), F.array(F.lit(0)).alias("subsets")).dropna()
+        """The statistics of all rows, as subset 0."""
+        rows = df.select(features.alias("features"), F.array(F.lit(0)).alias("subsets"))
         return cls(rows, to_blocks(rows, 1), 1)
 
     @cached_property
@@ -58,9 +58,11 @@ class SubsetStatistics:
         They are read off a cumulative histogram that is itself sorted across the cluster, whereas
         `percentile` would gather all values of a feature in one task.
         """
+        # The outer forms keep Spark from adding filters that would compute both arrays again.
         histogram = (
-            self._rows.select(F.explode("subsets").alias("subset"), "features")
-            .select("subset", F.posexplode("features").alias("feature", "value"))
+            self._rows.select(F.explode_outer("subsets").alias("subset"), "features")
+            .select("subset", F.posexplode_outer("features").alias("feature", "value"))
+            .withColumn("value", F.col("value").cast("double"))
             .dropna()
             .groupBy((F.col("subset") * self.width + F.col("feature")).alias("cell"), "value")
             .count()
@@ -118,7 +120,7 @@ def _block_moments(block: tuple) -> np.ndarray:
     features, member, _ = block
     moments = np.empty((5, len(member), features.shape[1]))
     for subset, own_rows in enumerate(member):
-        own = features[own_rows]
+        own = features[own_rows].astype(np.float64, copy=False)
         lowest, highest = np.fmin.reduce(own, initial=np.nan), np.fmax.reduce(own, initial=np.nan)
         missing = np.isnan(own)
         count = len(own) - np.count_nonzero(missing, axis=0)

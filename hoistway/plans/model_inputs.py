@@ -54,7 +54,7 @@ def shuffled_counts(inspections: DataFrame) -> DataFrame:
 def with_model_inputs(devices: DataFrame, names: Sequence[str], encoder: TextEncoder) -> DataFrame:
     """Replace counts and text by `inputs`: a count per name, then the text's embedding."""
     embedded = dense_counts(with_embeddings(devices, encoder), names)
-    inputs = F.concat(F.col("counts").cast("array<double>"), "embedding")
+    inputs = F.concat(F.col("counts").cast("array<float>"), "embedding")
     return embedded.withColumn("inputs", inputs).drop("counts", ORDER_TEXT, "n_tokens", "embedding")
 
 

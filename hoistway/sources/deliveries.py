@@ -1,13 +1,17 @@
 """Deliveries: many CSV and JSON files, each with its own header, handled as rows of a table.
 
 `read_files` and `archived_files` give one row per file and `parse_files` judges each of them. The
-other functions turn those parsed rows into records, schemas and CSV output without a shuffle.
+other functions turn those parsed rows into records, schemas and CSV; cells are never shuffled.
 """
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import chain
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,18 +23,18 @@ from hoistway.functions.names import normalize_name
 from hoistway.functions.values import INFERRED_TYPES, marker_to_null, type_rank
 from hoistway.sources.csv_tables import read_cell
 from hoistway.sources.documents import DOCUMENT_SCHEMA, FORMATS, parse_document
-from hoistway.storage import input_files, require_path, total_bytes
+from hoistway.storage import arrow_file_system, input_files, require_path, total_bytes
 
-MAX_FILE_BYTES = 1 << 30
+WHOLE_FILE_BYTES = 16 << 20
 
 _BYTES_PER_TASK = 32 << 20
 _BYTES_PER_BATCH = 4 << 20
 
 
-def read_files(spark: SparkSession, path: str, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+def read_files(spark: SparkSession, path: str, max_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """One row per file at or below `path`: `file_path`, `file_name` and binary `content`.
 
-    A file over `max_bytes` has null content and will be rejected; `read_csv` streams such files.
+    A file over `max_bytes` has null content, and `parse_files` streams it from its path instead.
     As everywhere in Spark, names that start with '_' or '.' are not data.
     """
     require_path(spark, path)
@@ -41,12 +45,14 @@ def read_files(spark: SparkSession, path: str, max_bytes: int = MAX_FILE_BYTES)
     files = files.coalesce(max(spark.sparkContext.defaultParallelism, by_size))
 
     # The scan passes over files without bytes, but an empty delivery has to be reported.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(input_files(scan), pa.string())}))
+    uris = input_files(scan)
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
     unread = (
         listing.select(F.regexp_replace("uri", "^([^:/]+):///", "$1:/").alias("uri"))
         .join(files.drop("content"), "uri", "left")
         .where(F.col("length").isNull() | (F.col("length") > max_bytes))
         .withColumn("content", F.when(F.col("length").isNull(), F.lit(b"")))
+        .repartition(max(1, min(by_size, len(uris))), "uri")
     )
     file_path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     return (
@@ -71,38 +77,49 @@ def parse_files(
     """Replace each file's `content` by its `status`, `reason`, `layout`, `n_records`, `columns`.
 
     The suffix of `file_name` picks one of the formats in `accept`, unless `file_format` is given.
+    A file gives one row, except that a streamed CSV file gives one per piece, from `first_record`.
     """
     if file_format not in (None, *FORMATS):
         raise ValueError(f"The format must be one of {FORMATS}, not {file_format!r}")
-    parsed_schema = StructType.fromDDL(DOCUMENT_SCHEMA)
-    arrow_schema = to_arrow_schema(parsed_schema)
+    schema = StructType([*files.drop("content").schema, *StructType.fromDDL(DOCUMENT_SCHEMA)])
+    arrow_schema = to_arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in _small_chunks(batch):
-                named = zip(chunk["file_name"].to_pylist(), chunk["content"].to_pylist())
-                documents = [parse_document(*file, file_format, accept) for file in named]
-                parsed = pa.RecordBatch.from_pylist(documents, schema=arrow_schema)
-                kept = chunk.drop_columns("content")
-                yield pa.RecordBatch.from_arrays(
-                    kept.columns + parsed.columns, kept.column_names + parsed.column_names
-                )
-
-    return files.mapInArrow(parse, StructType([*files.drop("content").schema, *parsed_schema]))
+        """Parsed cells take many times the memory of their text, so they leave in small batches."""
+        rows, size = [], 0
+        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+            content = file.pop("content")
+            if content is None:
+                open_file, piece_chars = partial(_open, file["file_path"]), _BYTES_PER_BATCH
+            else:
+                open_file, piece_chars = partial(io.BytesIO, content), math.inf
+            pieces = parse_document(file["file_name"], open_file, file_format, accept, piece_chars)
+            for piece in pieces:
+                rows.append({**file, **piece})
+                size += piece_chars if content is None else len(content)
+                if size >= _BYTES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                    rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    return files.mapInArrow(parse, schema)
 
 
 def is_ok() -> Column:
     return F.col("status") == "ok"
 
 
-def headers() -> Column:
-    """The normalised headers of an accepted file in code-point order; null for other files."""
-    return F.when(is_ok(), F.col("columns.name"))
-
-
 def rejected_files(parsed: DataFrame) -> DataFrame:
     """The files that were not accepted, with their `status` and `reason`."""
-    return parsed.where(~is_ok()).drop("layout", "n_records", "columns")
+    return parsed.where(~is_ok()).drop("layout", "first_record", "n_records", "columns")
+
+
+def manifest(parsed: DataFrame) -> DataFrame:
+    """One row per file without its cells. An accepted file has sorted `headers` and `n_records`."""
+    described = parsed.withColumn("headers", F.when(is_ok(), F.col("columns.name")))
+    per_file = described.drop("first_record", "n_records", "columns").columns
+    return described.groupBy(*per_file).agg(F.sum("n_records").alias("n_records"))
 
 
 def typed_records(parsed: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
@@ -112,7 +129,7 @@ def typed_records(parsed: DataFrame, schema: StructType, keep: Sequence[str] = (
     markers such as N/A are null. In JSON, a number column takes only numbers and a text column
     only strings. `has_bad_number` tells that a number column held something else.
     """
-    lanes = [F.array_repeat(F.lit(True), F.col("n_records").cast("int")).alias("_exists")]
+    lanes = [_one_per_record()]
     for index, field in enumerate(schema):
         source = _column_named(field.name)
         lanes += [
@@ -120,9 +137,10 @@ def typed_records(parsed: DataFrame, schema: StructType, keep: Sequence[str] = (
             F.coalesce(source["is_string"], F.array()).alias(f"_is_string{index}"),
         ]
     records = parsed.where(is_ok()).select(
-        *dict.fromkeys([*keep, "layout"]),
-        F.posexplode(F.arrays_zip(*lanes)).alias("record_no", "record"),
+        *dict.fromkeys([*keep, "layout", "first_record"]),
+        F.posexplode(F.arrays_zip(*lanes)).alias("place", "record"),
     )
+    records = records.withColumn("record_no", F.col("first_record") + F.col("place"))
 
     values, has_bad_number = [], F.lit(False)
     for index, field in enumerate(schema):
@@ -137,8 +155,7 @@ def typed_records(parsed: DataFrame, schema: StructType, keep: Sequence[str] = (
 def text_records(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per record of the accepted files, with the text of the named columns."""
     lanes = [F.coalesce(_column_named(name)["cells"], F.array()) for name in names]
-    exists = F.array_repeat(F.lit(True), F.col("n_records").cast("int"))
-    records = parsed.where(is_ok()).select(F.inline(F.arrays_zip(*lanes, exists)))
+    records = parsed.where(is_ok()).select(F.inline(F.arrays_zip(*lanes, _one_per_record())))
     return records.toDF(*names, "_exists").drop("_exists")
 
 
@@ -184,14 +201,14 @@ def _csv_line(cells: Column) -> Column:
     return F.coalesce(F.nullif(line, F.lit("")), F.lit('""'))
 
 
-def _small_chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parsed cells take many times the memory of their text, so few files are open at a time."""
-    start = size = 0
-    for index, content in enumerate(batch["content"]):
-        size += content.as_buffer().size if content.is_valid else 0
-        if size >= _BYTES_PER_BATCH or index == len(batch) - 1:
-            yield batch.slice(start, index + 1 - start)
-            start, size = index + 1, 0
+def _open(file_path: str) -> BinaryIO:
+    file_system, path = arrow_file_system(file_path)
+    return file_system.open_input_stream(path, compression=None, buffer_size=1 << 20)
+
+
+def _one_per_record() -> Column:
+    """Zipped with a file's columns, this keeps its records even if it has none of the columns."""
+    return F.array_repeat(F.lit(True), F.col("n_records").cast("int")).alias("_exists")
 
 
 def _column_named(name: str) -> Column:

@@ -9,20 +9,26 @@ from __future__ import annotations
 import csv
 import io
 import json
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, zip_longest
+from typing import BinaryIO, TextIO
 
 from hoistway.functions.names import normalize_name
 
 FORMATS = ("csv", "json")
 
-# What `parse_document` returns. A column's `is_string` tells JSON strings from other JSON values.
+# What `parse_document` yields. A column's `is_string` tells JSON strings from other JSON values.
 DOCUMENT_SCHEMA = (
-    "status string, reason string, layout string, n_records bigint, columns array<struct<"
+    "status string, reason string, layout string, first_record bigint, n_records bigint, "
+    "columns array<struct<"
     "name: string, raw_name: string, cells: array<string>, is_string: array<boolean>>>"
 )
 
+# A JSON document, like a CSV cell, has to be held in memory as a whole.
+MAX_WHOLE_CHARS = 1 << 29
+
 _SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
 
 
@@ -32,54 +38,103 @@ class _Number(str):
 
 def parse_document(
     file_name: str,
-    content: bytes | None,
+    open_file: Callable[[], BinaryIO],
     file_format: str | None = None,
     accept: Sequence[str] = FORMATS,
-) -> dict:
+    piece_chars: float = math.inf,
+) -> Iterator[dict]:
     """A file's status and, unless it cannot be read, its columns in order of normalised name.
 
     The status is the first that applies of 'bad_suffix', 'unreadable', 'header_clash' and 'ok'.
     Without `file_format`, the name's case-sensitive suffix must be one of those in `accept`.
+
+    An accepted CSV file comes in pieces of about `piece_chars`. If there are several it is read
+    twice, since no record may be passed on before the last one has been judged.
     """
     if file_format is None:
         _, dot, file_format = file_name.rpartition(".")
         if not dot or file_format not in accept:
-            return {"status": "bad_suffix", "reason": f"the suffix is not {' or '.join(accept)}"}
-    if content is None:
-        return {"status": "unreadable", "reason": "the file is too large to be read in one piece"}
+            yield {"status": "bad_suffix", "reason": f"the suffix is not {' or '.join(accept)}"}
+            return
+
+    def read() -> Iterator[dict]:
+        with io.TextIOWrapper(open_file(), encoding="utf-8-sig", newline="") as text:
+            found = _read_csv(text, piece_chars) if file_format == "csv" else [_read_json(text)]
+            yield from map(_judge_headers, found)
+
     try:
-        text = content.decode("utf-8-sig")
-        if not text or text.isspace():
-            raise ValueError("the file is blank")
-        document = _read_csv(text) if file_format == "csv" else _read_json(text)
+        pieces = read()
+        first, n_further = next(pieces), sum(1 for _ in pieces)
     except (ValueError, RecursionError, csv.Error) as error:
-        return {"status": "unreadable", "reason": str(error)}
+        yield {"status": "unreadable", "reason": str(error)}
+        return
+    yield from read() if n_further and first["status"] == "ok" else [first]
+
 
-    columns = document["columns"]
-    for entry in columns:
-        entry["name"] = normalize_name(entry["raw_name"])
-    columns.sort(key=lambda entry: entry["name"])
-    for first, second in zip(columns, columns[1:]):
+def _judge_headers(piece: dict) -> dict:
+    named = [{**entry, "name": normalize_name(entry["raw_name"])} for entry in piece["columns"]]
+    named.sort(key=lambda entry: entry["name"])
+    for first, second in zip(named, named[1:]):
         if first["name"] == second["name"]:
             reason = f"{first['raw_name']!r} and {second['raw_name']!r} name the same column"
-            return {**document, "status": "header_clash", "reason": reason, "n_records": None}
-    return {**document, "status": "ok"}
-
-
-def _read_csv(text: str) -> dict:
-    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
-    # One more empty line comes out as an empty record, unless an open quote swallows it.
-    rows = list(csv.reader(chain(io.StringIO(text, newline=""), ["\n"])))
-    if rows[-1]:
+            return {"status": "header_clash", "reason": reason, "columns": named}
+    return {**piece, "status": "ok", "columns": named}
+
+
+def _read_csv(text: TextIO, piece_chars: float) -> Iterator[dict]:
+    rows = _csv_rows(text)
+    header, records, chars, first_record = next(rows), [], 0, 0
+    for row in rows:
+        if len(row) > len(header):
+            raise ValueError("a record is longer than the header")
+        if chars >= piece_chars:
+            yield _csv_piece(header, records, first_record)
+            records, chars, first_record = [], 0, first_record + len(records)
+        records.append(row)
+        chars += len(header) + sum(map(len, row))
+    yield _csv_piece(header, records, first_record)
+
+
+def _csv_rows(text: TextIO) -> Iterator[list[str]]:
+    """The non-empty lines of a CSV text as cells. Faults of the whole text show at its end."""
+    csv.field_size_limit(MAX_WHOLE_CHARS)
+    blank = True
+
+    def lines() -> Iterator[str]:
+        nonlocal blank
+        for line in text:
+            blank = blank and line.isspace()
+            yield line
+        # One more empty line comes out as an empty row, unless an open quote swallows it.
+        yield "\n"
+
+    for row in csv.reader(lines()):
+        if row:
+            yield row
+    if row:
         raise ValueError("a quote is never closed")
-    rows = [row for row in rows if row]
-    if max(map(len, rows)) > len(rows[0]):
-        raise ValueError("a record is longer than the header")
-    columns = [{"raw_name": cells[0], "cells": cells[1:]} for cells in zip_longest(*rows)]
-    return {"layout": "csv", "n_records": len(rows) - 1, "columns": columns}
-
-
-def _read_json(text: str) -> dict:
+    if blank:
+        raise ValueError("the file is blank")
+
+
+def _csv_piece(header: list[str], records: list[list[str]], first_record: int) -> dict:
+    by_column = zip_longest(header, *records)
+    return {
+        "layout": "csv",
+        "first_record": first_record,
+        "n_records": len(records),
+        "columns": [{"raw_name": cells[0], "cells": cells[1:]} for cells in by_column],
+    }
+
+
+def _read_json(stream: TextIO) -> dict:
+    text = ""
+    while block := stream.read(1 << 20):
+        text += block
+        if len(text) > MAX_WHOLE_CHARS:
+            raise ValueError("the document is too large to be read as a whole")
+    if not text or text.isspace():
+        raise ValueError("the file is blank")
     document = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_not_json)
     if isinstance(document, list) and all(isinstance(item, dict) for item in document):
         layout, labels = "records", document
@@ -103,7 +158,7 @@ def _read_json(text: str) -> dict:
         for entry in columns:
             entry["raw_name"] = _well_formed(entry["raw_name"])
             entry["cells"] = [cell and _well_formed(cell) for cell in entry["cells"]]
-    return {"layout": layout, "n_records": len(labels), "columns": columns}
+    return {"layout": layout, "first_record": 0, "n_records": len(labels), "columns": columns}
 
 
 def _cell_text(value: object) -> str | None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hoistway.sources.csv_tables import write_csv
-from hoistway.sources.deliveries import archived_files, parse_files, rejected_files
+from hoistway.sources.deliveries import archived_files, manifest, parse_files, rejected_files
 from hoistway.sources.delivery_output import table_id, write_records
 from hoistway.sources.tables import table_path, write_table
 from hoistway.storage import child, require_apart, run_folder
@@ -42,7 +42,7 @@ def ingest_batch(output: str, files: DataFrame, batch_id: int) -> None:
             keep_other_folders=True,
         )
         write_csv(rejected_files(parsed), child(output, "rejected", f"batch={batch_id}"))
-        write_table(placed.drop("columns"), child(output, "manifest", f"batch={batch_id}"))
+        write_table(manifest(placed), child(output, "manifest", f"batch={batch_id}"))
     finally:
         parsed.unpersist()
 

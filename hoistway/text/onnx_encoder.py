@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from hoistway.arrays import from_matrix
 from hoistway.functions.names import column
-from hoistway.operators.joins import lookup
 from hoistway.storage import child, require_path, total_bytes
-from hoistway.text.embeddings import DIMENSIONS, MAX_TOKENS
+from hoistway.text.embeddings import DIMENSIONS, MAX_TOKENS, attach_vectors
 
 MODEL_FILE = "model.onnx"
 TOKENIZER_FILE = "tokenizer.json"
@@ -52,7 +51,7 @@ class OnnxEncoder:
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         texts = rows.select("_text").distinct().repartition(tasks, F.xxhash64("_text"))
         vectors = texts.withColumn("_pooled", infer("_text")).select("_text", "_pooled.*")
-        return lookup(rows, vectors, "_text").drop("_text")
+        return attach_vectors(rows, vectors, "_text").drop("_text")
 
     def _read(self, spark: SparkSession, name: str) -> bytes:
         path = child(self.folder, name)

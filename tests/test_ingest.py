@@ -6,14 +6,16 @@ import csv
 import io
 import json
 from collections import Counter
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.types import StructType
 
 from hoistway.plans import ingest
 from hoistway.plans.licence_updates import merge_licence_deliveries, run_merge_licences
-from hoistway.sources.deliveries import parse_files, read_files
+from hoistway.sources import deliveries, documents
 from hoistway.sources.documents import parse_document
 from hoistway.streaming.deliveries import stream_ingest_files
 from tests.support import assert_rows, csv_records, sql_rows, write_tables
@@ -64,8 +66,9 @@ def test_any_table_survives_both_formats(rows):
     csv.writer(text).writerows([["a", "b"], *rows])
     by_column = {name: dict(enumerate(row[i] for row in rows)) for i, name in enumerate("ab")}
     for name, content in [("t.csv", text.getvalue()), ("t.json", json.dumps(by_column))]:
-        columns = parse_document(name, content.encode())["columns"]
-        assert [list(row) for row in zip(*[entry["cells"] for entry in columns])] == rows
+        pieces = parse_document(name, partial(io.BytesIO, content.encode()), piece_chars=20)
+        columns = [[entry["cells"] for entry in piece["columns"]] for piece in pieces]
+        assert [list(row) for piece in columns for row in zip(*piece)] == rows
 
 
 def test_ingest_writes_tables_and_rejections_and_a_rerun_replaces_them(spark, tmp_path):
@@ -101,12 +104,28 @@ def test_ingest_fails_clearly_without_input(spark, tmp_path):
         ingest.run_ingest(spark, str(tmp_path / "nowhere"), str(tmp_path / "out"))
 
 
-def test_an_oversized_file_is_rejected_alone(spark, tmp_path):
-    (tmp_path / "small.csv").write_text("a\n1\n")
-    (tmp_path / "large.csv").write_text("a\n" * 100)
-    parsed = parse_files(read_files(spark, str(tmp_path), max_bytes=50))
-    verdicts = [("small.csv", "ok"), ("large.csv", "unreadable")]
-    assert_rows(parsed.select("file_name", "status"), verdicts)
+def test_large_files_are_streamed_in_pieces_but_judged_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "_BYTES_PER_BATCH", 200)
+    monkeypatch.setattr(documents, "MAX_WHOLE_CHARS", 500)
+    text = "\ufeffN,note\r\n" + "".join(f'{n},"é\n{n}"\r\n' for n in range(100))
+    files = {
+        "small.csv": "n\n",
+        "large %41.csv": text,
+        "cut.csv": text + '100,"cut',
+        "large.json": json.dumps([{}] * 30),
+        "huge.json": json.dumps([{}] * 300),
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    parsed = deliveries.parse_files(deliveries.read_files(spark, str(tmp_path), max_bytes=50))
+    assert_rows(
+        deliveries.manifest(parsed).select("file_name", "status", "n_records"),
+        zip(files, ["ok", "ok", "unreadable", "ok", "unreadable"], [0, 100, None, 30, None]),
+    )
+    pieces = parsed.where("layout = 'csv'")
+    assert pieces.count() > 4
+    records = deliveries.typed_records(pieces, StructType().add("n", "long").add("note", "string"))
+    assert_rows(records, [(n, n, f"é\n{n}", False) for n in range(100)])
 
 
 def test_order_files_load_by_their_own_headers(spark, tmp_path):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import struct
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql.types import StructType
@@ -126,3 +127,9 @@ def test_run_folders_are_new_and_lie_in_the_shared_folder(spark):
     folders = {run_folder(spark, "job") for _ in range(2)}
     assert len(folders) == 2
     assert all(folder.startswith(shared_folder(spark)) for folder in folders)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
