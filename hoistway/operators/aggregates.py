@@ -148,7 +148,7 @@ def concat_text_parts(
     """
     rows = df.where(column(key).isNotNull() & column(text).isNotNull())
     order = [*order_by, text]
-    hot = list(hot_keys(rows, key))
+    hot = list(hot_keys(rows, key, relative=False))
     parts = rows.where(~column(key).isin(hot)).withColumn("part", F.lit(0).cast("bigint"))
     if hot:
         numbered = row_position(rows.where(column(key).isin(hot)), [key, *order], "part")

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from hoistway.functions.names import column, listed
 
 ROWS_PER_SLICE_SETTING = "spark.hoistway.skew.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 100_000
+DEFAULT_ROWS_PER_SLICE = 20_000
 
 # Keys outside the heaviest 10,000 hold under 0.01% of the rows each, and join unsliced.
 _MAX_HOT_KEYS = 10_000
-_PROBES_PER_SLICE = 100
+_PROBES_PER_SLICE = 50
 
 HotKeys = Mapping[Any, int]
 
@@ -41,27 +41,31 @@ def on_all_cores(stored: DataFrame) -> DataFrame:
     return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores)
 
 
-def hot_keys(df: DataFrame, key: str) -> HotKeys:
-    """Keys with more rows than one task should take, null included, and the slices each needs.
+def hot_keys(df: DataFrame, key: str, *, relative: bool = True) -> HotKeys:
+    """Keys with too many rows for one task, null included, and the slices that each needs.
 
-    Sizes are estimated from a thin sample of the key column. They only steer the partitioning:
-    a join returns the same rows whatever the estimate.
+    A key is hot if it has more than `rows_per_slice` rows and, if `relative`, also more than half
+    of what a shuffle partition gets on average. Sizes are estimated from a thin sample of the key
+    column. They only steer the partitioning: a join returns the same rows whatever the estimate.
     """
     spark = df.sparkSession
     probes = min(_PROBES_PER_SLICE, rows_per_slice(spark))
-    most_slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     heaviest = (
         df.select(column(key).alias("key"))
         .sample(fraction=probes / rows_per_slice(spark), seed=0)
-        .groupBy("key")
-        .agg(F.count("*").alias("seen"))
+        .rollup("key")
+        .agg(F.count("*").alias("seen"), F.grouping("key").alias("is_total"))
         .where(F.col("seen") > probes)
         .orderBy(F.desc("seen"))
         .limit(_MAX_HOT_KEYS)
+        .collect()
     )
+    total = sum(row.seen for row in heaviest if row.is_total and relative)
+    per_slice = max(probes, total / 2 / int(spark.conf.get("spark.sql.shuffle.partitions")))
     return {
-        value: min(most_slices, 2 ** math.ceil(math.log2(seen / probes)))
-        for value, seen in heaviest.collect()
+        row.key: 2 ** math.ceil(math.log2(row.seen / per_slice))
+        for row in heaviest
+        if row.seen > per_slice and not row.is_total
     }
 
 

@@ -12,9 +12,6 @@ from hoistway.session import build_session, session_settings
 from tests.awkward_records import awkward_tables
 from tests.support import LARGE_TABLE_SETTINGS, write_tables
 
-# Thousands of tiny jobs never repay the optimising compiler.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,7 +20,6 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/Toronto",
             "spark.sql.shuffle.partitions": "8",
