@@ -48,7 +48,7 @@ class OnnxEncoder:
 
         rows = df.withColumn("_text", F.coalesce(column(text), F.lit("")))
         # A fixed number of tasks keeps Spark from merging partitions that are small only in bytes.
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
         texts = rows.select("_text").distinct().repartition(tasks, F.xxhash64("_text"))
         vectors = texts.withColumn("_pooled", infer("_text")).select("_text", "_pooled.*")
         return attach_vectors(rows, vectors, "_text").drop("_text")
