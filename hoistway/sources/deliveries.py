@@ -40,7 +40,7 @@ def read_files(spark: SparkSession, path: str, max_bytes: int = WHOLE_FILE_BYTES
     require_path(spark, path)
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     files = scan.select(F.col("_metadata.file_path").alias("uri"), "length", "content")
-    # Spark budgets 4 MB for opening a file, which would give every few dozen small files a task.
+    # Spark budgets megabytes for opening a file, which would give small files far too many tasks.
     by_size = math.ceil(total_bytes(spark, path) / _BYTES_PER_TASK)
     files = files.coalesce(max(spark.sparkContext.defaultParallelism, by_size))
 
