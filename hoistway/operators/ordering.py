@@ -1,6 +1,7 @@
 """Sorting and numbering a whole table without passing it through one task.
 
-In `order_by`, a name sorts ascending with nulls last; a `Column` sorts as it says.
+In `order_by`, a name sorts ascending with nulls last; a `Column` sorts as it says. Spark reads
+the input of a sort twice, first to choose range bounds, so checkpoint a costly one beforehand.
 """
 
 from __future__ import annotations

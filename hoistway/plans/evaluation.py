@@ -21,14 +21,7 @@ from hoistway.operators.aggregates import value_counts
 from hoistway.operators.cleaning import OTHER
 from hoistway.operators.encoding import level_prefix
 from hoistway.plans.embeddings import embedding_sources, load_encoder
-from hoistway.plans.features import (
-    TARGET,
-    count_history,
-    feature_names,
-    history_of,
-    read_device_features,
-)
-from hoistway.plans.inspections import build_clean_inspections
+from hoistway.plans.features import TARGET, feature_names, read_device_features, stored_counts
 from hoistway.plans.model_inputs import shuffled_counts, with_model_inputs
 from hoistway.schemas import DEVICE, OUTCOME
 from hoistway.sources.tables import read_table, write_table
@@ -101,9 +94,8 @@ def forest_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     tested = checkpoint(predict(model, held_out_rows(devices), PREDICTION).drop("counts"))
     scores = weighted_precision(tested, TARGET, PREDICTION).first()
     rows = train.select(*columns).unionByName(tested, allowMissingColumns=True)
-    return rows.withColumns(
-        _constants({"test_accuracy": scores.accuracy, "weighted_precision": scores[-1]})
-    )
+    named = {"test_accuracy": scores.accuracy, "weighted_precision": scores.weighted_precision}
+    return rows.withColumns(_constants(named))
 
 
 def union_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +117,7 @@ def union_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFram
 
 def baseline_prediction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yardstick for models: predicting the commonest outcome overall, or the device's own."""
-    cleaned = build_clean_inspections(read_table(spark, data_dir, "inspections"))
-    split = ordered_split(count_history(history_of(cleaned)), DEVICE)
+    split = ordered_split(stored_counts(read_table(spark, data_dir, "inspections")), DEVICE)
     commonest = value_counts(training_rows(split), TARGET).first()
     rules = F.create_map(
         F.lit("majority"),

@@ -6,6 +6,8 @@ orders, supply inputs: anything from the latest one would give the answer away.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,9 +50,14 @@ def count_history(history: DataFrame) -> DataFrame:
     return counted.select(DEVICE, "features", "counts", TARGET)
 
 
+def stored_counts(inspections: DataFrame, merge: Sequence[str] = (OUTCOME,)) -> DataFrame:
+    """`count_history` from raw inspections, stored because every later step reads it repeatedly."""
+    return checkpoint(count_history(history_of(build_clean_inspections(inspections, merge))))
+
+
 def with_labels(devices: DataFrame) -> DataFrame:
-    """Store the table once and number its outcomes as `label`, by the first device with each."""
-    return factorize(checkpoint(devices), TARGET, [DEVICE], "label")
+    """Number the outcomes of a stored table as `label`, by the first device that has each."""
+    return factorize(devices, TARGET, [DEVICE], "label")
 
 
 def feature_names(devices: DataFrame) -> list[str]:
@@ -73,7 +80,8 @@ def build_device_features(cleaned_inspections: DataFrame, cleaned_orders: DataFr
     devices = attach_columns(
         count_history(history), texts, DEVICE, DEVICE, [ORDER_TEXT], fill=NO_TEXT, hot={}
     )
-    return with_labels(devices).select(DEVICE, "features", "counts", TARGET, "label", ORDER_TEXT)
+    labelled = with_labels(checkpoint(devices))
+    return labelled.select(DEVICE, "features", "counts", TARGET, "label", ORDER_TEXT)
 
 
 def read_device_features(spark: SparkSession, inspections: str, orders: str) -> DataFrame:
@@ -117,7 +125,7 @@ def run_history_features(spark: SparkSession, inspections: str, output: str) ->
     """Write the counts-only training table, rare types merged, as `<output>/history_features`."""
     require_apart(spark, output, inspections)
     raw = read_records(spark, inspections, TABLES["inspections"])
-    devices = with_labels(count_history(history_of(build_clean_inspections(raw, CATEGORIES))))
+    devices = with_labels(stored_counts(raw, CATEGORIES))
     names = write_codes(devices, output)
     with level_columns(spark):
         write_csv(widen(devices, names), child(output, "history_features"))

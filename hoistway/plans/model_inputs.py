@@ -26,28 +26,28 @@ from hoistway.plans.embeddings import (
 )
 from hoistway.plans.features import (
     TARGET,
-    count_history,
     feature_names,
     history_of,
     read_device_features,
+    stored_counts,
 )
 from hoistway.plans.inspections import CATEGORIES, build_clean_inspections
 from hoistway.schemas import DEVICE, ORDER_TEXT
 from hoistway.sources.tables import read_table
+from hoistway.storage import checkpoint
 from hoistway.text.embeddings import TextEncoder
 
 
 def ordered_counts(inspections: DataFrame) -> tuple[DataFrame, list[str]]:
     """Dense history counts with the highest-numbered quarter held out, and the counts' names."""
-    split = ordered_split(count_history(history_of(build_clean_inspections(inspections))), DEVICE)
+    split = ordered_split(stored_counts(inspections), DEVICE)
     names = feature_names(split)
     return dense_counts(split, names), names
 
 
 def shuffled_counts(inspections: DataFrame) -> DataFrame:
     """Dense history counts, rare types merged too, with a random quarter held out."""
-    cleaned = build_clean_inspections(inspections, CATEGORIES)
-    split = random_split(count_history(history_of(cleaned)), DEVICE)
+    split = random_split(stored_counts(inspections, CATEGORIES), DEVICE)
     return dense_counts(split, feature_names(split))
 
 
@@ -120,7 +120,7 @@ def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table's devices and targets, without the work of counting their histories."""
     cleaned = build_clean_inspections(read_table(spark, data_dir, "inspections"))
-    return history_of(cleaned).select(DEVICE, TARGET).distinct()
+    return checkpoint(history_of(cleaned).select(DEVICE, TARGET).distinct())
 
 
 def _transformed(

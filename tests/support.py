@@ -1,21 +1,26 @@
-"""Building data folders, running SQL over them, and comparing results."""
+"""Building data folders, running reports and SQL over them, and comparing results."""
 
 from __future__ import annotations
 
 import csv
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from hoistway.catalog import REPORTS
 from hoistway.operators.bounds import INLINE_ROWS_SETTING
 from hoistway.operators.skew import ROWS_PER_SLICE_SETTING
 from hoistway.schemas import TABLES
+from hoistway.session import session_settings
 
 # Treat small inputs like large ones: many partitions, sliced keys, and joins instead of constants.
 LARGE_TABLE_SETTINGS = {
@@ -72,6 +77,35 @@ def assert_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
 
+class Report(NamedTuple):
+    columns: list[str]
+    rows: list[Row]
+    plan: str
+
+
+@contextmanager
+def running_reports(
+    spark: SparkSession, data_dir: str, names: Iterable[str], settings: dict | None = None
+) -> Iterator[Callable[[str], Report]]:
+    """Start the named reports, and give a function that waits for one.
+
+    A small query mostly waits for its planner, so several run at once, each in its own session.
+    """
+
+    def compute(name: str) -> Report:
+        session = spark.newSession()
+        with session_settings(session, settings or {}):
+            result = REPORTS[name](session, data_dir)
+            return Report(result.columns, result.collect(), physical_plan(result))
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    pending = {name: pool.submit(compute, name) for name in names}
+    try:
+        yield lambda name: pending[name].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -9,13 +9,34 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from hoistway.plans import embeddings, evaluation, incidents, keys, model_inputs, prediction
+from hoistway.plans import embeddings, evaluation, incidents, keys
 from hoistway.plans.embeddings_sql import DEVICE_EMBEDDINGS_SQL
 from hoistway.plans.evaluation_sql import BASELINE_PREDICTION_SCORES_SQL
 from hoistway.plans.features_sql import DEVICE_FEATURES_SQL
 from hoistway.plans.inspections_sql import CLEAN_INSPECTIONS_SQL
 from tests import exact_models as exact
-from tests.support import sql_rows, write_tables
+from tests.support import running_reports, sql_rows, write_tables
+
+SAMPLE_REPORTS = [
+    "feature_union_vectors",
+    "principal_component_scores",
+    "random_device_split",
+    "stratified_device_folds",
+    "approx_feature_quartiles",
+    "outcome_model_weights",
+    "predict_next_outcome",
+    "one_vs_rest_outcome_probabilities",
+    "compare_outcome_models",
+    "forest_outcome_model",
+    "union_model_cross_validation",
+    "finetune_text_encoder",
+]
+
+
+@pytest.fixture(scope="module")
+def rows_of(spark, sample_dir):
+    with running_reports(spark, sample_dir, SAMPLE_REPORTS) as result_of:
+        yield lambda name: result_of(name).rows
 
 
 @pytest.fixture(scope="module")
@@ -42,28 +63,28 @@ def sample(sample_dir):
     )
 
 
-def test_union_vectors_and_component_scores(spark, sample_dir, sample):
+def test_union_vectors_and_component_scores(rows_of, sample):
     expected = exact.union_features(sample.counts, sample.counts[: sample.n_train])
-    union = sorted(model_inputs.feature_union_vectors(spark, sample_dir).collect())
+    union = sorted(rows_of("feature_union_vectors"))
     np.testing.assert_allclose([row.union_vector for row in union], expected, atol=1e-8)
-    scores = sorted(model_inputs.principal_component_scores(spark, sample_dir).collect())
+    scores = sorted(rows_of("principal_component_scores"))
     np.testing.assert_allclose([row.scores for row in scores], expected[:, -7:], atol=1e-8)
 
 
-def test_random_split_and_folds_cover_their_devices(spark, sample_dir, sample):
+def test_random_split_and_folds_cover_their_devices(rows_of, sample):
     devices = [(row[0], row[3]) for row in sample.rows]
-    split = model_inputs.random_device_split(spark, sample_dir).collect()
+    split = rows_of("random_device_split")
     assert sorted(row[:2] for row in split) == devices
     assert Counter(row.split_name for row in split)["train"] == sample.n_train
-    folds = model_inputs.stratified_device_folds(spark, sample_dir).collect()
+    folds = rows_of("stratified_device_folds")
     assert sorted((row[0], row[2]) for row in folds) == sorted(devices[: sample.n_train] * 3)
 
 
-def test_sketched_quartiles_of_all_inputs(spark, sample_dir, sample):
+def test_sketched_quartiles_of_all_inputs(sample_dir, rows_of, sample):
     vectors = [row[-1] for row in sorted(sql_rows(sample_dir, DEVICE_EMBEDDINGS_SQL))]
     names = [*sample.names, *(f"EMBEDDING - {index}" for index in range(384))]
     columns = dict(zip(names, np.hstack([sample.counts, vectors])[: sample.n_train].T))
-    found = model_inputs.approx_feature_quartiles(spark, sample_dir).collect()
+    found = rows_of("approx_feature_quartiles")
     assert sorted(row.feature for row in found) == sorted(names)
     for feature, size, *quartiles, divisor in found:
         assert (size, divisor) == (sample.n_train, quartiles[2] - quartiles[0] or 1)
@@ -73,8 +94,8 @@ def test_sketched_quartiles_of_all_inputs(spark, sample_dir, sample):
             assert (columns[feature] <= estimate).mean() >= share - 0.005
 
 
-def test_delivered_weights_reach_the_minimum(spark, sample_dir, sample):
-    rows = prediction.outcome_model_weights(spark, sample_dir).collect()
+def test_delivered_weights_reach_the_minimum(rows_of, sample):
+    rows = rows_of("outcome_model_weights")
     found = {(row.outcome, row.feature): row.weight for row in rows}
     features = [*sample.names, "(intercept)"]
     weights = np.array([[found[outcome, name] for name in features] for outcome in sample.outcomes])
@@ -84,12 +105,12 @@ def test_delivered_weights_reach_the_minimum(spark, sample_dir, sample):
     assert exact.objective(weights, sample.inputs, sample.labels) < 1.0001 * lowest
 
 
-def test_next_outcomes_come_from_the_stored_model(spark, sample_dir, sample):
+def test_next_outcomes_come_from_the_stored_model(sample_dir, rows_of, sample):
     records = {}
     for _, device, _, kind, outcome in sql_rows(sample_dir, CLEAN_INSPECTIONS_SQL):
         levels = ["rows", f"INSPECTIONTYPE_{kind}", f"INSPECTIONOUTCOME_{outcome}"]
         records.setdefault(device, Counter()).update(levels)
-    found = prediction.predict_next_outcome(spark, sample_dir).collect()
+    found = rows_of("predict_next_outcome")
     assert {row[0]: row.n_rows for row in found} == {
         device: record["rows"] for device, record in records.items() if device is not None
     }
@@ -100,8 +121,8 @@ def test_next_outcomes_come_from_the_stored_model(spark, sample_dir, sample):
         assert row.probability > chances.max() - 0.01
 
 
-def test_one_vs_rest_probabilities(spark, sample_dir, sample):
-    found = sorted(prediction.one_vs_rest_outcome_probabilities(spark, sample_dir).collect())
+def test_one_vs_rest_probabilities(rows_of, sample):
+    found = sorted(rows_of("one_vs_rest_outcome_probabilities"))
     train, test = np.split(sample.counts, [sample.n_train])
     scored = exact.standardized(test, train)
     chances = exact.one_vs_rest_chances(sample.inputs, sample.labels, scored)
@@ -114,7 +135,7 @@ def test_one_vs_rest_probabilities(spark, sample_dir, sample):
 
 
 def test_the_main_model_meets_the_yardstick_without_seeing_the_answer(
-    spark, sample_dir, sample, tmp_path
+    spark, sample_dir, rows_of, sample, tmp_path
 ):
     sources = embeddings.embedding_sources(spark, sample_dir)
     rows = sorted(evaluation.run_train(spark, *sources, str(tmp_path)).collect())
@@ -125,14 +146,14 @@ def test_the_main_model_meets_the_yardstick_without_seeing_the_answer(
     report = (tmp_path / "scores.txt").read_text()
     assert all(f"{score:.3f}" in report for score in (held_out, mean, deviation))
 
-    multinomial, one_vs_rest = evaluation.compare_outcome_models(spark, sample_dir).collect()
+    multinomial, one_vs_rest = rows_of("compare_outcome_models")
     assert (multinomial.test_accuracy, multinomial.cv_mean) == (held_out, mean)
     assert len(one_vs_rest.fold_accuracies) == 15
     assert min(one_vs_rest.test_accuracy, one_vs_rest.cv_mean) > sample.yardstick
 
 
-def test_the_forest_meets_the_yardstick(spark, sample_dir, sample):
-    rows = evaluation.forest_outcome_model(spark, sample_dir).collect()
+def test_the_forest_meets_the_yardstick(rows_of, sample):
+    rows = rows_of("forest_outcome_model")
     tested = [row for row in rows if row.predicted_outcome is not None]
     assert (len(rows), len(tested)) == (len(sample.rows), len(sample.rows) - sample.n_train)
     assert {row.split_name for row in tested} == {"test"}
@@ -141,15 +162,15 @@ def test_the_forest_meets_the_yardstick(spark, sample_dir, sample):
     assert share > sample.yardstick
 
 
-def test_the_union_model_meets_the_yardstick(spark, sample_dir, sample):
-    rows = evaluation.union_model_cross_validation(spark, sample_dir).collect()
+def test_the_union_model_meets_the_yardstick(rows_of, sample):
+    rows = rows_of("union_model_cross_validation")
     assert sorted(row[:2] for row in rows) == list(np.ndindex(3, 10))
     assert sum(row.n_held_out for row in rows) == 3 * sample.n_train == 3 * rows[0].n_devices
     assert np.mean([row.accuracy for row in rows]) > sample.yardstick
 
 
-def test_tuning_lowers_the_loss_on_held_out_devices(spark, sample_dir):
-    rows = embeddings.finetune_text_encoder(spark, sample_dir).collect()
+def test_tuning_lowers_the_loss_on_held_out_devices(rows_of):
+    rows = rows_of("finetune_text_encoder")
     losses = {(row.encoder, row.split_name): row.mean_loss for row in rows}
     assert all(losses["tuned", part] < losses["base", part] for part in ("train", "test"))
 
@@ -168,23 +189,28 @@ def test_sketched_profiles_of_awkward_records(spark, awkward_dir):
 
 
 SINGLE_DEVICE_RESULTS = {
-    evaluation.train_outcome_model: [(1, "Other", None, 0.0, None, None)],
-    evaluation.compare_outcome_models: [
+    "train_outcome_model": [(1, "Other", None, 0.0, None, None)],
+    "compare_outcome_models": [
         (mode, 0, 1, None, None, None, None) for mode in ("multinomial", "one_vs_rest")
     ],
-    evaluation.forest_outcome_model: [(1, "Other", "test", None, 0.0, 0.0)],
-    evaluation.union_model_cross_validation: [],
-    prediction.predict_next_outcome: [(1, 2, None, None)],
-    prediction.one_vs_rest_outcome_probabilities: [],
-    model_inputs.feature_union_vectors: [(1, "test", None)],
-    model_inputs.approx_feature_quartiles: [],
-    embeddings.finetune_text_encoder: [
-        (name, "test", 1, 1, 0, 0, 0.0) for name in ("base", "tuned")
-    ],
+    "forest_outcome_model": [(1, "Other", "test", None, 0.0, 0.0)],
+    "union_model_cross_validation": [],
+    "predict_next_outcome": [(1, 2, None, None)],
+    "one_vs_rest_outcome_probabilities": [],
+    "feature_union_vectors": [(1, "test", None)],
+    "approx_feature_quartiles": [],
+    "finetune_text_encoder": [(name, "test", 1, 1, 0, 0, 0.0) for name in ("base", "tuned")],
 }
 
 
-@pytest.mark.parametrize(("report", "expected"), SINGLE_DEVICE_RESULTS.items())
-def test_a_single_device_leaves_nothing_to_train_on(spark, tmp_path, report, expected):
+@pytest.fixture(scope="module")
+def single_device(spark, tmp_path_factory):
     visits = [(number, 1, None, "Visit", "Passed") for number in (1, 2)]
-    assert sorted(report(spark, write_tables(tmp_path, inspections=visits)).collect()) == expected
+    data_dir = write_tables(tmp_path_factory.mktemp("single"), inspections=visits)
+    with running_reports(spark, data_dir, SINGLE_DEVICE_RESULTS) as result_of:
+        yield result_of
+
+
+@pytest.mark.parametrize("name", SINGLE_DEVICE_RESULTS)
+def test_a_single_device_leaves_nothing_to_train_on(single_device, name):
+    assert sorted(single_device(name).rows) == SINGLE_DEVICE_RESULTS[name]

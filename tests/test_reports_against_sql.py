@@ -5,16 +5,14 @@ from __future__ import annotations
 import importlib
 import importlib.util
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from hoistway.catalog import REPORTS
 from hoistway.plans.orders_sql import CLEAN_ORDERS_SQL
-from hoistway.session import session_settings
 from hoistway.streaming.inspections_sql import CURRENT_INSPECTIONS_SQL
 from hoistway.streaming.orders_sql import ORDER_COVERAGE_SQL
-from tests.support import LARGE_TABLE_SETTINGS, assert_rows, physical_plan, run_sql
+from tests.support import LARGE_TABLE_SETTINGS, assert_rows, run_sql, running_reports
 
 
 def _statement_beside(report) -> str | None:
@@ -37,29 +35,18 @@ CASES = {"awkward_dir": LARGE_TABLE_SETTINGS, "sample_dir": {}, "empty_dir": {}}
 
 @pytest.fixture(scope="module", params=CASES)
 def case(request, spark):
-    """A data folder and the pending results of the selected reports.
-
-    A small query mostly waits for its planner, so several run at once, each in its own session.
-    """
-    data_dir, settings = request.getfixturevalue(request.param), CASES[request.param]
-
-    def compute(name: str):
-        session = spark.newSession()
-        with session_settings(session, settings):
-            result = REPORTS[name](session, data_dir)
-            return result.columns, result.collect(), physical_plan(result)
-
+    """A data folder, and the results of those reports whose tests were selected."""
+    data_dir = request.getfixturevalue(request.param)
     tests = [item for item in request.session.items if item.module is request.module]
     names = dict.fromkeys(item.callspec.params["name"] for item in tests)
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield request.param, data_dir, {name: pool.submit(compute, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with running_reports(spark, data_dir, names, CASES[request.param]) as result_of:
+        yield request.param, data_dir, result_of
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_report_equals_its_statement(case, name):
-    kind, data_dir, results = case
-    columns, rows, plan = results[name].result()
+    kind, data_dir, result_of = case
+    columns, rows, plan = result_of(name)
     expected_columns, expected_rows = run_sql(data_dir, STATEMENTS[name])
     assert expected_rows or kind == "empty_dir"
     assert columns == expected_columns
