@@ -5,6 +5,7 @@ from hoistway.plans import (
     devices,
     embeddings,
     evaluation,
+    exported,
     features,
     incidents,
     ingest,
@@ -47,6 +48,7 @@ JOBS = {
     "finetune": embeddings.run_finetune,
     "rebuild": rebuild.run_rebuild,
     "train": evaluation.run_train,
+    "score-export": exported.run_score_export,
     "fit": prediction.run_fit,
     "predict": prediction.run_predict,
     "stream-ingest": start_ingest,
@@ -140,6 +142,7 @@ _REPORTS = (
     evaluation.forest_outcome_model,
     evaluation.union_model_cross_validation,
     evaluation.baseline_prediction_scores,
+    exported.exported_table_scores,
     prediction.outcome_model_weights,
     prediction.predict_next_outcome,
     prediction.one_vs_rest_outcome_probabilities,

@@ -67,6 +67,11 @@ Transform = Scaling | Projection
 Branch = Callable[[SubsetStatistics, int], Transform]
 
 
+def unscaled(statistics: SubsetStatistics, subset: int) -> Scaling:
+    """The features as they are, for a classifier that follows a scaler in a pipeline."""
+    return Scaling(np.zeros(statistics.width), np.ones(statistics.width))
+
+
 def standard(statistics: SubsetStatistics, subset: int) -> Scaling:
     """Mean 0 and population deviation 1."""
     return _scaling(statistics.mean[subset], statistics.deviation[subset])
@@ -114,7 +119,7 @@ def feature_vector(features: Features) -> Column:
     """The features as one numeric array. An array column keeps its type, which may be narrower."""
     if isinstance(features, str):
         return column(features)
-    return F.array(*[feature.cast("double") for feature in columns(features)])
+    return F.array(*[feature.cast("double") for feature in columns(features)]).cast("array<double>")
 
 
 class FeatureUnion(Estimator):

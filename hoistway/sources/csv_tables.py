@@ -22,7 +22,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from hoistway.functions.names import column, quote
+from hoistway.functions.names import column, columns, quote
 from hoistway.functions.values import (
     INFERRED_TYPES,
     marker_to_null,
@@ -126,18 +126,21 @@ def without_markers(df: DataFrame) -> DataFrame:
 
 def infer_schema(cells: DataFrame) -> StructType:
     """The narrowest of bigint, double and string that holds each text column, from one scan."""
-    ranks = cells.agg(*[F.max(type_rank(name)) for name in cells.columns]).first()
-    schema = StructType()
-    for name, rank in zip(cells.columns, ranks):
-        schema.add(name, DataType.fromDDL(INFERRED_TYPES[rank]) if rank else StringType())
-    return schema
+    stacked = cells.select(F.posexplode(F.array(*columns(cells.columns))).alias("place", "cell"))
+    ranks = dict(stacked.groupBy("place").agg(F.max(type_rank("cell"))).collect())
+    kinds = [StringType(), *map(DataType.fromDDL, INFERRED_TYPES[1:])]
+    return StructType(
+        [StructField(name, kinds[ranks.get(place, 0)]) for place, name in enumerate(cells.columns)]
+    )
 
 
 def apply_schema(cells: DataFrame, schema: StructType | None, source: str) -> DataFrame:
     """The declared columns of a table of text cells as their types, or all as inferred."""
-    schema = infer_schema(cells) if schema is None else schema
-    declared = require_columns(cells, schema.names, source)
-    return declared.select(
+    if schema is None:
+        schema = infer_schema(cells)
+    else:
+        cells = require_columns(cells, schema.names, source)
+    return cells.select(
         *[read_cell(column(field.name), field.dataType).alias(field.name) for field in schema]
     )
 

@@ -10,6 +10,7 @@ from hoistway.catalog import JOBS, REPORTS
 from hoistway.cli import main
 from hoistway.plans import rebuild
 from hoistway.plans.embeddings_sql import DEVICE_EMBEDDINGS_SQL
+from hoistway.plans.exported import read_training_export
 from hoistway.plans.features_sql import DEVICE_FEATURES_SQL
 from hoistway.plans.inspections_sql import CLEAN_INSPECTIONS_SQL, INSPECTION_INDICATORS_SQL
 from hoistway.plans.orders_sql import CLEAN_ORDERS_SQL
@@ -124,7 +125,9 @@ def test_wide_exports_keep_each_device_with_its_own_values(spark, run, awkward_d
     plain = {int(row[DEVICE]): row for row in csv_records(tmp_path / "features")}
     embedded = {int(row[DEVICE]): row for row in csv_records(tmp_path / "embedded")}
     vectors = {row[0]: row[-1] for row in sql_rows(awkward_dir, DEVICE_EMBEDDINGS_SQL)}
-    assert plain.keys() == embedded.keys() == vectors.keys()
+    read_back = read_training_export(spark, str(tmp_path / "embedded")).collect()
+    inputs = {row[DEVICE]: row.inputs for row in read_back}
+    assert plain.keys() == embedded.keys() == vectors.keys() == inputs.keys()
     expected = sql_rows(awkward_dir, DEVICE_FEATURES_SQL)
     for device, features, counts, outcome, label, text in expected:
         own = {**dict.fromkeys(names, 0), **dict(zip(features, counts))}
@@ -134,6 +137,7 @@ def test_wide_exports_keep_each_device_with_its_own_values(spark, run, awkward_d
         entries = [float(embedded[device].pop(f"EMBEDDING - {index}")) for index in range(384)]
         assert entries == pytest.approx(vectors[device], rel=1e-6)
         assert embedded[device] == plain[device]
+        assert inputs[device] == [*own.values(), *entries]
 
 
 def test_prediction_uses_the_stored_model_on_other_records(spark, run, awkward_dir, tmp_path):

@@ -12,7 +12,7 @@ import pytest
 from hoistway.plans import embeddings, evaluation, incidents, keys
 from hoistway.plans.embeddings_sql import DEVICE_EMBEDDINGS_SQL
 from hoistway.plans.evaluation_sql import BASELINE_PREDICTION_SCORES_SQL
-from hoistway.plans.features_sql import DEVICE_FEATURES_SQL
+from hoistway.plans.features_sql import DEVICE_FEATURES_SQL, DEVICE_HISTORY_FEATURES_SQL
 from hoistway.plans.inspections_sql import CLEAN_INSPECTIONS_SQL
 from tests import exact_models as exact
 from tests.support import running_reports, sql_rows, write_tables
@@ -29,6 +29,7 @@ SAMPLE_REPORTS = [
     "compare_outcome_models",
     "forest_outcome_model",
     "union_model_cross_validation",
+    "exported_table_scores",
     "finetune_text_encoder",
 ]
 
@@ -169,6 +170,17 @@ def test_the_union_model_meets_the_yardstick(rows_of, sample):
     assert np.mean([row.accuracy for row in rows]) > sample.yardstick
 
 
+def test_a_model_from_the_export_scores_like_the_exact_one(sample_dir, rows_of, sample):
+    _, counts, _, labels = zip(*sorted(sql_rows(sample_dir, DEVICE_HISTORY_FEATURES_SQL)))
+    train, test = np.split(np.array(counts, float), [sample.n_train])
+    known, hidden = np.split(np.array(labels), [sample.n_train])
+    weights = exact.multinomial_weights(exact.standardized(train, train), known)
+    scores = exact.with_ones(exact.standardized(test, train)) @ weights.T
+    (found,) = rows_of("exported_table_scores")
+    assert found.n_test == len(hidden)
+    assert found.accuracy == pytest.approx(np.mean(scores.argmax(axis=1) == hidden), abs=0.005)
+
+
 def test_tuning_lowers_the_loss_on_held_out_devices(rows_of):
     rows = rows_of("finetune_text_encoder")
     losses = {(row.encoder, row.split_name): row.mean_loss for row in rows}
@@ -197,6 +209,7 @@ SINGLE_DEVICE_RESULTS = {
     "union_model_cross_validation": [],
     "predict_next_outcome": [(1, 2, None, None)],
     "one_vs_rest_outcome_probabilities": [],
+    "exported_table_scores": [(1, 0, 0.0, 0.0)],
     "feature_union_vectors": [(1, "test", None)],
     "approx_feature_quartiles": [],
     "finetune_text_encoder": [(name, "test", 1, 1, 0, 0, 0.0) for name in ("base", "tuned")],
