@@ -13,6 +13,7 @@ log = logging.getLogger(__name__)
 _MEMORY = 30
 _SUFFICIENT_DECREASE = 1e-4
 _ROUNDING_SLACK = 1e-7
+_PATIENCE = 20
 
 # Takes one point per problem and a mask of the problems still running; gives values and gradients.
 Objective = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -24,15 +25,19 @@ def minimize_together(
     """Minimise one problem per row of `start` by L-BFGS (Liu and Nocedal, 1989).
 
     The problems should be scaled to a curvature near 1. Half the squared gradient then estimates
-    what is left to gain, and a problem rests once that is below `tolerance` times its value. An
-    iteration evaluates the objective exactly once: a step that fails is not taken, but shortened.
+    what is left to gain, and a problem rests once that is below `tolerance` times its value, or
+    once rounding has hidden any gain for many iterations. An iteration evaluates the objective
+    exactly once: a step that fails is not taken, but shortened.
     """
     running = np.ones(len(start), dtype=bool)
     point, length = start, np.ones(len(start))
     value, gradient = objective(point, running)
     history = deque(maxlen=_MEMORY)
+    past_values = deque([np.inf] * _PATIENCE, maxlen=_PATIENCE)
     for iteration in range(max_iterations):
-        running = _dot(gradient, gradient) / 2 > tolerance * np.maximum(value, 1)
+        running &= _dot(gradient, gradient) / 2 > tolerance * np.maximum(value, 1)
+        running &= past_values[0] - value > _ROUNDING_SLACK * value
+        past_values.append(value)
         log.debug("Iteration %d: %d of %d fits running", iteration, running.sum(), len(running))
         if not running.any():
             break

@@ -14,8 +14,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from hoistway.functions.names import column, listed
+from hoistway.functions.names import column, columns, listed
 
 ROWS_PER_SLICE_SETTING = "spark.hoistway.skew.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 20_000
@@ -24,6 +25,9 @@ DEFAULT_ROWS_PER_SLICE = 20_000
 _MAX_HOT_KEYS = 10_000
 _PROBES_PER_SLICE = 50
 
+# Slices reach tasks by hash, so some share a task. Many thin ones even out where few would not.
+_THINNING = 8
+
 HotKeys = Mapping[Any, int]
 
 
@@ -63,7 +67,7 @@ def hot_keys(df: DataFrame, key: str, *, relative: bool = True) -> HotKeys:
     total = sum(row.seen for row in heaviest if row.is_total and relative)
     per_slice = max(probes, total / 2 / int(spark.conf.get("spark.sql.shuffle.partitions")))
     return {
-        row.key: 2 ** math.ceil(math.log2(row.seen / per_slice))
+        row.key: _THINNING * 2 ** math.ceil(math.log2(row.seen / per_slice))
         for row in heaviest
         if row.seen > per_slice and not row.is_total
     }
@@ -88,7 +92,7 @@ def salted_join(
         raise ValueError(f"Unknown join type {how!r}")
     if right_hot and how in ("semi", "anti"):
         raise ValueError("Make the right side of a semi or anti join distinct instead")
-    lead = column(keys[0])
+    lead = keys[0]
     salts, sliced_sides = [], []
     if left_hot:
         left, right = _slice(left, right, lead, left_hot, "_left_slice")
@@ -113,30 +117,34 @@ def salted_join(
 
 
 def _slice(
-    heavy: DataFrame, partners: DataFrame, key: Column, hot: HotKeys, salt: str
+    heavy: DataFrame, partners: DataFrame, key: str, hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the hot rows of `heavy` into slices and copy their `partners` to each slice.
 
-    The source partition picks the slice. Unlike a random number it is the same when a lost task
-    runs again, and unlike a hash of the row it also spreads exact copies.
+    The source partition picks the slice, along with another integer column if there is one. Unlike
+    a random number that is the same when a lost task runs again, and unlike a hash of the row it
+    also spreads exact copies, and reads no texts that the query may not need.
     """
+    integers = [field.name for field in heavy.schema if isinstance(field.dataType, IntegralType)]
+    other = [name for name in integers if name != key][:1]
+    draw = F.hash(F.spark_partition_id(), *columns(other))
     return (
-        heavy.withColumn(salt, F.spark_partition_id() % _slices(key, hot)),
+        heavy.withColumn(salt, F.pmod(draw, _slices(key, hot))),
         partners.withColumn(salt, F.explode(F.sequence(F.lit(0), _copies(key, hot) - 1))),
     )
 
 
-def _slices(key: Column, hot: HotKeys) -> Column:
+def _slices(key: str, hot: HotKeys) -> Column:
     keys_by_size = defaultdict(list)
     for value, size in hot.items():
         if value is not None:
             keys_by_size[size].append(value)
-    slices = F.when(key.isNull(), hot.get(None, 1))
+    slices = F.when(column(key).isNull(), hot.get(None, 1))
     for size, values in keys_by_size.items():
-        slices = slices.when(key.isin(values), size)
+        slices = slices.when(column(key).isin(values), size)
     return slices.otherwise(1)
 
 
-def _copies(key: Column, hot: HotKeys) -> Column:
+def _copies(key: str, hot: HotKeys) -> Column:
     """Null keys match nothing, so they are sliced but never copied."""
     return _slices(key, {**hot, None: 1})

@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from hoistway.ml import logistic, quantile_sketch, scaling
+from hoistway.ml.descent import minimize_together
 from hoistway.ml.forest import ForestClassifier, random_forest
 from hoistway.ml.logistic import LogisticClassifier, logistic_regression
 from hoistway.ml.logistic_model import MODES, LogisticModel
@@ -124,6 +125,18 @@ def test_scores_by_hand(table):
     assert_rows(weighted_precision(df.limit(0), "y", "p"), [(0, 0, None, None)])
 
 
+def test_a_fit_at_the_limit_of_its_precision_stops_taking_passes():
+    noise, passes = np.random.default_rng(7), []
+
+    def objective(points, running):
+        passes.append(running)
+        return 1 + ((points - 3) ** 2).sum(axis=1) / 2, points - 3 + noise.normal(0, 1e-4, (2, 5))
+
+    best = minimize_together(objective, np.zeros((2, 5)), max_iterations=1000, tolerance=1e-15)
+    np.testing.assert_allclose(best, 3, atol=1e-2)
+    assert len(passes) < 50
+
+
 @pytest.mark.parametrize("n_classes", [2, 3])
 def test_multinomial_weights_are_the_exact_minimiser(examples, n_classes):
     rows = examples.withColumn("y", F.col("y") % n_classes)
