@@ -24,13 +24,23 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def require_columns(df: DataFrame, names: Sequence[str], source: str = "The input") -> DataFrame:
-    """The columns `names`, found whatever their case and spacing; fail if any is absent."""
-    normalized = normalize_columns(df)
+def require_columns(
+    df: DataFrame, names: Sequence[str], source: str = "The input", others: bool = False
+) -> DataFrame:
+    """The columns `names`, found whatever their case and spacing; fail if any is absent.
+
+    With `others`, the remaining columns follow under their normalised names.
+    """
+    normalized, wanted = normalize_columns(df), [normalize_name(name) for name in names]
     absent = [name for name in names if normalize_name(name) not in normalized.columns]
     if absent:
         raise ValueError(f"{source} lacks the required columns {absent}; it has {df.columns}")
-    return select_columns(normalized, [normalize_name(name) for name in names]).toDF(*names)
+    rest = columns_except(normalized, wanted) if others else []
+    return select_columns(normalized, [*wanted, *rest]).toDF(*names, *rest)
+
+
+def columns_except(df: DataFrame, names: Sequence[str]) -> list[str]:
+    return [name for name in df.columns if name not in names]
 
 
 def select_columns(df: DataFrame, cols: Sequence[str] | slice) -> DataFrame:
@@ -45,19 +55,12 @@ def select_matching(df: DataFrame, patterns: Sequence[str], keep: Sequence[str]
     return select_columns(df, list(dict.fromkeys([*matches, *keep])))
 
 
-def spread_array(
-    df: DataFrame, col: str, names: Sequence[str], blank: int | None = None
-) -> DataFrame:
-    """Replace an array column, in its place, by one named column per entry.
-
-    Entries that equal `blank` become null.
-    """
+def spread_array(df: DataFrame, col: str, names: Sequence[str]) -> DataFrame:
+    """Replace an array column, in its place, by one named column per entry."""
     place = df.columns.index(col)
     before, after = df.columns[:place], df.columns[place + 1 :]
     require_distinct_names([*before, *names, *after])
     entries = [f"get({quote(col)}, {index})" for index in range(len(names))]
-    if blank is not None:
-        entries = [f"nullif({entry}, {blank:d})" for entry in entries]
     named = [f"{entry} AS {quote(name)}" for entry, name in zip(entries, names)]
     return df.selectExpr(*map(quote, before), *named, *map(quote, after))
 

@@ -134,15 +134,19 @@ def infer_schema(cells: DataFrame) -> StructType:
     )
 
 
-def apply_schema(cells: DataFrame, schema: StructType | None, source: str) -> DataFrame:
-    """The declared columns of a table of text cells as their types, or all as inferred."""
+def apply_schema(
+    cells: DataFrame, schema: StructType | None, source: str, undeclared: bool = False
+) -> DataFrame:
+    """The declared columns of a table of text cells as their types, or all as inferred.
+
+    With `undeclared`, the columns that `schema` lacks follow as text.
+    """
     if schema is None:
         schema = infer_schema(cells)
     else:
-        cells = require_columns(cells, schema.names, source)
-    return cells.select(
-        *[read_cell(column(field.name), field.dataType).alias(field.name) for field in schema]
-    )
+        cells = require_columns(cells, schema.names, source, undeclared)
+    typed = [read_cell(column(field.name), field.dataType).alias(field.name) for field in schema]
+    return cells.select(*typed, *columns(cells.columns[len(schema) :]))
 
 
 def read_cell(text: Column, kind: DataType) -> Column:

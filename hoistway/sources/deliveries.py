@@ -1,7 +1,7 @@
 """Deliveries: many CSV and JSON files, each with its own header, handled as rows of a table.
 
-`read_files` and `archived_files` give one row per file and `parse_files` judges each of them. The
-other functions turn those parsed rows into records, schemas and CSV; cells are never shuffled.
+`read_files` and `archived_files` give one row per file and `parse_and_store` judges each of them.
+The other functions turn those parsed rows into records, schemas and CSV without a shuffle.
 """
 
 from __future__ import annotations
@@ -21,66 +21,56 @@ from pyspark.sql.types import LongType, NumericType, StructField, StructType
 
 from hoistway.functions.names import normalize_name
 from hoistway.functions.values import INFERRED_TYPES, marker_to_null, type_rank
+from hoistway.operators.ordering import position_in_group
 from hoistway.sources.csv_tables import read_cell
 from hoistway.sources.documents import DOCUMENT_SCHEMA, FORMATS, parse_document
-from hoistway.storage import arrow_file_system, input_files, require_path, total_bytes
+from hoistway.sources.listing import list_files
+from hoistway.storage import arrow_file_system, checkpoint
 
-WHOLE_FILE_BYTES = 16 << 20
+# The names of a record's undeclared columns, and its cells under them.
+UNDECLARED = ("other_names", "other_values")
 
 _BYTES_PER_TASK = 32 << 20
 _BYTES_PER_BATCH = 4 << 20
+_BYTES_TO_OPEN = 16 << 10
 
 
-def read_files(spark: SparkSession, path: str, max_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """One row per file at or below `path`: `file_path`, `file_name` and binary `content`.
-
-    A file over `max_bytes` has null content, and `parse_files` streams it from its path instead.
-    As everywhere in Spark, names that start with '_' or '.' are not data.
-    """
-    require_path(spark, path)
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    files = scan.select(F.col("_metadata.file_path").alias("uri"), "length", "content")
-    # Spark budgets megabytes for opening a file, which would give small files far too many tasks.
-    by_size = math.ceil(total_bytes(spark, path) / _BYTES_PER_TASK)
-    files = files.coalesce(max(spark.sparkContext.defaultParallelism, by_size))
-
-    # The scan passes over files without bytes, but an empty delivery has to be reported.
-    uris = input_files(scan)
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-    unread = (
-        listing.select(F.regexp_replace("uri", "^([^:/]+):///", "$1:/").alias("uri"))
-        .join(files.drop("content"), "uri", "left")
-        .where(F.col("length").isNull() | (F.col("length") > max_bytes))
-        .withColumn("content", F.when(F.col("length").isNull(), F.lit(b"")))
-        .repartition(max(1, min(by_size, len(uris))), "uri")
-    )
-    file_path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    return (
-        files.where(F.col("length") <= max_bytes)
-        .unionByName(unread)
-        .select(
-            file_path.alias("file_path"),
-            F.substring_index(file_path, "/", -1).alias("file_name"),
-            "content",
-        )
-    )
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_path` and `file_name` of every file at or below `path`, dealt out by their size."""
+    listing = checkpoint(list_files(spark, path))
+    work = listing.agg(F.sum(F.col("length") + _BYTES_TO_OPEN)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(work / _BYTES_PER_TASK))
+    name = F.substring_index("file_path", "/", -1).alias("file_name")
+    return listing.repartition(tasks, "file_path").select("file_path", name)
 
 
 def archived_files(archive: DataFrame) -> DataFrame:
-    """A table that keeps each delivery's `file_name` and `file_text`, ready for `parse_files`."""
+    """A table that keeps each delivery's `file_name` and `file_text`, ready to be parsed."""
     return archive.withColumn("content", F.col("file_text").cast("binary")).drop("file_text")
 
 
-def parse_files(
+def parse_archive(archive: DataFrame) -> DataFrame:
+    """The rows of `parse_and_store` for a table of deliveries: one per file, and not stored."""
+    return _parse(archived_files(archive), None, FORMATS).drop("loose_cells")
+
+
+def parse_and_store(
     files: DataFrame, file_format: str | None = None, accept: Sequence[str] = FORMATS
 ) -> DataFrame:
-    """Replace each file's `content` by its `status`, `reason`, `layout`, `n_records`, `columns`.
+    """Add each file's `status`, `reason`, `layout`, `n_records` and `columns`.
 
     The suffix of `file_name` picks one of the formats in `accept`, unless `file_format` is given.
-    A file gives one row, except that a streamed CSV file gives one per piece, from `first_record`.
+    A large file gives one row per piece, whose records are numbered from `first_record`.
     """
     if file_format not in (None, *FORMATS):
         raise ValueError(f"The format must be one of {FORMATS}, not {file_format!r}")
+    parsed = checkpoint(_parse(files, file_format, accept))
+    is_loose = F.col("loose_cells").isNotNull()
+    whole, loose = parsed.where(~is_loose).drop("loose_cells"), parsed.where(is_loose)
+    return whole if loose.isEmpty() else whole.unionByName(checkpoint(_gather_by_label(loose)))
+
+
+def _parse(files: DataFrame, file_format: str | None, accept: Sequence[str]) -> DataFrame:
     schema = StructType([*files.drop("content").schema, *StructType.fromDDL(DOCUMENT_SCHEMA)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -88,15 +78,14 @@ def parse_files(
         """Parsed cells take many times the memory of their text, so they leave in small batches."""
         rows, size = [], 0
         for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-            content = file.pop("content")
-            if content is None:
-                open_file, piece_chars = partial(_open, file["file_path"]), _BYTES_PER_BATCH
+            if "content" in file:
+                open_file, piece_chars = partial(io.BytesIO, file.pop("content")), math.inf
             else:
-                open_file, piece_chars = partial(io.BytesIO, content), math.inf
+                open_file, piece_chars = partial(_open, file["file_path"]), _BYTES_PER_BATCH
             pieces = parse_document(file["file_name"], open_file, file_format, accept, piece_chars)
             for piece in pieces:
                 rows.append({**file, **piece})
-                size += piece_chars if content is None else len(content)
+                size += _piece_size(piece)
                 if size >= _BYTES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                     rows, size = [], 0
@@ -106,6 +95,33 @@ def parse_files(
     return files.mapInArrow(parse, schema)
 
 
+def _piece_size(piece: dict) -> int:
+    if "loose_cells" in piece:
+        return _BYTES_PER_BATCH
+    lanes = [entry["cells"] for entry in piece.get("columns", ())]
+    return 100 + sum(len(cells) + sum(map(len, filter(None, cells))) for cells in lanes)
+
+
+def _gather_by_label(loose: DataFrame) -> DataFrame:
+    """One piece per record of large JSON documents of columns, in order of first appearance."""
+    per_file = loose.drop("first_record", "n_records", "loose_cells").columns
+    found = F.collect_list(F.struct("position", "header", "cell", "is_string"))
+    records = (
+        loose.select(*per_file, F.inline("loose_cells"))
+        .groupBy(*per_file, "label")
+        .agg(F.min("position").alias("position"), found.alias("found"))
+    )
+
+    def filled(entry: Column) -> Column:
+        last = F.array_max(F.filter("found", lambda cell: cell["header"] == entry["raw_name"]))
+        entry = entry.withField("cells", F.array(last["cell"]))
+        return entry.withField("is_string", F.array(last["is_string"]))
+
+    pieces = checkpoint(records.withColumn("columns", F.transform("columns", filled)).drop("found"))
+    numbered = position_in_group(pieces, ["file_path"], "position", "first_record")
+    return numbered.select(*per_file, "first_record", F.lit(1).cast("bigint").alias("n_records"))
+
+
 def is_ok() -> Column:
     return F.col("status") == "ok"
 
@@ -122,12 +138,15 @@ def manifest(parsed: DataFrame) -> DataFrame:
     return described.groupBy(*per_file).agg(F.sum("n_records").alias("n_records"))
 
 
-def typed_records(parsed: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+def typed_records(
+    parsed: DataFrame, schema: StructType, keep: Sequence[str] = (), undeclared: bool = False
+) -> DataFrame:
     """One row per record of the accepted files: `keep`, `record_no`, `schema`, `has_bad_number`.
 
-    Columns are found by normalised name; extra ones are dropped and absent ones are null. In CSV,
-    markers such as N/A are null. In JSON, a number column takes only numbers and a text column
-    only strings. `has_bad_number` tells that a number column held something else.
+    Columns are found by normalised name, and absent ones are null. In CSV, markers such as N/A are
+    null. In JSON, a number column takes only numbers and a text column only strings.
+    `has_bad_number` tells that a number column held something else. Further columns are dropped,
+    or with `undeclared` given as text in the two lists `UNDECLARED`.
     """
     lanes = [_one_per_record()]
     for index, field in enumerate(schema):
@@ -136,8 +155,14 @@ def typed_records(parsed: DataFrame, schema: StructType, keep: Sequence[str] = (
             F.coalesce(source["cells"], F.array()).alias(f"_cell{index}"),
             F.coalesce(source["is_string"], F.array()).alias(f"_is_string{index}"),
         ]
-    records = parsed.where(is_ok()).select(
+    declared = [normalize_name(name) for name in schema.names]
+    extra = F.filter("columns", lambda entry: F.lit(undeclared) & ~entry["name"].isin(declared))
+    if undeclared:
+        lanes.append(F.transform(_one_per_record(), _extra_cells).alias("_extra"))
+    files = parsed.where(is_ok()).withColumn("_extra", extra)
+    records = files.select(
         *dict.fromkeys([*keep, "layout", "first_record"]),
+        F.col("_extra.name").alias("other_names"),
         F.posexplode(F.arrays_zip(*lanes)).alias("place", "record"),
     )
     records = records.withColumn("record_no", F.col("first_record") + F.col("place"))
@@ -149,9 +174,20 @@ def typed_records(parsed: DataFrame, schema: StructType, keep: Sequence[str] = (
         values.append(value.alias(field.name))
         if isinstance(field.dataType, NumericType):
             has_bad_number |= cell.isNotNull() & value.isNull()
+    if undeclared:
+        cells = F.transform("record._extra", _unless_missing)
+        values += [F.col("other_names"), cells.alias("other_values")]
     return records.select(*keep, "record_no", *values, has_bad_number.alias("has_bad_number"))
 
 
+def spread_undeclared(records: DataFrame) -> DataFrame:
+    """Replace the lists `UNDECLARED` by one column per name, null where a file lacks it."""
+    found = records.select(F.explode("other_names")).distinct()
+    names = sorted(name for (name,) in found.collect())
+    by_name = F.map_from_arrays(*UNDECLARED)
+    return records.select("*", *[by_name[name].alias(name) for name in names]).drop(*UNDECLARED)
+
+
 def text_records(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per record of the accepted files, with the text of the named columns."""
     lanes = [F.coalesce(_column_named(name)["cells"], F.array()) for name in names]
@@ -203,7 +239,7 @@ def _csv_line(cells: Column) -> Column:
 
 def _open(file_path: str) -> BinaryIO:
     file_system, path = arrow_file_system(file_path)
-    return file_system.open_input_stream(path, compression=None, buffer_size=1 << 20)
+    return file_system.open_input_stream(path, compression=None, buffer_size=1 << 18)
 
 
 def _one_per_record() -> Column:
@@ -211,6 +247,10 @@ def _one_per_record() -> Column:
     return F.array_repeat(F.lit(True), F.col("n_records").cast("int")).alias("_exists")
 
 
+def _extra_cells(_: Column, record: Column) -> Column:
+    return F.transform("_extra", lambda entry: F.get(entry["cells"], record))
+
+
 def _column_named(name: str) -> Column:
     return F.get(F.filter("columns", lambda entry: entry["name"] == normalize_name(name)), 0)
 

@@ -7,14 +7,15 @@ deliveries thus become a few folders of large files, each of which reads as one
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hoistway.sources.deliveries import csv_body, csv_header, is_ok
-from hoistway.storage import require_replaceable
+from hoistway.sources.listing import list_files
+from hoistway.storage import arrow_file_system, exists, require_replaceable
 
 TABLE_FOLDER_PREFIX = "table="
 
@@ -26,44 +27,62 @@ def table_id(per_file: bool = False) -> Column:
 
 
 def write_records(
-    parsed: DataFrame, path: str, by: Sequence[str] = (), keep_other_folders: bool = False
+    parsed: DataFrame, path: str, by: Sequence[str] = (), batch: int | None = None
 ) -> None:
     """Write the records of the accepted files, which carry a `table` column, below `path`.
 
     `by` names further columns that become folder levels above the tables. Earlier output is
-    replaced as a whole, or with `keep_other_folders` only in the folders that are written again.
+    replaced as a whole. With a `batch`, that is one more level, and other batches stay.
     """
-    require_replaceable(parsed.sparkSession, path)
-    folders = [*by, "table"]
-    files = parsed.where(is_ok() & (F.size("columns") > 0)).select(
-        *folders, csv_header().alias("header"), csv_body().alias("body")
-    )
+    spark = parsed.sparkSession
+    require_replaceable(spark, path)
+    folders = [*by, "table"] if batch is None else [*by, "batch", "table"]
+    accepted = parsed.where(is_ok() & (F.size("columns") > 0)).withColumn("batch", F.lit(batch))
     opens_file = F.col("opens_file")
     (
-        _flag_first_per_task(files, folders, "opens_file")
+        accepted.withColumn("opens_file", _is_first_in_task(F.to_json(F.struct(*folders))))
+        .select(*folders, opens_file, csv_header().alias("header"), csv_body().alias("body"))
         .where(opens_file | F.col("body").isNotNull())
         .sortWithinPartitions(*folders, opens_file.desc())
         .select(*folders, F.concat_ws("\n", F.when(opens_file, F.col("header")), "body"))
         .write.partitionBy(*folders)
-        .options(
-            maxRecordsPerFile=0,
-            partitionOverwriteMode="dynamic" if keep_other_folders else "static",
-        )
+        .option("maxRecordsPerFile", 0)
+        .option("partitionOverwriteMode", "static" if batch is None else "dynamic")
         .mode("overwrite")
         .text(path)
     )
+    if exists(spark, path):
+        _name_as_csv(spark, path, batch, levels=len(by) + 1)
 
 
-def _flag_first_per_task(df: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
-    """Mark the first row of each key in each task. A task writes one file per folder."""
+def _is_first_in_task(key: Column) -> Column:
+    """True for the first row of each key in each task. A task writes one file per folder."""
 
-    def flag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("boolean")
+    def flag(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         seen = set()
         for batch in batches:
             firsts = []
-            for key in zip(*[batch[name].to_pylist() for name in keys]):
-                firsts.append(key not in seen)
-                seen.add(key)
-            yield batch.append_column(out, pa.array(firsts, pa.bool_()))
+            for value in batch.to_pylist():
+                firsts.append(value not in seen)
+                seen.add(value)
+            yield pa.array(firsts, pa.bool_())
+
+    return flag.asNondeterministic()(key)
+
+
+def _name_as_csv(spark: SparkSession, path: str, batch: int | None, levels: int) -> None:
+    """Only Spark's text writer takes tables of many widths at once, and it names files .txt."""
+
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for files in batches:
+            for file_system, location in map(arrow_file_system, files["file_path"].to_pylist()):
+                # An earlier attempt of this task may have got this far.
+                with suppress(FileNotFoundError):
+                    file_system.move(location, location.removesuffix("txt") + "csv")
+        yield from ()
 
-    return df.mapInArrow(flag, StructType(list(df.schema)).add(out, "boolean"))
+    name = F.substring_index("file_path", "/", -1)
+    files = list_files(spark, path, name.startswith("batch=") & (name != f"batch={batch}"), levels)
+    written = files.where(name.like("part-%.txt"))
+    written.mapInArrow(rename, "unused int").write.format("noop").mode("append").save()

@@ -11,29 +11,29 @@ import io
 import json
 import math
 import re
-from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, zip_longest
+import sys
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import zip_longest
 from typing import BinaryIO, TextIO
 
 from hoistway.functions.names import normalize_name
+from hoistway.sources.json_stream import JsonStream
 
 FORMATS = ("csv", "json")
 
-# What `parse_document` yields. A column's `is_string` tells JSON strings from other JSON values.
+# What `parse_document` yields. `is_string` tells JSON strings from other JSON values. A JSON
+# document of columns that needs several pieces has `loose_cells`, which Spark gathers by label.
 DOCUMENT_SCHEMA = (
     "status string, reason string, layout string, first_record bigint, n_records bigint, "
     "columns array<struct<"
-    "name: string, raw_name: string, cells: array<string>, is_string: array<boolean>>>"
+    "name: string, raw_name: string, cells: array<string>, is_string: array<boolean>>>, "
+    "loose_cells array<struct<"
+    "label: string, header: string, position: bigint, cell: string, is_string: boolean>>"
 )
 
-# A JSON document, like a CSV cell, has to be held in memory as a whole.
-MAX_WHOLE_CHARS = 1 << 29
-
-_SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
-
-
-class _Number(str):
-    """A JSON number as it was written, so that no digit is lost before a type is chosen."""
+_SURROGATE = re.compile(r"[\ud800-\udfff]")
+_WRONG_SHAPE = "the JSON is neither an array of records nor an object of columns"
 
 
 def parse_document(
@@ -48,8 +48,8 @@ def parse_document(
     The status is the first that applies of 'bad_suffix', 'unreadable', 'header_clash' and 'ok'.
     Without `file_format`, the name's case-sensitive suffix must be one of those in `accept`.
 
-    An accepted CSV file comes in pieces of about `piece_chars`. If there are several it is read
-    twice, since no record may be passed on before the last one has been judged.
+    An accepted file of any size comes in pieces of about `piece_chars`. If there are several it is
+    read twice, since no record may be passed on before the last one has been judged.
     """
     if file_format is None:
         _, dot, file_format = file_name.rpartition(".")
@@ -57,18 +57,21 @@ def parse_document(
             yield {"status": "bad_suffix", "reason": f"the suffix is not {' or '.join(accept)}"}
             return
 
+    json_headers = {}
+
     def read() -> Iterator[dict]:
         with io.TextIOWrapper(open_file(), encoding="utf-8-sig", newline="") as text:
-            found = _read_csv(text, piece_chars) if file_format == "csv" else [_read_json(text)]
-            yield from map(_judge_headers, found)
+            if file_format == "csv":
+                yield from map(_judge_headers, _read_csv(text, piece_chars))
+            else:
+                yield from map(_judge_headers, _read_json(text, piece_chars, json_headers))
 
     try:
-        pieces = read()
-        first, n_further = next(pieces), sum(1 for _ in pieces)
+        ((n_earlier, last),) = deque(enumerate(read()), maxlen=1)
     except (ValueError, RecursionError, csv.Error) as error:
         yield {"status": "unreadable", "reason": str(error)}
         return
-    yield from read() if n_further and first["status"] == "ok" else [first]
+    yield from read() if n_earlier and last["status"] == "ok" else [last]
 
 
 def _judge_headers(piece: dict) -> dict:
@@ -97,7 +100,7 @@ def _read_csv(text: TextIO, piece_chars: float) -> Iterator[dict]:
 
 def _csv_rows(text: TextIO) -> Iterator[list[str]]:
     """The non-empty lines of a CSV text as cells. Faults of the whole text show at its end."""
-    csv.field_size_limit(MAX_WHOLE_CHARS)
+    csv.field_size_limit(sys.maxsize)
     blank = True
 
     def lines() -> Iterator[str]:
@@ -127,52 +130,84 @@ def _csv_piece(header: list[str], records: list[list[str]], first_record: int) -
     }
 
 
-def _read_json(stream: TextIO) -> dict:
-    text = ""
-    while block := stream.read(1 << 20):
-        text += block
-        if len(text) > MAX_WHOLE_CHARS:
-            raise ValueError("the document is too large to be read as a whole")
-    if not text or text.isspace():
-        raise ValueError("the file is blank")
-    document = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_not_json)
-    if isinstance(document, list) and all(isinstance(item, dict) for item in document):
-        layout, labels = "records", document
-        names = dict.fromkeys(chain.from_iterable(document))
-        table = {name: [record.get(name) for record in document] for name in names}
-    elif isinstance(document, dict) and all(isinstance(item, dict) for item in document.values()):
-        layout, labels = "columns", dict.fromkeys(chain.from_iterable(document.values()))
-        table = {name: [cells.get(label) for label in labels] for name, cells in document.items()}
-    else:
-        raise ValueError("the JSON is neither an array of records nor an object of columns")
+def _read_json(text: TextIO, piece_chars: float, headers: dict[str, int]) -> Iterator[dict]:
+    """Each piece has the columns in `headers`, which is complete after a first reading."""
+    stream = JsonStream(text)
+    readers = {"[": _read_records, "{": _read_columns}
+    if stream.peek() not in readers:
+        raise ValueError(_WRONG_SHAPE if stream.peek() else "the file is blank")
+    yield from readers[stream.peek()](stream, piece_chars, headers)
+    if stream.peek():
+        raise ValueError(f"Extra data: character {stream.position}")
+
+
+def _read_records(stream: JsonStream, piece_chars: float, headers: dict) -> Iterator[dict]:
+    records, first_record, piece_start = [], 0, 0
+    for _ in stream.items():
+        if records and stream.position - piece_start >= piece_chars:
+            yield _json_piece("records", headers, records, first_record)
+            records, first_record, piece_start = [], first_record + len(records), stream.position
+        if stream.peek() != "{":
+            raise ValueError(_WRONG_SHAPE)
+        records.append(stream.value())
+        headers.update(dict.fromkeys(records[-1], 0))
+    yield _json_piece("records", headers, records, first_record)
+
+
+def _read_columns(stream: JsonStream, piece_chars: float, headers: dict) -> Iterator[dict]:
+    """As in any JSON object, the last of equal keys counts; `headers` holds its number."""
+    cells, piece_start = [], 0
+
+    def counting() -> list[tuple]:
+        return [cell for number, *cell in cells if headers[cell[1]] == number]
+
+    def loose_piece() -> dict:
+        loose = [
+            (ascii(label), _well_formed(name), position, _cell_text(value), type(value) is str)
+            for label, name, position, value in counting()
+        ]
+        return {**_json_piece("columns", headers, [], 0), "loose_cells": loose}
+
+    for number, name in enumerate(stream.keys()):
+        headers[name] = max(number, headers.get(name, 0))
+        if stream.peek() != "{":
+            raise ValueError(_WRONG_SHAPE)
+        for label in stream.keys():
+            if stream.position - piece_start >= piece_chars:
+                yield loose_piece()
+                cells, piece_start = [], stream.position
+            if stream.peek() in ("[", "{"):
+                raise ValueError("a record holds a nested value")
+            cells.append((number, label, name, stream.position, stream.value()))
+    if piece_start:
+        yield loose_piece()
+        return
+    records = defaultdict(dict)
+    for label, name, _, value in counting():
+        records[label][name] = value
+    yield _json_piece("columns", headers, list(records.values()), 0)
+
 
+def _json_piece(layout: str, headers: Iterable[str], records: list[dict], first: int) -> dict:
     columns = [
         {
-            "raw_name": name,
-            "cells": [_cell_text(value) for value in values],
-            "is_string": [type(value) is str for value in values],
+            "raw_name": _well_formed(name),
+            "cells": [_cell_text(record.get(name)) for record in records],
+            "is_string": [type(record.get(name)) is str for record in records],
         }
-        for name, values in table.items()
+        for name in headers
     ]
-    if _SURROGATE_ESCAPE.search(text):
-        for entry in columns:
-            entry["raw_name"] = _well_formed(entry["raw_name"])
-            entry["cells"] = [cell and _well_formed(cell) for cell in entry["cells"]]
-    return {"layout": layout, "first_record": 0, "n_records": len(labels), "columns": columns}
+    return {"layout": layout, "first_record": first, "n_records": len(records), "columns": columns}
 
 
 def _cell_text(value: object) -> str | None:
     if value is None or isinstance(value, str):
-        return value
+        return value and _well_formed(value)
     if isinstance(value, bool):
         return json.dumps(value)
     raise ValueError("a record holds a nested value")
 
 
-def _not_json(constant: str) -> None:
-    raise ValueError(f"{constant} is not a JSON value")
-
-
 def _well_formed(text: str) -> str:
     """JSON can escape half a surrogate pair, which UTF-8 cannot hold; it becomes U+FFFD."""
-    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+    return text if text.isascii() else _SURROGATE.sub("\ufffd", text)

@@ -7,37 +7,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoistway.functions.names import normalize_name
-from hoistway.operators.bounds import bounded_rows
 from hoistway.sources.csv_tables import apply_schema
 from hoistway.sources.deliveries import (
-    parse_files,
+    parse_and_store,
     read_files,
     rejected_files,
+    spread_undeclared,
     text_records,
     typed_records,
 )
-from hoistway.storage import checkpoint
 
-_MAX_COLUMNS = 10_000
 
-
-def read_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_json(
+    spark: SparkSession, path: str, schema: StructType | None = None, undeclared: bool = False
+) -> DataFrame:
     """Read a JSON file, or a folder of them, in either layout. An unreadable file is an error.
 
-    With a `schema`, its columns are required and found whatever their case and spacing. Without
-    one, all columns are returned, with types inferred from all records. A document is read by one
-    task, so parallelism comes from the number of files.
+    With a `schema`, its columns are required and found whatever their case and spacing, and
+    `undeclared` keeps the others as text. Without one, all columns are returned, with types
+    inferred from all records. A document is decoded by one task, whatever its size.
     """
-    parsed = checkpoint(parse_files(read_files(spark, path), "json"))
+    name = F.col("file_name")
+    is_marker = name.rlike("^[_.]") & ~name.endswith(".json")
+    parsed = parse_and_store(read_files(spark, path).where(~is_marker), "json")
     broken = rejected_files(parsed).first()
     if broken:
         raise ValueError(f"Cannot read {broken.file_path}: {broken.reason}")
 
     spellings = parsed.select(F.inline("columns")).groupBy("name").agg(F.min("raw_name"))
-    found = dict(sorted(bounded_rows(spellings, _MAX_COLUMNS, f"columns in {path}")))
+    found = dict(sorted(spellings.collect()))
     if schema is None:
         return apply_schema(text_records(parsed, list(found.values())), None, path)
     absent = [name for name in schema.names if normalize_name(name) not in found]
     if absent:
         raise ValueError(f"{path} lacks the required columns {absent}; it has {list(found)}")
-    return typed_records(parsed, schema).drop("record_no", "has_bad_number")
+    records = typed_records(parsed, schema, undeclared=undeclared)
+    records = records.drop("record_no", "has_bad_number")
+    return spread_undeclared(records) if undeclared else records

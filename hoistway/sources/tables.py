@@ -8,13 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hoistway.functions.names import quote
+from hoistway.functions.names import column
 from hoistway.operators.columns import require_columns
+from hoistway.operators.skew import on_all_cores
 from hoistway.schemas import TABLES
-from hoistway.sources.csv_tables import apply_schema, read_cells, read_csv, without_markers
+from hoistway.sources.csv_tables import apply_schema, read_cells, without_markers
 from hoistway.sources.delivery_output import TABLE_FOLDER_PREFIX
 from hoistway.sources.json_tables import read_json
-from hoistway.storage import child, exists, names_in, require_path, require_replaceable
+from hoistway.storage import checkpoint, child, exists, names_in, require_path, require_replaceable
 
 _FORMATS = ("parquet", "csv", "json")
 
@@ -33,25 +34,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_records(spark, table_path(spark, data_dir, name), TABLES[name])
 
 
-def read_records(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_records(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    *,
+    multiline: bool = True,
+    undeclared: bool = False,
+) -> DataFrame:
     """Read Parquet, raw CSV, raw JSON or the `records` folder of an ingest run.
 
-    With a `schema`, the result has exactly its columns, found whatever the headers' case and
-    spacing, and an absent column is an error. Without one it has all columns as they are named.
+    With a `schema`, the result has its columns, found whatever the headers' case and spacing, and
+    an absent column is an error; `undeclared` adds all others under their normalised names.
+    Without one it has all columns as they are named. Text files are parsed once, into shared
+    storage. One task reads a CSV file, unless `multiline` rules out quoted line breaks.
     """
     require_path(spark, path)
     file_format = _format_at(spark, path)
-    if file_format == "csv":
-        return read_csv(spark, path, schema)
     if file_format == "json":
-        return read_json(spark, path, schema)
-    if file_format == "ingested":
-        return _read_ingested(spark, path, schema)
+        return read_json(spark, path, schema, undeclared)
+    if file_format != "parquet":
+        read = read_cells if file_format == "csv" else _read_ingested
+        cells = without_markers(read(spark, path, multiline=multiline))
+        return apply_schema(checkpoint(on_all_cores(cells)), schema, path, undeclared)
     stored = spark.read.parquet(path)
     if schema is None or stored.dtypes == [(f.name, f.dataType.simpleString()) for f in schema]:
         return stored
-    return require_columns(stored, schema.names, path).selectExpr(
-        *[f"CAST({quote(field.name)} AS {field.dataType.simpleString()})" for field in schema]
+    return require_columns(stored, schema.names, path, undeclared).withColumns(
+        {field.name: column(field.name).cast(field.dataType) for field in schema}
     )
 
 
@@ -72,8 +82,6 @@ def _format_at(spark: SparkSession, path: str) -> str:
         suffix = name.rpartition(".")[2]
         if name.startswith(TABLE_FOLDER_PREFIX):
             return "ingested"
-        if name.startswith("part-") and suffix == "txt":
-            return "csv"
         if suffix in _FORMATS and not name.startswith(("_", ".")):
             return suffix
         if "=" in name:
@@ -81,11 +89,10 @@ def _format_at(spark: SparkSession, path: str) -> str:
     raise ValueError(f"Cannot tell the format of {path}: expected one of {_FORMATS}")
 
 
-def _read_ingested(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+def _read_ingested(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     tables = [
-        read_cells(spark, child(path, name))
+        read_cells(spark, child(path, name), multiline=multiline)
         for name in names_in(spark, path)
         if name.startswith(TABLE_FOLDER_PREFIX)
     ]
-    cells = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-    return apply_schema(without_markers(cells), schema, path)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.match(r"local(\[|$)", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="hoistway-")
     if not context.getCheckpointDir():
@@ -102,11 +102,11 @@ def names_in(spark: SparkSession, path: str) -> Iterator[str]:
         yield entries.next().getPath().getName()
 
 
-def input_files(df: DataFrame) -> list[str]:
-    """`df.inputFiles()` in one call to the JVM, where PySpark makes several calls per file."""
-    strings = df.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    uris = strings.join("\n", df._jdf.inputFiles())
-    return uris.split("\n") if uris else []
+def file_length(spark: SparkSession, path: str) -> int | None:
+    """The bytes of a file; None for a folder."""
+    file_system, location = _resolve(spark, path)
+    status = file_system.getFileStatus(location)
+    return None if status.isDirectory() else status.getLen()
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
@@ -119,10 +119,14 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Store a small text, such as a marker or a fitted model, as one file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hoistway.sources.csv_tables import write_csv
-from hoistway.sources.deliveries import archived_files, manifest, parse_files, rejected_files
+from hoistway.sources.deliveries import manifest, parse_archive, rejected_files
 from hoistway.sources.delivery_output import table_id, write_records
 from hoistway.sources.tables import table_path, write_table
 from hoistway.storage import child, require_apart, run_folder
@@ -32,15 +32,10 @@ def start_ingest(
 
 def ingest_batch(output: str, files: DataFrame, batch_id: int) -> None:
     """Every batch writes folders of its own, so a repeated batch replaces what it wrote before."""
-    parsed = parse_files(archived_files(files)).persist()
+    parsed = parse_archive(files).persist()
     try:
         placed = parsed.withColumn("table", table_id())
-        write_records(
-            placed.withColumn("batch", F.lit(batch_id)),
-            child(output, "records"),
-            by=["dataset", "batch"],
-            keep_other_folders=True,
-        )
+        write_records(placed, child(output, "records"), by=["dataset"], batch=batch_id)
         write_csv(rejected_files(parsed), child(output, "rejected", f"batch={batch_id}"))
         write_table(manifest(placed), child(output, "manifest", f"batch={batch_id}"))
     finally:

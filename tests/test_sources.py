@@ -9,11 +9,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql.types import StructType
 
+from hoistway.session import session_settings
 from hoistway.sources.csv_tables import read_csv, read_written_csv, write_csv
 from hoistway.sources.json_tables import read_json
 from hoistway.sources.tables import read_records, read_table, write_table
 from hoistway.storage import require_apart, run_folder, shared_folder
-from tests.support import assert_rows, csv_records
+from tests.support import assert_rows, csv_records, physical_plan
 
 SCORES = StructType().add("unitno", "long").add("riskscore", "double").add("note", "string")
 
@@ -79,6 +80,15 @@ def test_markers_do_not_spoil_inferred_types(spark, tmp_path, multiline):
     assert_rows(df, [(3, 1.0, "1", None), (None, 2.5, "b", None)])
 
 
+def test_a_single_line_csv_is_shared_by_tasks_and_parsed_once(spark, tmp_path):
+    path = file_with(tmp_path, "raw.csv", "unitno,riskscore,note\n" + "1,2,three\n" * 3000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert read_csv(spark, path, SCORES, multiline=False).rdd.getNumPartitions() > 4
+        stored = read_records(spark, path, SCORES, multiline=False)
+    assert "FileScan" not in physical_plan(stored)
+    assert_rows(stored, [(1, 2.0, "three")] * 3000)
+
+
 def test_an_overlong_record_is_an_error_and_not_cut_short(spark, tmp_path):
     path = file_with(tmp_path, "raw.csv", "unitno,riskscore,note\n1,2,one,two\n")
     with pytest.raises(Exception, match="longer than its header"):
