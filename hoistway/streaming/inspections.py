@@ -21,7 +21,7 @@ _CURRENT = (
 
 
 def current_inspection_table(output: str) -> KeyedTable:
-    return KeyedTable(output, _CURRENT, DEVICE, _keep_latest)
+    return KeyedTable(output, _CURRENT, _keep_latest)
 
 
 def start_current_inspections(

@@ -37,7 +37,7 @@ def read_clean_orders(spark: SparkSession, output: str) -> DataFrame:
 
 
 def coverage_table(output: str) -> KeyedTable:
-    return KeyedTable(output, _COVERAGE, INSPECTION, _add_up_coverage)
+    return KeyedTable(output, _COVERAGE, _add_up_coverage)
 
 
 def start_order_coverage(

@@ -1,77 +1,101 @@
-"""Merging micro-batches into a Parquet table with one row per key, exactly once.
+"""Merging micro-batches into a stored table with one row per key, exactly once.
 
 Records may be late by any amount, so no watermark could ever expire streaming state. The table is
-the state instead: each batch is reduced to one row per key and combined with the stored rows.
+the state instead. Each batch is reduced to one row per key and stored as a *run* of its own, and
+readers combine the runs. Runs are merged once the newer ones are about as large as the one before
+them, so there are only logarithmically many and an upsert costs about as much as its batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hoistway.functions.names import quote
+from hoistway.operators.bounds import small_table
 from hoistway.sources.tables import write_table
-from hoistway.storage import child, read_text, write_text
-from hoistway.streaming.arrivals import stored_rows
+from hoistway.storage import child, read_text, total_bytes, write_text
+
+_MERGE_RATIO = 2
+
+
+class _Run(NamedTuple):
+    slot: int
+    size: int
+
+
+class _Commit(NamedTuple):
+    """The runs, oldest first, that make up the table after a batch."""
+
+    number: int = 0
+    batch_id: int | None = None
+    runs: Sequence[_Run] = ()
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table `<folder>/table`, partitioned so that a batch rewrites only the buckets it meets.
+    """The table in `<folder>/table`. Read it through `read`, which knows the runs that count.
 
-    `combine` reduces rows in the table's `schema` to one per integer `key`, and must give the same
-    result however its input is batched. Runs of `bucket_width` neighbouring keys share a bucket,
-    so keys that rise with time touch few buckets. Keep both bucket settings once a table exists.
+    `combine` reduces rows to one per key in the table's `schema`, and must give the same result
+    however its input is batched.
     """
 
     folder: str
     schema: str
-    key: str
     combine: Callable[[DataFrame], DataFrame]
-    buckets: int = 1024
-    bucket_width: int = 1 << 20
-
-    @property
-    def path(self) -> str:
-        return child(self.folder, "table")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._stored(spark, self.path).drop("bucket")
+        """One row per key, as of the last batch. It stays readable while the next is merged."""
+        return self._combined(spark, self._commits(spark)[-1].runs)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch; for `foreachBatch`. Repeating a batch changes nothing.
 
-        The new buckets are staged and marked with the batch before any stored one is replaced. A
-        repeat finds the mark and publishes the staged buckets again instead of adding twice.
+        New runs go to slots that neither of the last two commits uses, and count only once the
+        next commit names them. Batch 0 starts the table anew.
         """
         spark = batch.sparkSession
-        staged, mark = child(self.folder, "staged"), child(self.folder, "staged_batch")
-        if batch_id == 0:
-            write_text(spark, mark, "")
-            write_table(self._bucketed(batch).hint("rebalance", "bucket"), self.path, ["bucket"])
+        *_, last = commits = self._commits(spark)
+        if last.batch_id == batch_id:
             return
-        if read_text(spark, mark) != str(batch_id):
-            self._stage(batch, staged)
-            write_text(spark, mark, str(batch_id))
-        writer = self._stored(spark, staged).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy="bucket")
-
-    def _stage(self, batch: DataFrame, path: str) -> None:
-        changes = self._bucketed(batch).persist()
-        try:
-            touched = [row.bucket for row in changes.select("bucket").distinct().collect()]
-            stored = self._stored(batch.sparkSession, self.path)
-            rows = stored.where(F.col("bucket").isin(touched)).unionByName(changes)
-            write_table(self._bucketed(rows).hint("rebalance", "bucket"), path)
-        finally:
-            changes.unpersist()
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        bucket = F.expr(f"pmod({quote(self.key)} div {self.bucket_width}, {self.buckets})")
-        return self.combine(rows).withColumn("bucket", bucket.cast("int"))
-
-    def _stored(self, spark: SparkSession, path: str) -> DataFrame:
-        return stored_rows(spark, path, f"{self.schema}, bucket int")
+        taken = {run.slot for commit in commits for run in commit.runs}
+        free = (slot for slot in count() if slot not in taken)
+        older = list(last.runs) if batch_id else []
+        newer = [self._store(self.combine(batch), next(free))]
+        while older and older[-1].size <= _MERGE_RATIO * sum(run.size for run in newer):
+            newer.append(older.pop())
+        if len(newer) > 1:
+            newer = [self._store(self._combined(spark, newer), next(free))]
+        commit = _Commit(last.number + 1, batch_id, older + newer)
+        write_text(spark, self._commit_path(commit.number), json.dumps(commit))
+
+    def _commits(self, spark: SparkSession) -> list[_Commit]:
+        """Commits alternate between two files, so one that was cut short leaves the one before."""
+        commits = [_Commit()]
+        for parity in range(2):
+            text = read_text(spark, self._commit_path(parity))
+            with suppress(json.JSONDecodeError):
+                number, batch_id, runs = json.loads(text or "")
+                commits.append(_Commit(number, batch_id, [_Run(*run) for run in runs]))
+        return sorted(commits)
+
+    def _store(self, rows: DataFrame, slot: int) -> _Run:
+        write_table(rows, self._run_path(slot))
+        return _Run(slot, total_bytes(rows.sparkSession, self._run_path(slot)))
+
+    def _combined(self, spark: SparkSession, runs: Sequence[_Run]) -> DataFrame:
+        if not runs:
+            return small_table(spark, [], self.schema)
+        rows = spark.read.schema(self.schema).parquet(*[self._run_path(run.slot) for run in runs])
+        return rows if len(runs) == 1 else self.combine(rows)
+
+    def _run_path(self, slot: int) -> str:
+        return child(self.folder, "table", f"run-{slot}")
+
+    def _commit_path(self, number: int) -> str:
+        return child(self.folder, "table", f"commit-{number % 2}.json")

@@ -57,7 +57,7 @@ def test_cleaned_orders_are_appended_once(spark, awkward_dir, tmp_path):
 @pytest.mark.parametrize(
     ("owner", "step", "call"),
     [(KeyedTable, "upsert", 1), (upsert, "write_table", 2), (KeyedTable, "upsert", 2)],
-    ids=["first batch written", "second batch staged", "second batch published"],
+    ids=["first batch written", "second batch stored", "second batch committed"],
 )
 def test_current_inspections_survive_a_stop_at_any_step(
     spark, awkward_dir, tmp_path, monkeypatch, owner, step, call
@@ -87,17 +87,38 @@ def test_orders_may_arrive_before_their_inspections(spark, awkward_dir, tmp_path
     assert_rows(table.read(spark), sql_rows(awkward_dir, ORDER_COVERAGE_SQL))
 
 
-def test_a_batch_rewrites_only_the_buckets_that_it_meets(spark, table, tmp_path):
+def counting_table(folder: Path) -> KeyedTable:
     def add_up(rows):
         return rows.groupBy("k").sum("n").toDF("k", "n")
 
-    keyed = KeyedTable(str(tmp_path), "k bigint, n bigint", "k", add_up, buckets=4, bucket_width=10)
-    keyed.upsert(table("k bigint, n bigint", (1, 1), (2, 1), (11, 1), (-11, 1)), 0)
-    untouched = sorted((tmp_path / "table" / "bucket=1").iterdir())
-    keyed.upsert(table("k bigint, n bigint", (1, 5), (41, 1)), 1)
-    keyed.upsert(table("k bigint, n bigint"), 2)
-    assert_rows(keyed.read(spark), [(1, 6), (2, 1), (11, 1), (-11, 1), (41, 1)])
-    assert sorted((tmp_path / "table" / "bucket=1").iterdir()) == untouched
+    return KeyedTable(str(folder), "k bigint, n bigint", add_up)
+
+
+def test_small_batches_leave_the_bulk_of_the_table_alone(spark, table, tmp_path):
+    keyed = counting_table(tmp_path)
+    keyed.upsert(spark.range(100_000).selectExpr("id AS k", "1L AS n"), 0)
+    bulk = set(tmp_path.rglob("*.parquet"))
+    for batch_id in range(1, 13):
+        keyed.upsert(table("k bigint, n bigint", (7, 1)), batch_id)
+    added = set(tmp_path.rglob("*.parquet")) - bulk
+    sizes = [sum(file.stat().st_size for file in files) for files in (added, bulk)]
+    assert sizes[0] < sizes[1] / 20
+    assert len(list(tmp_path.glob("table/run-*"))) <= 8
+    stored = keyed.read(spark)
+    assert (stored.count(), stored.where("n > 1").collect()) == (100_000, [(7, 13)])
+
+
+def test_a_commit_that_was_cut_short_leaves_the_table_before_it(spark, table, tmp_path):
+    keyed, batch = counting_table(tmp_path), table("k bigint, n bigint", (1, 1))
+    keyed.upsert(batch, 0)
+    earlier_reader = keyed.read(spark)
+    keyed.upsert(batch, 1)
+    (tmp_path / "table" / ".commit-0.json.crc").unlink()
+    (tmp_path / "table" / "commit-0.json").write_text("[2, 1, [[")
+    assert keyed.read(spark).collect() == earlier_reader.collect() == [(1, 1)]
+    for _ in range(2):
+        keyed.upsert(batch, 1)
+    assert_rows(keyed.read(spark), [(1, 2)])
 
 
 def test_each_delivery_is_ingested_once_despite_a_stop(spark, tmp_path, monkeypatch):
