@@ -13,6 +13,7 @@ from pyspark import RDD
 from pyspark.sql import DataFrame
 
 _MERGE_FAN_IN = 32
+_MERGE_BYTES = 256 << 20
 
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -31,22 +32,26 @@ def map_to_arrays(df: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], I
     return df.mapInArrow(packed, "item binary").rdd.map(lambda row: pickle.loads(row.item))
 
 
-def tree_merge(parts: RDD, merge: Merge) -> np.ndarray | None:
-    """Merge all parts, if there are any. No process receives more than a few dozen of them."""
+def tree_merge(parts: RDD, merge: Merge, part_bytes: int = 0) -> np.ndarray | None:
+    """Merge all parts, if there are any, in a tree that is the deeper the larger they are.
+
+    No process receives more than a few dozen parts, or more than a few large ones.
+    """
 
     def merge_present(left: np.ndarray | None, right: np.ndarray | None) -> np.ndarray | None:
         if left is None or right is None:
             return right if left is None else left
         return merge(left, right)
 
-    levels = math.ceil(math.log(max(parts.getNumPartitions(), 2), _MERGE_FAN_IN))
+    fan_in = max(2, min(_MERGE_FAN_IN, _MERGE_BYTES // max(part_bytes, 1)))
+    levels = math.ceil(math.log(max(parts.getNumPartitions(), 2), fan_in))
     if levels == 1:
         return parts.fold(None, merge_present)
     return parts.treeAggregate(None, merge_present, merge_present, levels)
 
 
-def tree_sum(arrays: RDD) -> np.ndarray | None:
-    return tree_merge(arrays, operator.add)
+def tree_sum(arrays: RDD, part_bytes: int = 0) -> np.ndarray | None:
+    return tree_merge(arrays, operator.add, part_bytes)
 
 
 def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:

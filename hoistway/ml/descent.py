@@ -10,7 +10,11 @@ import numpy as np
 
 log = logging.getLogger(__name__)
 
-_MEMORY = 30
+# Past steps are kept in single precision, and fewer of them the larger the problems are.
+_MOST_MEMORY = 30
+_LEAST_MEMORY = 3
+_MEMORY_BYTES = 512 << 20
+
 _SUFFICIENT_DECREASE = 1e-4
 _ROUNDING_SLACK = 1e-7
 _PATIENCE = 20
@@ -32,7 +36,8 @@ def minimize_together(
     running = np.ones(len(start), dtype=bool)
     point, length = start, np.ones(len(start))
     value, gradient = objective(point, running)
-    history = deque(maxlen=_MEMORY)
+    affordable = _MEMORY_BYTES // max(start.nbytes, 1)
+    history = deque(maxlen=max(_LEAST_MEMORY, min(_MOST_MEMORY, affordable)))
     past_values = deque([np.inf] * _PATIENCE, maxlen=_PATIENCE)
     for iteration in range(max_iterations):
         running &= _dot(gradient, gradient) / 2 > tolerance * np.maximum(value, 1)
@@ -44,7 +49,7 @@ def minimize_together(
         step = _direction(gradient, history) * (length * running)[:, None]
         new_value, new_gradient = objective(point + step, running)
         change = (new_gradient - gradient) * running[:, None]
-        history.append((step, change, _dot(step, change)))
+        history.append(tuple(map(np.float32, (step, change, _dot(step, change)))))
         expected = value + _SUFFICIENT_DECREASE * _dot(gradient, step)
         taken = running & (new_value <= expected + _ROUNDING_SLACK * value)
         point = np.where(taken[:, None], point + step, point)
@@ -58,7 +63,7 @@ def minimize_together(
 
 def _direction(gradient: np.ndarray, history: Sequence[tuple]) -> np.ndarray:
     """The quasi-Newton direction from past steps and the gradient changes that they caused."""
-    direction, shares = -gradient, []
+    direction, shares = -gradient.astype(np.float32), []
     for step, change, curvature in reversed(history):
         shares.append(_ratio(_dot(step, direction), curvature))
         direction -= shares[-1] * change

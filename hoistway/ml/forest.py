@@ -12,39 +12,47 @@ from pyspark.sql import functions as F
 
 from hoistway.functions.names import column
 from hoistway.functions.values import array_literal, category_ordinal
-from hoistway.ml.blocks import spread_for_fit
-from hoistway.ml.logistic import MAX_CLASSES
 from hoistway.ml.scaling import Features, feature_vector
-from hoistway.operators.bounds import bounded_rows
-from hoistway.storage import checkpoint
+
+_PARTITION_BYTES = 256 << 20
+_LEAST_PARTITIONS = 8
 
 
 class ForestClassifier(Estimator):
-    """Bootstrapped trees that split by Gini impurity on the square root of the features."""
+    """Bootstrapped trees that split by Gini impurity on the square root of the features.
+
+    MLlib draws its bootstrap samples partition by partition. So rows are placed and ordered by a
+    unique `key`, or else by their content, and the seed gives the same forest on any cluster.
+    """
 
     def __init__(
-        self, features: Features, label: str, trees: int = 100, max_depth: int = 4, seed: int = 10
+        self,
+        features: Features,
+        label: str,
+        trees: int = 100,
+        max_depth: int = 4,
+        seed: int = 10,
+        key: str | None = None,
     ):
         super().__init__()
-        self.features, self.label = features, label
+        self.features, self.label, self.key = features, label, key
         self.trees, self.max_depth, self.seed = trees, max_depth, seed
 
     def _fit(self, dataset: DataFrame) -> ForestModel:
-        labelled = dataset.select(
-            feature_vector(self.features).alias("features"), column(self.label).alias("label")
-        ).where(F.col("label").isNotNull())
-        rows = checkpoint(labelled)
+        features, label = feature_vector(self.features), column(self.label)
+        key = column(self.key) if self.key else F.xxhash64(features, label)
+        rows = dataset.where(label.isNotNull()).select(features, label, key)
+        rows = rows.toDF("features", "label", "key")
         label_type = rows.schema["label"].dataType.simpleString()
-        per_class = rows.groupBy("label").agg(
-            F.count("*").alias("n_rows"), F.max(F.size("features")).alias("width")
-        )
-        found = bounded_rows(per_class, MAX_CLASSES, "classes")
-        classes = sorted(row.label for row in found)
+        cells = dict(rows.groupBy("label").agg(F.sum(F.size("features") + self.trees)).collect())
+        classes = sorted(cells)
         if len(classes) < 2:
             return ForestModel(self.features, label_type, classes, None)
 
+        n_partitions = max(_LEAST_PARTITIONS, 8 * sum(cells.values()) // _PARTITION_BYTES)
+        placed = rows.repartition(n_partitions, "key").sortWithinPartitions("key")
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-        examples = spread_for_fit(rows, sum(row.n_rows for row in found), found[0].width).select(
+        examples = placed.select(
             _as_vector("features").alias("_vector"),
             category_ordinal("label", classes).cast("double").alias("_class", metadata=nominal),
         )

@@ -12,21 +12,26 @@ import numpy as np
 from pyspark import RDD
 
 from hoistway.arrays import tree_sum
+from hoistway.ml.blocks import Block
 
 # Smaller exponents give subnormal floats, which add nothing and slow the arithmetic down.
 _LOWEST_EXPONENT = -60.0
 
 
 def centred_blocks(blocks: RDD, centre: np.ndarray) -> RDD:
-    """Blocks for the passes below: less `centre`, in single precision, and with a column of 1."""
+    """Blocks for the passes below: less `centre`, in single precision, and with a feature of 1.
 
-    def convert(block: tuple) -> tuple:
-        raw, member, labels = block
-        features = np.ones((len(raw), len(centre) + 1), dtype=np.float32)
-        features[:, :-1] = raw - centre
-        if not np.isfinite(features).all():
+    A feature whose centre is 0 stays left out of the blocks that lack it.
+    """
+    origin = np.append(centre, -1.0)
+
+    def convert(block: Block) -> Block:
+        features = np.union1d(block.features, np.flatnonzero(origin))
+        values = np.tile(-origin[features], (len(block.values), 1))
+        values[:, np.searchsorted(features, block.features)] += block.values
+        if not np.isfinite(values := values.astype(np.float32)).all():
             raise ValueError("Features must be finite numbers; fill or drop the others")
-        return features, member, labels
+        return block._replace(width=len(origin), features=features, values=values)
 
     return blocks.map(convert)
 
@@ -38,37 +43,44 @@ def log_loss(
 
     With `targets`, every model has one row of weights and tells its target class from the rest.
     """
-    shared = blocks.context.broadcast(weights.astype(np.float32))
-
-    def partial_sums(own_blocks: Iterator[tuple]) -> Iterator[np.ndarray]:
-        n_models, n_classes, width = shared.value.shape
-        stacked = shared.value.reshape(-1, width)
-        loss, gradient = np.zeros(n_models), np.zeros(stacked.shape)
-        for features, member, labels in own_blocks:
-            scores, counted = stacked @ features.T, member[subsets].astype(np.float32)
+    n_models, n_classes, width = weights.shape
+    shared = blocks.context.broadcast(_by_feature(weights, np.float32))
+
+    def partial_sums(own_blocks: Iterator[Block]) -> Iterator[np.ndarray]:
+        loss, gradient = np.zeros(n_models), np.zeros(shared.value.shape)
+        for _, features, values, member, labels in own_blocks:
+            scores = shared.value[features].T @ values.T
+            counted = member[subsets].astype(np.float32)
             if targets is None:
                 loss += _softmax_loss(scores.reshape(n_models, n_classes, -1), labels, counted)
             else:
                 loss += _binary_loss(scores, labels == targets[:, None], counted)
-            gradient += scores @ features
+            gradient[features] += values.T @ scores.T
         yield np.concatenate([loss, gradient.ravel()])
 
-    total = tree_sum(blocks.mapPartitions(partial_sums))
+    total = tree_sum(blocks.mapPartitions(partial_sums), weights.nbytes)
     shared.destroy()
-    return total[: len(weights)], total[len(weights) :].reshape(weights.shape)
+    return total[:n_models], total[n_models:].reshape(width, -1).T.reshape(weights.shape)
 
 
 def held_out_hits(blocks: RDD, weights: np.ndarray, subsets: np.ndarray) -> np.ndarray:
     """Per model, the rows outside its subset and how many of them its highest score gets right."""
+    shape, shared = weights.shape[:2], blocks.context.broadcast(_by_feature(weights, np.float64))
 
-    def count(block: tuple) -> np.ndarray:
-        features, member, labels = block
-        scores = features @ weights.reshape(-1, weights.shape[2]).T
-        right = scores.reshape(len(features), *weights.shape[:2]).argmax(axis=2).T == labels
-        outside = ~member[subsets]
+    def count(block: Block) -> np.ndarray:
+        scores = block.values @ shared.value[block.features]
+        right = scores.reshape(len(scores), *shape).argmax(axis=2).T == block.labels
+        outside = ~block.member[subsets]
         return np.stack([outside.sum(axis=1), (outside & right).sum(axis=1)], axis=1)
 
-    return tree_sum(blocks.map(count))
+    hits = tree_sum(blocks.map(count))
+    shared.destroy()
+    return hits
+
+
+def _by_feature(weights: np.ndarray, dtype: type) -> np.ndarray:
+    """One row per feature, so that a block picks those it has without touching the others."""
+    return np.ascontiguousarray(weights.reshape(-1, weights.shape[2]).T, dtype)
 
 
 def _softmax_loss(scores: np.ndarray, labels: np.ndarray, counted: np.ndarray) -> np.ndarray:

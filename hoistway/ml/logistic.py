@@ -7,7 +7,7 @@ its own scaling: scalers are affine, so they are folded into the weights and tas
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,18 +18,31 @@ from pyspark.sql import functions as F
 
 from hoistway.functions.names import column
 from hoistway.functions.values import category_ordinal
-from hoistway.ml.blocks import cached, spread_for_fit, to_blocks
+from hoistway.ml.blocks import cached, to_blocks
 from hoistway.ml.descent import minimize_together
 from hoistway.ml.log_loss import centred_blocks, held_out_hits, log_loss
 from hoistway.ml.logistic_model import MODES, LogisticModel
-from hoistway.ml.scaling import Branch, Features, Transform, as_affine, feature_vector, standard
-from hoistway.ml.statistics import SubsetStatistics, require_cells
-from hoistway.operators.bounds import bounded_rows
+from hoistway.ml.scaling import (
+    Branch,
+    Features,
+    Transform,
+    backward,
+    feature_vector,
+    forward,
+    standard,
+    transformed,
+)
+from hoistway.ml.statistics import SubsetStatistics, leading_eigenpairs
+from hoistway.operators.skew import on_all_cores
+
+# Subsets are fitted in groups of at most this many weights, or else one by one.
+_WEIGHTS_PER_PASS = 1 << 20
 
-MAX_CLASSES = 10_000
+# The search is scaled along this many directions of greatest variance, and evenly in all others.
+_SCALED_AXES = 512
 
-# Subsets are fitted in groups of at most this many weights, which bounds what a pass broadcasts.
-_WEIGHTS_PER_PASS = 1 << 20
+# A feature whose mean is under this many deviations is not centred, so that its zeros stay zeros.
+_NEGLIGIBLE_MEAN = 0.05
 
 # The intercept of a class that a subset lacks: its probability is 0 whatever the features.
 _NEVER = -1e30
@@ -47,16 +60,19 @@ class _Census(NamedTuple):
     label_type: str
     classes: list
     class_sizes: np.ndarray
-    width: int
 
 
 class _TrainingSet(NamedTuple):
-    """Centred blocks. The mean and covariance of the largest subset orient the search of all."""
+    """Centred blocks, and the main `axes` of the scaled features, which orient every search.
+
+    `variances` has one entry per axis and then one for all other directions.
+    """
 
     census: _Census
     transforms: list[list[Transform]]
     centre: np.ndarray
-    covariance: np.ndarray
+    variances: np.ndarray
+    axes: np.ndarray
     blocks: RDD
 
 
@@ -84,10 +100,14 @@ class LogisticClassifier(Estimator):
         self.max_iterations, self.tolerance = max_iterations, tolerance
 
     def _fit(self, dataset: DataFrame) -> LogisticModel:
-        return self.fit_subsets(dataset, F.array(F.lit(0)), 1)[0].model
+        (fit,) = self.fit_subsets(dataset, F.array(F.lit(0)), 1)
+        return fit.model
+
+    def fit_subsets(self, df: DataFrame, subsets: Column, n_subsets: int) -> Iterator[SubsetFit]:
+        """One fit per subset. `subsets` gives the numbers of those that a row belongs to.
 
-    def fit_subsets(self, df: DataFrame, subsets: Column, n_subsets: int) -> list[SubsetFit]:
-        """One fit per subset. `subsets` gives the numbers of those that a row belongs to."""
+        Fits are made group by group as they are consumed, so a caller need not hold all models.
+        """
         rows = df.select(
             feature_vector(self.features).alias("features"),
             subsets.alias("subsets"),
@@ -96,72 +116,70 @@ class LogisticClassifier(Estimator):
         census = _take_census(rows, n_subsets)
         if not census.classes:
             untrained = LogisticModel.untrained(self.features, self.mode, census.label_type)
-            return [SubsetFit(untrained, 0, 0)] * n_subsets
+            yield from [SubsetFit(untrained, 0, 0)] * n_subsets
+            return
 
-        sizes = census.class_sizes.sum(axis=1)
-        largest = int(sizes.argmax())
+        largest = int(census.class_sizes.sum(axis=1).argmax())
         numbered = rows.withColumn("label", category_ordinal("label", census.classes))
-        spread = spread_for_fit(numbered, sizes[largest], census.width)
-        with cached(to_blocks(spread, n_subsets)) as raw:
+        with cached(to_blocks(on_all_cores(numbered), n_subsets)) as raw:
             statistics = SubsetStatistics(rows, raw, n_subsets)
             transforms = [[fit(statistics, s) for fit in self.branches] for s in range(n_subsets)]
-            centre, covariance = statistics.mean[largest], statistics.covariance_of([largest])[0]
-            weights_per_model = len(census.classes) * (len(as_affine(transforms[0])[1]) + 1)
-            require_cells(n_subsets * weights_per_model, "models")
-            group_size = max(1, _WEIGHTS_PER_PASS // weights_per_model)
-            groups = np.split(np.arange(n_subsets), range(group_size, n_subsets, group_size))
+            mean, deviation = statistics.mean[largest], statistics.deviation[largest]
+            centre = mean * (np.abs(mean) > _NEGLIGIBLE_MEAN * deviation)
+            variances, axes = _main_axes(statistics, largest, transforms[largest])
+            group_size = max(1, _WEIGHTS_PER_PASS // (len(census.classes) * (len(axes) + 1)))
             with cached(centred_blocks(raw, centre)) as blocks:
-                data = _TrainingSet(census, transforms, centre, covariance, blocks)
-                return [fit for group in groups for fit in self._fit_group(data, group)]
+                data = _TrainingSet(census, transforms, centre, variances, axes, blocks)
+                for first in range(0, n_subsets, group_size):
+                    yield from self._fit_group(data, np.arange(n_subsets)[first:][:group_size])
 
     def _fit_group(self, data: _TrainingSet, subsets: np.ndarray) -> list[SubsetFit]:
-        """Search in coordinates in which features are uncorrelated and the curvature is about 1.
-
-        That moves no minimum, since the penalty ignores rotations, and it saves most of the passes.
-        """
+        """Search in coordinates in which the curvature is about 1, which saves most passes."""
         one_vs_rest = self.mode == "one_vs_rest"
         class_sizes = data.census.class_sizes[subsets]
-        matrices = np.stack([as_affine(data.transforms[subset])[0] for subset in subsets])
-        variances, rotations = np.linalg.eigh(matrices.mT @ data.covariance @ matrices)
-        to_raw = _with_intercept(matrices @ rotations)
-        unit, intercepts = _starting_frame(variances, class_sizes, one_vs_rest)
+        stretch, intercepts = _starting_frame(data, class_sizes, one_vs_rest)
+        shape = (*class_sizes.shape, len(data.axes) + 1)
         n_problems = class_sizes.size if one_vs_rest else len(subsets)
         subset_of = np.repeat(subsets, n_problems // len(subsets))
         target_of = np.tile(np.arange(class_sizes.shape[1]), len(subsets))
 
         def unpack(points: np.ndarray) -> np.ndarray:
-            rotated = points.reshape(unit.shape) * unit
-            rotated[..., -1] += intercepts
-            return rotated
+            weights = stretch(points.reshape(shape))
+            weights[..., -1] += intercepts
+            return weights
+
+        def across(convert: Callable, weights: np.ndarray) -> np.ndarray:
+            """Carry each subset's weights or slopes across its transforms, keeping intercepts."""
+            parts = [convert(data.transforms[s], own[:, :-1]) for s, own in zip(subsets, weights)]
+            return np.concatenate([np.stack(parts), weights[..., -1:]], axis=2)
 
         def objective(points: np.ndarray, running: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            rotated = unpack(points)
-            raw = (rotated @ to_raw.mT).reshape(n_problems, -1, to_raw.shape[1])
+            weights = unpack(points)
+            raw = across(backward, weights).reshape(n_problems, -1, len(data.centre) + 1)
             targets = target_of[running] if one_vs_rest else None
             loss, slope = np.zeros(n_problems), np.zeros_like(raw)
             loss[running], slope[running] = log_loss(
                 data.blocks, raw[running], subset_of[running], targets
             )
-            rotated[..., -1] = 0
-            penalty = (rotated**2).reshape(n_problems, -1).sum(axis=1) / 2
-            gradient = (slope.reshape(*class_sizes.shape, -1) @ to_raw + rotated) * unit
+            weights[..., -1] = 0
+            penalty = (weights**2).reshape(n_problems, -1).sum(axis=1) / 2
+            gradient = stretch(across(forward, slope.reshape(*class_sizes.shape, -1)) + weights)
             return loss + penalty, gradient.reshape(n_problems, -1)
 
-        start = np.zeros_like(unit).reshape(n_problems, -1)
+        start = np.zeros(shape).reshape(n_problems, -1)
         best = unpack(minimize_together(objective, start, self.max_iterations, self.tolerance))
-        hits = held_out_hits(data.blocks, best @ to_raw.mT, subsets).tolist()
+        hits = held_out_hits(data.blocks, across(backward, best), subsets).tolist()
         return [
             SubsetFit(self._model(data, subset, solution), *counts)
-            for subset, solution, counts in zip(subsets, best @ _with_intercept(rotations).mT, hits)
+            for subset, solution, counts in zip(subsets, best, hits)
         ]
 
     def _model(self, data: _TrainingSet, subset: int, solution: np.ndarray) -> LogisticModel:
         """`solution` has each class's weights for the scaled features, and its central score."""
         census, transforms = data.census, data.transforms[subset]
         present = census.class_sizes[subset] > 0
-        matrix, offset = as_affine(transforms)
         weights = solution[present, :-1]
-        intercepts = solution[present, -1] - weights @ (data.centre @ matrix + offset)
+        intercepts = solution[present, -1] - weights @ transformed(transforms, data.centre)
         if self.mode == "multinomial" and present.any():
             intercepts -= intercepts.mean()
         classes = [name for name, occurs in zip(census.classes, present) if occurs]
@@ -178,44 +196,50 @@ def logistic_regression(
 
 
 def _take_census(rows: DataFrame, n_subsets: int) -> _Census:
-    """The sorted classes, the number of rows per subset and class, and the number of features."""
-    counts = (
-        rows.select(F.size("features").alias("width"), "subsets", "label")
-        .withColumn("subset", F.explode("subsets"))
-        .groupBy("subset", "label")
-        .agg(F.count("*").alias("size"), F.max("width").alias("width"))
-    )
-    found = bounded_rows(counts, MAX_CLASSES * n_subsets, "classes in all subsets")
+    """The sorted classes, and the number of rows per subset and class."""
+    members = rows.select(F.explode("subsets").alias("subset"), "label")
+    found = members.groupBy("subset", "label").agg(F.count("*").alias("size")).collect()
     classes = sorted({row.label for row in found})
     place = {label: index for index, label in enumerate(classes)}
     sizes = np.zeros((n_subsets, len(classes)), dtype=np.int64)
     for row in found:
         sizes[row.subset, place[row.label]] = row.size
-    width = max((row.width for row in found), default=0)
-    return _Census(rows.schema["label"].dataType.simpleString(), classes, sizes, width)
+    return _Census(rows.schema["label"].dataType.simpleString(), classes, sizes)
 
 
-def _starting_frame(
-    variances: np.ndarray, class_sizes: np.ndarray, one_vs_rest: bool
+def _main_axes(
+    statistics: SubsetStatistics, subset: int, transforms: list[Transform]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each weight's natural step, and the best intercepts, for a model that ignores the features.
+    """The `variances` and `axes` of a `_TrainingSet`, in memory that is linear in the width."""
+
+    def times(basis: np.ndarray) -> np.ndarray:
+        probes = np.ascontiguousarray(backward(transforms, basis.mT).mT)
+        return forward(transforms, statistics.covariance_times([subset], probes).mT).mT
+
+    n_outputs = len(transformed(transforms, statistics.mean[subset]))
+    (variances,), (axes,) = leading_eigenpairs(times, (1, n_outputs), _SCALED_AXES, 0)
+    return np.append(variances, variances.min(initial=1)).clip(min=0), axes
+
+
+def _starting_frame(
+    data: _TrainingSet, class_sizes: np.ndarray, one_vs_rest: bool
+) -> tuple[Callable[[np.ndarray], np.ndarray], np.ndarray]:
+    """For a model that ignores the features: a symmetric map to natural steps, and the intercepts.
 
     A class that a subset lacks, or that is its only one, has nothing to learn and gets steps of 0.
     """
     others = class_sizes.sum(axis=1, keepdims=True) - class_sizes
     contested = (class_sizes > 0) & (others > 0)
     mass = np.where(contested, class_sizes * (others / np.maximum(class_sizes + others, 1)), 1)
-    curvature = np.concatenate(
-        [mass[..., None] * variances.clip(min=0)[:, None] + 1, mass[..., None]], axis=2
-    )
-    rivals = others if one_vs_rest else class_sizes + others
-    log_odds = np.log(np.maximum(class_sizes, 1) / np.maximum(rivals, 1))
-    intercepts = np.where(class_sizes > 0, log_odds * contested, _NEVER)
-    return contested[..., None] / np.sqrt(curvature), intercepts
+    mass, is_free = mass.reshape(-1, 1), contested.reshape(-1, 1)
+    units = is_free / np.sqrt(mass * data.variances + 1)
+    even, along_axes = units[:, -1:], units[:, :-1] - units[:, -1:]
 
+    def stretch(steps: np.ndarray) -> np.ndarray:
+        slopes, levels = np.hsplit(steps.reshape(len(mass), -1), [-1])
+        slopes = even * slopes + (along_axes * (slopes @ data.axes)) @ data.axes.T
+        return np.hstack([slopes, levels * is_free / np.sqrt(mass)]).reshape(steps.shape)
 
-def _with_intercept(matrices: np.ndarray) -> np.ndarray:
-    """The matrices with one more row and column that pass an intercept through unchanged."""
-    grown = np.pad(matrices, [(0, 0), (0, 1), (0, 1)])
-    grown[:, -1, -1] = 1
-    return grown
+    rivals = others if one_vs_rest else class_sizes + others
+    log_odds = np.log(np.maximum(class_sizes, 1) / np.maximum(rivals, 1))
+    return stretch, np.where(class_sizes > 0, log_odds * contested, _NEVER)

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from hoistway.arrays import from_matrix, to_matrix
 from hoistway.functions.values import array_literal
-from hoistway.ml.scaling import Features, Projection, Scaling, Transform, as_affine, feature_vector
+from hoistway.ml.scaling import (
+    Features,
+    Projection,
+    Scaling,
+    Transform,
+    backward,
+    feature_vector,
+    transformed,
+)
 
 MODES = ("multinomial", "one_vs_rest")
 
@@ -79,8 +87,8 @@ class LogisticModel(Model):
     def _probabilities(self) -> Column:
         if not self.classes:
             return array_literal([], "double")
-        matrix, offset = as_affine(self.transforms)
-        slopes, base = matrix @ self.weights.T, self.intercepts + self.weights @ offset
+        slopes = np.ascontiguousarray(backward(self.transforms, self.weights).T)
+        base = self.intercepts + self.weights @ transformed(self.transforms, np.zeros(len(slopes)))
         one_vs_rest = self.mode == "one_vs_rest"
 
         @F.arrow_udf("array<double>")

@@ -2,85 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoistway.arrays import from_matrix, to_matrix
 from hoistway.ml.scaling import Features, feature_vector
 from hoistway.ml.statistics import QUARTILES
 
-_CHUNK_CELLS = 1 << 23
-_MERGE_LANES = 512
-_SUMMARY = "position int, lane int, n_rows bigint, marks array<double>"
+# Spark sorts the rows instead of keeping sketches in memory once a task meets 128 groups.
+_MOST_LANES = 120
 
 
-def approx_quartiles(df: DataFrame, features: Features, marks: int = 500) -> DataFrame:
-    """Per feature `position`: `n_rows` and `q1` to `q3`. Features must have no missing values.
+def approx_quartiles(
+    df: DataFrame, features: Features, width: int, accuracy: int = 1000
+) -> DataFrame:
+    """For each `position` of `width` features: `n_rows`, and `q1` to `q3`.
 
-    Tasks sort their rows chunk by chunk and keep, per feature, `marks` evenly spaced values. These
-    summaries are merged in two levels, so no task sees more than a small share of them. A summary
-    shifts ranks by at most half a mark's share, so an estimate is a value that occurs and is
-    certain to lie within `1 / marks` of its rank.
+    An estimate is a value that occurs, within `1 / accuracy` of its rank. The features are dealt
+    into lanes, so that different tasks merge their sketches.
     """
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lane, chunk in _chunks(batches):
-            n_rows, width = chunk.shape
-            ranks = (_midpoints(min(marks, n_rows)) * n_rows).astype(np.int64)
-            yield _summaries(np.arange(width), lane, n_rows, np.sort(chunk.T.copy())[:, ranks])
-
-    def merge_lane(group: pa.Table) -> pa.Table:
-        return _merged(group, _midpoints(marks))
-
-    def read_quartiles(group: pa.Table) -> pa.Table:
-        return _merged(group, np.array(QUARTILES))
-
-    lane = F.spark_partition_id() % _MERGE_LANES
-    rows = df.select(feature_vector(features).alias("features"), lane.alias("lane"))
-    summaries = rows.mapInArrow(summarize, _SUMMARY)
-    if rows.rdd.getNumPartitions() > _MERGE_LANES:
-        summaries = summaries.groupBy("position", "lane").applyInArrow(merge_lane, _SUMMARY)
-    quartiles = summaries.groupBy("position").applyInArrow(read_quartiles, _SUMMARY)
-    return quartiles.selectExpr("position", "n_rows", "marks[0] q1", "marks[1] q2", "marks[2] q3")
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    pending = []
-    for batch in filter(len, batches):
-        lane = batch["lane"][0].as_py()
-        pending.append(to_matrix(batch["features"], len(batch["features"][0])))
-        if sum(matrix.size for matrix in pending) >= _CHUNK_CELLS:
-            yield lane, np.concatenate(pending)
-            pending = []
-    if pending:
-        yield lane, np.concatenate(pending)
-
-
-def _midpoints(count: int) -> np.ndarray:
-    return (np.arange(count) + 0.5) / count
-
-
-def _merged(group: pa.Table, shares: np.ndarray) -> pa.Table:
-    """One summary with the values at `shares` of all rows that the group's summaries stand for."""
-    lists, n_rows = group["marks"].combine_chunks(), group["n_rows"].to_numpy()
-    lengths, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
-    order = np.argsort(values)
-    rows_through = np.cumsum(np.repeat(n_rows / lengths, lengths)[order])
-    picked = values[order[np.searchsorted(rows_through, shares * rows_through[-1])]]
-    position = group["position"].to_numpy()[:1]
-    return pa.table(_summaries(position, group["lane"][0].as_py(), n_rows.sum(), picked[None]))
-
-
-def _summaries(positions: np.ndarray, lane: int, n_rows: int, marks: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "position": positions.astype(np.int32),
-            "lane": np.full(len(positions), lane, dtype=np.int32),
-            "n_rows": np.full(len(positions), n_rows, dtype=np.int64),
-            "marks": from_matrix(marks.astype(np.float64)),
-        }
+    per_lane = max(1, math.ceil(width / _MOST_LANES))
+    lanes = df.select(
+        feature_vector(features).alias("vector"),
+        F.explode(F.sequence(F.lit(0), F.lit(max(width - 1, 0)), F.lit(per_lane))).alias("first"),
+    )
+    values = [F.get("vector", F.col("first") + place).cast("double") for place in range(per_lane)]
+    sketches = F.array(*[F.percentile_approx(value, QUARTILES, accuracy) for value in values])
+    return (
+        lanes.groupBy("first")
+        .agg(F.count("*").alias("n_rows"), sketches.alias("quartiles"))
+        .select("first", "n_rows", F.posexplode("quartiles").alias("place", "q"))
+        .selectExpr("first + place AS position", "n_rows", "q[0] q1", "q[1] q2", "q[2] q3")
+        .where(F.col("position") < width)
     )

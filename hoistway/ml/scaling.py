@@ -36,9 +36,11 @@ class Scaling:
     centre: np.ndarray
     divisor: np.ndarray
 
-    @property
-    def matrix(self) -> np.ndarray:
-        return np.diag(1 / self.divisor)
+    def forward(self, inputs: np.ndarray) -> np.ndarray:
+        return inputs / self.divisor
+
+    def backward(self, weights: np.ndarray) -> np.ndarray:
+        return weights / self.divisor
 
     def apply(self, vector: Column) -> Column:
         centre, divisor = _constant(self.centre), _constant(self.divisor)
@@ -52,6 +54,12 @@ class Projection:
     centre: np.ndarray
     matrix: np.ndarray
 
+    def forward(self, inputs: np.ndarray) -> np.ndarray:
+        return inputs @ self.matrix
+
+    def backward(self, weights: np.ndarray) -> np.ndarray:
+        return weights @ self.matrix.T
+
     def apply(self, vector: Column) -> Column:
         def score(axis: Column, origin: Column) -> Column:
             terms = F.zip_with(vector, axis, lambda value, weight: value * weight)
@@ -96,10 +104,10 @@ def principal_components(
 
     A component that does not exist or has no variance scores 0.
     """
-    variances, directions = np.linalg.eigh(statistics.covariance[subset])
+    variances, directions = (part[subset] for part in statistics.principal_axes(k))
     matrix = np.zeros((statistics.width, k))
-    for place, (variance, axis) in enumerate(zip(variances[::-1][:k], directions.T[::-1])):
-        if variance > _NEGLIGIBLE_VARIANCE * variances[-1]:
+    for place, (variance, axis) in enumerate(zip(variances, directions.T)):
+        if variance > _NEGLIGIBLE_VARIANCE * variances[0]:
             largest = np.argmax(np.abs(axis) >= _TIED_MAGNITUDE * np.abs(axis).max())
             matrix[:, place] = axis * np.sign(axis[largest])
     return Projection(statistics.mean[subset], matrix)
@@ -108,11 +116,21 @@ def principal_components(
 ALL_BRANCHES = (minmax, standard, robust, principal_components)
 
 
-def as_affine(transforms: Sequence[Transform]) -> tuple[np.ndarray, np.ndarray]:
-    """The matrix and offset for which `x @ matrix + offset` is the transforms side by side."""
-    matrix = np.hstack([transform.matrix for transform in transforms])
-    offset = np.concatenate([-transform.centre @ transform.matrix for transform in transforms])
-    return matrix, offset
+def transformed(transforms: Sequence[Transform], point: np.ndarray) -> np.ndarray:
+    """The outputs of all transforms for one point, side by side."""
+    return np.concatenate([transform.forward(point - transform.centre) for transform in transforms])
+
+
+def forward(transforms: Sequence[Transform], shifts: np.ndarray) -> np.ndarray:
+    """How the outputs, side by side, move when the inputs move by each of `shifts`."""
+    return np.concatenate([transform.forward(shifts) for transform in transforms], axis=-1)
+
+
+def backward(transforms: Sequence[Transform], weights: np.ndarray) -> np.ndarray:
+    """The weights of the inputs that act like `weights` of the outputs, up to a constant."""
+    ends = np.cumsum([len(transform.forward(transform.centre)) for transform in transforms])
+    parts = np.split(weights, ends[:-1], axis=-1)
+    return sum(transform.backward(part) for transform, part in zip(transforms, parts))
 
 
 def feature_vector(features: Features) -> Column:

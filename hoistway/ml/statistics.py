@@ -6,8 +6,8 @@ the statistics themselves leave the cluster.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark import RDD
@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from hoistway.arrays import tree_merge, tree_sum
 from hoistway.functions.values import array_literal
-from hoistway.ml.blocks import to_blocks
+from hoistway.ml.blocks import Block, to_blocks
 from hoistway.operators.ordering import running_total
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# The most numbers that a set of covariance or weight matrices may hold: 256 MB.
-MAX_CELLS = 1 << 25
+# Iterating on further axes makes the wanted ones converge in few passes.
+_SPARE_AXES = 64
+_EIGEN_TOLERANCE = 1e-11
+_MOST_EIGEN_PASSES = 500
 
 
 class SubsetStatistics:
@@ -33,7 +35,7 @@ class SubsetStatistics:
     """
 
     def __init__(self, rows: DataFrame, blocks: RDD, n_subsets: int):
-        self._rows, self._blocks = rows, blocks
+        self._rows, self._blocks, self._axes = rows, blocks, {}
         moments = tree_merge(blocks.map(_block_moments), _merge_moments)
         self.is_empty = moments is None
         count, mean, squares, lowest, highest = (
@@ -85,42 +87,72 @@ class SubsetStatistics:
         quartiles[:, found["cell"].to_numpy()] = [values.to_numpy() for values in found.columns[2:]]
         return quartiles.reshape(len(QUARTILES), *self.count.shape)
 
-    @cached_property
-    def covariance(self) -> np.ndarray:
-        """One population covariance matrix per subset. A missing value counts as the mean."""
-        return self.covariance_of(list(range(len(self.mean))))
-
-    def covariance_of(self, subsets: list[int]) -> np.ndarray:
-        centres, shape = self.mean[subsets], (len(subsets), self.width, self.width)
-        require_cells(int(np.prod(shape)), "covariances")
-
-        def scatter(blocks: Iterator[tuple]) -> Iterator[np.ndarray]:
-            total = np.zeros(shape)
-            for features, member, _ in blocks:
-                for own_total, own_rows, centre in zip(total, member[subsets], centres):
-                    centred = features[own_rows] - centre
+    def covariance_times(self, subsets: Sequence[int], probes: np.ndarray) -> np.ndarray:
+        """Each subset's population covariance times its own probes, a column each.
+
+        The covariance itself, whose size is the square of the width, is never formed. A missing
+        value counts as the mean.
+        """
+        subsets = list(subsets)
+        centres, shared = self.mean[subsets], self._blocks.context.broadcast(probes)
+
+        def products(blocks: Iterator[Block]) -> Iterator[np.ndarray]:
+            totals = np.zeros_like(shared.value)
+            for block in blocks:
+                parts = zip(totals, shared.value, block.member[subsets], centres)
+                for total, own_probes, own_rows, centre in parts:
+                    centred = block.values[own_rows] - centre[block.features]
                     centred[np.isnan(centred)] = 0
-                    own_total += centred.T @ centred
-            yield total
+                    left_out = -centre
+                    left_out[block.features] = 0
+                    projected = centred @ own_probes[block.features] + left_out @ own_probes
+                    total += np.outer(left_out, projected.sum(axis=0))
+                    total[block.features] += centred.T @ projected
+            yield totals
 
         sizes = self.count[subsets].max(axis=1, initial=1)
-        return tree_sum(self._blocks.mapPartitions(scatter)) / sizes[:, None, None]
-
-
-def require_cells(cells: int, what: str) -> None:
-    if cells > MAX_CELLS:
-        raise ValueError(
-            f"The {what} would hold {cells} numbers, over the limit of {MAX_CELLS}; "
-            "merge rare categories first"
-        )
-
-
-def _block_moments(block: tuple) -> np.ndarray:
+        summed = tree_sum(self._blocks.mapPartitions(products), probes.nbytes)
+        shared.destroy()
+        return summed / sizes[:, None, None]
+
+    def principal_axes(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each subset, the `k` greatest variances and their directions as columns."""
+        if k not in self._axes:
+            times = partial(self.covariance_times, range(len(self.mean)))
+            variances, axes = leading_eigenpairs(times, self.mean.shape, k + _SPARE_AXES, k)
+            self._axes[k] = variances[:, :k], axes[:, :, :k]
+        return self._axes[k]
+
+
+def leading_eigenpairs(
+    times: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int], rank: int, n_exact: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Up to `rank` eigenvalues, descending, and eigenvectors of some symmetric matrices.
+
+    `shape` is their number and size, and `times` multiplies each by a basis. Subspace iteration
+    goes on until the first `n_exact` pairs have converged; the others are estimates.
+    """
+    n_matrices, size = shape
+    is_complete = rank >= size
+    start = np.eye(size) if is_complete else np.random.default_rng(0).normal(size=(size, rank))
+    image = times(basis := np.tile(start, (n_matrices, 1, 1)))
+    for _ in range(_MOST_EIGEN_PASSES):
+        if not is_complete:
+            image = times(basis := np.linalg.qr(image).Q)
+        values, rotation = (part[..., ::-1] for part in np.linalg.eigh(basis.mT @ image))
+        rotation = np.ascontiguousarray(rotation)
+        vectors = basis @ rotation
+        residuals = image @ rotation[..., :n_exact] - (vectors * values[:, None])[..., :n_exact]
+        if is_complete or np.abs(residuals).max(initial=0) <= _EIGEN_TOLERANCE * values.max():
+            break
+    return values, vectors
+
+
+def _block_moments(block: Block) -> np.ndarray:
     """Count, mean, squared distance from the mean, minimum and maximum, by subset and feature."""
-    features, member, _ = block
-    moments = np.empty((5, len(member), features.shape[1]))
-    for subset, own_rows in enumerate(member):
-        own = features[own_rows].astype(np.float64, copy=False)
+    moments = np.zeros((5, len(block.member), block.width))
+    for subset, own_rows in enumerate(block.member):
+        own = block.values[own_rows].astype(np.float64, copy=False)
         lowest, highest = np.fmin.reduce(own, initial=np.nan), np.fmax.reduce(own, initial=np.nan)
         missing = np.isnan(own)
         count = len(own) - np.count_nonzero(missing, axis=0)
@@ -128,7 +160,9 @@ def _block_moments(block: tuple) -> np.ndarray:
         mean = own.sum(axis=0) / np.maximum(count, 1)
         own -= mean
         own[missing] = 0
-        moments[:, subset] = count, mean, np.einsum("rf,rf->f", own, own), lowest, highest
+        squares = np.einsum("rf,rf->f", own, own)
+        moments[0, subset], moments[3:, subset] = len(own), 0 if len(own) else np.nan
+        moments[:, subset, block.features] = count, mean, squares, lowest, highest
     return moments
 
 

@@ -126,9 +126,10 @@ def _fit_folds_together(data: FoldedRows, estimator: LogisticClassifier, refit:
     k, n_folds = data.folds.k, data.folds.k * data.folds.repeats
     held_out_of = F.transform("fold_nos", lambda fold, repeat: repeat * k + fold)
     subsets = F.array_except(F.sequence(F.lit(0), F.lit(n_folds + refit - 1)), held_out_of)
-    fits = estimator.fit_subsets(data.rows, subsets, n_folds + refit)
-    hits = [(fit.n_held_out, fit.n_correct) for fit in fits[:n_folds]]
-    return hits, fits[-1].model if refit else None
+    hits = []
+    for fit in estimator.fit_subsets(data.rows, subsets, n_folds + refit):
+        hits.append((fit.n_held_out, fit.n_correct))
+    return hits[:n_folds], fit.model if refit else None
 
 
 def _fit_folds_in_turn(data: FoldedRows, estimator: Estimator, refit: bool) -> _FoldFits:

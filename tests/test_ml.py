@@ -99,17 +99,24 @@ def test_a_union_learns_from_the_given_rows_only(examples, large_table_paths):
     np.testing.assert_allclose(union, exact.union_features(COUNTS, COUNTS[:200]), atol=1e-9)
 
 
+def test_components_of_wide_sparse_counts_need_no_covariance_matrix(table):
+    counts = np.random.default_rng(8).poisson(3 / np.arange(1, 301) ** 1.5, (1200, 300)) * 1.0
+    rows = table("id int, x array<double>", *enumerate(counts.tolist()))
+    scores = matrix(scaling.pca_project(rows, "x"), "scores")
+    np.testing.assert_allclose(scores, exact.component_scores(counts, counts), atol=1e-7)
+
+
 def test_without_rows_to_learn_from_the_output_is_null(examples):
     scores = scaling.pca_project(examples, "x", fit_on=examples.where("id < 0"))
     assert {row.scores for row in scores.collect()} == {None}
 
 
-@pytest.mark.parametrize("lanes", [2, 512])
+@pytest.mark.parametrize("lanes", [2, 120])
 def test_sketched_quartiles_are_values_near_their_ranks(spark, monkeypatch, lanes):
-    monkeypatch.setattr(quantile_sketch, "_MERGE_LANES", lanes)
+    monkeypatch.setattr(quantile_sketch, "_MOST_LANES", lanes)
     df = spark.range(0, 40_000, numPartitions=5).selectExpr("id", "hash(id) h", "id % 10 = 0 AS z")
     values = np.array(df.collect(), dtype=float)
-    estimates = quantile_sketch.approx_quartiles(df, df.columns).collect()
+    estimates = quantile_sketch.approx_quartiles(df, df.columns, 3).collect()
     assert sorted(row[:2] for row in estimates) == [(place, 40_000) for place in range(3)]
     for position, size, *quartiles in estimates:
         for share, estimate in zip((0.25, 0.5, 0.75), quartiles):
@@ -146,6 +153,32 @@ def test_multinomial_weights_are_the_exact_minimiser(examples, n_classes):
     np.testing.assert_allclose(model.intercepts, best[:, -1] - best[:, -1].mean(), atol=1e-3)
 
 
+def test_rare_features_and_few_scaled_axes_reach_the_same_minimum(table, monkeypatch):
+    monkeypatch.setattr(logistic, "_SCALED_AXES", 2)
+    labels = np.tile(LABELS, 5)
+    counts = np.column_stack([np.tile(COUNTS, (5, 1)), np.eye(len(labels))[:, ::400]])
+    rows = table("x array<double>, y int", *zip(counts.tolist(), labels.tolist()))
+    model = logistic_regression(rows, "x", "y", tolerance=1e-10)
+    best = exact.multinomial_weights(exact.standardized(counts, counts), labels)
+    np.testing.assert_allclose(model.weights, best[:, :-1], atol=5e-3)
+
+
+def test_well_over_a_thousand_classes_are_cross_validated(spark):
+    rows = spark.range(2600).selectExpr(
+        "id", "id % 1300 AS y", "transform(sequence(0, 1299), i -> float(i = id % 1300)) AS x"
+    )
+    data = assign_folds(rows, "id", "y", Folds(k=2, repeats=1))
+    assert cross_validate(data, LogisticClassifier("x", "y", max_iterations=6)).mean > 0.9
+
+
+def test_a_forest_does_not_depend_on_the_partitioning(examples):
+    forests = [
+        random_forest(examples.repartition(partitions), "x", "y", trees=5, key="id").forest
+        for partitions in (1, 3)
+    ]
+    assert len({forest.toDebugString.partition("\n")[2] for forest in forests}) == 1
+
+
 def test_multinomial_weights_agree_with_mllib(examples):
     scaled = scaling.standard_scale(examples, "x").withColumn("features", array_to_vector("scaled"))
     mllib = LogisticRegression(labelCol="y", regParam=1 / len(LABELS), standardization=False)
