@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from hoistway.functions.names import column, columns, listed
 from hoistway.operators.filters import filter_missing, present_value
-from hoistway.operators.joins import join_row_counts, lookup
-from hoistway.operators.ordering import row_position
-from hoistway.operators.skew import HotKeys, hot_keys, rows_per_slice
+from hoistway.operators.joins import flag_listed, join_row_counts, lookup
+from hoistway.operators.ordering import running_total
+from hoistway.operators.skew import HotKeys
+from hoistway.storage import checkpoint
+
+PART_BYTES = 1 << 20
 
 Keys = str | Sequence[str]
 
@@ -139,38 +142,53 @@ def score_summary(df: DataFrame, keys: Keys, score: str) -> DataFrame:
 
 
 def concat_text_parts(
-    df: DataFrame, key: str, text: str, order_by: Sequence[str], sep: str = " "
+    df: DataFrame,
+    key: str,
+    text: str,
+    order_by: Sequence[str],
+    sep: str = " ",
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Each group's texts joined in order, as parts of bounded size: key, `part`, `n_texts`, text.
 
-    An ordinary group has one part. A hot group is sorted across the cluster and cut into
-    consecutive parts, in ascending order of `part`, so no task holds more than a slice of it.
+    Parts are numbered from 0 in each group, and a new one starts after every `part_bytes`, so a
+    part exceeds that by one text at most. The groups that need several are found by their exact
+    sizes and sorted across the cluster, and no task holds more than a part of them.
     """
-    rows = df.where(column(key).isNotNull() & column(text).isNotNull())
-    order = [*order_by, text]
-    hot = list(hot_keys(rows, key, relative=False))
-    parts = rows.where(~column(key).isin(hot)).withColumn("part", F.lit(0).cast("bigint"))
-    if hot:
-        numbered = row_position(rows.where(column(key).isin(hot)), [key, *order], "part")
-        part = F.expr(f"part div {rows_per_slice(df.sparkSession)}")
-        parts = parts.unionByName(numbered.withColumn("part", part))
-    else:
+    size = F.least(F.octet_length(column(text)) + len(sep.encode()), F.lit(part_bytes))
+    rows = df.where(column(key).isNotNull() & column(text).isNotNull()).withColumn("_size", size)
+    sizes = rows.groupBy(column(key)).agg(F.sum("_size").alias("_group_size"))
+    large = checkpoint(sizes.where(F.col("_group_size") > part_bytes))
+    parts = rows.withColumn("part", F.lit(0).cast("bigint"))
+    if large.isEmpty():
         # Partitioned by the key alone, the parts can be put together without a second shuffle.
         parts = parts.repartition(column(key))
+    else:
+        flagged = flag_listed(parts, large, key, "_is_large")
+        ends = running_total(flagged.where("_is_large"), [key, *order_by, text], "_size", "_end")
+        placed = lookup(ends, running_total(large, key, "_group_size", "_group_end"), key)
+        part = F.expr(f"(_end - _size - _group_end + _group_size) div {part_bytes}")
+        cut = placed.withColumn("part", part).select(*columns(flagged.columns))
+        parts = flagged.where("NOT _is_large").unionByName(cut)
     return parts.groupBy(column(key), "part").agg(
         F.count("*").alias("n_texts"), _join_in_order(text, nulls_last(order_by), sep)
     )
 
 
 def concat_text(
-    df: DataFrame, key: str, text: str, order_by: Sequence[str], sep: str = " "
+    df: DataFrame,
+    key: str,
+    text: str,
+    order_by: Sequence[str],
+    sep: str = " ",
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Each group's texts as one value, ordered by `order_by` and then by text, with `n_texts`.
 
     A value must fit Spark's limit of 2 GB; `concat_text_parts` serves groups beyond it.
     """
     return (
-        concat_text_parts(df, key, text, order_by, sep)
+        concat_text_parts(df, key, text, order_by, sep, part_bytes)
         .groupBy(column(key))
         .agg(F.sum("n_texts").alias("n_texts"), _join_in_order(text, F.col("part"), sep))
     )

@@ -45,12 +45,12 @@ def on_all_cores(stored: DataFrame) -> DataFrame:
     return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores)
 
 
-def hot_keys(df: DataFrame, key: str, *, relative: bool = True) -> HotKeys:
+def hot_keys(df: DataFrame, key: str) -> HotKeys:
     """Keys with too many rows for one task, null included, and the slices that each needs.
 
-    A key is hot if it has more than `rows_per_slice` rows and, if `relative`, also more than half
-    of what a shuffle partition gets on average. Sizes are estimated from a thin sample of the key
-    column. They only steer the partitioning: a join returns the same rows whatever the estimate.
+    A key is hot if it has more than `rows_per_slice` rows and more than half of what a shuffle
+    partition gets on average. Sizes are estimated from a thin sample of the key column. They only
+    steer the partitioning: a join returns the same rows whatever the estimate.
     """
     spark = df.sparkSession
     probes = min(_PROBES_PER_SLICE, rows_per_slice(spark))
@@ -64,7 +64,7 @@ def hot_keys(df: DataFrame, key: str, *, relative: bool = True) -> HotKeys:
         .limit(_MAX_HOT_KEYS)
         .collect()
     )
-    total = sum(row.seen for row in heaviest if row.is_total and relative)
+    total = sum(row.seen for row in heaviest if row.is_total)
     per_slice = max(probes, total / 2 / int(spark.conf.get("spark.sql.shuffle.partitions")))
     return {
         row.key: _THINNING * 2 ** math.ceil(math.log2(row.seen / per_slice))

@@ -36,7 +36,7 @@ def device_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_narrative_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`device_narratives` in ordered parts of bounded size, for documents beyond one value."""
+    """`device_narratives` in parts of about 1 MiB, numbered from 0, for any length."""
     incidents = read_table(spark, data_dir, "incidents")
     parts = concat_text_parts(incidents, DEVICE, NARRATIVE, ["incidentnumber"])
     return parts.toDF(DEVICE, "part", "n_narratives", "narratives")

@@ -102,14 +102,18 @@ def test_first_values_may_come_from_different_rows(table):
     assert_rows(aggregates.first_per_group(df, "k", ["t"], ["t", "v"]), [(1, 10, "Passed")])
 
 
-def test_a_hot_group_is_concatenated_in_bounded_parts(table, large_table_paths):
-    rows = [(1, n, f"t{n}") for n in random.Random(0).sample(range(50), 50)]
-    df = table("k int, n int, text string", *rows, (2, 0, ""), (2, 1, None), (None, 0, "x"))
-    parts = sorted(aggregates.concat_text_parts(df, "k", "text", ["n"]).where("k = 1").collect())
-    whole = " ".join(f"t{n}" for n in range(50))
-    assert max(part.n_texts for part in parts) <= 8
-    assert " ".join(part.text for part in parts) == whole
-    assert_rows(aggregates.concat_text(df, "k", "text", ["n"]), [(1, 50, whole), (2, 1, "")])
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_large_groups_are_concatenated_in_parts_by_bytes(table, large_table_paths, partitions):
+    texts = {1: [f"é{n}" for n in range(10, 60)], 2: [""], 3: ["x" * 99, "y", "z"]}
+    rows = [(key, n, text) for key in texts for n, text in enumerate(texts[key])]
+    random.Random(partitions).shuffle(rows)
+    df = table("k int, n int, text string", *rows, (2, 1, None), (None, 0, "x"))
+    arguments = df.repartition(partitions), "k", "text", ["n"]
+    parts = [(1, part, 5, " ".join(texts[1][5 * part :][:5])) for part in range(10)]
+    parts += [(2, 0, 1, ""), (3, 0, 1, "x" * 99), (3, 1, 2, "y z")]
+    assert_rows(aggregates.concat_text_parts(*arguments, part_bytes=25), parts)
+    whole = [(key, len(texts[key]), " ".join(texts[key])) for key in texts]
+    assert_rows(aggregates.concat_text(*arguments, part_bytes=25), whole)
 
 
 def test_calendars_come_in_order(table):
