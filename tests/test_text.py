@@ -12,7 +12,7 @@ import pytest
 from hoistway.text import finetune, terms
 from hoistway.text.embeddings import TokenTableEncoder, embed_text, mean_pool
 from hoistway.text.finetune import FineTuning, fine_tune
-from hoistway.text.triplets import batch_loss, cut_into_batches, triplet_loss
+from hoistway.text.triplets import batch_gradient, batch_loss, cut_into_batches, triplet_loss
 from tests.support import assert_rows
 
 
@@ -93,13 +93,13 @@ def test_the_triplet_gradient_matches_finite_differences():
     draw = np.random.default_rng(0)
     vectors, labels, nudge = draw.normal(size=(9, 4)), np.arange(9) % 3, draw.normal(size=(9, 4))
     above, below = (batch_loss(vectors + h * nudge, labels, 1.0).loss for h in (1e-6, -1e-6))
-    slope = (batch_loss(vectors, labels, 1.0).gradient * nudge).sum()
+    slope = (batch_gradient(vectors, labels, 1.0) * nudge).sum()
     assert slope == pytest.approx((above - below) / 2e-6, rel=1e-5)
 
 
 def test_the_learning_rate_warms_up_and_decays():
     rates = [FineTuning(learning_rate=1, warmup_steps=2).rate_at(step, 6) for step in range(6)]
-    assert rates == [0.5, 1, 1, 0.75, 0.5, 0.25]
+    assert rates == [0, 0.5, 1, 0.75, 0.5, 0.25]
 
 
 @pytest.fixture
@@ -117,7 +117,7 @@ def tuning(table):
         ]
         return cut_into_batches(table("n int, label int, t string", *rows), "n")
 
-    settings = FineTuning(learning_rate=0.5, warmup_steps=5, checkpoint_steps=20, workers=2)
+    settings = FineTuning(0.5, warmup_steps=5, checkpoint_steps=20, batches_per_step=2)
     return batches(1130), batches(160), encoder, settings
 
 
@@ -134,6 +134,16 @@ def test_fine_tuning_lowers_the_held_out_loss(tuning, tmp_path):
     assert (tmp_path / "model" / "_SUCCESS").exists()
 
 
+def test_tasks_and_partitions_do_not_change_the_model(tuning, tmp_path):
+    train, _, base, settings = tuning
+    models = []
+    for per_task in (8, 3):
+        divided = replace(settings, batches_per_step=8, batches_per_task=per_task)
+        rows, output = train.repartition(per_task), str(tmp_path / str(per_task))
+        models.append(fine_tune(rows, "t", "label", base, output, divided))
+    assert models[0].distance_to(models[1]) < 1e-6 < 1 < models[0].distance_to(base)
+
+
 def test_stopped_fine_tuning_resumes_to_the_same_model(tuning, tmp_path, monkeypatch):
     train, _, base, settings = tuning
     unbroken = fine_tune(train, "t", "label", base, str(tmp_path / "unbroken"), settings)
