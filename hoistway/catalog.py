@@ -14,6 +14,8 @@ from hoistway.plans import (
     licence_updates,
     licences,
     model_inputs,
+    new_inspections,
+    order_deliveries,
     orders,
     prediction,
     rebuild,
@@ -40,10 +42,12 @@ JOBS = {
     "clean-inspections": inspections.run_clean_inspections,
     "indicators": inspections.run_indicators,
     "clean-orders": orders.run_clean_orders,
+    "process-orders": order_deliveries.run_process_orders,
     "export-orders": orders.run_export_orders,
     "impute-risk": risk.run_impute_risk,
     "features": features.run_features,
     "history-features": features.run_history_features,
+    "encode-inspections": new_inspections.run_encode_inspections,
     "embeddings": embeddings.run_embeddings,
     "finetune": embeddings.run_finetune,
     "rebuild": rebuild.run_rebuild,
@@ -101,6 +105,7 @@ _REPORTS = (
     inspections.device_category_counts,
     inspections.repeated_inspections,
     orders.clean_orders,
+    order_deliveries.process_order_deliveries,
     orders.orders_csv_round_trip,
     orders.readable_order_texts,
     orders.earliest_orders,
@@ -123,7 +128,10 @@ _REPORTS = (
     incidents.approx_incident_terms,
     features.device_features,
     features.device_history_features,
+    new_inspections.encode_new_inspections,
     embeddings.device_embeddings,
+    embeddings.embed_with_saved_encoder,
+    embeddings.outcome_text_centroids,
     embeddings.training_batches,
     embeddings.batch_triplet_loss,
     embeddings.finetune_text_encoder,

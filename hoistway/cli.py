@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, is_dataclass, replace
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +34,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("hoistway").setLevel(logging.INFO)
     run = run_report if command == "report" else JOBS[command]
     try:
-        result = run(spark or build_session(), **arguments)
+        result = run(spark or build_session(), **_grouped(run, arguments))
     except (FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"hoistway {command}: {error}", file=sys.stderr)
         return 1
@@ -80,18 +81,32 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
-            else:
-                command.add_argument(
-                    "--" + parameter.name.replace("_", "-"), **_option(parameter.default)
-                )
+                continue
+            default = parameter.default
+            options = asdict(default) if is_dataclass(default) else {parameter.name: default}
+            for option, value in options.items():
+                command.add_argument("--" + option.replace("_", "-"), **_option(value))
     return parser
 
 
+def _grouped(job: Callable, arguments: dict) -> dict:
+    """The job's arguments, with the fields of each dataclass of options put together again."""
+    grouped = {}
+    for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
+        if is_dataclass(default := parameter.default):
+            grouped[name] = replace(default, **{key: arguments[key] for key in asdict(default)})
+        else:
+            grouped[name] = arguments[name]
+    return grouped
+
+
 def _option(default: object) -> dict:
     if default is False:
         return {"action": "store_true"}
     if default is None:
         return {}
+    if isinstance(default, tuple):
+        return {"nargs": "+", "default": default}
     return {"type": type(default), "default": default, "help": "default: %(default)s"}
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,6 +16,15 @@ _ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?
 _MONTH_FIRST = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 _SHORT_YEAR = r"\A[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}\z"
 
+# What the numeric fields and optional sections of a Spark pattern may match.
+_FIELD_SHAPES = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    **dict.fromkeys(["yy", "MM", "dd", "HH", "hh", "mm", "ss"], "[0-9]{2}"),
+    **dict.fromkeys(["M", "d", "H", "h", "m", "s"], "[0-9]{1,2}"),
+    "[": "(?:",
+    "]": ")?",
+}
+
 # Two-digit years from this one up belong to the 1900s, as in POSIX.
 CENTURY_PIVOT = 69
 
@@ -35,14 +45,22 @@ def parse_timestamp(
     as_iso = F.when(source.rlike(_ISO_TIME), source).when(
         source.rlike(_MONTH_FIRST), F.regexp_replace(source, _MONTH_FIRST, "$3-$1-$2")
     )
-    readings = [as_iso.try_cast("timestamp_ntz")]
-    for pattern in map(F.lit, formats):
-        fits = F.try_to_timestamp(source, pattern).isNotNull()
-        readings.append(F.when(fits, F.to_timestamp_ntz(source, pattern)))
-    parsed = F.coalesce(*readings)
+    parsed = as_iso.try_cast("timestamp_ntz")
+    if formats:
+        parsed = F.coalesce(parsed, parse_formats(source, formats))
     return _or_fail(parsed, source) if strict else parsed
 
 
+def parse_formats(text: ColumnOrName, formats: Sequence[str]) -> Column:
+    """Read a time by the first Spark pattern that fits exactly and gives a real time, else null."""
+    source, readings = column(text), [F.lit(None).cast("timestamp_ntz")]
+    for pattern in formats:
+        is_real = F.try_to_timestamp(source, F.lit(pattern)).isNotNull()
+        fits = source.rlike(_shape_of(pattern)) & is_real
+        readings.append(F.when(fits, F.to_timestamp_ntz(source, F.lit(pattern))))
+    return F.coalesce(*readings)
+
+
 def parse_date(text: ColumnOrName, *, pivot: int = CENTURY_PIVOT, strict: bool = False) -> Column:
     """Read a date like '01-Apr-23'. Other text gives null, or fails the job if `strict` is set."""
     source = column(text)
@@ -69,6 +87,17 @@ def year_month_label(date: ColumnOrName) -> Column:
     return F.concat(parts["month_name"], F.lit("-"), parts["year"].cast("string"))
 
 
+def _shape_of(pattern: str) -> str:
+    """A regular expression for the texts whose numbers have the widths that `pattern` gives."""
+
+    def shape(part: re.Match) -> str:
+        if part["field"]:
+            return _FIELD_SHAPES.get(part[0], ".+?")
+        return _FIELD_SHAPES.get(part[0]) or re.escape(part[0].strip("'") or "'")
+
+    return r"(?i)\A" + re.sub(r"(?P<field>[A-Za-z])(?P=field)*|'[^']*'|.", shape, pattern) + r"\z"
+
+
 def _or_fail(parsed: Column, source: Column) -> Column:
     complaint = F.raise_error(F.concat(F.lit("Unreadable date: "), source))
     return F.when(parsed.isNull() & source.isNotNull(), complaint).otherwise(parsed)

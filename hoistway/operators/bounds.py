@@ -24,14 +24,6 @@ def rows_if_few(df: DataFrame, limit: int | None = None) -> list[Row] | None:
     return rows if len(rows) <= limit else None
 
 
-def bounded_rows(df: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a table that must be small, such as one whose rows become columns."""
-    rows = rows_if_few(df, limit)
-    if rows is None:
-        raise ValueError(f"There are more than {limit} {what}; merge the rare ones first")
-    return rows
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A table of a few computed rows. Going through Arrow starts no Python workers to read it."""
     schema = StructType.fromDDL(ddl)

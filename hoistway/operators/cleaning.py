@@ -46,7 +46,7 @@ def drop_missing(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 
 def collapse_rare(df: DataFrame, col: str, min_count: int, other: str = OTHER) -> DataFrame:
     """Replace the values that fewer than `min_count` rows hold by `other`. Null stays null."""
-    return _keep_only(df, col, frequent_groups(df, col, more_than=min_count - 1), other)
+    return keep_only(df, col, frequent_groups(df, col, more_than=min_count - 1), other)
 
 
 def collapse_rare_fraction(
@@ -59,7 +59,7 @@ def collapse_rare_fraction(
     total = counts.agg(F.sum("n_rows")).first()[0] or 0
     # In binary floating point 700 * 0.01 exceeds 7, which would misjudge a value of exactly 1%.
     min_count = math.ceil(Fraction(str(fraction)) * total)
-    return _keep_only(df, col, counts.where(F.col("n_rows") >= min_count), other)
+    return keep_only(df, col, counts.where(F.col("n_rows") >= min_count), other)
 
 
 def impute_from_group(df: DataFrame, key: str, col: str, source: str = "source") -> DataFrame:
@@ -75,7 +75,8 @@ def impute_from_group(df: DataFrame, key: str, col: str, source: str = "source")
     return merged.withColumn(source, F.when(column(col).isNull(), "none").otherwise(column(source)))
 
 
-def _keep_only(df: DataFrame, col: str, frequent: DataFrame, other: str) -> DataFrame:
-    flagged = flag_listed(df, frequent, col, "_frequent")
-    kept = F.when(F.col("_frequent") | column(col).isNull(), column(col)).otherwise(other)
-    return flagged.withColumn(col, kept).drop("_frequent")
+def keep_only(df: DataFrame, col: str, values: DataFrame, other: str = OTHER) -> DataFrame:
+    """Replace what `values` does not list in its column `col` by `other`. Null stays null."""
+    flagged = flag_listed(df, values, col, "_listed")
+    kept = F.when(F.col("_listed") | column(col).isNull(), column(col)).otherwise(other)
+    return flagged.withColumn(col, kept).drop("_listed")

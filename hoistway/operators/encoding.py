@@ -15,13 +15,10 @@ from pyspark.sql import functions as F
 from hoistway.functions.names import ColumnOrName, column, columns
 from hoistway.functions.values import array_literal, category_ordinal
 from hoistway.operators.aggregates import Keys, grouped, nulls_last
-from hoistway.operators.bounds import bounded_rows, rows_if_few
+from hoistway.operators.bounds import rows_if_few
 from hoistway.operators.joins import lookup
 from hoistway.operators.ordering import row_position
 
-# Every level takes a place in every row, so a larger vocabulary is a mistake in the input.
-MAX_LEVELS = 100_000
-
 
 def level_prefix(col: str) -> str:
     return f"{col.upper()}_"
@@ -33,8 +30,11 @@ def vocabulary(df: DataFrame, cols: Sequence[str], names: ColumnOrName | None =
         found = category_counts(df, [], cols)
     else:
         found = df.select(F.explode(column(names))).distinct()
-    levels = sorted(row[0] for row in bounded_rows(found, MAX_LEVELS, f"levels of {list(cols)}"))
-    prefixes = map(level_prefix, cols)
+    return in_vocabulary_order([row[0] for row in found.collect()], cols)
+
+
+def in_vocabulary_order(names: Sequence[str], cols: Sequence[str]) -> list[str]:
+    levels, prefixes = sorted(names), map(level_prefix, cols)
     by_column = (level for prefix in prefixes for level in levels if level.startswith(prefix))
     return list(dict.fromkeys(by_column))
 

@@ -56,7 +56,7 @@ def join_many(dfs: Sequence[DataFrame], on: str) -> DataFrame:
     joined, joined_hot = dfs[0], hot_keys(dfs[0], on)
     for df in dfs[1:]:
         hot = hot_keys(df, on)
-        joined = salted_join(*_rename_clashes(joined, df, on), on, "inner", joined_hot, hot)
+        joined = salted_join(*rename_clashes(joined, df, on), on, "inner", joined_hot, hot)
         joined_hot = {
             key: max(joined_hot.get(key, 1), hot.get(key, 1)) for key in [*joined_hot, *hot]
         }
@@ -156,11 +156,12 @@ def join_row_counts(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
 
 
 def _merge(left: DataFrame, right: DataFrame, on: str, how: str) -> DataFrame:
-    left, right = _rename_clashes(left, right, on)
+    left, right = rename_clashes(left, right, on)
     return salted_join(left, right, on, how, hot_keys(left, on), hot_keys(right, on))
 
 
-def _rename_clashes(left: DataFrame, right: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+def rename_clashes(left: DataFrame, right: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """Both tables, with the `SUFFIXES` on the names that they share besides `on`."""
     shared = (set(left.columns) & set(right.columns)) - {on}
     left, right = (
         df.toDF(*[name + suffix if name in shared else name for name in df.columns])

@@ -63,3 +63,15 @@ FROM (SELECT batch_no, count(*) AS n_devices FROM members GROUP BY 1)
 LEFT JOIN triplets USING (batch_no)
 GROUP BY 1, 2
 """
+
+OUTCOME_TEXT_CENTROIDS_SQL = f"""
+WITH entries AS (
+    SELECT label, n_tokens, unnest(embedding) AS entry, generate_subscripts(embedding, 1) AS place
+    FROM ({DEVICE_EMBEDDINGS_SQL})
+), means AS (
+    SELECT label, place, count(*) FILTER (n_tokens > 0) AS n_devices,
+           coalesce(avg(entry) FILTER (n_tokens > 0), 0)::FLOAT AS mean
+    FROM entries GROUP BY ALL
+)
+SELECT label, n_devices, list(mean ORDER BY place) AS embedding FROM means GROUP BY ALL
+"""

@@ -20,10 +20,11 @@ from hoistway.ml.validation import FoldedRows, assign_folds, compare_models, cro
 from hoistway.operators.aggregates import value_counts
 from hoistway.operators.cleaning import OTHER
 from hoistway.operators.encoding import level_prefix
-from hoistway.plans.embeddings import embedding_sources, load_encoder
-from hoistway.plans.features import TARGET, feature_names, read_device_features, stored_counts
+from hoistway.plans.embeddings import embedding_sources, load_encoder, with_embeddings
+from hoistway.plans.features import TARGET, read_device_features, stored_counts
 from hoistway.plans.model_inputs import shuffled_counts, with_model_inputs
-from hoistway.schemas import DEVICE, OUTCOME
+from hoistway.plans.options import Cleaning
+from hoistway.schemas import DEVICE, ORDER_TEXT, OUTCOME
 from hoistway.sources.tables import read_table, write_table
 from hoistway.storage import checkpoint, child, require_apart, run_folder, write_text
 
@@ -34,30 +35,37 @@ UNION_FOLDS = Folds(k=10, repeats=3, seed=1)
 
 
 def prepare_experiment(
-    spark: SparkSession, inspections: str, orders: str, encoder: str
+    spark: SparkSession, inspections: str, orders: str, encoder: str, options: Cleaning = Cleaning()
 ) -> tuple[FoldedRows, DataFrame]:
     """Training devices in folds, and test devices, both with counts and embedding as `inputs`.
 
     Neither the label nor the device number is among the inputs.
     """
     model = load_encoder(spark, encoder)
-    split = ordered_split(read_device_features(spark, inspections, orders).drop("label"), DEVICE)
-    names = feature_names(split)
+    devices, codes = read_device_features(spark, inspections, orders, options)
+    split, names = ordered_split(devices.drop("label"), DEVICE), codes.feature_names
     # Folds are drawn before the texts are embedded, so that the wide vectors miss that shuffle.
+    # Counts are stored sparse, and spread out only on their way into the fit.
     folded = assign_folds(training_rows(split), DEVICE, TARGET)
-    train = replace(folded, rows=checkpoint(with_model_inputs(folded.rows, names, model)))
-    return train, with_model_inputs(held_out_rows(split), names, model)
+    embedded = checkpoint(with_embeddings(folded.rows, model).drop(ORDER_TEXT))
+    train = replace(folded, rows=with_model_inputs(embedded, names))
+    return train, with_model_inputs(with_embeddings(held_out_rows(split), model), names)
 
 
 def run_train(
-    spark: SparkSession, inspections: str, orders: str, encoder: str, output: str
+    spark: SparkSession,
+    inspections: str,
+    orders: str,
+    encoder: str,
+    output: str,
+    options: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Fit and evaluate the main model: multinomial logistic regression on counts and embedding.
 
     Stores the test devices' `<output>/predictions`, and the scores as `<output>/scores.txt`.
     """
     require_apart(spark, output, inspections, orders, encoder)
-    train, test = prepare_experiment(spark, inspections, orders, encoder)
+    train, test = prepare_experiment(spark, inspections, orders, encoder, options)
     validation = cross_validate(train, LogisticClassifier("inputs", TARGET), refit=True)
     predicted = predict(validation.model, test, PREDICTION).select(DEVICE, TARGET, PREDICTION)
     predictions = write_table(predicted, child(output, "predictions"))
@@ -90,7 +98,7 @@ def forest_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random forest on history counts, scored on a random quarter of the devices."""
     devices = shuffled_counts(read_table(spark, data_dir, "inspections"))
     train, columns = training_rows(devices), [DEVICE, TARGET, "split_name"]
-    model = random_forest(train, "counts", TARGET)
+    model = random_forest(train, "counts", TARGET, key=DEVICE)
     tested = checkpoint(predict(model, held_out_rows(devices), PREDICTION).drop("counts"))
     scores = weighted_precision(tested, TARGET, PREDICTION).first()
     rows = train.select(*columns).unionByName(tested, allowMissingColumns=True)

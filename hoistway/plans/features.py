@@ -11,36 +11,49 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoistway.functions.values import category_ordinal
 from hoistway.operators.aggregates import grouped
-from hoistway.operators.bounds import bounded_rows
 from hoistway.operators.columns import spread_array
 from hoistway.operators.encoding import (
-    MAX_LEVELS,
     category_count_lists,
     dense_counts,
     factorize,
+    in_vocabulary_order,
     vocabulary,
 )
 from hoistway.operators.history import split_current_history
 from hoistway.operators.joins import attach_columns, lookup
-from hoistway.operators.skew import hot_keys
-from hoistway.plans.inspections import CATEGORIES, TIME, build_clean_inspections
+from hoistway.plans.inspections import (
+    CATEGORIES,
+    TIME,
+    build_clean_inspections,
+    clean_with_outcomes,
+    common_outcomes,
+)
+from hoistway.plans.options import Cleaning
 from hoistway.plans.orders import ISSUED, NO_TEXT, build_clean_orders
 from hoistway.plans.outputs import write_names
-from hoistway.schemas import DEVICE, INSPECTION, ORDER_TEXT, OUTCOME, TABLES
+from hoistway.plans.vocabulary import Vocabulary
+from hoistway.schemas import DEVICE, INSPECTION, ORDER_TEXT, OUTCOME
 from hoistway.sources.csv_tables import level_columns, write_csv
-from hoistway.sources.tables import read_records, table_path
+from hoistway.sources.tables import table_path
 from hoistway.storage import checkpoint, child, require_apart, run_folder
 
 TARGET = "current_outcome"
 
+_COLUMNS = [DEVICE, "features", "counts", TARGET, "label", ORDER_TEXT]
 
-def history_of(cleaned: DataFrame) -> DataFrame:
-    """Each device's inspections before its latest, with that one's outcome if it is known."""
-    marked = split_current_history(
+
+def with_current_outcome(cleaned: DataFrame) -> DataFrame:
+    """Each device's inspections, with `is_current` on its latest and that one's outcome on all."""
+    return split_current_history(
         cleaned, DEVICE, [TIME, INSPECTION, OUTCOME], INSPECTION, carry=[OUTCOME]
     ).withColumnRenamed(f"current_{OUTCOME}", TARGET)
-    usable = marked.where(~F.col("is_current") & F.col(TARGET).isNotNull())
+
+
+def history_of(cleaned: DataFrame) -> DataFrame:
+    """Each device's inspections before its latest, with that one's outcome if it is known."""
+    usable = with_current_outcome(cleaned).where(~F.col("is_current") & F.col(TARGET).isNotNull())
     return usable.select(DEVICE, INSPECTION, *CATEGORIES, TARGET)
 
 
@@ -50,9 +63,12 @@ def count_history(history: DataFrame) -> DataFrame:
     return counted.select(DEVICE, "features", "counts", TARGET)
 
 
-def stored_counts(inspections: DataFrame, merge: Sequence[str] = (OUTCOME,)) -> DataFrame:
+def stored_counts(
+    inspections: DataFrame, merge: Sequence[str] = (OUTCOME,), options: Cleaning = Cleaning()
+) -> DataFrame:
     """`count_history` from raw inspections, stored because every later step reads it repeatedly."""
-    return checkpoint(count_history(history_of(build_clean_inspections(inspections, merge))))
+    cleaned = build_clean_inspections(inspections, merge, options)
+    return checkpoint(count_history(history_of(cleaned)))
 
 
 def with_labels(devices: DataFrame) -> DataFrame:
@@ -65,30 +81,49 @@ def feature_names(devices: DataFrame) -> list[str]:
     return vocabulary(devices, CATEGORIES, "features")
 
 
-def build_device_features(cleaned_inspections: DataFrame, cleaned_orders: DataFrame) -> DataFrame:
-    """`count_history` with a label, and the text of the latest order in each device's history."""
-    history = history_of(cleaned_inspections)
+def learn_vocabulary(devices: DataFrame, kept_outcomes: list[str]) -> Vocabulary:
+    return Vocabulary(kept_outcomes, *_names_and_labels(devices))
+
+
+def with_order_texts(history: DataFrame, cleaned_orders: DataFrame) -> DataFrame:
+    """`count_history` of a stored history, with the text of the latest order in it.
+
+    Orders are reduced to one per inspection number before they meet the history, since a number
+    may have very many orders and may also belong to many devices.
+    """
     latest_order = grouped(cleaned_orders, INSPECTION).agg(
         F.max(F.struct(ISSUED, ORDER_TEXT)).alias("order")
     )
-    hot = hot_keys(cleaned_inspections, INSPECTION)
     texts = (
-        lookup(history.select(DEVICE, INSPECTION), latest_order, INSPECTION, "inner", hot)
+        lookup(history.select(DEVICE, INSPECTION), latest_order, INSPECTION, "inner")
         .groupBy(DEVICE)
         .agg(F.max("order")[ORDER_TEXT].alias(ORDER_TEXT))
     )
-    devices = attach_columns(
+    return attach_columns(
         count_history(history), texts, DEVICE, DEVICE, [ORDER_TEXT], fill=NO_TEXT, hot={}
     )
-    labelled = with_labels(checkpoint(devices))
-    return labelled.select(DEVICE, "features", "counts", TARGET, "label", ORDER_TEXT)
 
 
-def read_device_features(spark: SparkSession, inspections: str, orders: str) -> DataFrame:
-    """`build_device_features` from raw records: the orders are cleaned, then the inspections."""
-    cleaned_orders = build_clean_orders(read_records(spark, orders, TABLES["inspection_orders"]))
-    raw_inspections = read_records(spark, inspections, TABLES["inspections"])
-    return build_device_features(build_clean_inspections(raw_inspections), cleaned_orders)
+def build_device_features(cleaned_inspections: DataFrame, cleaned_orders: DataFrame) -> DataFrame:
+    """`with_order_texts` and a label, from cleaned records."""
+    return with_labels(_stored_devices(cleaned_inspections, cleaned_orders)).select(*_COLUMNS)
+
+
+def read_device_features(
+    spark: SparkSession,
+    inspections: str,
+    orders: str,
+    options: Cleaning = Cleaning(),
+    stored: Vocabulary | None = None,
+) -> tuple[DataFrame, Vocabulary]:
+    """`build_device_features` from raw records, and its vocabulary: `stored`, or else their own."""
+    cleaned_orders = build_clean_orders(options.read(spark, orders, "inspection_orders"), options)
+    raw = options.read(spark, inspections, "inspections")
+    kept = stored.kept_outcomes if stored else common_outcomes(raw, options)
+    devices = _stored_devices(clean_with_outcomes(raw, kept, options), cleaned_orders)
+    codes = stored or learn_vocabulary(devices, kept)
+    labelled = devices.withColumn("label", category_ordinal(TARGET, codes.labels))
+    return labelled.select(*_COLUMNS), codes
 
 
 def feature_sources(spark: SparkSession, data_dir: str) -> tuple[str, str]:
@@ -102,31 +137,38 @@ def widen(devices: DataFrame, names: list[str]) -> DataFrame:
     return spread_array(dense_counts(devices, names).drop(TARGET), "counts", names)
 
 
-def write_codes(devices: DataFrame, output: str) -> list[str]:
-    """Store the feature names and each label's outcome as JSON lists, and return the names."""
-    spark, names = devices.sparkSession, feature_names(devices)
-    codes = bounded_rows(devices.select("label", TARGET).distinct(), MAX_LEVELS, "outcomes")
-    write_names(spark, child(output, "feature_names.json"), names)
-    write_names(spark, child(output, "labels.json"), [outcome for _, outcome in sorted(codes)])
-    return names
-
+def run_features(
+    spark: SparkSession,
+    inspections: str,
+    orders: str,
+    output: str,
+    vocabulary: str | None = None,
+    options: Cleaning = Cleaning(),
+) -> DataFrame:
+    """Write the training table with order texts as a wide CSV, `<output>/features`.
 
-def run_features(spark: SparkSession, inspections: str, orders: str, output: str) -> DataFrame:
-    """Write the training table with order texts as a wide CSV, `<output>/features`."""
+    Its vocabulary is stored beside it. `vocabulary` may name the output of an earlier run, whose
+    outcomes, columns and labels are then kept.
+    """
     require_apart(spark, output, inspections, orders)
-    devices = read_device_features(spark, inspections, orders)
-    names = write_codes(devices, output)
+    stored = Vocabulary.load(spark, vocabulary) if vocabulary else None
+    devices, codes = read_device_features(spark, inspections, orders, options, stored)
+    codes.save(spark, output)
     with level_columns(spark):
-        write_csv(widen(devices, names), child(output, "features"))
+        write_csv(widen(devices, codes.feature_names), child(output, "features"))
     return devices
 
 
-def run_history_features(spark: SparkSession, inspections: str, output: str) -> DataFrame:
+def run_history_features(
+    spark: SparkSession, inspections: str, output: str, options: Cleaning = Cleaning()
+) -> DataFrame:
     """Write the counts-only training table, rare types merged, as `<output>/history_features`."""
     require_apart(spark, output, inspections)
-    raw = read_records(spark, inspections, TABLES["inspections"])
-    devices = with_labels(stored_counts(raw, CATEGORIES))
-    names = write_codes(devices, output)
+    raw = options.read(spark, inspections, "inspections")
+    devices = with_labels(stored_counts(raw, CATEGORIES, options))
+    names, labels = _names_and_labels(devices)
+    write_names(spark, child(output, "feature_names.json"), names)
+    write_names(spark, child(output, "labels.json"), labels)
     with level_columns(spark):
         write_csv(widen(devices, names), child(output, "history_features"))
     return dense_counts(devices, names)
@@ -141,3 +183,16 @@ def device_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device: a count for every common type and outcome in its past, and the latest outcome."""
     source = table_path(spark, data_dir, "inspections")
     return run_history_features(spark, source, run_folder(spark, "history-features"))
+
+
+def _stored_devices(cleaned_inspections: DataFrame, cleaned_orders: DataFrame) -> DataFrame:
+    return checkpoint(with_order_texts(checkpoint(history_of(cleaned_inspections)), cleaned_orders))
+
+
+def _names_and_labels(devices: DataFrame) -> tuple[list[str], list[str]]:
+    """`feature_names`, and the outcomes in the order of `with_labels`, from one pass."""
+    entries = devices.select(DEVICE, F.posexplode(F.array_prepend("features", F.col(TARGET))))
+    found = entries.groupBy(F.col("pos") == 0, "col").agg(F.min(DEVICE)).collect()
+    names = [name for is_outcome, name, _ in found if not is_outcome]
+    outcomes = sorted((first, name) for is_outcome, name, first in found if is_outcome)
+    return in_vocabulary_order(names, CATEGORIES), [name for _, name in outcomes]

@@ -8,40 +8,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoistway.functions.dates import parse_timestamp
-from hoistway.operators.aggregates import filter_group_size, first_per_group, group_counts
-from hoistway.operators.cleaning import OTHER, collapse_rare
-from hoistway.operators.columns import spread_array
+from hoistway.functions.names import columns
+from hoistway.operators.aggregates import (
+    filter_group_size,
+    first_per_group,
+    frequent_groups,
+    group_counts,
+)
+from hoistway.operators.bounds import small_table
+from hoistway.operators.cleaning import OTHER, collapse_rare, keep_only, value_to_null
+from hoistway.operators.columns import columns_except, spread_array
 from hoistway.operators.encoding import category_counts, one_hot
 from hoistway.operators.history import split_current_history
 from hoistway.operators.ordering import position_in_group, row_position, sort_rows
 from hoistway.operators.profiling import stack
-from hoistway.plans.outputs import set_aside_unreadable_dates, write_names
+from hoistway.plans.options import Cleaning, Parsing
+from hoistway.plans.outputs import read_names, set_aside_unreadable_dates, write_names
 from hoistway.schemas import DEVICE, INSPECTION, INSPECTION_DATE, INSPECTION_TYPE, OUTCOME, TABLES
 from hoistway.sources.csv_tables import level_columns, write_csv
-from hoistway.sources.tables import read_records, read_table, table_path
+from hoistway.sources.tables import read_table, table_path
 from hoistway.storage import child, require_apart, run_folder
 
 TIME = "inspected_at"
 CATEGORIES = [INSPECTION_TYPE, OUTCOME]
 
-# The fewest rows that a level needs to stay a category of its own.
-MIN_ROWS = {OUTCOME: 500, INSPECTION_TYPE: 250}
+_INDICATOR_FILES = ("kept_outcomes.json", "indicator_names.json")
 
 
-def with_times(inspections: DataFrame) -> DataFrame:
-    """The inspections with `inspected_at` in place of the date text; null if that is unreadable."""
-    inspected_at = parse_timestamp(INSPECTION_DATE).alias(TIME)
-    return inspections.select(INSPECTION, DEVICE, inspected_at, *CATEGORIES)
+def with_times(inspections: DataFrame, options: Parsing = Parsing()) -> DataFrame:
+    """The inspections with `inspected_at` in place of the date text; null if that is unreadable.
 
+    Undeclared columns follow unchanged.
+    """
+    inspected_at = parse_timestamp(INSPECTION_DATE, options.time_formats).alias(TIME)
+    undeclared = columns(columns_except(inspections, TABLES["inspections"].names))
+    return inspections.select(INSPECTION, DEVICE, inspected_at, *CATEGORIES, *undeclared)
 
-def build_clean_inspections(inspections: DataFrame, merge: Sequence[str] = (OUTCOME,)) -> DataFrame:
+
+def build_clean_inspections(
+    inspections: DataFrame, merge: Sequence[str] = (OUTCOME,), options: Cleaning = Cleaning()
+) -> DataFrame:
     """`with_times`, and the rare levels of the columns in `merge` as 'Other'."""
-    cleaned = with_times(inspections)
+    cleaned = with_times(inspections, options)
     for name in merge:
-        cleaned = collapse_rare(cleaned, name, MIN_ROWS[name])
+        cleaned = collapse_rare(cleaned, name, options.min_rows(name))
     return cleaned
 
 
+def common_outcomes(inspections: DataFrame, options: Cleaning = Cleaning()) -> list[str]:
+    """The outcomes that `build_clean_inspections` keeps."""
+    common = frequent_groups(inspections, OUTCOME, more_than=options.min_outcome_rows - 1)
+    return sorted(row[OUTCOME] for row in common.collect())
+
+
+def clean_with_outcomes(
+    inspections: DataFrame, kept: Sequence[str], options: Parsing = Parsing()
+) -> DataFrame:
+    """`with_times`, and every outcome outside `kept` as 'Other', however frequent it is here."""
+    values = small_table(inspections.sparkSession, zip(kept), f"{OUTCOME} string")
+    return keep_only(with_times(inspections, options), OUTCOME, values)
+
+
 def build_indicators(
     cleaned: DataFrame, levels: Sequence[str] | None = None
 ) -> tuple[DataFrame, list[str]]:
@@ -55,25 +82,46 @@ def mark_current(inspections: DataFrame, current: str = "latest") -> DataFrame:
     return split_current_history(timed, DEVICE, [TIME, INSPECTION], INSPECTION, current)
 
 
-def run_clean_inspections(spark: SparkSession, inspections: str, output: str) -> DataFrame:
+def run_clean_inspections(
+    spark: SparkSession,
+    inspections: str,
+    output: str,
+    keep_undeclared: bool = False,
+    options: Cleaning = Cleaning(),
+) -> DataFrame:
     """Clean the inspections and write them, oldest first, as CSV to `<output>/inspections`."""
     require_apart(spark, output, inspections)
-    raw = read_records(spark, inspections, TABLES["inspections"])
-    set_aside_unreadable_dates(raw, INSPECTION_DATE, output)
-    cleaned = build_clean_inspections(raw)
+    raw = options.read(spark, inspections, "inspections", keep_undeclared)
+    inspected_at = parse_timestamp(INSPECTION_DATE, options.time_formats)
+    set_aside_unreadable_dates(raw, INSPECTION_DATE, inspected_at, output)
+    cleaned = build_clean_inspections(raw, options=options)
     write_csv(sort_rows(cleaned, [TIME, INSPECTION]), child(output, "inspections"))
     return cleaned
 
 
-def run_indicators(spark: SparkSession, inspections: str, output: str) -> DataFrame:
-    """Write one CSV column per inspection type and outcome, holding 1 or nothing, and the names."""
+def run_indicators(
+    spark: SparkSession,
+    inspections: str,
+    output: str,
+    vocabulary: str | None = None,
+    options: Cleaning = Cleaning(),
+) -> DataFrame:
+    """Write one CSV column per inspection type and outcome, holding 1 or nothing, and the names.
+
+    `vocabulary` may name the output of an earlier run, whose outcomes and columns are then kept.
+    """
     require_apart(spark, output, inspections)
-    raw = read_records(spark, inspections, TABLES["inspections"])
-    encoded, names = build_indicators(build_clean_inspections(raw))
-    exported = encoded.select("indicators", DEVICE, INSPECTION)
+    raw = options.read(spark, inspections, "inspections")
+    if vocabulary:
+        kept, names = (read_names(spark, child(vocabulary, file)) for file in _INDICATOR_FILES)
+    else:
+        kept, names = common_outcomes(raw, options), None
+    encoded, names = build_indicators(clean_with_outcomes(raw, kept), names)
     with level_columns(spark):
-        write_csv(spread_array(exported, "indicators", names, blank=0), child(output, "indicators"))
-    write_names(spark, child(output, "indicator_names.json"), names)
+        wide = spread_array(encoded.select("indicators", DEVICE, INSPECTION), "indicators", names)
+        write_csv(value_to_null(wide, 0, names), child(output, "indicators"))
+    for file, values in zip(_INDICATOR_FILES, (kept, names)):
+        write_names(spark, child(output, file), values)
     return encoded
 
 
@@ -94,7 +142,7 @@ def inspection_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     inspections = read_table(spark, data_dir, "inspections")
 
     def both_stages(name: str) -> DataFrame:
-        merged = F.when(F.col("n_rows") < MIN_ROWS[name], OTHER).otherwise(F.col(name))
+        merged = F.when(F.col("n_rows") < Cleaning().min_rows(name), OTHER).otherwise(F.col(name))
         stages = F.create_map(F.lit("raw"), F.col(name), F.lit("merged"), merged)
         return group_counts(inspections, name, {}).select(
             F.lit(name).alias("column_name"), F.explode(stages).alias("stage", "category"), "n_rows"

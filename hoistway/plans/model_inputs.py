@@ -32,15 +32,17 @@ from hoistway.plans.features import (
     stored_counts,
 )
 from hoistway.plans.inspections import CATEGORIES, build_clean_inspections
-from hoistway.schemas import DEVICE, ORDER_TEXT
+from hoistway.plans.options import Cleaning
+from hoistway.schemas import DEVICE
 from hoistway.sources.tables import read_table
 from hoistway.storage import checkpoint
-from hoistway.text.embeddings import TextEncoder
 
 
-def ordered_counts(inspections: DataFrame) -> tuple[DataFrame, list[str]]:
+def ordered_counts(
+    inspections: DataFrame, options: Cleaning = Cleaning()
+) -> tuple[DataFrame, list[str]]:
     """Dense history counts with the highest-numbered quarter held out, and the counts' names."""
-    split = ordered_split(stored_counts(inspections), DEVICE)
+    split = ordered_split(stored_counts(inspections, options=options), DEVICE)
     names = feature_names(split)
     return dense_counts(split, names), names
 
@@ -51,11 +53,10 @@ def shuffled_counts(inspections: DataFrame) -> DataFrame:
     return dense_counts(split, feature_names(split))
 
 
-def with_model_inputs(devices: DataFrame, names: Sequence[str], encoder: TextEncoder) -> DataFrame:
-    """Replace counts and text by `inputs`: a count per name, then the text's embedding."""
-    embedded = dense_counts(with_embeddings(devices, encoder), names)
+def with_model_inputs(embedded: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace sparse counts and an embedding by `inputs`: a count per name, then the embedding."""
     inputs = F.concat(F.col("counts").cast("array<float>"), "embedding")
-    return embedded.withColumn("inputs", inputs).drop("counts", ORDER_TEXT, "n_tokens", "embedding")
+    return dense_counts(embedded, names).withColumn("inputs", inputs).drop("counts", "embedding")
 
 
 def ordered_device_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,12 +103,12 @@ def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched training quartiles of every count and embedding dimension, for robust scaling."""
     inspections, orders, tokens = embedding_sources(spark, data_dir)
     encoder = load_encoder(spark, tokens)
-    split = ordered_split(read_device_features(spark, inspections, orders), DEVICE)
-    names = feature_names(split)
-    inputs = with_model_inputs(training_rows(split), names, encoder)
+    devices, codes = read_device_features(spark, inspections, orders)
+    train, names = training_rows(ordered_split(devices, DEVICE)), codes.feature_names
+    inputs = with_model_inputs(with_embeddings(train, encoder), names)
     labels = [*names, *(f"{EMBEDDING_PREFIX}{index}" for index in range(encoder.dimensions))]
     spread = F.col("q3") - F.col("q1")
-    return approx_quartiles(inputs, "inputs").select(
+    return approx_quartiles(inputs, "inputs", len(labels)).select(
         array_literal(labels, "string")[F.col("position")].alias("feature"),
         F.col("n_rows").alias("n_devices"),
         "q1",

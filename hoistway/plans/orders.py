@@ -6,14 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoistway.functions.dates import parse_timestamp
+from hoistway.functions.names import columns
 from hoistway.functions.strings import merge_text
 from hoistway.operators.aggregates import grouped, percent
 from hoistway.operators.cleaning import OTHER, fill_missing
+from hoistway.operators.columns import columns_except
 from hoistway.operators.joins import flag_membership, join_anti, join_semi
 from hoistway.operators.ordering import head, sort_rows
-from hoistway.plans.inspections import MIN_ROWS
+from hoistway.plans.options import Cleaning, Parsing
 from hoistway.plans.outputs import set_aside_unreadable_dates
-from hoistway.schemas import DEVICE, INSPECTION, ORDER_NOTE, ORDER_TEXT, OUTCOME, RISK, TABLES
+from hoistway.schemas import (
+    DEVICE,
+    INSPECTION,
+    ISSUE_DATE,
+    ORDER_NOTE,
+    ORDER_TEXT,
+    OUTCOME,
+    RISK,
+    TABLES,
+)
 from hoistway.sources.csv_tables import read_written_csv, without_markers, write_csv
 from hoistway.sources.tables import read_records, read_table, table_path
 from hoistway.storage import child, require_apart, run_folder
@@ -24,28 +35,41 @@ NO_TEXT = " "
 _TEXTS = ["directive", ORDER_NOTE]
 
 
-def build_clean_orders(orders: DataFrame) -> DataFrame:
-    """Orders with a parsed issue time, one merged text, and no missing text or score.
+def with_text_and_score(orders: DataFrame) -> DataFrame:
+    """Orders with one merged text, and no missing text or risk score."""
+    filled = fill_missing(orders, {**dict.fromkeys(_TEXTS, NO_TEXT), RISK: 0})
+    return filled.withColumn(ORDER_TEXT, merge_text(_TEXTS))
+
+
+def build_clean_orders(orders: DataFrame, options: Parsing = Parsing()) -> DataFrame:
+    """`with_text_and_score`, and a parsed issue time. Undeclared columns follow unchanged.
 
     Each row is cleaned by itself, so this serves a stream as well as a table.
     """
-    filled = fill_missing(orders, {**dict.fromkeys(_TEXTS, NO_TEXT), RISK: 0})
-    return filled.select(
+    return with_text_and_score(orders).select(
         INSPECTION,
         DEVICE,
-        parse_timestamp("dateofissue").alias(ISSUED),
+        parse_timestamp(ISSUE_DATE, options.time_formats).alias(ISSUED),
         *_TEXTS,
-        merge_text(_TEXTS).alias(ORDER_TEXT),
+        ORDER_TEXT,
         RISK,
+        *columns(columns_except(orders, TABLES["inspection_orders"].names)),
     )
 
 
-def run_clean_orders(spark: SparkSession, orders: str, output: str) -> DataFrame:
+def run_clean_orders(
+    spark: SparkSession,
+    orders: str,
+    output: str,
+    keep_undeclared: bool = False,
+    options: Parsing = Parsing(),
+) -> DataFrame:
     """Clean the orders and write them, oldest first, as CSV to `<output>/orders`."""
     require_apart(spark, output, orders)
-    raw = read_records(spark, orders, TABLES["inspection_orders"])
-    set_aside_unreadable_dates(raw, "dateofissue", output)
-    cleaned = build_clean_orders(raw)
+    raw = options.read(spark, orders, "inspection_orders", keep_undeclared)
+    issued_at = parse_timestamp(ISSUE_DATE, options.time_formats)
+    set_aside_unreadable_dates(raw, ISSUE_DATE, issued_at, output)
+    cleaned = build_clean_orders(raw, options)
     write_csv(sort_rows(cleaned, [ISSUED, INSPECTION]), child(output, "orders"))
     return cleaned
 
@@ -105,7 +129,7 @@ def order_coverage_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     per_outcome = grouped(_flagged_inspections(spark, data_dir, OUTCOME), OUTCOME).agg(
         F.count("*").alias("n_rows"), F.count_if("has_order").alias("n_with_orders")
     )
-    merged = F.when(F.col("n_rows") < MIN_ROWS[OUTCOME], OTHER).otherwise(F.col(OUTCOME))
+    merged = F.when(F.col("n_rows") < Cleaning.min_outcome_rows, OTHER).otherwise(F.col(OUTCOME))
     return (
         per_outcome.groupBy(merged.alias(OUTCOME))
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_with_orders").alias("n_with_orders"))

@@ -6,10 +6,9 @@ import json
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hoistway.functions.dates import parse_timestamp
 from hoistway.sources.csv_tables import write_csv
 from hoistway.storage import child, read_text, require_path, write_text
 
@@ -26,9 +25,9 @@ def set_aside(rows: DataFrame, path: str, what: str) -> int:
     return n_rows
 
 
-def set_aside_unreadable_dates(rows: DataFrame, col: str, output: str) -> int:
-    """Write the rows that have a text in `col` but no time to `<output>/unreadable_dates`."""
-    unreadable = rows.where(F.col(col).isNotNull() & parse_timestamp(col).isNull())
+def set_aside_unreadable_dates(rows: DataFrame, col: str, time: Column, output: str) -> int:
+    """Write the rows that have a text in `col` but no `time` to `<output>/unreadable_dates`."""
+    unreadable = rows.where(F.col(col).isNotNull() & time.isNull())
     return set_aside(unreadable, child(output, "unreadable_dates"), f"rows with unreadable {col}")
 
 

@@ -15,10 +15,11 @@ from hoistway.ml.splits import held_out_rows, training_rows
 from hoistway.operators.bounds import small_table
 from hoistway.operators.encoding import category_count_lists, dense_counts
 from hoistway.plans.features import TARGET
-from hoistway.plans.inspections import CATEGORIES, build_clean_inspections
+from hoistway.plans.inspections import CATEGORIES, clean_with_outcomes, common_outcomes
 from hoistway.plans.model_inputs import ordered_counts
-from hoistway.schemas import DEVICE, TABLES
-from hoistway.sources.tables import read_records, read_table, table_path, write_table
+from hoistway.plans.options import Cleaning, Reading
+from hoistway.schemas import DEVICE
+from hoistway.sources.tables import read_table, table_path, write_table
 from hoistway.storage import child, read_text, require_apart, require_path, run_folder, write_text
 
 MODEL_FILE = "outcome_model.json"
@@ -31,20 +32,21 @@ _MAX_ITERATIONS = 1000
 
 @dataclass(frozen=True)
 class OutcomeModel:
-    """A classifier, with its scaling and outcomes, and the names of the counts that it expects."""
+    """A classifier with its scaling, the outcomes that it knows, and the names of its counts."""
 
+    kept_outcomes: list[str]
     feature_names: list[str]
     classifier: LogisticModel
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        stored = {"feature_names": self.feature_names, "classifier": self.classifier.to_dict()}
+        stored = {**vars(self), "classifier": self.classifier.to_dict()}
         write_text(spark, child(folder, MODEL_FILE), json.dumps(stored, ensure_ascii=False))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> OutcomeModel:
         require_path(spark, child(folder, MODEL_FILE))
         stored = json.loads(read_text(spark, child(folder, MODEL_FILE)))
-        return cls(stored["feature_names"], LogisticModel.from_dict(stored["classifier"]))
+        return cls(**{**stored, "classifier": LogisticModel.from_dict(stored["classifier"])})
 
     def weights(self, spark: SparkSession) -> DataFrame:
         """Each outcome's intercept and its weight for each standardised count."""
@@ -56,9 +58,13 @@ class OutcomeModel:
         ]
         return small_table(spark, rows, "outcome string, feature string, weight double")
 
-    def predict_next(self, cleaned_inspections: DataFrame) -> DataFrame:
-        """Each device's likeliest next outcome, with all its inspections so far as the history."""
-        records = category_count_lists(cleaned_inspections, DEVICE, CATEGORIES)
+    def predict_next(self, inspections: DataFrame) -> DataFrame:
+        """Each device's likeliest next outcome, with all its inspections so far as the history.
+
+        Nothing is learned from these records, so no device's result depends on another's.
+        """
+        cleaned = clean_with_outcomes(inspections, self.kept_outcomes)
+        records = category_count_lists(cleaned, DEVICE, CATEGORIES)
         return self.classifier.transform(dense_counts(records, self.feature_names)).select(
             DEVICE,
             "n_rows",
@@ -67,21 +73,26 @@ class OutcomeModel:
         )
 
 
-def run_fit(spark: SparkSession, inspections: str, output: str) -> DataFrame:
+def run_fit(
+    spark: SparkSession, inspections: str, output: str, options: Cleaning = Cleaning()
+) -> DataFrame:
     """Fit the outcome model to the training devices' history counts and store it in `output`."""
     require_apart(spark, output, inspections)
-    devices, names = ordered_counts(read_records(spark, inspections, TABLES["inspections"]))
-    model = OutcomeModel(names, _fit_to_convergence(devices, "multinomial"))
+    raw = options.read(spark, inspections, "inspections")
+    devices, names = ordered_counts(raw, options)
+    classifier = _fit_to_convergence(devices, "multinomial")
+    model = OutcomeModel(common_outcomes(raw, options), names, classifier)
     model.save(spark, output)
     return model.weights(spark)
 
 
-def run_predict(spark: SparkSession, model: str, inspections: str, output: str) -> DataFrame:
+def run_predict(
+    spark: SparkSession, model: str, inspections: str, output: str, options: Reading = Reading()
+) -> DataFrame:
     """Predict next outcomes with the model that the fit job stored, as `<output>/next_outcomes`."""
     require_apart(spark, output, inspections)
-    stored = OutcomeModel.load(spark, model)
-    cleaned = build_clean_inspections(read_records(spark, inspections, TABLES["inspections"]))
-    return write_table(stored.predict_next(cleaned), child(output, "next_outcomes"))
+    stored, raw = OutcomeModel.load(spark, model), options.read(spark, inspections, "inspections")
+    return write_table(stored.predict_next(raw), child(output, "next_outcomes"))
 
 
 def outcome_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,20 +17,20 @@ from hoistway.operators.filters import (
     filter_mismatch,
     filter_token_mismatch,
 )
-from hoistway.operators.joins import drop_conflicting_keys, join_row_counts, lookup
+from hoistway.operators.joins import drop_conflicting_keys, join_row_counts, lookup, rename_clashes
 from hoistway.operators.skew import HotKeys, hot_keys
 from hoistway.plans.licences import only_active
-from hoistway.schemas import DEVICE, INSTALLED_LOCATION, LICENCE_LOCATION, TABLES
+from hoistway.plans.options import Reading
+from hoistway.schemas import DEVICE, INSTALLED_LOCATION, LICENCE_LOCATION
 from hoistway.sources.csv_tables import read_written_csv, write_csv
-from hoistway.sources.tables import read_records, read_table, table_path
-from hoistway.storage import child, require_apart, run_folder
+from hoistway.sources.tables import read_table, table_path
+from hoistway.storage import child, read_text, require_apart, require_path, run_folder, write_text
 
 # What an installation must say for its device to count as a working elevator.
 IN_SERVICE = "Active"
 ELEVATOR_TYPES = ("Passenger Elevator", "Freight Elevator", "LULA Elevator")
 
-REGISTER_SCHEMA = StructType([*TABLES["installations"], *TABLES["licences"][1:]])
-
+_SCHEMA_FILE = "register_schema.json"
 _LOCATIONS = (LICENCE_LOCATION, INSTALLED_LOCATION)
 
 
@@ -58,20 +60,35 @@ def register_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_register(*_sources(spark, data_dir))
 
 
-def run_register(spark: SparkSession, licences: str, installations: str, output: str) -> DataFrame:
-    """Build the device register and write it as CSV to `<output>/register`."""
+def run_register(
+    spark: SparkSession,
+    licences: str,
+    installations: str,
+    output: str,
+    keep_undeclared: bool = False,
+    options: Reading = Reading(),
+) -> DataFrame:
+    """Build the device register and write it as CSV to `<output>/register`.
+
+    Undeclared columns that both inputs have get the suffixes _x (installation) and _y (licence).
+    """
     require_apart(spark, output, licences, installations)
-    register = build_register(
-        read_records(spark, licences, TABLES["licences"]),
-        read_records(spark, installations, TABLES["installations"]),
+    installed, licensed = rename_clashes(
+        options.read(spark, installations, "installations", keep_undeclared),
+        options.read(spark, licences, "licences", keep_undeclared),
+        DEVICE,
     )
+    register = build_register(licensed, installed)
     write_csv(register, child(output, "register"))
+    write_text(spark, child(output, _SCHEMA_FILE), register.schema.json())
     return read_register(spark, output)
 
 
 def read_register(spark: SparkSession, output: str) -> DataFrame:
-    """The register as `run_register` stored it below `output`."""
-    return read_written_csv(spark, child(output, "register"), REGISTER_SCHEMA)
+    """The register as `run_register` stored it below `output`, with all its columns."""
+    require_path(spark, child(output, _SCHEMA_FILE))
+    schema = StructType.fromJson(json.loads(read_text(spark, child(output, _SCHEMA_FILE))))
+    return read_written_csv(spark, child(output, "register"), schema)
 
 
 def device_register(spark: SparkSession, data_dir: str) -> DataFrame:

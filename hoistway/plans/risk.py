@@ -10,9 +10,10 @@ from hoistway.operators.aggregates import key_value_map, percent, score_summary
 from hoistway.operators.cleaning import drop_missing, impute_from_group
 from hoistway.operators.filters import filter_missing, is_missing
 from hoistway.operators.skew import hot_keys, salted_join
-from hoistway.schemas import DEVICE, INSPECTION, INSPECTION_TYPE, RISK, TABLES
+from hoistway.plans.options import Reading
+from hoistway.schemas import DEVICE, INSPECTION, INSPECTION_TYPE, RISK
 from hoistway.sources.csv_tables import write_csv
-from hoistway.sources.tables import read_records, read_table, table_path, write_table
+from hoistway.sources.tables import read_table, table_path, write_table
 from hoistway.storage import child, require_apart, run_folder
 
 
@@ -25,14 +26,16 @@ def fill_risk_scores(orders: DataFrame) -> DataFrame:
     return filled.replace("group", "device", "score_source")
 
 
-def run_impute_risk(spark: SparkSession, orders: str, output: str) -> DataFrame:
+def run_impute_risk(
+    spark: SparkSession, orders: str, output: str, options: Reading = Reading()
+) -> DataFrame:
     """Fill missing risk scores and separate the orders that stay unscored.
 
     `<output>/imputed_orders` holds all orders. Its folder `scored=true` is by itself the table of
     scored orders, and `<output>/unscored_orders` has the others as CSV.
     """
     require_apart(spark, output, orders)
-    filled = fill_risk_scores(read_records(spark, orders, TABLES["inspection_orders"]))
+    filled = fill_risk_scores(options.read(spark, orders, "inspection_orders"))
     marked = filled.withColumn("scored", F.col(RISK).isNotNull())
     stored = write_table(marked, child(output, "imputed_orders"), partition_by=["scored"])
     unscored = stored.where(~F.col("scored")).drop("scored", "score_source")

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     DataType,
     DoubleType,
     FloatType,
@@ -18,6 +19,7 @@ INSPECTION = "inspectionnumber"
 INSPECTION_DATE = "earliest_inspection_date"
 INSPECTION_TYPE = "inspectiontype"
 OUTCOME = "inspectionoutcome"
+ISSUE_DATE = "dateofissue"
 ORDER_NOTE = "inspectionsadditionalinformation"
 ORDER_TEXT = "directivewithinformation"
 RISK = "riskscore"
@@ -77,6 +79,7 @@ TABLES = {
     "stop_words": _table(word=StringType()),
     "lemma_forms": _table(form=StringType(), lemma=StringType()),
     "encoder_tokens": _table(token=StringType(), token_vector=ArrayType(FloatType())),
+    "encoder_files": _table(file_name=StringType(), file_bytes=BinaryType()),
 }
 
 RECORD_TABLES = (

@@ -5,7 +5,9 @@ from __future__ import annotations
 import csv
 import io
 import json
+import math
 from collections import Counter
+from datetime import datetime
 from functools import partial
 
 import pytest
@@ -15,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from hoistway.plans import ingest
 from hoistway.plans.licence_updates import merge_licence_deliveries, run_merge_licences
-from hoistway.sources import deliveries, documents
+from hoistway.plans.order_deliveries import process_order_deliveries, run_process_orders
+from hoistway.sources import deliveries, json_stream
 from hoistway.sources.documents import parse_document
 from hoistway.streaming.deliveries import stream_ingest_files
 from tests.support import assert_rows, csv_records, sql_rows, write_tables
@@ -39,6 +42,9 @@ VERDICTS = [
     ("a.json", '[{"a": NaN}]', "unreadable", None, None),
     ("a.json", '[{"a": [1]}]', "unreadable", None, None),
     ("a.json", '{"a": [1]}', "unreadable", None, None),
+    ("a.json", '[{"a": 1},]', "unreadable", None, None),
+    ("a.json", '{"a": {"0": 1,}}', "unreadable", None, None),
+    ("a.json", '{"a": {"0": 1, "1": 1}, "a": {"2": 1, "2": 2}}', "ok", ["A"], 1),
     ("a.json", "[1]", "unreadable", None, None),
     ("a.json", "[" * 200_000, "unreadable", None, None),
     ("a.json", '[{"a b": 1}, {"AB": 2}]', "header_clash", None, None),
@@ -65,8 +71,13 @@ def test_any_table_survives_both_formats(rows):
     text = io.StringIO()
     csv.writer(text).writerows([["a", "b"], *rows])
     by_column = {name: dict(enumerate(row[i] for row in rows)) for i, name in enumerate("ab")}
-    for name, content in [("t.csv", text.getvalue()), ("t.json", json.dumps(by_column))]:
-        pieces = parse_document(name, partial(io.BytesIO, content.encode()), piece_chars=20)
+    for name, content, piece_chars in [
+        ("t.csv", text.getvalue(), 20),
+        ("t.json", json.dumps([dict(zip("ab", row)) for row in rows]), 20),
+        ("t.json", json.dumps(by_column), math.inf),
+    ]:
+        open_file = partial(io.BytesIO, content.encode())
+        pieces = parse_document(name, open_file, piece_chars=piece_chars)
         columns = [[entry["cells"] for entry in piece["columns"]] for piece in pieces]
         assert [list(row) for piece in columns for row in zip(*piece)] == rows
 
@@ -92,6 +103,10 @@ def test_ingest_writes_tables_and_rejections_and_a_rerun_replaces_them(spark, tm
         "notes.txt": "the suffix is not csv or json",
     }
 
+    again = ingest.run_ingest(spark, str(output / "records"), str(tmp_path / "again")).collect()
+    assert sum(row.n_records for row in again if row.file_name.startswith("part-")) == 14
+    assert sorted(map(str, csv_records(tmp_path / "again/records"))) == sorted(map(str, expected))
+
     ingest.run_ingest(spark, str(source), str(output), per_file=True)
     assert len(list((output / "records").glob("table=*"))) == 14
     forced = ingest.run_ingest(spark, str(source / "notes.txt"), str(output), file_format="csv")
@@ -104,28 +119,96 @@ def test_ingest_fails_clearly_without_input(spark, tmp_path):
         ingest.run_ingest(spark, str(tmp_path / "nowhere"), str(tmp_path / "out"))
 
 
-def test_large_files_are_streamed_in_pieces_but_judged_whole(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(deliveries, "_BYTES_PER_BATCH", 200)
-    monkeypatch.setattr(documents, "MAX_WHOLE_CHARS", 500)
-    text = "\ufeffN,note\r\n" + "".join(f'{n},"é\n{n}"\r\n' for n in range(100))
-    files = {
-        "small.csv": "n\n",
+def test_no_file_is_passed_over(spark, tmp_path):
+    names = ["a.csv", "_b.csv", ".c.csv", "_sub/d.csv", "one/two/three %41/four/e.csv"]
+    for name in names:
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text("n\n1\n")
+    manifest = ingest.run_ingest(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    expected = [(f"file:{tmp_path}/in/{name}", "ok", 1) for name in names]
+    assert_rows(manifest.select("file_path", "status", "n_records"), expected)
+
+
+@pytest.mark.parametrize("block_chars", range(1, 40, 3))
+def test_json_values_may_straddle_any_read(monkeypatch, block_chars):
+    monkeypatch.setattr(json_stream, "_BLOCK_CHARS", block_chars)
+    values = ["-12.5e+10", "9" * 50, "false", "null", json.dumps("🙂\\\"" * 9)]
+    text = '{"a" : {%s }\n}' % " ,".join(f'"{n}": {value}' for n, value in enumerate(values))
+    (piece,) = parse_document("a.json", partial(io.BytesIO, text.encode()))
+    assert piece["columns"][0]["cells"] == [*values[:3], None, json.loads(values[4])]
+
+
+def test_files_of_any_size_are_streamed_in_pieces_but_judged_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "_BYTES_PER_BATCH", 100)
+    notes = {n: f"é\n{n}" for n in range(99, 49, -1)}
+    text = "\ufeffN,note\r\n" + "".join(f'{n},"{notes.get(n, "")}"\r\n' for n in range(100))
+    records = json.dumps([{"n": n} | ({"Note": notes[n]} if n > 49 else {}) for n in range(100)])
+    columns = json.dumps({"n": {n: n for n in range(100)}, "note": notes})
+    accepted = {
         "large %41.csv": text,
-        "cut.csv": text + '100,"cut',
-        "large.json": json.dumps([{}] * 30),
-        "huge.json": json.dumps([{}] * 300),
+        "records.json": records,
+        "columns.json": '{"note": {"replaced": "by the later column"}, ' + columns[1:],
     }
-    for name, content in files.items():
+    broken = {"cut.csv": text + '100,"cut', "cut2.json": records[:-1], "cut.json": columns[:-1]}
+    for name, content in (accepted | broken | {"late.json": records[:-1] + ', {"N": 1}]'}).items():
         (tmp_path / name).write_bytes(content.encode())
-    parsed = deliveries.parse_files(deliveries.read_files(spark, str(tmp_path), max_bytes=50))
+    parsed = deliveries.parse_and_store(deliveries.read_files(spark, str(tmp_path)))
     assert_rows(
         deliveries.manifest(parsed).select("file_name", "status", "n_records"),
-        zip(files, ["ok", "ok", "unreadable", "ok", "unreadable"], [0, 100, None, 30, None]),
+        [
+            *[(name, "ok", 100) for name in accepted],
+            *[(name, "unreadable", None) for name in broken],
+            ("late.json", "header_clash", None),
+        ],
+    )
+    pieces = dict(parsed.groupBy("file_name").count().collect())
+    assert all(pieces[name] > 4 for name in accepted)
+    schema = StructType().add("n", "long").add("note", "string")
+    assert_rows(
+        deliveries.typed_records(parsed, schema, ["file_name"]),
+        [(name, n, n, notes.get(n), False) for name in accepted for n in range(100)],
+    )
+
+
+def test_the_other_datasets_load_their_values(spark, tmp_path):
+    header = "Inspection Outcome,Inspection Number,Elevating Devices Number,Inspection Type"
+    altered = {"Alteration Type": "Refit", "Status of Alteration Request": "Open"}
+    reported = {"Incident Number": {"a": 7}, "Reported occurrence narrative": {"a": "Stuck."}}
+    data_dir = archive_of(
+        tmp_path,
+        ("a.csv", "inspection", f"{header},Earliest_Inspection_Date\nPassed,5,6,Visit,1/2/2015\n"),
+        ("b.json", "altered", json.dumps([{**altered, "Elevating Devices Number": 6}])),
+        ("c.json", "incident", json.dumps({**reported, "elevating devices number": {"a": 6}})),
     )
-    pieces = parsed.where("layout = 'csv'")
-    assert pieces.count() > 4
-    records = deliveries.typed_records(pieces, StructType().add("n", "long").add("note", "string"))
-    assert_rows(records, [(n, n, f"é\n{n}", False) for n in range(100)])
+    inspection = (1, 5, 6, "1/2/2015", "Visit", "Passed", False)
+    assert_rows(ingest.load_inspection_files(spark, data_dir), [inspection])
+    assert_rows(ingest.load_alteration_files(spark, data_dir), [(2, "records", 6, "Refit", "Open")])
+    assert_rows(ingest.load_incident_files(spark, data_dir), [(3, "columns", 7, 6, "Stuck.")])
+
+
+def test_processed_orders_keep_undeclared_columns_and_use_the_given_formats(spark, tmp_path):
+    first = "Date of Issue,z.Note,Directive,Area Code\n25/11/2016,007,Fix,N/A\n3/4/2016,x\n"
+    dates = ["2015-01-01T10:00:00", "003/4/2016", "2015-01-01 ", "0000-01-01", "31/2/2016"]
+    second = "dateofissue,riskscore\n" + "".join(f"{date},2\n" for date in dates)
+    data_dir = archive_of(tmp_path / "data", ("a.csv", "order", first), ("b.csv", "order", second))
+    names = ["AREACODE", "Z.NOTE"]
+    assert_rows(
+        process_order_deliveries(spark, data_dir),
+        [
+            (1, None, None, datetime(2016, 11, 25), "Fix  ", 0.0, names, [None, "007"]),
+            (1, None, None, datetime(2016, 3, 4), "   ", 0.0, names, [None, "x"]),
+            (2, None, None, datetime(2015, 1, 1, 10), "   ", 2.0, [], []),
+            *[(2, None, None, None, "   ", 2.0, [], [])] * 4,
+        ],
+    )
+
+    source = ingest.unpack_dataset(spark, data_dir, "order")
+    run_process_orders(spark, source, str(tmp_path / "out"), ["d/M/yyyy"])
+    written = [(row["issued_at"], row["Z.NOTE"]) for row in csv_records(tmp_path / "out/orders")]
+    dated = [("2016-04-03 00:00:00", "x"), ("2016-11-25 00:00:00", "007")]
+    assert written == dated + [("", "")] * 5
+    unreadable = csv_records(tmp_path / "out" / "unreadable_dates")
+    assert sorted(row["dateofissue"] for row in unreadable) == sorted(dates)
 
 
 def test_order_files_load_by_their_own_headers(spark, tmp_path):
@@ -260,6 +343,7 @@ def test_the_batch_and_stream_jobs_agree_on_the_sample(spark, sample_dir):
         ingest.infer_file_schemas,
         ingest.header_spellings,
         merge_licence_deliveries,
+        process_order_deliveries,
         stream_ingest_files,
     ],
 )

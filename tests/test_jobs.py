@@ -8,13 +8,19 @@ import pytest
 
 from hoistway.catalog import JOBS, REPORTS
 from hoistway.cli import main
+from hoistway.operators.aggregates import PART_BYTES
 from hoistway.plans import rebuild
 from hoistway.plans.embeddings_sql import DEVICE_EMBEDDINGS_SQL
 from hoistway.plans.exported import read_training_export
 from hoistway.plans.features_sql import DEVICE_FEATURES_SQL
+from hoistway.plans.incidents_sql import DEVICE_NARRATIVES_SQL
 from hoistway.plans.inspections_sql import CLEAN_INSPECTIONS_SQL, INSPECTION_INDICATORS_SQL
+from hoistway.plans.new_inspections import encode_new_inspections, run_encode_inspections
 from hoistway.plans.orders_sql import CLEAN_ORDERS_SQL
 from hoistway.plans.outputs import read_names
+from hoistway.plans.register import read_register
+from hoistway.schemas import TABLES
+from tests.awkward_records import awkward_tables
 from tests.support import assert_rows, csv_records, sql_rows, write_parquet, write_tables
 
 DEVICE = "elevatingdevicesnumber"
@@ -150,6 +156,98 @@ def test_prediction_uses_the_stored_model_on_other_records(spark, run, awkward_d
     assert unknown[1:] == blank[1:] != known[1:]
     assert 0 < known.probability < 1
 
+    few = [row for row in awkward_tables()["inspections"] if row[1] in range(10, 20)]
+    write_parquet(tmp_path / "few.parquet", "inspections", few)
+    run("predict", tmp_path / "model", tmp_path / "few.parquet", tmp_path / "alone")
+    run("predict", tmp_path / "model", f"{awkward_dir}/inspections.parquet", tmp_path / "all")
+    alone, together = (
+        spark.read.parquet(str(tmp_path / name / "next_outcomes")) for name in ("alone", "all")
+    )
+    assert_rows(alone, together.where(f"{DEVICE} BETWEEN 10 AND 19").collect())
+
+
+def test_new_records_are_encoded_in_the_stored_vocabulary(spark, run, tmp_path):
+    def visits(*rows):
+        return [(n, row[0], f"2015-01-0{n + 1}", *row[1:]) for n, row in enumerate(rows)]
+
+    old = visits((1, "A", "Fail"), (1, "A", "Pass"), (2, "B", "Pass"), (2, "A", "Fail"))
+    new = visits((9, "C", "Note"), (9, "B", "Note"), (9, "A", "Fail"), (8, "A", "Note"))
+    data_dir = write_tables(tmp_path / "data", inspections=old)
+    trained, orders = f"{data_dir}/inspections.parquet", f"{data_dir}/inspection_orders.parquet"
+    delivery = tmp_path / "in" / "new.csv"
+    delivery.parent.mkdir()
+    lines = [TABLES["inspections"].names, *new, ("x", 9, "", "A", "Pass"), (7, "", "", "A", "Pass")]
+    delivery.write_text("".join(",".join(map(str, line)) + "\n" for line in lines))
+    stored = tmp_path / "stored"
+    run("features", trained, orders, stored, "--min-outcome-rows=2")
+    run("indicators", trained, stored, "--min-outcome-rows=2")
+
+    encoded = run_encode_inspections(spark, str(stored), str(delivery), str(tmp_path / "out"))
+    unseen = ["INSPECTIONOUTCOME_Other", "INSPECTIONTYPE_C"]
+    assert_rows(encoded, [(9, [0, 1, 0, 0], unseen, "Fail", 1), (8, [0] * 4, [], "Other", None)])
+    header = [DEVICE, *read_names(spark, str(stored / "feature_names.json")), "label"]
+    assert dict(zip(header, "901001")) in csv_records(tmp_path / "out" / "encoded")
+    assert {row["reason"] for row in csv_records(tmp_path / "out" / "set_aside")} == {
+        "no usable device number",
+        "no usable inspection number",
+    }
+
+    run("features", delivery, orders, tmp_path / "again", "--vocabulary", stored)
+    (row,) = csv_records(tmp_path / "again" / "features")
+    assert row == dict(zip([*header, "directivewithinformation"], "911011 "))
+    run("indicators", delivery, tmp_path / "again", "--vocabulary", stored)
+    rows = csv_records(tmp_path / "again" / "indicators")
+    assert list(rows[0])[:-2] == header[1:-1]
+    assert sorted(row["INSPECTIONOUTCOME_Fail"] for row in rows) == [""] * 5 + ["1"]
+
+
+def test_delivered_sample_inspections_fit_the_training_table(spark, sample_dir):
+    trained = sql_rows(sample_dir, DEVICE_FEATURES_SQL)
+    names, codes = {name for row in trained for name in row[1]}, {row[3]: row[4] for row in trained}
+    rows = encode_new_inspections(spark, sample_dir).collect()
+    assert len({row[DEVICE] for row in rows}) == len(rows) > 100
+    for row in rows:
+        assert (len(row.counts), row.label) == (len(names), codes.get(row.current_outcome))
+        assert names.isdisjoint(row.unseen_names)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "time"),
+    [("orders", "inspection_orders", "issued_at"), ("inspections", "inspections", "inspected_at")],
+)
+def test_cleaning_options(run, tmp_path, job, table, time):
+    header = ",".join(["Site No.", *TABLES[table].names])
+    (tmp_path / "raw.csv").write_text(f"{header}\n007,1,2,2015-01-01T10:00:00\n,2,2,1/2/2015\n")
+    options = ["--keep-undeclared", "--single-line-csv", "--time-formats", "yyyy-MM-dd'T'HH:mm:ss"]
+    run(f"clean-{job}", tmp_path / "raw.csv", tmp_path / "out", *options)
+    written = [(row[time], row["SITENO."]) for row in csv_records(tmp_path / "out" / job)]
+    assert written == [("2015-01-01 10:00:00", "007"), ("2015-01-02 00:00:00", "")]
+    assert csv_records(tmp_path / "out" / "unreadable_dates") == []
+
+
+def test_the_register_can_keep_undeclared_columns(spark, run, tmp_path):
+    header = ",".join([*TABLES["licences"].names, "Note", "Fee"])
+    (tmp_path / "licence.csv").write_text(f"{header}\n0,1 A ST,ACTIVE,,,,licensed,10\n")
+    values = [0, "1 A ST", "Active", "LULA Elevator", None, 5.50]
+    unit = dict(zip([*TABLES["installations"].names, "note"], values))
+    (tmp_path / "installed.json").write_text(json.dumps([unit]))
+    inputs = tmp_path / "licence.csv", tmp_path / "installed.json"
+    run("register", *inputs, tmp_path / "out", "--keep-undeclared")
+    stored = read_register(spark, str(tmp_path / "out"))
+    assert_rows(stored.select(DEVICE, "NOTE_x", "NOTE_y", "FEE"), [(0, "5.5", "licensed", "10")])
+
+
+def test_narrative_parts_join_to_the_whole_narratives(spark, tmp_path):
+    reports = [(n, n % 2 if n < 20 else 7, f"{n} " + "word " * 2000) for n in range(300)]
+    data_dir = write_tables(tmp_path, incidents=reports)
+    parts = sorted(REPORTS["device_narrative_parts"](spark, data_dir).collect())
+    assert [row[:2] for row in parts] == [(0, 0), (1, 0), (7, 0), (7, 1), (7, 2)]
+    assert max(len(row.narratives) for row in parts) < PART_BYTES + 10_010
+    for device, n_narratives, text in sql_rows(data_dir, DEVICE_NARRATIVES_SQL):
+        own = [row for row in parts if row[DEVICE] == device]
+        assert sum(row.n_narratives for row in own) == n_narratives
+        assert " ".join(row.narratives for row in own) == text
+
 
 def test_a_stopped_rebuild_keeps_finished_stages(spark, awkward_dir, tmp_path, monkeypatch):
     write_table, written = rebuild.write_table, []

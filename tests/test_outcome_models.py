@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from types import SimpleNamespace
 
@@ -187,6 +188,19 @@ def test_tuning_lowers_the_loss_on_held_out_devices(rows_of):
     assert all(losses["tuned", part] < losses["base", part] for part in ("train", "test"))
 
 
+def test_tuning_moves_the_weights_as_far_as_plain_adamw(sample_dir, rows_of, sample):
+    tokens, vectors = zip(*sql_rows(sample_dir, "FROM encoder_tokens"))
+    base, train = np.array(vectors), sample.rows[: sample.n_train]
+    bags = [Counter(re.findall(r"[^\W_]+", row[5].lower())[:128]) for row in train]
+    counts = np.array([[bag[token] for token in tokens] for bag in bags])
+    pooling = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    cuts = range(16, len(train), 16)
+    batches = zip(np.split(pooling, cuts), np.split(np.array([row[4] for row in train]), cuts))
+    shift = np.linalg.norm(exact.tuned_vectors(base, list(batches)) - base)
+    found = {row.encoder: row.weight_shift for row in rows_of("finetune_text_encoder")}
+    assert found == {"base": 0, "tuned": pytest.approx(shift, rel=1e-5)}
+
+
 def test_sketched_profiles_of_awkward_records(spark, awkward_dir):
     profile = keys.approx_key_profile(spark, awkward_dir).collect()
     assert len(profile) == 28
@@ -212,7 +226,11 @@ SINGLE_DEVICE_RESULTS = {
     "exported_table_scores": [(1, 0, 0.0, 0.0)],
     "feature_union_vectors": [(1, "test", None)],
     "approx_feature_quartiles": [],
-    "finetune_text_encoder": [(name, "test", 1, 1, 0, 0, 0.0) for name in ("base", "tuned")],
+    "finetune_text_encoder": [
+        (name, *totals, 0.0)
+        for name in ("base", "tuned")
+        for totals in [("test", 1, 1, 0, 0, 0.0), ("train", 0, 0, 0, 0, None)]
+    ],
 }
 
 

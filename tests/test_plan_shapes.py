@@ -7,6 +7,8 @@ import re
 import pytest
 
 from hoistway.catalog import REPORTS
+from hoistway.plans import embeddings, features
+from hoistway.storage import checkpoint
 from tests.support import physical_plan
 
 
@@ -39,3 +41,19 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
 @pytest.mark.parametrize("name", ["current_history_split", "repeated_inspections"])
 def test_no_window_sorts_a_whole_group_in_one_task(plan_of, name):
     assert "Window" not in plan_of(name)
+
+
+def test_the_history_is_built_and_the_texts_are_embedded_once(spark, awkward_dir, monkeypatch):
+    plans = []
+
+    def record(df, *_):
+        plans.append(physical_plan(df))
+        return checkpoint(df)
+
+    monkeypatch.setattr(features, "checkpoint", record)
+    monkeypatch.setattr(embeddings, "checkpoint", record)
+    monkeypatch.setattr(embeddings, "write_csv", record)
+    record(embeddings.device_embeddings(spark, awkward_dir))
+    lines = "\n".join(plans).splitlines()
+    assert sum("FileScan" in line and "earliest_inspection_date#" in line for line in lines) == 1
+    assert sum("ArrowEvalPython" in line for line in lines) == 1
