@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, is_dataclass, replace
 
 from pyspark.sql import SparkSession
@@ -20,19 +20,27 @@ from hoistway.storage import require_apart
 
 _WRITERS = {"parquet": write_table, "csv": write_csv}
 
+Catalog = Mapping[str, Callable]
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Catalog = JOBS,
+    reports: Catalog = REPORTS,
+) -> int:
     """Run one command, in `spark` or else in a new session, and return its exit code."""
-    arguments = vars(build_parser().parse_args(argv))
+    commands = {"report": _report_job(reports), **jobs}
+    arguments = vars(build_parser(commands).parse_args(argv))
     command = arguments.pop("command")
     if command == "list":
-        for name, report in REPORTS.items():
+        for name, report in reports.items():
             print(f"{name:36}{_summary(report)}")
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hoistway").setLevel(logging.INFO)
-    run = run_report if command == "report" else JOBS[command]
+    run = commands[command]
     try:
         result = run(spark or build_session(), **_grouped(run, arguments))
     except (FileExistsError, FileNotFoundError, ValueError) as error:
@@ -43,60 +51,68 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
-def run_report(
-    spark: SparkSession,
-    name: str,
-    data_dir: str,
-    output: str | None = None,
-    output_format: str = "parquet",
-    show: int = 20,
-) -> None:
-    """Compute a report from a data folder, and print its first rows or store all of them.
-
-    `output_format` is 'parquet' or 'csv'. The command `list` names the reports.
-    """
-    if name not in REPORTS:
-        raise ValueError(f"There is no report {name!r}; the command 'list' names them")
-    if output_format not in _WRITERS:
-        raise ValueError(f"The format must be one of {list(_WRITERS)}, not {output_format!r}")
-    if output is None:
-        REPORTS[name](spark, data_dir).show(show, truncate=60)
-    else:
-        require_apart(spark, output, data_dir)
-        _WRITERS[output_format](REPORTS[name](spark, data_dir), output)
-
-
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Catalog) -> argparse.ArgumentParser:
     """A job's parameters after the session become its arguments; those with defaults, options."""
     parser = argparse.ArgumentParser(prog="hoistway", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="Name and describe the reports.")
-    for name, job in {"report": run_report, **JOBS}.items():
+    for name, job in jobs.items():
         command = commands.add_parser(
             name,
             help=_summary(job).replace("%", "%%"),
             description=inspect.getdoc(job),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            if parameter.default is parameter.empty:
+        for parameter in _parameters(job):
+            default = parameter.default
+            if default is parameter.empty:
                 command.add_argument(parameter.name)
                 continue
-            default = parameter.default
             options = asdict(default) if is_dataclass(default) else {parameter.name: default}
             for option, value in options.items():
                 command.add_argument("--" + option.replace("_", "-"), **_option(value))
     return parser
 
 
+def _report_job(reports: Catalog) -> Callable:
+    def run_report(
+        spark: SparkSession,
+        name: str,
+        data_dir: str,
+        output: str | None = None,
+        output_format: str = "parquet",
+        show: int = 20,
+    ) -> None:
+        """Compute a report from a data folder, and print its first rows or store all of them.
+
+        `output_format` is 'parquet' or 'csv'. The command `list` names the reports.
+        """
+        if name not in reports:
+            raise ValueError(f"There is no report {name!r}; the command 'list' names them")
+        if output_format not in _WRITERS:
+            raise ValueError(f"The format must be one of {list(_WRITERS)}, not {output_format!r}")
+        if output is None:
+            reports[name](spark, data_dir).show(show, truncate=60)
+        else:
+            require_apart(spark, output, data_dir)
+            _WRITERS[output_format](reports[name](spark, data_dir), output)
+
+    return run_report
+
+
+def _parameters(job: Callable) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())[1:]
+
+
 def _grouped(job: Callable, arguments: dict) -> dict:
     """The job's arguments, with the fields of each dataclass of options put together again."""
     grouped = {}
-    for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-        if is_dataclass(default := parameter.default):
-            grouped[name] = replace(default, **{key: arguments[key] for key in asdict(default)})
+    for parameter in _parameters(job):
+        if is_dataclass(parameter.default):
+            chosen = {name: arguments[name] for name in asdict(parameter.default)}
+            grouped[parameter.name] = replace(parameter.default, **chosen)
         else:
-            grouped[name] = arguments[name]
+            grouped[parameter.name] = arguments[parameter.name]
     return grouped
 
 
