@@ -130,11 +130,10 @@ def main_text(html: str, members: dict[int, Member]) -> str:
         """What fills the slot across the host says more than what fills it on this page."""
         return max(typical.get(node, everything[node]) - (everything[node] - own[node]), 0)
 
-    # Where all pages of a host are the same, everything is constant and the classes say nothing.
     blocks = article_blocks(page, own, weight)
-    if not blocks and all(node in typical for node in everything if node.text):
-        is_all_constant = typical.get(page, 0) <= everything.get(page, 0)
-        blocks = article_blocks(page, everything, everything.get) if is_all_constant else []
+    # Where all pages of a host are the same, everything is constant and the classes say nothing.
+    if not blocks and typical.get(page, 0) <= everything.get(page, 0):
+        blocks = article_blocks(page, everything, everything.get)
     return "\n\n".join(blocks)
 
 

@@ -22,14 +22,18 @@ WITH RECURSIVE split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), sets AS (
-    SELECT doc_id, list_distinct(list_transform(
-        range(if(len(words) = 0, 0, greatest(len(words) - 4, 1))),
-        lambda i: array_to_string(words[i + 1 : i + 5], ' '))) AS shingles
+), placed AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM split
-), postings AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
-), links AS (
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text,
+                                      lead(word, 3) OVER text, lead(word, 4) OVER text) AS shingle
+    FROM placed
+    WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n - 4, 1)
+), postings AS MATERIALIZED (
+    SELECT doc_id, shingle, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS MATERIALIZED (
     SELECT a.doc_id AS one, b.doc_id AS other
     FROM postings a JOIN postings b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
@@ -39,8 +43,9 @@ WITH RECURSIVE split AS (
     UNION
     SELECT doc_id, other FROM reach JOIN links ON reached = one
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY ALL) USING (doc_id)
+SELECT doc_id, (SELECT count(*) FROM postings p WHERE p.doc_id = r.doc_id) AS n_shingles,
+       component_id, doc_id = component_id AS kept
+FROM (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY ALL) r
 """
 
 NEAR_DUPLICATE_EMBEDDINGS_SQL = """
@@ -49,7 +54,7 @@ WITH RECURSIVE usable AS MATERIALIZED (
     FROM embeddings
     WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
       AND len(list_filter(embedding, lambda x: x <> 0)) > 0
-), links AS (
+), links AS MATERIALIZED (
     SELECT a.vec_id AS one, b.vec_id AS other
     FROM usable a JOIN usable b ON a.label = b.label AND len(a.vector) = len(b.vector)
     WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.93
