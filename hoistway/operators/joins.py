@@ -1,7 +1,7 @@
 """Merges, lookups and membership tests. Null keys match nothing, and hot keys are sliced.
 
-Where an operator takes `hot`, it otherwise finds the hot keys of `df` itself. If `df` is costly to
-compute, pass those of the table that it was derived from.
+Where an operator takes `hot`, it otherwise finds those of its first table itself. If that is costly
+to compute, pass those of the table that it was derived from.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ from hoistway.operators.skew import HotKeys, hot_keys, salted_join
 SUFFIXES = ("_x", "_y")
 
 
-def join_inner(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+def join_inner(left: DataFrame, right: DataFrame, on: str, hot: HotKeys | None = None) -> DataFrame:
     """Every pair of rows with the same key. Other shared names get the suffixes _x and _y."""
-    return _merge(left, right, on, "inner")
+    return _merge(left, right, on, "inner", hot)
 
 
 def join_left(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
@@ -155,9 +155,12 @@ def join_row_counts(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     return per_key.selectExpr(*[f"coalesce({sql}, 0) AS {name}" for name, sql in totals.items()])
 
 
-def _merge(left: DataFrame, right: DataFrame, on: str, how: str) -> DataFrame:
+def _merge(
+    left: DataFrame, right: DataFrame, on: str, how: str, hot: HotKeys | None = None
+) -> DataFrame:
+    hot = hot_keys(left, on) if hot is None else hot
     left, right = rename_clashes(left, right, on)
-    return salted_join(left, right, on, how, hot_keys(left, on), hot_keys(right, on))
+    return salted_join(left, right, on, how, hot, hot_keys(right, on))
 
 
 def rename_clashes(left: DataFrame, right: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:

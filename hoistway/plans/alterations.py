@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hoistway.operators.aggregates import count_combinations, group_counts, grouped
 from hoistway.operators.joins import join_full, join_inner, lookup
-from hoistway.operators.skew import hot_keys
+from hoistway.operators.skew import HotKeys, hot_keys
 from hoistway.plans.register import device_register, read_register, register_of
 from hoistway.schemas import ALTERATION_STATUS, ALTERATION_TYPE, DEVICE, INSTALLED_LOCATION, TABLES
 from hoistway.sources.tables import read_records, read_table, write_table
@@ -20,7 +20,10 @@ _KIND = [ALTERATION_TYPE, ALTERATION_STATUS]
 
 
 def frequent_places(
-    register: DataFrame, alterations: DataFrame, more_than: int = FREQUENT_ABOVE
+    register: DataFrame,
+    alterations: DataFrame,
+    more_than: int = FREQUENT_ABOVE,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Devices and locations with more than `more_than` pairs of a register row and an alteration.
 
@@ -29,7 +32,7 @@ def frequent_places(
     filled = {ALTERATION_TYPE: "n_type", ALTERATION_STATUS: "n_status"}
     places = group_counts(register, _PLACE, {}, size="n_entries")
     per_device = group_counts(alterations, DEVICE, filled)
-    counts = lookup(places, per_device, DEVICE, "inner", hot_keys(register, DEVICE))
+    counts = lookup(places, per_device, DEVICE, "inner", hot)
     pairs = {name: F.col(name) * F.col("n_entries") for name in ["n_rows", *filled.values()]}
     return counts.withColumns(pairs).drop("n_entries").where(F.col("n_rows") > more_than)
 
@@ -38,11 +41,12 @@ def alterations_of_frequent_places(
     register: DataFrame, alterations: DataFrame, more_than: int = FREQUENT_ABOVE
 ) -> DataFrame:
     """The pairs that make up `frequent_places`, each with the size of its group."""
-    sizes = frequent_places(register, alterations, more_than).select(
+    hot = hot_keys(register, DEVICE)
+    sizes = frequent_places(register, alterations, more_than, hot).select(
         *_PLACE, F.col("n_rows").alias("n_group_rows")
     )
-    entries = checkpoint(lookup(register, sizes, _PLACE, "inner"))
-    pairs = join_inner(entries, alterations, DEVICE)
+    entries = lookup(register, sizes, _PLACE, "inner", hot)
+    pairs = join_inner(entries, alterations, DEVICE, hot)
     return pairs.select(*register.columns, *_KIND, "n_group_rows")
 
 
