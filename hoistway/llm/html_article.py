@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Container
 
@@ -23,16 +24,20 @@ _FURNITURE_WORDS = """
 # A name such as "has-sidebar" or "tag-social" describes an element without saying what it is.
 _FURNITURE_NAME = re.compile(
     r"(?:^| )(?:(?!(?:has|with|without|no|tag|category)-)\w+-)*"
-    rf"(?:{'|'.join(_FURNITURE_WORDS)})\b"
+    rf"(?:{'|'.join(_FURNITURE_WORDS)})[0-9]*\b"
 )
 _HEADER_NAME = re.compile("header|banner|masthead")
 
 _MENU_LINKS = 3
 _MENU_SHARE = 0.8
-_NEVER_MENUS = _PARAGRAPH_TAGS | {"article", "body", "html", "main"}
+_NEVER_MENUS = _PARAGRAPH_TAGS | {"", "article", "body", "html", "main"}
+
+# In characters: the text after a title that makes an article, and the line that signs a comment.
+_LEAST_ARTICLE = 200
+_LONGEST_BYLINE = 60
 
 _MAIN_SHARE = 0.5
-_DECLARED_SHARE = 0.2
+_DECLARED_SHARE = 0.3
 
 Prose = dict[Node, int]
 Weight = Callable[[Node], float]
@@ -41,24 +46,28 @@ Weight = Callable[[Node], float]
 def measure_prose(page: Node, constant: Container[Node] = ()) -> Prose:
     """The nodes that may hold main text, each with its number of characters outside links.
 
-    That leaves out `constant` text, furniture, and menus, which are almost all links. Of an
-    article's own header, the headings stay.
+    That leaves out `constant` text, furniture, menus, and threads of comments after a title and its
+    text. Of an article's own header, the headings stay.
     """
     prose: Prose = {}
+    since_title = -math.inf
 
     def measure(node: Node, in_article: bool) -> tuple[int, int, int]:
-        if node in constant:
+        nonlocal since_title
+        if node in constant or since_title >= _LEAST_ARTICLE and _is_thread(node):
             return 0, 0, 0
         length, linked, links, children = len(node.text), node.linked, node.links, node.children
+        since_title += length - linked
         if children and _is_furniture(node):
             has_title = in_article and _is_header(node)
             children = [child for child in children if has_title and child.tag in HEADING_TAGS]
         for child in children:
             more, more_linked, more_links = measure(child, in_article or node.tag == "article")
             length, linked, links = length + more, linked + more_linked, links + more_links
-        is_menu = children and links >= _MENU_LINKS and linked >= _MENU_SHARE * length
-        if not length or is_menu and node.tag not in _NEVER_MENUS:
+        if not length or linked >= _MENU_SHARE * length and _is_menu(node, links):
             return 0, 0, 0
+        if node.tag == "h1":
+            since_title = 0
         prose[node] = length - linked
         return length, linked, links
 
@@ -89,7 +98,7 @@ def article_blocks(page: Node, prose: Prose, weight: Weight) -> list[str]:
 def _main_part(parts: list[Node], prose: Prose, weight: Weight) -> Node | None:
     """The one part that holds the article, or None if several share it."""
     if len(parts) > 1:
-        least = _DECLARED_SHARE * sum(map(weight, parts))
+        least = max(_DECLARED_SHARE * sum(map(weight, parts)), _LEAST_ARTICLE)
         parts = [part for part in parts if _declares_article(part, prose, weight, least)] or parts
     main = max(parts, key=weight, default=None)
     if main is None or main.tag not in LAYOUT_TAGS:
@@ -101,9 +110,10 @@ def _main_part(parts: list[Node], prose: Prose, weight: Weight) -> Node | None:
 
 
 def _declares_article(part: Node, prose: Prose, weight: Weight, least: float) -> bool:
-    """Teasers are marked as articles too, but they are short and lack the page's title."""
+    """Teasers are articles too and sites have titles too, so two of three signs are needed."""
     tags = _tags_in(part, prose)
-    return "main" in tags or "article" in tags and ("h1" in tags or weight(part) >= least)
+    signs = ["article" in tags, "h1" in tags, weight(part) >= least and part.tag in LAYOUT_TAGS]
+    return "main" in tags or sum(signs) >= 2
 
 
 def _continues(main: Node, other: Node, prose: Prose) -> bool:
@@ -116,6 +126,32 @@ def _continues(main: Node, other: Node, prose: Prose) -> bool:
     return bool(main.names) or main.tag in ("article", "section") or is_one_block
 
 
+def _is_menu(mostly_linked: Node, links: int) -> bool:
+    """Several links make a menu, and so does a box with nothing but one."""
+    if mostly_linked.tag == "div":
+        return links >= _MENU_LINKS or HEADING_TAGS.isdisjoint(_tags_in(mostly_linked))
+    return links >= _MENU_LINKS and mostly_linked.tag not in _NEVER_MENUS
+
+
+def _is_thread(element: Node) -> bool:
+    """Whether an element is a series of like boxes that are each signed by a line of their own."""
+    if len(element.children) < 2 or element.tag not in ("div", "section"):
+        return False
+    posts = [child for child in element.children if child.tag not in {*HEADING_TAGS, "form"}]
+    is_series = len(posts) > 1 and len({(post.tag, post.names) for post in posts}) == 1
+    return is_series and all(map(_is_signed, posts))
+
+
+def _is_signed(post: Node) -> bool:
+    bylines = (
+        part
+        for part in post.children
+        if part.tag not in HEADING_TAGS and (part.names or part.tag in ("", "footer", "header"))
+    )
+    lengths = (sum(len(node.text) for node in part.walk()) for part in bylines)
+    return len(post.children) > 1 and any(0 < length <= _LONGEST_BYLINE for length in lengths)
+
+
 def _is_furniture(element: Node) -> bool:
     """Markup that says furniture is overruled if the element wraps the page's content."""
     is_named = element.names and _FURNITURE_NAME.search(element.names)

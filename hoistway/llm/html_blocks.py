@@ -39,7 +39,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+(?:[0-9]+[a-z]+)*")
+_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+(?:[0-9]+[a-z]+)*(?:[0-9]{1,2}\b)?")
 _HIDING = re.compile(r"""(?i)(?<!:)\shidden(?=[\s=]|$)|display\s*:\s*none|aria-hidden=["']?true""")
 
 # Elements whose content is not shown as text.
@@ -52,8 +52,8 @@ _UNSHOWN_TAGS = frozenset(
 class Node:
     """A block element, or a block of text if it has no `tag`.
 
-    `names` holds an element's classes, id and role in lower case, without numbering, as words
-    joined by hyphens. A text has `linked` characters in its `links`.
+    `names` holds an element's classes, id and role in lower case, without serial numbers, as
+    words joined by hyphens. A text has `linked` characters in its `links`.
     """
 
     tag: str
@@ -79,7 +79,7 @@ def parse_page(html: str) -> Node:
     parts = _MARKUP.split(html.removeprefix("\ufeff"))
     builder.add_text(parts[0])
     closed = {tag.lower() for slash, tag in zip(parts[2::5], parts[3::5]) if slash}
-    unshown = None
+    unshown = title = None
     for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         tag = tag and tag.lower()
         if unshown:
@@ -89,27 +89,49 @@ def parse_page(html: str) -> Node:
         elif tag == "a":
             builder.set_link(not slash and "href" in attributes.lower())
         elif tag == "br":
-            builder.add_text(" ")
+            builder.break_line()
         elif tag in _UNSHOWN_TAGS and tag in closed and not slash and not attributes.endswith("/"):
             unshown = tag
         if text and not unshown:
             builder.add_text(text)
+        elif unshown == "title":
+            title = title or " ".join(_decoded(text).split())
     builder.end_text()
+    if title and "h1" not in closed:
+        _mark_headline(builder.open[0], title)
     return builder.open[0]
 
 
+def _mark_headline(page: Node, title: str) -> None:
+    """On a page without a main heading, the box or heading that repeats its title is that."""
+    for node in page.walk():
+        if node.tag in ("div", "h2", "h3") and len(node.children) == 1:
+            text = node.children[0].text
+            if 2 * len(text) > len(title) and title.startswith(text):
+                node.tag = "h1"
+                return
+
+
 class _TreeBuilder:
     def __init__(self) -> None:
         self.open = [Node("html")]
         self._pieces: list[str] = []
-        self._in_link = False
+        self._in_link = self._at_line_start = False
         self._linked = self._links = 0
 
     def add_text(self, text: str) -> None:
         self._pieces.append(decoded := _decoded(text))
+        self._at_line_start = self._at_line_start and decoded.isspace()
         if self._in_link:
             self._linked += len(decoded.strip())
 
+    def break_line(self) -> None:
+        """One break is white space, and two in a row end a block."""
+        if self._at_line_start:
+            self.end_text()
+        self._pieces.append(" ")
+        self._at_line_start = True
+
     def set_link(self, starts: bool) -> None:
         self._in_link = starts
         self._links += starts

@@ -19,6 +19,7 @@ PAGES = "url string, html string"
 MENU = "".join(f'<a href="/{name}">{name}</a> ' for name in ("home", "news", "about"))
 SCRAPS = '< > </ <p> </p> <li> <td> <h1> <article> </div> <nav> a " = & x <!-- script'
 SMALL_PRINT = "This site is provided as it is, without any promise. " * 20
+UNNAMED_COMMENT = f"<div class=c><div class=d>A reader</div><p>{SMALL_PRINT}</div>"
 
 
 def sentence(seed, length=30):
@@ -57,6 +58,17 @@ def unnamed_page(number):
             "Title\n\nFirst linked part\n\nSecond part",
         ),
         ("<div><div>short</div><div>a longer block</div></div>", "short\n\na longer block"),
+        (f"<table><tr><td>{MENU}<td>one<br>line<br> <br>two</table>", "one line\n\ntwo"),
+        (
+            f"<h1>Title</h1><div class=a><p>{sentence(1, 50)}<div><a href=/>Buy</a></div></div>"
+            f"<div class=b><h3>Have your say</h3>{UNNAMED_COMMENT * 3}</div>",
+            f"Title\n\n{sentence(1, 50)}",
+        ),
+        (
+            "<title>A headline | Site</title><div class=c1>Hi</div><div class=c2>A headline</div>"
+            f"<div class=c3>{sentence(1)}</div>",
+            f"A headline\n\n{sentence(1)}",
+        ),
         ("<div>" * 5000 + "deep &#" + "9" * 5000 + ";", "deep �"),
     ],
     ids=lambda text: text[:20],
