@@ -22,9 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(id, root) for each id that can reach a smaller one, with the smallest that it reaches.
 
     `links` has two columns of ids. Their direction and repeats mean nothing, and loops and nulls
-    are ignored. In each round, tasks first contract their own share of the links to stars. Then
+    are ignored. In each pass, tasks first contract their own share of the links to stars. Then
     every id hooks on to its smallest neighbour and paths are halved, by an aggregate and joins
-    that adaptive execution splits at a hot id. Each round is stored, so lineage stays short.
+    that adaptive execution splits at a hot id. Each pass is stored, so lineage stays short.
     """
     spark = links.sparkSession
     per_task = int(spark.conf.get(LINKS_PER_TASK_SETTING, str(DEFAULT_LINKS_PER_TASK)))

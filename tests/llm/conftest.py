@@ -18,6 +18,6 @@ def tokenizer_dir() -> Path:
 
 @pytest.fixture
 def few_links_per_task(spark):
-    """Makes a small graph take the rounds that a large one needs."""
+    """Makes a small graph take the passes that a large one needs."""
     with session_settings(spark, {LINKS_PER_TASK_SETTING: "20"}):
         yield
