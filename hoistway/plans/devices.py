@@ -10,9 +10,10 @@ from hoistway.functions.values import nan_to_null
 from hoistway.operators.aggregates import grouped, mean_rows_per_key, value_counts
 from hoistway.operators.cleaning import collapse_rare_fraction
 from hoistway.operators.joins import join_full, join_left, join_many
+from hoistway.plans.options import Reading
 from hoistway.plans.register import device_register, read_register, register_of
-from hoistway.schemas import DEVICE, INSPECTION_DATE, OUTCOME, RISK, TABLES
-from hoistway.sources.tables import read_records, read_table, write_table
+from hoistway.schemas import DEVICE, INSPECTION_DATE, OUTCOME, RISK
+from hoistway.sources.tables import read_table, write_table
 from hoistway.storage import checkpoint, child, require_apart
 
 RARE_SHARE = 0.01
@@ -31,12 +32,13 @@ def run_register_inspections(
     inspections: str,
     output: str,
     rare_share: float = RARE_SHARE,
+    options: Reading = Reading(),
 ) -> DataFrame:
     """Attach inspections to the output of the register job, as `<output>/register_inspections`."""
     require_apart(spark, output, register, inspections)
     merged = attach_inspections(
         read_register(spark, register),
-        read_records(spark, inspections, TABLES["inspections"]),
+        options.read(spark, inspections, "inspections"),
         rare_share,
     )
     return write_table(merged, child(output, "register_inspections"))

@@ -35,7 +35,12 @@ UNION_FOLDS = Folds(k=10, repeats=3, seed=1)
 
 
 def prepare_experiment(
-    spark: SparkSession, inspections: str, orders: str, encoder: str, options: Cleaning = Cleaning()
+    spark: SparkSession,
+    inspections: str,
+    orders: str,
+    encoder: str,
+    folds: Folds = Folds(),
+    options: Cleaning = Cleaning(),
 ) -> tuple[FoldedRows, DataFrame]:
     """Training devices in folds, and test devices, both with counts and embedding as `inputs`.
 
@@ -46,7 +51,7 @@ def prepare_experiment(
     split, names = ordered_split(devices.drop("label"), DEVICE), codes.feature_names
     # Folds are drawn before the texts are embedded, so that the wide vectors miss that shuffle.
     # Counts are stored sparse, and spread out only on their way into the fit.
-    folded = assign_folds(training_rows(split), DEVICE, TARGET)
+    folded = assign_folds(training_rows(split), DEVICE, TARGET, folds)
     embedded = checkpoint(with_embeddings(folded.rows, model).drop(ORDER_TEXT))
     train = replace(folded, rows=with_model_inputs(embedded, names))
     return train, with_model_inputs(with_embeddings(held_out_rows(split), model), names)
@@ -58,6 +63,8 @@ def run_train(
     orders: str,
     encoder: str,
     output: str,
+    max_iterations: int = 100,
+    folds: Folds = Folds(),
     options: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Fit and evaluate the main model: multinomial logistic regression on counts and embedding.
@@ -65,8 +72,9 @@ def run_train(
     Stores the test devices' `<output>/predictions`, and the scores as `<output>/scores.txt`.
     """
     require_apart(spark, output, inspections, orders, encoder)
-    train, test = prepare_experiment(spark, inspections, orders, encoder, options)
-    validation = cross_validate(train, LogisticClassifier("inputs", TARGET), refit=True)
+    train, test = prepare_experiment(spark, inspections, orders, encoder, folds, options)
+    estimator = LogisticClassifier("inputs", TARGET, max_iterations=max_iterations)
+    validation = cross_validate(train, estimator, refit=True)
     predicted = predict(validation.model, test, PREDICTION).select(DEVICE, TARGET, PREDICTION)
     predictions = write_table(predicted, child(output, "predictions"))
     held_out = accuracy(predictions, TARGET, PREDICTION).first().accuracy

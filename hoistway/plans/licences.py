@@ -10,10 +10,11 @@ from hoistway.functions.strings import address_region
 from hoistway.operators.aggregates import group_counts
 from hoistway.operators.calendar import month_of_year_counts, year_month_report
 from hoistway.operators.filters import exclude_value, filter_equals
+from hoistway.plans.options import Reading
 from hoistway.plans.outputs import set_aside
-from hoistway.schemas import DEVICE, LICENCE_LOCATION, TABLES
+from hoistway.schemas import DEVICE, LICENCE_LOCATION
 from hoistway.sources.csv_tables import write_csv
-from hoistway.sources.tables import read_records, read_table
+from hoistway.sources.tables import read_table
 from hoistway.storage import checkpoint, child, require_apart, run_folder
 
 ACTIVE = "ACTIVE"
@@ -56,10 +57,12 @@ def busy_expiry_months(tally: DataFrame, more_than: int = 5) -> DataFrame:
     return months.toDF("licence_scope", "expiry_year", "expiry_month", "n_licences", "month_label")
 
 
-def run_expiry_calendar(spark: SparkSession, licences: str, output: str) -> DataFrame:
+def run_expiry_calendar(
+    spark: SparkSession, licences: str, output: str, options: Reading = Reading()
+) -> DataFrame:
     """Write when licences expire, by calendar month and by year-month, as CSV."""
     require_apart(spark, output, licences)
-    tally = tally_expiries(read_records(spark, licences, TABLES["licences"]), output)
+    tally = tally_expiries(options.read(spark, licences, "licences"), output)
     busy_months = busy_expiry_months(tally)
     write_csv(expiries_by_calendar_month(tally), child(output, "by_calendar_month"))
     write_csv(busy_months, child(output, "by_year_month"))

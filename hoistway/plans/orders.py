@@ -13,7 +13,7 @@ from hoistway.operators.cleaning import OTHER, fill_missing
 from hoistway.operators.columns import columns_except
 from hoistway.operators.joins import flag_membership, join_anti, join_semi
 from hoistway.operators.ordering import head, sort_rows
-from hoistway.plans.options import Cleaning, Parsing
+from hoistway.plans.options import Cleaning, Parsing, Reading
 from hoistway.plans.outputs import set_aside_unreadable_dates
 from hoistway.schemas import (
     DEVICE,
@@ -26,7 +26,7 @@ from hoistway.schemas import (
     TABLES,
 )
 from hoistway.sources.csv_tables import read_written_csv, without_markers, write_csv
-from hoistway.sources.tables import read_records, read_table, table_path
+from hoistway.sources.tables import read_table, table_path
 from hoistway.storage import child, require_apart, run_folder
 
 ISSUED = "issued_at"
@@ -74,11 +74,13 @@ def run_clean_orders(
     return cleaned
 
 
-def run_export_orders(spark: SparkSession, orders: str, output: str) -> DataFrame:
+def run_export_orders(
+    spark: SparkSession, orders: str, output: str, options: Reading = Reading()
+) -> DataFrame:
     """Export the orders as CSV to `<output>/exported_orders` and return what a reader gets."""
     require_apart(spark, output, orders)
     schema, path = TABLES["inspection_orders"], child(output, "exported_orders")
-    write_csv(read_records(spark, orders, schema), path)
+    write_csv(options.read(spark, orders, "inspection_orders"), path)
     return without_markers(read_written_csv(spark, path, schema))
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +19,10 @@ from hoistway.plans.embeddings import (
 )
 from hoistway.plans.features import build_device_features
 from hoistway.plans.inspections import build_clean_inspections, build_indicators
+from hoistway.plans.options import Cleaning
 from hoistway.plans.orders import build_clean_orders
-from hoistway.schemas import DEVICE, ORDER_TEXT, TABLES
-from hoistway.sources.tables import read_records, write_table
+from hoistway.schemas import DEVICE, ORDER_TEXT
+from hoistway.sources.tables import write_table
 from hoistway.storage import child, fingerprint, read_text, require_apart, run_folder, write_text
 
 log = logging.getLogger(__name__)
@@ -27,28 +30,34 @@ log = logging.getLogger(__name__)
 FINISHED_MARKER = "_FINISHED"
 
 
-def run_rebuild(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+def run_rebuild(
+    spark: SparkSession, data_dir: str, output: str, options: Cleaning = Cleaning()
+) -> DataFrame:
     """Run all five preparation stages into `output`, and describe what each has stored.
 
-    A stage counts as finished once its marker names the current input files. A restart keeps such
-    stages, and redoes one that was cut short or whose inputs have changed since.
+    A stage counts as finished once its marker names the current input files and options. A restart
+    keeps such stages, and redoes one that was cut short or whose inputs have changed since.
     """
     inspections, orders, tokens = embedding_sources(spark, data_dir)
     require_apart(spark, output, inspections, orders, tokens)
-    raw_inspections = read_records(spark, inspections, TABLES["inspections"])
-    raw_orders = read_records(spark, orders, TABLES["inspection_orders"])
+    raw_inspections = options.read(spark, inspections, "inspections")
+    raw_orders = options.read(spark, orders, "inspection_orders")
     encoder = load_encoder(spark, tokens)
     versions = {path: fingerprint(spark, path) for path in (inspections, orders, tokens)}
     stored: dict[str, DataFrame] = {}
 
     def stage(name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
-        version = "\n".join(versions[path] for path in inputs)
+        version = "\n".join([json.dumps(asdict(options)), *(versions[path] for path in inputs)])
         stored[name] = _store_once(spark, child(output, name), version, build)
         return stored[name]
 
-    cleaned_orders = stage("clean_orders", [orders], lambda: build_clean_orders(raw_orders))
+    cleaned_orders = stage(
+        "clean_orders", [orders], lambda: build_clean_orders(raw_orders, options)
+    )
     cleaned = stage(
-        "clean_inspections", [inspections], lambda: build_clean_inspections(raw_inspections)
+        "clean_inspections",
+        [inspections],
+        lambda: build_clean_inspections(raw_inspections, options=options),
     )
     stage("inspection_indicators", [inspections], lambda: build_indicators(cleaned)[0])
     devices = stage(

@@ -163,14 +163,6 @@ def test_rare_features_and_few_scaled_axes_reach_the_same_minimum(table, monkeyp
     np.testing.assert_allclose(model.weights, best[:, :-1], atol=5e-3)
 
 
-def test_well_over_a_thousand_classes_are_cross_validated(spark):
-    rows = spark.range(2600).selectExpr(
-        "id", "id % 1300 AS y", "transform(sequence(0, 1299), i -> float(i = id % 1300)) AS x"
-    )
-    data = assign_folds(rows, "id", "y", Folds(k=2, repeats=1))
-    assert cross_validate(data, LogisticClassifier("x", "y", max_iterations=6)).mean > 0.9
-
-
 def test_a_forest_does_not_depend_on_the_partitioning(examples):
     forests = [
         random_forest(examples.repartition(partitions), "x", "y", trees=5, key="id").forest

@@ -10,11 +10,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from hoistway.ml.splits import Folds
 from hoistway.plans import embeddings, evaluation, incidents, keys
 from hoistway.plans.embeddings_sql import DEVICE_EMBEDDINGS_SQL
 from hoistway.plans.evaluation_sql import BASELINE_PREDICTION_SCORES_SQL
 from hoistway.plans.features_sql import DEVICE_FEATURES_SQL, DEVICE_HISTORY_FEATURES_SQL
 from hoistway.plans.inspections_sql import CLEAN_INSPECTIONS_SQL
+from hoistway.plans.options import Cleaning
 from tests import exact_models as exact
 from tests.support import running_reports, sql_rows, write_tables
 
@@ -154,6 +156,16 @@ def test_the_main_model_meets_the_yardstick_without_seeing_the_answer(
     assert min(one_vs_rest.test_accuracy, one_vs_rest.cv_mean) > sample.yardstick
 
 
+def test_the_main_model_learns_well_over_a_thousand_outcomes(spark, tmp_path):
+    visits = [(n, n // 2, None, "Visit", f"note {n // 2 % 1300}") for n in range(2 * 4 * 1300)]
+    data_dir = write_tables(tmp_path / "data", inspections=visits)
+    settings = {"folds": Folds(k=2, repeats=1), "options": Cleaning(min_outcome_rows=2)}
+    sources = embeddings.embedding_sources(spark, data_dir)
+    rows = evaluation.run_train(spark, *sources, str(tmp_path / "out"), 5, **settings).collect()
+    assert len(rows) == 1300
+    assert min(rows[0].test_accuracy, rows[0].cv_mean) > 0.9
+
+
 def test_the_forest_meets_the_yardstick(rows_of, sample):
     rows = rows_of("forest_outcome_model")
     tested = [row for row in rows if row.predicted_outcome is not None]
