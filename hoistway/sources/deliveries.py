@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, NumericType, StructField, StructType
 
-from hoistway.functions.names import normalize_name
+from hoistway.functions.names import columns, normalize_name
 from hoistway.functions.values import INFERRED_TYPES, marker_to_null, type_rank
+from hoistway.operators.columns import columns_except
 from hoistway.operators.ordering import position_in_group
 from hoistway.sources.csv_tables import read_cell
 from hoistway.sources.documents import DOCUMENT_SCHEMA, FORMATS, parse_document
@@ -156,7 +157,7 @@ def typed_records(
             F.coalesce(source["is_string"], F.array()).alias(f"_is_string{index}"),
         ]
     declared = [normalize_name(name) for name in schema.names]
-    extra = F.filter("columns", lambda entry: F.lit(undeclared) & ~entry["name"].isin(declared))
+    extra = F.filter("columns", lambda entry: ~entry["name"].isin(declared))
     if undeclared:
         lanes.append(F.transform(_one_per_record(), _extra_cells).alias("_extra"))
     files = parsed.where(is_ok()).withColumn("_extra", extra)
@@ -185,7 +186,8 @@ def spread_undeclared(records: DataFrame) -> DataFrame:
     found = records.select(F.explode("other_names")).distinct()
     names = sorted(name for (name,) in found.collect())
     by_name = F.map_from_arrays(*UNDECLARED)
-    return records.select("*", *[by_name[name].alias(name) for name in names]).drop(*UNDECLARED)
+    declared = columns(columns_except(records, UNDECLARED))
+    return records.select(*declared, *[by_name[name].alias(name) for name in names])
 
 
 def text_records(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
