@@ -9,29 +9,20 @@ files through Arrow's file systems.
 
 from __future__ import annotations
 
-import json
-import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from itertools import filterfalse, groupby, pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from hoistway.functions.names import column
 from hoistway.llm.direct_codes import TOKEN_ID, CodeFile, encode_file
 from hoistway.llm.rows import packed, unpacked
-from hoistway.llm.tasks import (
-    join_pieces,
-    map_column,
-    per_worker,
-    slices,
-    split_words,
-    text_or_empty,
-)
+from hoistway.llm.tasks import map_column, per_worker, slices, text_or_empty
+from hoistway.llm.word_encoder import WordEncoder
 from hoistway.operators.ordering import running_total
 from hoistway.storage import (
     arrow_file_system,
@@ -43,29 +34,8 @@ from hoistway.storage import (
     require_path,
 )
 
-_REMEMBERED_BYTES = 128 << 20
-_BYTES_PER_ENTRY = 140
-_WORDS_PER_CALL = 256
-_SEPARATOR = "^"
 _STRIDE = 1 << 20
 
-# Steps of a tokenizer's definition that treat the words between white space one by one.
-_WORDWISE_NORMALIZERS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
-_WORD_SPLITTERS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-)
-
 
 def write_token_store(
     df: DataFrame,
@@ -88,7 +58,7 @@ def write_token_store(
     require_path(spark, tokenizer_path)
     if exists(spark, child(folder, "manifest")):
         raise FileExistsError(f"{folder} holds a token store already")
-    encoder = per_worker(spark, TextEncoder, read_text(spark, tokenizer_path))
+    encoder = per_worker(spark, WordEncoder, read_text(spark, tokenizer_path))
     codes_folder = qualified(spark, child(folder, "codes"))
     end = np.array([end_id], TOKEN_ID).tobytes()
 
@@ -172,67 +142,6 @@ def tokens_at(
     return unpacked(located, **{out: ids})
 
 
-class TextEncoder:
-    """A worker's tokenizer, which gives each text's ids as packed bytes.
-
-    If its definition shows that it treats each word alone, a word is encoded once and remembered.
-    That gives the same ids many times faster. Any other tokenizer is given the whole texts.
-    """
-
-    def __init__(self, definition: str) -> None:
-        # Spark gives a task one core, which the library's thread pool would not respect.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.is_wordwise = _is_wordwise(json.loads(definition))
-        self._separator_ids = self._ids(_SEPARATOR)
-        self._known: dict[str, bytes] = {}
-        self._remembered_bytes = 0
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self.is_wordwise:
-            return [self._ids(text).tobytes() for text in texts.to_pylist()]
-        if self._remembered_bytes > _REMEMBERED_BYTES:
-            self._known, self._remembered_bytes = {}, 0
-        distinct, indexes, bounds = split_words(texts)
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = list(filterfalse(self._known.__contains__, words))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        pieces = pa.array(list(map(self._known.__getitem__, words)), pa.binary())
-        return join_pieces(pieces, indexes, bounds).to_pylist()
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode the words in one call, unless the separator put between them is ambiguous."""
-        ids = self._ids(f" {_SEPARATOR} ".join(words))
-        cuts = np.flatnonzero(np.isin(ids, self._separator_ids)).tolist()
-        if len(self._separator_ids) == 1 and len(cuts) == len(words) - 1:
-            encoded = [ids[cut + 1 : end].tobytes() for cut, end in pairwise([-1, *cuts, len(ids)])]
-        else:
-            encoded = [self._ids(word).tobytes() for word in words]
-        self._known.update(zip(words, encoded))
-        self._remembered_bytes += ids.nbytes + sum(map(len, words)) + _BYTES_PER_ENTRY * len(words)
-
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN_ID)
-
-
-def _is_wordwise(definition: dict) -> bool:
-    normalizer = definition["normalizer"] or {"normalizers": []}
-    splitter = definition["pre_tokenizer"] or {}
-    first, *later = splitter.get("pretokenizers") or [splitter]
-    added = [token["content"] for token in definition["added_tokens"]]
-    return (
-        all(step in _WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
-        and first in _WORD_SPLITTERS
-        and all(step["type"] == "ByteLevel" for step in later)
-        and all(token.split() == [token] for token in added)
-        and not definition["model"].get("dropout")
-    )
-
-
 def _fill_files(documents: Iterable[tuple], file_tokens: int) -> Iterator[list[tuple]]:
     content, n_tokens = [], 0
     for doc_id, ids in documents:

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from hoistway.llm.direct_codes import TOKEN_ID, CodeFile, encode_file
 from hoistway.llm.reports import WORD_TOKENIZER_FILE, stored_token_digests
-from hoistway.llm.token_files import TextEncoder, read_token_store, tokens_at, write_token_store
+from hoistway.llm.token_files import read_token_store, tokens_at, write_token_store
+from hoistway.llm.word_encoder import WordEncoder
 from tests.llm.support import ODD_TEXTS
 from tests.support import assert_rows
 
@@ -57,9 +58,10 @@ def test_a_cut_file_is_refused():
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(tokenizer_dir, name):
-    encoder = TextEncoder((tokenizer_dir / name).read_text())
+    encoder = WordEncoder((tokenizer_dir / name).read_text())
     assert encoder.is_wordwise == (name == WORD_TOKENIZER_FILE)
-    for text in [*ODD_TEXTS[1:], "ΟΔΟΣ Σ́   x'S 's\x85y"]:
+    pairs = " ".join(f"{chr(code)}{chr(code + 1)}, Z{chr(code)}.)" for code in range(0x600))
+    for text in [*ODD_TEXTS[1:], pairs, "ΟΔΟΣ Σ́   x'S 's\x85y"]:
         ((*_, ids),) = stored_documents(tokenizer_dir / name, [(0, text)])
         assert encoder.encode(pa.array([text])) == [ids[:-4]]
 
