@@ -20,7 +20,7 @@ from functools import partial
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoistway.arrays import from_matrix
@@ -29,6 +29,7 @@ from hoistway.llm.components import LINK_SCHEMA, connected_components
 from hoistway.llm.rows import content_hash, packed, unpacked
 from hoistway.llm.shingles import CirculantMinHash, linked_roots, shingle_sets
 from hoistway.llm.tasks import map_column, per_worker, slices, text_or_empty
+from hoistway.operators.skew import hot_keys
 from hoistway.storage import checkpoint
 
 _MASK_BITS = 64
@@ -150,28 +151,34 @@ def _groups(postings: DataFrame, settings: MinHashSettings) -> DataFrame:
     member fills. Aggregates are stored before they are joined back, since adaptive execution
     splits a hot key only in a join of plain tables.
     """
-    leaders = (
-        postings.groupBy("bucket")
-        .agg(F.min("id").alias("leader"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
-    )
     load = F.greatest(F.max("size") / settings.block_shingles, F.lit(1 / settings.block_documents))
     members = checkpoint(
-        postings.join(checkpoint(leaders), "bucket")
+        _with_leaders(postings)
         .groupBy("leader", "id")
         .agg(
             F.expr(f"bit_or(shiftleft(1L, int(pmod(bucket, {_MASK_BITS})))) AS mask"),
             F.least(load, F.lit(0.5)).cast("decimal(12, 9)").alias("load"),
         )
     )
-    blocks = members.groupBy("leader").agg(_blocks_for(F.col("load")).alias("n_blocks"))
+    blocks = members.groupBy("leader").agg(F.expr("bigint(ceil(sum(load))) AS n_blocks"))
     crowded = checkpoint(blocks.where("n_blocks > 1"))
     return members.join(crowded, "leader", "left").fillna({"n_blocks": 1})
 
 
-def _blocks_for(load: Column) -> Column:
-    return F.ceil(F.coalesce(F.sum(load), F.lit(0))).cast("bigint")
+def _with_leaders(postings: DataFrame) -> DataFrame:
+    """The postings of buckets with several members, each with its `leader`, in one shuffle.
+
+    The few buckets that are too large for one task are aggregated and broadcast back instead.
+    """
+    hot = list(hot_keys(postings, "bucket"))
+    is_hot, bucket = F.col("bucket").isin(hot), Window.partitionBy("bucket")
+    leader = F.when(F.count("*").over(bucket) > 1, F.min("id").over(bucket))
+    led = postings.where(~is_hot).withColumn("leader", leader).where("leader IS NOT NULL")
+    if not hot:
+        return led
+    crowds = postings.where(is_hot)
+    leaders = crowds.groupBy("bucket").agg(F.min("id").alias("leader"))
+    return led.unionByName(crowds.join(F.broadcast(leaders), "bucket"))
 
 
 def _blocks(members: DataFrame) -> DataFrame:

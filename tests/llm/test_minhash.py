@@ -67,7 +67,7 @@ def test_an_empty_table(table):
 
 
 @pytest.mark.parametrize("block_documents", [4, 1000])
-def test_crowds_and_chains_lose_no_link(table, block_documents):
+def test_crowds_and_chains_lose_no_link(table, large_table_paths, block_documents):
     base, chain = invented_words(1, 120), invented_words(2, 400)
     texts = [edited(base, seed, 2 + seed % 4) for seed in range(120)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 8)]
