@@ -58,7 +58,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     codec = byte_codec(spark)
     texts = docs.select("doc_id", "source", text_or_empty("text").alias("text"))
-    return codec.decode(codec.encode(texts)).select(
+    return codec.round_trip(texts).select(
         "doc_id",
         "source",
         "ids",

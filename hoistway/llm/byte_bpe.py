@@ -20,9 +20,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoistway.arrays import row_bounds
 from hoistway.functions.names import column
+from hoistway.llm.rows import packed, unpacked
 from hoistway.llm.tasks import Memo, bounds_of, join_pieces, map_column, per_worker, text_or_empty
 from hoistway.storage import read_text, require_path
 
@@ -68,6 +70,18 @@ class ByteBpe:
         decoded = map_column(column(ids), lambda lists: vocabulary().decode(lists), pa.binary())
         return df.withColumn(out, decoded)
 
+    def round_trip(self, df: DataFrame, text: str = "text") -> DataFrame:
+        """`encode` to `ids` and `decode` those to `decoded`, in one Python worker, not two."""
+        vocabulary = self._vocabulary
+        fields = pa.struct({"ids": pa.list_(pa.int32()), "decoded": pa.binary()})
+
+        def both_ways(texts: pa.Array) -> pa.StructArray:
+            ids = vocabulary().encode(texts)
+            return pa.StructArray.from_arrays([ids, vocabulary().decode(ids)], fields=list(fields))
+
+        coded = packed(df, coded=map_column(text_or_empty(text), both_ways, fields))
+        return unpacked(coded, ids=F.col("coded.ids"), decoded=F.col("coded.decoded"))
+
 
 def parse_ranks(lines: str) -> dict[bytes, int]:
     entries = (line.split() for line in lines.splitlines() if line.strip())
@@ -82,7 +96,7 @@ class Vocabulary(dict):
         self._remembered_bytes = 0
         self._split = regex.compile(pattern).findall
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        self._compatible = Memo(self._survives_merging, _REMEMBERED_PAIRS)
+        self._compatible = Memo(partial(_survives_merging, self._ranks), _REMEMBERED_PAIRS)
         self._ids = pa.array(ranks.values(), pa.int32())
         self._tokens = pa.array(ranks.keys(), pa.binary())
         self._longest_token = max(map(len, self._ranks))
@@ -136,13 +150,14 @@ class Vocabulary(dict):
                 start -= len(tokens.pop())
                 options = untried.pop()
 
-    def _survives_merging(self, pair: tuple[str, str]) -> bool:
-        parts = list("".join(pair))
-        ranks = [self._ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
-        while ranks and (lowest := min(ranks)) < math.inf:
-            place = ranks.index(lowest)
-            parts[place] += parts.pop(place + 1)
-            del ranks[place]
-            for changed in range(max(place - 1, 0), min(place + 1, len(ranks))):
-                ranks[changed] = self._ranks.get(parts[changed] + parts[changed + 1], math.inf)
-        return tuple(parts) == pair
+
+def _survives_merging(rank_of: dict[str, int], pair: tuple[str, str]) -> bool:
+    parts = list("".join(pair))
+    ranks = [rank_of.get(left + right, math.inf) for left, right in pairwise(parts)]
+    while ranks and (lowest := min(ranks)) < math.inf:
+        place = ranks.index(lowest)
+        parts[place] += parts.pop(place + 1)
+        del ranks[place]
+        for changed in range(max(place - 1, 0), min(place + 1, len(ranks))):
+            ranks[changed] = rank_of.get(parts[changed] + parts[changed + 1], math.inf)
+    return tuple(parts) == pair

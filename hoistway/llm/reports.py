@@ -38,7 +38,7 @@ def token_round_trip(
     """Encode every document with byte-level BPE and decode it again, with digests of both."""
     codec = byte_codec(spark, tokenizer_dir)
     documents = corpus_table(spark, data_dir, "documents", ["doc_id", "text"])
-    return codec.decode(codec.encode(documents)).select(
+    return codec.round_trip(documents).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

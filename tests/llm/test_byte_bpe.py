@@ -70,6 +70,7 @@ def test_odd_and_repeated_rows_survive_the_round_trip(spark, table, ranks):
     assert [tuple(row) for row in result.collect()] == [
         (text, merge(text or ""), (text or "").encode()) for text in texts
     ]
+    assert codec.round_trip(rows).collect() == result.collect()
     assert "Exchange" not in physical_plan(result)
     assert codec.decode(codec.encode(rows.limit(0))).collect() == []
 
