@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hoistway.llm.minhash import drop_near_duplicates
 from hoistway.llm.mixing import levelled_weights, mix_sources
-from hoistway.llm.reports import TOXIC_THRESHOLD, byte_codec, corpus_table, toxicity_model
+from hoistway.llm.reports import TOXIC_THRESHOLD, byte_codec, text_table, toxicity_model
 from hoistway.llm.rows import content_hash, packed, unpacked
 from hoistway.llm.secret_scan import redact_secrets
 from hoistway.llm.tasks import text_or_empty
@@ -83,7 +83,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     as the input of the next.
     """
     folder = output or run_folder(spark, "corpus-pipeline")
-    docs = corpus_table(spark, sf_dir, "documents")
+    docs = text_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), child(folder, name))
     return docs

@@ -22,7 +22,7 @@ from hoistway.llm.sharding import assign_shards
 from hoistway.llm.token_files import read_token_store, write_token_store
 from hoistway.llm.top_k import quantize, top_k_search
 from hoistway.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from hoistway.storage import checkpoint, child, run_folder
+from hoistway.storage import checkpoint, child, file_length, run_folder
 
 BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
@@ -31,13 +31,15 @@ TOXIC_THRESHOLD = 0.7
 N_SHARDS = 24
 RECORD_HEADER_BYTES = 8
 
+_BYTES_PER_CORE = 32 << 20
+
 
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again, with digests of both."""
     codec = byte_codec(spark, tokenizer_dir)
-    documents = corpus_table(spark, data_dir, "documents", ["doc_id", "text"])
+    documents = text_table(spark, data_dir, "documents", ["doc_id", "text"])
     return codec.round_trip(documents).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
@@ -48,7 +50,7 @@ def token_round_trip(
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the secrets in every document, and count those of the three generic kinds."""
-    found = find_secrets(corpus_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    found = find_secrets(text_table(spark, data_dir, "documents", ["doc_id", "text"]))
     generic = [rule.kind for rule in GENERIC_RULES]
 
     def of_kinds(*kinds: str) -> Column:
@@ -75,7 +77,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and mark those whose labels were held out."""
-    documents = corpus_table(spark, data_dir, "documents", ["doc_id", "text"])
+    documents = text_table(spark, data_dir, "documents", ["doc_id", "text"])
     return score_toxicity(documents, toxicity_model(documents, data_dir)).select(
         "doc_id",
         _is_held_out().alias("held_out"),
@@ -88,7 +90,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
-    pages = extract_main_text(corpus_table(spark, data_dir, "pages", ["page_id", "url", "html"]))
+    pages = extract_main_text(text_table(spark, data_dir, "pages", ["page_id", "url", "html"]))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
@@ -121,7 +123,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share at least 85% of their 5-word shingles."""
-    documents = corpus_table(spark, data_dir, "documents", ["doc_id", "text"])
+    documents = text_table(spark, data_dir, "documents", ["doc_id", "text"])
     return near_duplicate_classes(documents, MinHashSettings(threshold=0.85))
 
 
@@ -152,6 +154,15 @@ def corpus_table(
     return spark.read.parquet(child(data_dir, f"{name}.parquet")).select(*cols)
 
 
+def text_table(
+    spark: SparkSession, data_dir: str, name: str, cols: Sequence[str] = ("*",)
+) -> DataFrame:
+    """`corpus_table` ahead of costly work on each text. One small file is dealt to all cores."""
+    table, cores = corpus_table(spark, data_dir, name, cols), spark.sparkContext.defaultParallelism
+    length = file_length(spark, child(data_dir, f"{name}.parquet"))
+    return table.repartition(cores) if length and length < cores * _BYTES_PER_CORE else table
+
+
 def byte_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> ByteBpe:
     return ByteBpe.load(spark, _tokenizer_path(tokenizer_dir, BYTE_RANKS_FILE))
 
