@@ -65,12 +65,14 @@ class _Census(NamedTuple):
 class _TrainingSet(NamedTuple):
     """Centred blocks, and the main `axes` of the scaled features, which orient every search.
 
-    `variances` has one entry per axis and then one for all other directions.
+    `block_mean` is what centring has left of the features' `mean`. `variances` has one entry per
+    axis and then one for all other directions.
     """
 
     census: _Census
     transforms: list[list[Transform]]
-    centre: np.ndarray
+    mean: np.ndarray
+    block_mean: np.ndarray
     variances: np.ndarray
     axes: np.ndarray
     blocks: RDD
@@ -129,7 +131,9 @@ class LogisticClassifier(Estimator):
             variances, axes = _main_axes(statistics, largest, transforms[largest])
             group_size = max(1, _WEIGHTS_PER_PASS // (len(census.classes) * (len(axes) + 1)))
             with cached(centred_blocks(raw, centre)) as blocks:
-                data = _TrainingSet(census, transforms, centre, variances, axes, blocks)
+                data = _TrainingSet(
+                    census, transforms, mean, mean - centre, variances, axes, blocks
+                )
                 for first in range(0, n_subsets, group_size):
                     yield from self._fit_group(data, np.arange(n_subsets)[first:][:group_size])
 
@@ -137,6 +141,7 @@ class LogisticClassifier(Estimator):
         """Search in coordinates in which the curvature is about 1, which saves most passes."""
         one_vs_rest = self.mode == "one_vs_rest"
         class_sizes = data.census.class_sizes[subsets]
+        transforms = [data.transforms[subset] for subset in subsets]
         stretch, intercepts = _starting_frame(data, class_sizes, one_vs_rest)
         shape = (*class_sizes.shape, len(data.axes) + 1)
         n_problems = class_sizes.size if one_vs_rest else len(subsets)
@@ -148,14 +153,19 @@ class LogisticClassifier(Estimator):
             weights[..., -1] += intercepts
             return weights
 
-        def across(convert: Callable, weights: np.ndarray) -> np.ndarray:
-            """Carry each subset's weights or slopes across its transforms, keeping intercepts."""
-            parts = [convert(data.transforms[s], own[:, :-1]) for s, own in zip(subsets, weights)]
-            return np.concatenate([np.stack(parts), weights[..., -1:]], axis=2)
+        def for_blocks(weights: np.ndarray) -> np.ndarray:
+            """Weights of the scaled features as those of the blocks' features."""
+            raw = np.stack([backward(t, own[:, :-1]) for t, own in zip(transforms, weights)])
+            return np.dstack([raw, weights[..., -1] - raw @ data.block_mean])
+
+        def from_blocks(slopes: np.ndarray) -> np.ndarray:
+            """The transpose of `for_blocks`, which carries a gradient back."""
+            raw = slopes[..., :-1] - slopes[..., -1:] * data.block_mean
+            return np.dstack([np.stack(list(map(forward, transforms, raw))), slopes[..., -1]])
 
         def objective(points: np.ndarray, running: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             weights = unpack(points)
-            raw = across(backward, weights).reshape(n_problems, -1, len(data.centre) + 1)
+            raw = for_blocks(weights).reshape(n_problems, -1, len(data.mean) + 1)
             targets = target_of[running] if one_vs_rest else None
             loss, slope = np.zeros(n_problems), np.zeros_like(raw)
             loss[running], slope[running] = log_loss(
@@ -163,12 +173,12 @@ class LogisticClassifier(Estimator):
             )
             weights[..., -1] = 0
             penalty = (weights**2).reshape(n_problems, -1).sum(axis=1) / 2
-            gradient = stretch(across(forward, slope.reshape(*class_sizes.shape, -1)) + weights)
+            gradient = stretch(from_blocks(slope.reshape(*class_sizes.shape, -1)) + weights)
             return loss + penalty, gradient.reshape(n_problems, -1)
 
         start = np.zeros(shape).reshape(n_problems, -1)
         best = unpack(minimize_together(objective, start, self.max_iterations, self.tolerance))
-        hits = held_out_hits(data.blocks, across(backward, best), subsets).tolist()
+        hits = held_out_hits(data.blocks, for_blocks(best), subsets).tolist()
         return [
             SubsetFit(self._model(data, subset, solution), *counts)
             for subset, solution, counts in zip(subsets, best, hits)
@@ -179,7 +189,7 @@ class LogisticClassifier(Estimator):
         census, transforms = data.census, data.transforms[subset]
         present = census.class_sizes[subset] > 0
         weights = solution[present, :-1]
-        intercepts = solution[present, -1] - weights @ transformed(transforms, data.centre)
+        intercepts = solution[present, -1] - weights @ transformed(transforms, data.mean)
         if self.mode == "multinomial" and present.any():
             intercepts -= intercepts.mean()
         classes = [name for name, occurs in zip(census.classes, present) if occurs]
