@@ -23,6 +23,7 @@ from hoistway.operators.encoding import (
 )
 from hoistway.operators.history import split_current_history
 from hoistway.operators.joins import attach_columns, lookup
+from hoistway.operators.skew import on_all_cores
 from hoistway.plans.inspections import (
     CATEGORIES,
     TIME,
@@ -117,7 +118,8 @@ def read_device_features(
     stored: Vocabulary | None = None,
 ) -> tuple[DataFrame, Vocabulary]:
     """`build_device_features` from raw records, and its vocabulary: `stored`, or else their own."""
-    cleaned_orders = build_clean_orders(options.read(spark, orders, "inspection_orders"), options)
+    raw_orders = on_all_cores(options.read(spark, orders, "inspection_orders"))
+    cleaned_orders = build_clean_orders(raw_orders, options)
     raw = options.read(spark, inspections, "inspections")
     kept = stored.kept_outcomes if stored else common_outcomes(raw, options)
     devices = _stored_devices(clean_with_outcomes(raw, kept, options), cleaned_orders)

@@ -41,8 +41,8 @@ def write_records(
     opens_file = F.col("opens_file")
     (
         accepted.withColumn("opens_file", _is_first_in_task(F.to_json(F.struct(*folders))))
+        .where(opens_file | (F.col("n_records") > 0))
         .select(*folders, opens_file, csv_header().alias("header"), csv_body().alias("body"))
-        .where(opens_file | F.col("body").isNotNull())
         .sortWithinPartitions(*folders, opens_file.desc())
         .select(*folders, F.concat_ws("\n", F.when(opens_file, F.col("header")), "body"))
         .write.partitionBy(*folders)
