@@ -42,7 +42,7 @@ def near_duplicate_vectors(
     vector: str = "embedding",
     within: str | None = None,
     n_axes: int = 8,
-    block_rows: int = 2048,
+    block_rows: int = 4096,
 ) -> DataFrame:
     """One row per input row: `key`, n_links, component_id and kept.
 
@@ -58,7 +58,7 @@ def near_duplicate_vectors(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine threshold must lie between -1 and 1")
-    rows = checkpoint(_rows(df, key, vector, within))
+    rows = _rows(df, key, vector, within)
     usable = rows.where("fingerprint IS NOT NULL")
     points = checkpoint(
         usable.groupBy("fingerprint", "group").agg(
@@ -112,9 +112,8 @@ def _grid_order(points: DataFrame, epsilon: float, n_axes: int) -> tuple[DataFra
     def project(vectors: pa.Array) -> pa.Array:
         return from_matrix(_leading_components(vectors, len(axes)) @ axes)
 
-    projected = checkpoint(
-        points.withColumn("axes", map_column(F.col("vector"), project, pa.list_(pa.float64())))
-    )
+    coordinates = map_column(F.col("vector"), project, pa.list_(pa.float64()))
+    projected = points.withColumn("axes", coordinates)
     cell = F.transform("axes", lambda x: F.floor(x / epsilon))
     return number_rows(projected, ["group", cell, F.col("axes")[0], "fingerprint"], "place")
 
