@@ -64,16 +64,18 @@ def top_k_search(
     if k < 1:
         raise ValueError("k must be at least 1")
     distinct = _usable(queries, key, vector).groupBy("id").agg(F.min("vector").alias("vector"))
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    spark = candidates.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     asked, n_asked = _dealt(distinct, block_values, math.isqrt(cores))
     stored, n_stored = _dealt(_usable(candidates, key, vector), block_values, cores // n_asked)
+    n_tasks = min(n_asked * n_stored, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def in_cells(side: DataFrame, n_partners: int, cell: str):
         copies = side.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_partners - 1))))
-        cells = copies.select(F.expr(cell).alias("cell"), "id", "vector")
-        # A fixed count keeps Spark from merging partitions that are small but slow.
-        partitions = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cells.repartition(partitions, "cell").groupBy("cell")
+        # Cells are few and slow, so they are dealt to tasks in turn; a hash would pile some up.
+        cells = copies.selectExpr(f"{cell} AS cell", "id", "vector")
+        tasks = cells.withColumn("task", (F.col("cell") % n_tasks).cast("int"))
+        return tasks.repartitionById(n_tasks, "task").groupBy("task", "cell")
 
     hits = (
         in_cells(asked, n_stored, f"block * {n_stored}L + partner")
