@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from hoistway.llm.tasks import join_pieces, split_words
 
-_REMEMBERED_BYTES = 160 << 20
+_REMEMBERED_BYTES = 112 << 20
 _BYTES_PER_ENTRY = 140
 
 # Latin, Greek and Cyrillic end here. None of their letters combines with a neighbouring letter.
