@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import math
 from array import array
+from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate, pairwise
 
@@ -31,6 +32,19 @@ from hoistway.storage import read_text, require_path
 # How the public 50k vocabularies cut text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points of the letters and digits that came after Unicode 16. The `regex` package knows
+# them, but the encoders that models are trained with do not, and split them like symbols.
+_LATER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_LATER_CHARACTER = "[" + regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", _LATER_CODE_POINTS) + "]"
+_UNASSIGNED = "\U0010ffff"
+
 _REMEMBERED_PAIRS = 1 << 19
 _REMEMBERED_BYTES = 96 << 20
 _BYTES_PER_ENTRY = 140
@@ -94,7 +108,7 @@ class Vocabulary(dict):
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         super().__init__()
         self._remembered_bytes = 0
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._compatible = Memo(partial(_survives_merging, self._ranks), _REMEMBERED_PAIRS)
         self._ids = pa.array(ranks.values(), pa.int32())
@@ -109,8 +123,17 @@ class Vocabulary(dict):
                 self._automaton.add_word(prefix, matches)
         self._automaton.make_automaton()
 
+    def split(self, texts: pa.Array) -> Iterator[list[str]]:
+        """Each text's matches of the pattern, with the letters and digits of Unicode 16."""
+        masked = pc.replace_substring_regex(texts, _LATER_CHARACTER, _UNASSIGNED)
+        for text, seen in zip(texts.to_pylist(), masked.to_pylist()):
+            if text == seen:
+                yield self._pattern.findall(text)
+            else:
+                yield [text[slice(*match.span())] for match in self._pattern.finditer(seen)]
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        rows = [b"".join(map(self.__getitem__, self._split(text))) for text in texts.to_pylist()]
+        rows = [b"".join(map(self.__getitem__, pieces)) for pieces in self.split(texts)]
         ids = np.frombuffer(b"".join(rows), np.int32)
         bounds = bounds_of([len(row) // ids.itemsize for row in rows])
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)

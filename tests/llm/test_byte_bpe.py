@@ -35,16 +35,29 @@ def ranks(tokenizer_dir):
 
 def test_any_text_gets_the_merged_ids(ranks):
     vocabulary, merge = Vocabulary(ranks), merging_encoder(ranks)
-    assigned = st.characters(exclude_categories=["Cn", "Cs"])
 
     @settings(deadline=None, max_examples=300)
-    @given(st.text(assigned) | st.text("aeinrst '=\n-0é", max_size=200))
+    @given(st.text() | st.text("aeinrst '=\n-0é", max_size=200))
     def compare(text):
         assert vocabulary.encode(pa.array([text])).to_pylist() == [merge(text)]
 
     compare()
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_both_encoders_put_every_code_point_in_the_same_class(pattern):
+    text = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    other = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=BYTES, special_tokens={})
+    (members,) = Vocabulary(BYTES, pattern).split(pa.array([text]))
+    assert set(members) == set(other.decode(other.encode_ordinary(text)))
+
+
+def test_letters_newer_than_the_vocabulary_split_like_symbols(ranks):
+    texts = ["a\u088f's", "漢\U000323b0't 1\U00011de0'll", " \ua7ce... \U0010ffff\ua7ce'd"]
+    found = Vocabulary(ranks).encode(pa.array(texts)).to_pylist()
+    assert found == list(map(merging_encoder(ranks), texts))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_ranks_in_any_order_and_unreachable_tokens(seed):
     generator = random.Random(seed)
