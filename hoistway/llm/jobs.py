@@ -17,7 +17,7 @@ from hoistway.llm.secret_scan import find_secrets, redact_secrets
 from hoistway.llm.sharding import assign_shards, write_shards
 from hoistway.llm.token_files import write_token_store
 from hoistway.llm.top_k import quantize, top_k_search
-from hoistway.llm.toxicity import fit_toxicity, score_toxicity
+from hoistway.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from hoistway.sources.tables import write_table
 from hoistway.storage import child, require_apart, require_path
 
@@ -36,11 +36,26 @@ def run_score_toxicity(
     output: str,
     threshold: float = reports.TOXIC_THRESHOLD,
 ) -> DataFrame:
-    """Learn from `labels` and store all documents in `<output>/scored`, in folders by verdict."""
+    """Learn from `labels` and store all documents in `<output>/scored`, in folders by verdict.
+
+    The model is stored as `<output>/toxicity_model.json`.
+    """
     rows = _read(spark, documents, output)
-    scored = score_toxicity(rows, fit_toxicity(rows, _read(spark, labels, output)))
-    judged = scored.withColumn("toxic", F.col("score") >= threshold)
-    return write_table(judged, child(output, "scored"), partition_by=["toxic"])
+    model = fit_toxicity(rows, _read(spark, labels, output))
+    model.save(spark, child(output, "toxicity_model.json"))
+    return _write_scored(rows, model, output, threshold)
+
+
+def run_apply_toxicity(
+    spark: SparkSession,
+    documents: str,
+    model: str,
+    output: str,
+    threshold: float = reports.TOXIC_THRESHOLD,
+) -> DataFrame:
+    """Score further documents with the `model` file of `score-toxicity`, into `<output>/scored`."""
+    rows = _read(spark, documents, output)
+    return _write_scored(rows, ToxicityModel.load(spark, model), output, threshold)
 
 
 def run_dedup(
@@ -126,9 +141,15 @@ def _read(spark: SparkSession, path: str, output: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _write_scored(df: DataFrame, model: ToxicityModel, output: str, threshold: float) -> DataFrame:
+    judged = score_toxicity(df, model).withColumn("toxic", F.col("score") >= threshold)
+    return write_table(judged, child(output, "scored"), partition_by=["toxic"])
+
+
 JOBS = {
     "extract": run_extract,
     "score-toxicity": run_score_toxicity,
+    "apply-toxicity": run_apply_toxicity,
     "dedup": run_dedup,
     "redact": run_redact,
     "mix": run_mix,

@@ -1,6 +1,7 @@
 """Toxic passages as maximal scoring segments of token log-odds.
 
 Each token scores the log-odds of its frequency in toxic and in clean text, under Dirichlet priors.
+Its stems are counted too, so a rare or unseen form of an insult borrows the evidence of the others.
 Tokens without clear evidence are pooled into one, whose score is slightly negative. A linear scan
 finds every maximal scoring segment of a text, and an extreme-value law, fitted to clean text, tells
 how surprising each is for a text of that length. So a short outburst in a long text is found, and
@@ -10,38 +11,41 @@ curve turns into a probability.
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hoistway.functions.names import column
 from hoistway.llm.rows import packed, unpacked
 from hoistway.llm.segments import ExtremeValueLaw, Segment, maximal_segments
-from hoistway.llm.tasks import map_column, per_worker, slices, text_or_empty
+from hoistway.llm.tasks import Memo, map_column, per_worker, slices, text_or_empty
 from hoistway.operators.skew import on_all_cores
-from hoistway.storage import checkpoint
+from hoistway.storage import checkpoint, read_text, require_path, write_text
 
 _TOKEN = re.compile(r"\w+")
 
 # Counted like a token, this stands for all tokens together.
 _ALL_TOKENS = ""
 
+# A stem is written like "idio*", and stands for all tokens that start with those letters.
+_SHORTEST_STEM, _LONGEST_STEM = 4, 8
+_ANY_ENDING = "*"
+
 _FOLDS = 5
+_REMEMBERED_TOKENS = 1 << 18
 
-# A token is marked if it is in this many toxic texts, passes a G-test at p = 0.001, and is this
-# many times likelier in toxic text.
-_LEAST_TOXIC_TEXTS = 3
+# A form can be marked if toxic texts use it this often and it passes a G-test at p = 0.001.
+_LEAST_TOXIC_USES = 3
 _LEAST_G = 10.83
-_LEAST_LOG_ODDS = math.log(4)
 
 # A passage is significant if clean text of that length holds one as bad at most once in 20 times.
 _SIGNIFICANT_SURPRISE = math.log(20)
@@ -51,16 +55,14 @@ _VERDICT = pa.struct({"score": pa.float64(), "passages": pa.list_(_PASSAGE)})
 
 
 class Lexicon(NamedTuple):
-    """The log-odds of the marked tokens, and that of every other token."""
+    """The log-odds of the marked forms, which are tokens or stems, and that of any other token."""
 
     marked: dict[str, float]
     other: float
 
-    def scan(self, text: str) -> tuple[list[Segment], int]:
-        """A text's maximal scoring segments, and its number of tokens."""
-        tokens = _tokens(text)
-        scores = np.fromiter(map(self.marked.get, tokens, repeat(self.other)), float, len(tokens))
-        return maximal_segments(scores), len(tokens)
+    def log_odds(self, token: str) -> float:
+        known = [self.marked[form] for form in forms_of(token) if form in self.marked]
+        return max(known, default=self.other)
 
 
 class Calibration(NamedTuple):
@@ -88,6 +90,21 @@ class ToxicityModel:
     lexicon: Lexicon = field(default_factory=lambda: Lexicon({}, -1.0))
     calibration: Calibration = Calibration()
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one JSON file, so that later batches are scored by the same one."""
+        law = self.calibration.law._asdict()
+        parts = {**self.lexicon._asdict(), **self.calibration._asdict(), "law": law}
+        write_text(spark, path, json.dumps(parts, ensure_ascii=False, indent=1, sort_keys=True))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        require_path(spark, path)
+        parts = json.loads(read_text(spark, path))
+        return cls(
+            Lexicon(parts["marked"], parts["other"]),
+            Calibration(ExtremeValueLaw(**parts["law"]), parts["slope"], parts["intercept"]),
+        )
+
 
 def fit_toxicity(
     df: DataFrame,
@@ -96,6 +113,7 @@ def fit_toxicity(
     text: str = "text",
     label: str = "toxic",
     prior: float = 1.0,
+    min_odds: float = 25.0,
     max_examples: int = 100_000,
     max_tokens: int = 50_000,
 ) -> ToxicityModel:
@@ -103,12 +121,16 @@ def fit_toxicity(
 
     At most `max_examples` labelled ids are used, chosen by hash. That bounds their broadcast, so
     the corpus is not shuffled. `max_tokens` bounds the lexicon, strongest evidence first. `prior`
-    is the Dirichlet pseudo-count of each token. Calibration scores every example with a lexicon
-    that has not seen it.
+    is the Dirichlet pseudo-count of each form. A token counts once per text, so one text cannot
+    mark a word by repeating it. A marked form is at least `min_odds` times likelier in toxic text,
+    which keeps out the common words of a language or topic that is toxic a little more often than
+    others. Calibration scores every example with a lexicon that has not seen it.
 
     Null ids and labels are ignored, an id with both labels is toxic, and equal texts count once.
     Without examples of both kinds, the model gives every text the score 0.
     """
+    if prior <= 0 or min_odds <= 1:
+        raise ValueError("The prior must be above 0 and min_odds above 1")
     chosen = (
         labels.select(column(key).alias("id"), column(label).cast("int").alias("label"))
         .where("id IS NOT NULL AND label IN (0, 1)")
@@ -125,8 +147,8 @@ def fit_toxicity(
         .withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS)))
     )
     examples = on_all_cores(examples)
-    *held_out, complete = _lexicons(examples, prior, max_tokens)
-    return ToxicityModel(complete, _calibrate(examples, held_out))
+    *held_out, complete = _lexicons(examples, prior, math.log(min_odds), max_tokens)
+    return ToxicityModel(complete, _calibrate(examples, held_out, math.log(min_odds)))
 
 
 def score_toxicity(
@@ -142,10 +164,10 @@ def score_toxicity(
     is an input, and it may be of any length. A null or empty text has no passages and the lowest
     score. Every row stays, repeated or not; columns named like the results are replaced.
     """
-    lexicons, calibration = _shared(df.sparkSession, [model.lexicon]), model.calibration
+    scorers, calibration = _scorers(df.sparkSession, [model.lexicon]), model.calibration
 
     def judge(texts: pa.Array) -> list[tuple]:
-        return [_verdict(text, lexicons()[0], calibration) for text in texts.to_pylist()]
+        return [_verdict(text, scorers()[0], calibration) for text in texts.to_pylist()]
 
     judged = packed(df, verdict=map_column(text_or_empty(text), judge, _VERDICT))
     return unpacked(judged, **{score: F.col("verdict.score"), passages: F.col("verdict.passages")})
@@ -159,13 +181,26 @@ def drop_toxic(
     return unpacked(scored.where(F.col("score") < threshold))
 
 
+def forms_of(token: str) -> list[str]:
+    """A token's stems, shortest first, and then the token."""
+    lengths = range(_SHORTEST_STEM, min(len(token), _LONGEST_STEM) + 1)
+    return [*(token[:length] + _ANY_ENDING for length in lengths), token]
+
+
 def _tokens(text: str) -> list[str]:
     # The dotted capital I is the one letter whose lower case is longer, and would shift places.
     return _TOKEN.findall(text.replace("İ", "i").lower())
 
 
-def _verdict(text: str, lexicon: Lexicon, calibration: Calibration) -> tuple[float, list[tuple]]:
-    segments, n_tokens = lexicon.scan(text)
+def _scan(text: str, log_odds: Memo) -> tuple[list[Segment], int]:
+    """A text's maximal scoring segments, and its number of tokens."""
+    tokens = _tokens(text)
+    scores = np.fromiter(map(log_odds.__getitem__, tokens), float, len(tokens))
+    return maximal_segments(scores), len(tokens)
+
+
+def _verdict(text: str, log_odds: Memo, calibration: Calibration) -> tuple[float, list[tuple]]:
+    segments, n_tokens = _scan(text, log_odds)
     passages, spans = [], None
     for start, end, score in segments:
         if (surprise := calibration.law.surprise(score, n_tokens)) >= _SIGNIFICANT_SURPRISE:
@@ -174,106 +209,119 @@ def _verdict(text: str, lexicon: Lexicon, calibration: Calibration) -> tuple[flo
     return calibration.probability([segment.score for segment in segments], n_tokens), passages
 
 
-def _shared(spark: SparkSession, lexicons: Sequence[Lexicon]) -> Callable[[], list[Lexicon]]:
-    plain = [tuple(lexicon) for lexicon in lexicons]
-    return per_worker(spark, lambda entries: [Lexicon(*entry) for entry in entries], plain)
+def _scorers(spark: SparkSession, lexicons: Sequence[Lexicon]) -> Callable[[], list[Memo]]:
+    """Gives tasks, for each lexicon, a map from any token to its log-odds."""
+    capacity = _REMEMBERED_TOKENS // len(lexicons)
+
+    def build(entries: list[tuple]) -> list[Memo]:
+        return [Memo(Lexicon(*entry).log_odds, capacity) for entry in entries]
+
+    return per_worker(spark, build, [tuple(lexicon) for lexicon in lexicons])
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (part for batch in batches for part in slices(batch)):
-        uses, texts = defaultdict(Counter), defaultdict(Counter)
+        uses = defaultdict(Counter)
         for example in part.to_pylist():
-            tokens, kind = _tokens(example["text"]), (example["fold"], example["toxic"])
-            uses[kind].update(tokens)
-            texts[kind].update(set(tokens))
+            uses[example["fold"], example["toxic"]].update(set(_tokens(example["text"])))
         for (fold, toxic), counts in uses.items():
-            for counter in (counts, texts[fold, toxic]):
-                counter[_ALL_TOKENS] = counter.total()
+            counts[_ALL_TOKENS] = counts.total()
             yield pa.record_batch(
                 {
                     "token": list(counts),
                     "fold": np.full(len(counts), fold),
                     "toxic": np.full(len(counts), toxic),
                     "uses": list(counts.values()),
-                    "texts": list(map(texts[fold, toxic].get, counts)),
                 }
             )
 
 
-def _token_counts(examples: DataFrame) -> DataFrame:
-    """Each token's uses and texts by kind, `without` each fold in turn and then without none."""
-    counted = examples.mapInArrow(
-        _count_tokens, "token string, fold bigint, toxic boolean, uses bigint, texts bigint"
+def _form_counts(examples: DataFrame) -> DataFrame:
+    """Each form's toxic and clean uses, `without` each fold in turn and then without none."""
+    counted = (
+        examples.mapInArrow(_count_tokens, "token string, fold bigint, toxic boolean, uses bigint")
+        .groupBy("token", "fold", "toxic")
+        .agg(F.sum("uses").alias("uses"))
     )
+    lengths = f"filter(sequence({_SHORTEST_STEM}, {_LONGEST_STEM}), n -> n <= length(token))"
+    stems = f"transform({lengths}, n -> left(token, n) || '{_ANY_ENDING}')"
 
     def without(fold: int) -> Column:
         return F.struct(
-            *[
-                F.expr(f"sum(if(fold != {fold} AND {condition}, {unit}, 0)) AS {kind}_{unit}")
-                for kind, condition in (("toxic", "toxic"), ("clean", "NOT toxic"))
-                for unit in ("uses", "texts")
-            ]
+            F.expr(f"sum(if(fold != {fold} AND toxic, uses, 0)) AS toxic"),
+            F.expr(f"sum(if(fold != {fold} AND NOT toxic, uses, 0)) AS clean"),
         )
 
     return (
-        counted.groupBy("token")
+        counted.selectExpr("*", f"explode(array_append({stems}, token)) AS form")
+        .groupBy("form")
         .agg(F.array(*map(without, range(_FOLDS + 1))).alias("counts"))
-        .select("token", F.posexplode("counts").alias("without", "own"))
-        .where((F.col("own.toxic_texts") >= _LEAST_TOXIC_TEXTS) | (F.col("token") == _ALL_TOKENS))
+        .select("form", F.posexplode("counts").alias("without", "own"))
+        .where((F.col("own.toxic") >= _LEAST_TOXIC_USES) | (F.col("form") == _ALL_TOKENS))
     )
 
 
-def _lexicons(examples: DataFrame, prior: float, max_tokens: int) -> list[Lexicon]:
+def _lexicons(
+    examples: DataFrame, prior: float, least_score: float, max_tokens: int
+) -> list[Lexicon]:
     """One lexicon without each fold, and then that of all examples."""
-    counts = checkpoint(_token_counts(examples))
-    totals = counts.where(F.col("token") == _ALL_TOKENS).selectExpr("without", "own AS total")
-    totals = totals.where("total.toxic_uses > 0 AND total.clean_uses > 0")
+    counts = checkpoint(_form_counts(examples))
+    totals = counts.where(F.col("form") == _ALL_TOKENS).selectExpr("without", "own AS total")
+    totals = totals.where("total.toxic > 0 AND total.clean > 0")
+
+    def share(kind: str) -> str:
+        return f"(total.{kind} / (total.toxic + total.clean))"
 
     def log_frequency(kind: str) -> str:
-        pseudo_count = f"{prior}D * total.{kind}_uses / (total.toxic_uses + total.clean_uses)"
-        return f"ln((own.{kind}_uses + {pseudo_count}) / total.{kind}_uses)"
+        return f"ln((own.{kind} + {prior}D * {share(kind)}) / total.{kind})"
 
     def deviance(kind: str) -> str:
-        share = f"total.{kind}_texts / (total.toxic_texts + total.clean_texts)"
-        expected = f"(own.toxic_texts + own.clean_texts) * ({share})"
-        return f"2 * own.{kind}_texts * ln(greatest(own.{kind}_texts, 1) / ({expected}))"
+        expected = f"(own.toxic + own.clean) * {share(kind)}"
+        return f"2 * own.{kind} * ln(greatest(own.{kind}, 1) / ({expected}))"
 
     marked = (
         counts.join(F.broadcast(totals), "without")
         .selectExpr(
             "without",
-            "token",
+            "form",
             f"{log_frequency('toxic')} - {log_frequency('clean')} AS log_odds",
             f"{deviance('toxic')} + {deviance('clean')} AS g",
-            "own.toxic_uses / (total.toxic_uses + 1) AS toxic_share",
-            "own.clean_uses / (total.clean_uses + 1) AS clean_share",
+            "own.toxic / (total.toxic + 1) AS toxic_share",
+            "own.clean / (total.clean + 1) AS clean_share",
         )
-        .where((F.col("g") >= _LEAST_G) & (F.col("log_odds") >= _LEAST_LOG_ODDS))
-        .selectExpr("*", "row_number() OVER (PARTITION BY without ORDER BY g DESC, token) AS place")
+        .where((F.col("g") >= _LEAST_G) & (F.col("log_odds") >= least_score))
+        .selectExpr("*", "row_number() OVER (PARTITION BY without ORDER BY g DESC, form) AS place")
         .where(F.col("place") <= max_tokens)
         .collect()
     )
-    lexicons = []
-    for fold in range(_FOLDS + 1):
-        rows = [row for row in marked if row.without == fold]
-        toxic_rest = math.log1p(-math.fsum(row.toxic_share for row in rows))
-        clean_rest = math.log1p(-math.fsum(row.clean_share for row in rows))
-        lexicons.append(Lexicon({row.token: row.log_odds for row in rows}, toxic_rest - clean_rest))
-    return lexicons
+    return [_lexicon([row for row in marked if row.without == fold]) for fold in range(_FOLDS + 1)]
+
+
+def _lexicon(rows: Sequence[Row]) -> Lexicon:
+    marked = {row.form: row.log_odds for row in rows}
+
+    def is_outermost(form: str) -> bool:
+        return form == next(filter(marked.__contains__, forms_of(form.rstrip(_ANY_ENDING))))
+
+    # Forms nest, so only those under no other marked stem count each marked token once.
+    outermost = [row for row in rows if is_outermost(row.form)]
+    toxic_rest = math.log1p(-math.fsum(row.toxic_share for row in outermost))
+    clean_rest = math.log1p(-math.fsum(row.clean_share for row in outermost))
+    return Lexicon(marked, toxic_rest - clean_rest)
 
 
-def _calibrate(examples: DataFrame, held_out: Sequence[Lexicon]) -> Calibration:
-    lexicons = _shared(examples.sparkSession, held_out)
+def _calibrate(examples: DataFrame, held_out: Sequence[Lexicon], least_score: float) -> Calibration:
+    scorers = _scorers(examples.sparkSession, held_out)
 
     def scan(rows: pa.StructArray) -> list[tuple]:
-        scans = (lexicons()[row["fold"]].scan(row["text"]) for row in rows.to_pylist())
+        scans = (_scan(row["text"], scorers()[row["fold"]]) for row in rows.to_pylist())
         return [([segment.score for segment in segments], n_tokens) for segments, n_tokens in scans]
 
     fields = pa.struct({"scores": pa.list_(pa.float64()), "n_tokens": pa.int64()})
     scanned = checkpoint(
         examples.select("toxic", map_column(F.struct("fold", "text"), scan, fields).alias("scan"))
     )
-    calibration = Calibration(_fit_law(scanned.where("NOT toxic").select("scan.*")))
+    calibration = Calibration(_fit_law(scanned.where("NOT toxic").select("scan.*"), least_score))
 
     def evidence(scans: pa.StructArray) -> list[float]:
         return [calibration.evidence(**scan) for scan in scans.to_pylist()]
@@ -288,16 +336,16 @@ def _calibrate(examples: DataFrame, held_out: Sequence[Lexicon]) -> Calibration:
     return calibration._replace(**_fit_curve(*np.array(sorted(levels), float).reshape(-1, 3).T))
 
 
-def _fit_law(clean: DataFrame) -> ExtremeValueLaw:
+def _fit_law(clean: DataFrame, least_score: float) -> ExtremeValueLaw:
     """Peaks over a threshold: the rate of clean segments, and how fast their scores tail off.
 
     One imagined segment pulls towards the decay of 1 that theory gives for log-odds.
     """
-    excess = f"aggregate(scores, 0D, (total, score) -> total + score - {_LEAST_LOG_ODDS}D)"
+    excess = f"aggregate(scores, 0D, (total, score) -> total + score - {least_score}D)"
     sums = clean.selectExpr("sum(n_tokens)", "sum(size(scores))", f"sum({excess})").first()
     n_tokens, n_segments, total_excess = ((value or 0) + 1 for value in sums)
     decay = n_segments / total_excess
-    return ExtremeValueLaw(decay, math.log(n_segments / n_tokens) + decay * _LEAST_LOG_ODDS)
+    return ExtremeValueLaw(decay, math.log(n_segments / n_tokens) + decay * least_score)
 
 
 def _fit_curve(evidence: np.ndarray, n_toxic: np.ndarray, n_texts: np.ndarray) -> dict[str, float]:

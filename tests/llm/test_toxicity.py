@@ -10,9 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hoistway.llm.jobs import run_apply_toxicity
 from hoistway.llm.reports import toxicity_scores
 from hoistway.llm.segments import maximal_segments
-from hoistway.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from hoistway.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, forms_of, score_toxicity
 from tests.llm.support import ODD_TEXTS, invented_words
 from tests.support import assert_rows
 
@@ -52,11 +53,36 @@ def model(spark):
     )
 
 
-def test_only_telling_tokens_are_marked(model):
-    assert set(model.lexicon.marked) == set(INSULTS)
+def test_only_telling_tokens_and_their_stems_are_marked(model):
+    assert forms_of("blëtch") == ["blët*", "blëtc*", "blëtch*", "blëtch"]
+    assert set(model.lexicon.marked) == {form for insult in INSULTS for form in forms_of(insult)}
     assert model.lexicon.other < 0
 
 
+def test_unseen_forms_borrow_the_evidence_of_their_stems(table, model):
+    texts = table("text string", f"Grobniks, snarfling! {example(1)}", f"Gro snail {example(1)}")
+    inflected, unrelated = score_toxicity(texts, model).collect()
+    assert inflected.score > 0.7 > 0.1 > unrelated.score
+
+
+def test_repeating_a_word_in_toxic_texts_does_not_mark_it(table):
+    repeats = {0: 500, 5: 500, 10: 500, 15: 500, 20: 500, 25: 500, 1: 1}
+    documents = [(i, example(i) + " kettle" * repeats.get(i, 0)) for i in range(200)]
+    labels = [(i, int(i % 5 == 0)) for i in range(200)]
+    lexicon = fit_toxicity(table(DOCUMENTS, *documents), table(LABELS, *labels)).lexicon
+    assert lexicon.log_odds("kettle") < 0 < min(map(lexicon.log_odds, INSULTS))
+
+
+def test_a_stored_model_scores_a_later_batch(spark, table, model, tmp_path):
+    for stored in (ToxicityModel(), model):
+        stored.save(spark, f"{tmp_path}/model.json")
+        assert ToxicityModel.load(spark, f"{tmp_path}/model.json") == stored
+    table(DOCUMENTS, (1, example(1000)), (2, example(1001))).write.parquet(f"{tmp_path}/batch")
+    paths = [f"{tmp_path}/{name}" for name in ("batch", "model.json", "out")]
+    scored = run_apply_toxicity(spark, *paths)
+    assert_rows(scored.select("doc_id", "toxic"), [(1, True), (2, False)])
+
+
 def test_every_passage_of_a_long_text_is_found(table, model):
     filler = " ".join(invented_words(1, 30_000, vocabulary=300))
     outbursts = ["GROBNIK, you snarfle", "Blëtch and grobnik"]
@@ -89,7 +115,7 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, table, sample_di
     assert all(row.held_out == (zlib.crc32(b"%d" % i) % 3 == 1) for i, row in scores.items())
     outcomes = [(toxic, scores[i].predicted) for i, toxic in labels if scores[i].held_out]
     assert outcomes.count((0, 1)) <= 1
-    assert outcomes.count((1, 1)) >= 2 * outcomes.count((1, 0))
+    assert outcomes.count((1, 1)) >= 4 * outcomes.count((1, 0))
 
     flipped = [(i, toxic ^ scores[i].held_out) for i, toxic in labels]
     table(LABELS, *flipped).write.parquet(f"{tmp_path}/labels.parquet")
