@@ -35,14 +35,17 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
-def on_all_cores(stored: DataFrame) -> DataFrame:
+def on_all_cores(stored: DataFrame, *keys: str) -> DataFrame:
     """A stored table in at least one partition per core, ahead of costly work on each row.
 
     Spark sizes partitions by bytes, which leaves cores idle when rows are small but slow. A large
-    table has enough partitions already and is not shuffled.
+    table has enough partitions already and is not shuffled. If the rows are grouped by `keys`
+    next, dealing them by those saves the second shuffle.
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores)
+    if stored.rdd.getNumPartitions() >= cores:
+        return stored
+    return stored.repartition(cores, *columns(keys))
 
 
 def hot_keys(df: DataFrame, key: str) -> HotKeys:

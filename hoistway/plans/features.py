@@ -118,11 +118,12 @@ def read_device_features(
     stored: Vocabulary | None = None,
 ) -> tuple[DataFrame, Vocabulary]:
     """`build_device_features` from raw records, and its vocabulary: `stored`, or else their own."""
-    raw_orders = on_all_cores(options.read(spark, orders, "inspection_orders"))
+    raw_orders = on_all_cores(options.read(spark, orders, "inspection_orders"), INSPECTION)
     cleaned_orders = build_clean_orders(raw_orders, options)
     raw = options.read(spark, inspections, "inspections")
     kept = stored.kept_outcomes if stored else common_outcomes(raw, options)
-    devices = _stored_devices(clean_with_outcomes(raw, kept, options), cleaned_orders)
+    cleaned = clean_with_outcomes(on_all_cores(raw, DEVICE), kept, options)
+    devices = _stored_devices(cleaned, cleaned_orders)
     codes = stored or learn_vocabulary(devices, kept)
     labelled = devices.withColumn("label", category_ordinal(TARGET, codes.labels))
     return labelled.select(*_COLUMNS), codes
