@@ -32,12 +32,14 @@ from hoistway.storage import checkpoint
 _POOL = "pool"
 _LEFT_OUT = "left out"
 
-# Folds over the slots of one period. `quotas` holds each stream's slots per period; the state
+_LAP_SLOTS = 100
+
+# Folds over the slots from `first` on. `quotas` holds each stream's slots per period; the state
 # holds the blocks that each has been `given`, and the stream that took each of the `turns` so far.
-_EARLIEST_DEADLINE_FIRST = """
+_ONE_LAP = f"""
     aggregate(
-        sequence(0L, period - 1),
-        named_struct('given', transform(quotas, quota -> 0L), 'turns', cast(array() AS array<int>)),
+        sequence(first, least(first + {_LAP_SLOTS}, period) - 1),
+        named_struct('given', done.given, 'turns', cast(array() AS array<int>)),
         (state, now) -> transform(
             array(array_min(transform(state.given, (given, i) -> if(
                 given * period div quotas[i] <= now,
@@ -45,8 +47,18 @@ _EARLIEST_DEADLINE_FIRST = """
                 NULL))).stream),
             next -> named_struct(
                 'given', transform(state.given, (given, i) -> if(i = next, given + 1, given)),
-                'turns', concat(state.turns, array(next))))[0],
-        state -> state.turns)
+                'turns', concat(state.turns, array(next))))[0])
+"""
+
+# Appending to an array copies it, so the turns of a period are gathered a lap at a time.
+_EARLIEST_DEADLINE_FIRST = f"""
+    aggregate(
+        sequence(0L, period - 1, {_LAP_SLOTS}),
+        named_struct('given', transform(quotas, quota -> 0L), 'turns', cast(array() AS array<int>)),
+        (done, first) -> transform(
+            array({_ONE_LAP}),
+            lap -> named_struct('given', lap.given, 'turns', concat(done.turns, lap.turns)))[0],
+        done -> done.turns)
 """
 
 
