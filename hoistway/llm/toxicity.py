@@ -17,6 +17,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -41,7 +42,7 @@ _SHORTEST_STEM, _LONGEST_STEM = 4, 8
 _ANY_ENDING = "*"
 
 _FOLDS = 5
-_REMEMBERED_TOKENS = 1 << 18
+_REMEMBERED_TOKENS = 1 << 15
 
 # A form can be marked if toxic texts use it this often and it passes a G-test at p = 0.001.
 _LEAST_TOXIC_USES = 3
@@ -192,15 +193,26 @@ def _tokens(text: str) -> list[str]:
     return _TOKEN.findall(text.replace("İ", "i").lower())
 
 
-def _scan(text: str, log_odds: Memo) -> tuple[list[Segment], int]:
-    """A text's maximal scoring segments, and its number of tokens."""
-    tokens = _tokens(text)
-    scores = np.fromiter(map(log_odds.__getitem__, tokens), float, len(tokens))
-    return maximal_segments(scores), len(tokens)
+class _Scorer:
+    """A worker's lexicon. It looks up only the tokens that start like some marked form."""
 
+    def __init__(self, lexicon: Lexicon) -> None:
+        self._start_of = itemgetter(slice(_SHORTEST_STEM))
+        self._starts = set(map(self._start_of, lexicon.marked))
+        self._log_odds, self._other = Memo(lexicon.log_odds, _REMEMBERED_TOKENS), lexicon.other
 
-def _verdict(text: str, log_odds: Memo, calibration: Calibration) -> tuple[float, list[tuple]]:
-    segments, n_tokens = _scan(text, log_odds)
+    def scan(self, text: str) -> tuple[list[Segment], int]:
+        """A text's maximal scoring segments, and its number of tokens."""
+        tokens = _tokens(text)
+        alike = map(self._starts.__contains__, map(self._start_of, tokens))
+        places = np.flatnonzero(np.fromiter(alike, bool, len(tokens)))
+        scores = np.full(len(tokens), self._other)
+        scores[places] = [self._log_odds[tokens[place]] for place in places.tolist()]
+        return maximal_segments(scores), len(tokens)
+
+
+def _verdict(text: str, scorer: _Scorer, calibration: Calibration) -> tuple[float, list[tuple]]:
+    segments, n_tokens = scorer.scan(text)
     passages, spans = [], None
     for start, end, score in segments:
         if (surprise := calibration.law.surprise(score, n_tokens)) >= _SIGNIFICANT_SURPRISE:
@@ -209,14 +221,9 @@ def _verdict(text: str, log_odds: Memo, calibration: Calibration) -> tuple[float
     return calibration.probability([segment.score for segment in segments], n_tokens), passages
 
 
-def _scorers(spark: SparkSession, lexicons: Sequence[Lexicon]) -> Callable[[], list[Memo]]:
-    """Gives tasks, for each lexicon, a map from any token to its log-odds."""
-    capacity = _REMEMBERED_TOKENS // len(lexicons)
-
-    def build(entries: list[tuple]) -> list[Memo]:
-        return [Memo(Lexicon(*entry).log_odds, capacity) for entry in entries]
-
-    return per_worker(spark, build, [tuple(lexicon) for lexicon in lexicons])
+def _scorers(spark: SparkSession, lexicons: Sequence[Lexicon]) -> Callable[[], list[_Scorer]]:
+    plain = [tuple(lexicon) for lexicon in lexicons]
+    return per_worker(spark, lambda parts: [_Scorer(Lexicon(*part)) for part in parts], plain)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,24 +245,32 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _form_counts(examples: DataFrame) -> DataFrame:
     """Each form's toxic and clean uses, `without` each fold in turn and then without none."""
-    counted = (
-        examples.mapInArrow(_count_tokens, "token string, fold bigint, toxic boolean, uses bigint")
-        .groupBy("token", "fold", "toxic")
-        .agg(F.sum("uses").alias("uses"))
+    counted = examples.mapInArrow(
+        _count_tokens, "token string, fold bigint, toxic boolean, uses bigint"
+    )
+    folds = range(_FOLDS + 1)
+    tokens = counted.groupBy("token").agg(
+        *[
+            F.expr(f"sum(if(fold != {fold} AND {condition}, uses, 0)) AS {kind}_{fold}")
+            for kind, condition in (("toxic", "toxic"), ("clean", "NOT toxic"))
+            for fold in folds
+        ]
+    )
+    stems = ", ".join(
+        f"if(length(token) >= {length}, left(token, {length}) || '{_ANY_ENDING}', NULL)"
+        for length in range(_SHORTEST_STEM, _LONGEST_STEM + 1)
     )
-    lengths = f"filter(sequence({_SHORTEST_STEM}, {_LONGEST_STEM}), n -> n <= length(token))"
-    stems = f"transform({lengths}, n -> left(token, n) || '{_ANY_ENDING}')"
 
     def without(fold: int) -> Column:
-        return F.struct(
-            F.expr(f"sum(if(fold != {fold} AND toxic, uses, 0)) AS toxic"),
-            F.expr(f"sum(if(fold != {fold} AND NOT toxic, uses, 0)) AS clean"),
-        )
+        return F.struct(*[F.sum(f"{kind}_{fold}").alias(kind) for kind in ("toxic", "clean")])
 
+    # A token's counts are final here, so one too rare to be marked only adds to its stems.
+    is_wanted = f"toxic_{_FOLDS} >= {_LEAST_TOXIC_USES} OR token = '{_ALL_TOKENS}'"
     return (
-        counted.selectExpr("*", f"explode(array_append({stems}, token)) AS form")
+        tokens.selectExpr("*", f"explode(array({stems}, if({is_wanted}, token, NULL))) AS form")
+        .where("form IS NOT NULL")
         .groupBy("form")
-        .agg(F.array(*map(without, range(_FOLDS + 1))).alias("counts"))
+        .agg(F.array(*map(without, folds)).alias("counts"))
         .select("form", F.posexplode("counts").alias("without", "own"))
         .where((F.col("own.toxic") >= _LEAST_TOXIC_USES) | (F.col("form") == _ALL_TOKENS))
     )
@@ -314,7 +329,7 @@ def _calibrate(examples: DataFrame, held_out: Sequence[Lexicon], least_score: fl
     scorers = _scorers(examples.sparkSession, held_out)
 
     def scan(rows: pa.StructArray) -> list[tuple]:
-        scans = (_scan(row["text"], scorers()[row["fold"]]) for row in rows.to_pylist())
+        scans = (scorers()[row["fold"]].scan(row["text"]) for row in rows.to_pylist())
         return [([segment.score for segment in segments], n_tokens) for segments, n_tokens in scans]
 
     fields = pa.struct({"scores": pa.list_(pa.float64()), "n_tokens": pa.int64()})
