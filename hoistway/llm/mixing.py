@@ -4,8 +4,9 @@ Block k of a source of weight w, from 0, is released at slot floor(k / w) and du
 ceil((k + 1) / w). Every slot goes to the released block with the earliest deadline. After any t
 slots a source has then had more than w * t - 1 and fewer than w * t + 1 blocks.
 
-Weights are whole numbers of slots in a period, so the schedule repeats. One period is worked out
-from the weights alone, and each block finds its slot from that by arithmetic.
+Sorting by deadline alone would let a heavy source run ahead of its releases. So the blocks are
+ranked by release and pass through a queue, in laps. Each lap works out the queue that it starts
+with from ranks alone, so laps run in parallel and still give the slot-by-slot schedule.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoistway.functions.names import column
@@ -26,39 +27,31 @@ from hoistway.llm.rows import (
     seeded_draw,
     unpacked,
 )
+from hoistway.operators.ordering import number_rows
 from hoistway.storage import checkpoint
 
-# No `group_name` is spelled like these two.
-_POOL = "pool"
-_LEFT_OUT = "left out"
+_LAP_BLOCKS = 256
+_BLOCKS_PER_RANGE = 10_000
 
-_LAP_SLOTS = 100
-
-# Folds over the slots from `first` on. `quotas` holds each stream's slots per period; the state
-# holds the blocks that each has been `given`, and the stream that took each of the `turns` so far.
-_ONE_LAP = f"""
+# Folds over a lap's `steps`. Each adds its block to the queue, and then gives the slots from `now`
+# on to the most urgent blocks, until no more than `waiting` are left.
+_EARLIEST_DEADLINE_FIRST = """
     aggregate(
-        sequence(first, least(first + {_LAP_SLOTS}, period) - 1),
-        named_struct('given', done.given, 'turns', cast(array() AS array<int>)),
-        (state, now) -> transform(
-            array(array_min(transform(state.given, (given, i) -> if(
-                given * period div quotas[i] <= now,
-                named_struct('due', ((given + 1) * period - 1) div quotas[i], 'stream', i),
-                NULL))).stream),
-            next -> named_struct(
-                'given', transform(state.given, (given, i) -> if(i = next, given + 1, given)),
-                'turns', concat(state.turns, array(next))))[0])
-"""
-
-# Appending to an array copies it, so the turns of a period are gathered a lap at a time.
-_EARLIEST_DEADLINE_FIRST = f"""
-    aggregate(
-        sequence(0L, period - 1, {_LAP_SLOTS}),
-        named_struct('given', transform(quotas, quota -> 0L), 'turns', cast(array() AS array<int>)),
-        (done, first) -> transform(
-            array({_ONE_LAP}),
-            lap -> named_struct('given', lap.given, 'turns', concat(done.turns, lap.turns)))[0],
-        done -> done.turns)
+        steps,
+        named_struct(
+            'queue', cast(array() AS array<struct<deadline: bigint, source: string>>),
+            'served',
+            cast(array() AS array<struct<deadline: bigint, source: string, slot: bigint>>)),
+        (state, step) -> transform(
+            array(sort_array(concat(state.queue, array(step.due)))),
+            queue -> named_struct(
+                'queue', slice(queue, greatest(size(queue) - step.waiting, 0) + 1, size(queue)),
+                'served', if(step.now IS NULL, state.served, concat(state.served, transform(
+                    slice(queue, 1, size(queue) - step.waiting),
+                    (due, i) -> named_struct(
+                        'deadline', due.deadline, 'source', due.source, 'slot', step.now + i))))
+            ))[0],
+        state -> state.served)
 """
 
 
@@ -68,15 +61,13 @@ def mix_sources(
     source: str = "source",
     key: str = "doc_id",
     block_rows: int = 1,
-    resolution: int = 10_000,
     seed: int = 0,
 ) -> DataFrame:
     """Give every row its place in a stream that holds the sources at their target weights.
 
-    `weights` maps sources to relative weights, or is a table of those two columns. Whole numbers
-    that add up to at most `resolution` hold exactly; other weights are rounded down to shares of
-    1 / `resolution`, and sources under that share are scheduled together, as one. The rows of a
-    source are shuffled by a seeded hash of `key` and cut into blocks of `block_rows`. Adds:
+    `weights` maps sources to relative weights, or is a table of those two columns. Each source is
+    scheduled by its own weight, however light. The rows of a source are shuffled by a seeded hash
+    of `key` and cut into blocks of `block_rows`. Adds:
 
     - `weight`: the share of the slots that the row's source gets;
     - `block`, `release`, `deadline` and `slot`, where release <= slot < deadline;
@@ -85,33 +76,34 @@ def mix_sources(
       Those rows are the longest mixture without repeats, with positions from 0 without gaps.
       Later rows are the surplus of the other sources.
 
-    Every row is returned once. If its source has no positive, finite weight, or even the pooled
-    sources get no slot, `in_mix` is false and the rest is null. Null is a source like any other.
-    Rows with a null or repeated key each get a position, ordered by their content. Equal deadlines
-    go to the source that sorts first. Other columns stay, except those named like the results.
+    Every row is returned once. If its source has no positive, finite weight, `in_mix` is false and
+    the rest is null. Weights so far apart that positions would overflow are an error. Null is a
+    source like any other. Rows with a null or repeated key each get a position, ordered by their
+    content. Equal deadlines go to the source that sorts first. Other columns stay, except those
+    named like the results.
     """
-    if block_rows < 1 or resolution < 1:
-        raise ValueError("block_rows and resolution must be at least 1")
-    shares = checkpoint(_shares(_weight_table(df.sparkSession, weights), resolution))
-    # Each row of these two tables stands for at least one of at most `resolution` slots.
-    turns = checkpoint(_one_period(shares))
-    streams = turns.where("turn = 0").select("stream", "quota", "period")
-
+    if block_rows < 1:
+        raise ValueError("block_rows must be at least 1")
     rows = packed(df, source=group_name(source), draw=seeded_draw(seed, key), tie=content_hash(df))
-    streamed = _with_stream(rows, shares)
-    ranked = rank_by_fraction(streamed, ["stream"], "draw", ["tie"])
-    blocks = ranked.withColumn("block", F.expr(f"rank div {block_rows}"))
-    placed = _with_slot(blocks.join(F.broadcast(streams), "stream", "left"), turns)
-
-    supplies = streams.join(streamed.groupBy("stream").count(), "stream", "left")
-    first_missing = supplies.withColumn("block", F.expr(f"coalesce(count, 0) div {block_rows}"))
-    horizon = _with_slot(first_missing, turns).agg(F.min("slot")).first()[0] or 0
+    supplies = checkpoint(
+        _usable(_weight_table(df.sparkSession, weights))
+        .join(rows.groupBy("source").count(), "source", "left")
+        .selectExpr("source", "weight", f"coalesce(count, 0) div {block_rows} AS whole_blocks")
+    )
+    blocks = checkpoint(_blocks(_with_quotas(supplies, block_rows)))
+    # A lap also replays up to two blocks of each source, which must not outweigh its own.
+    slots = _slots(blocks, max(_LAP_BLOCKS, supplies.count()))
+    schedule = checkpoint(blocks.join(slots.hint("merge"), ["source", "deadline"]))
+    horizon = schedule.where("is_short").agg(F.min("slot")).first()[0] or 0
+
+    ranked = rank_by_fraction(rows, ["source"], "draw", ["tie"])
+    in_blocks = ranked.withColumn("block", F.expr(f"rank div {block_rows}"))
     return unpacked(
-        placed,
-        weight=F.col("quota") / F.col("period"),
+        in_blocks.join(schedule.hint("merge"), ["source", "block"], "left"),
+        weight=F.col("weight"),
         block=F.when(F.col("slot").isNotNull(), F.col("block")),
-        release=F.expr("block * period div quota"),
-        deadline=F.expr("((block + 1) * period + quota - 1) div quota"),
+        release=F.col("release"),
+        deadline=F.col("deadline"),
         slot=F.col("slot"),
         position=F.col("slot") * block_rows + F.col("rank") % block_rows,
         in_mix=F.coalesce(F.col("slot") < horizon, F.lit(False)),
@@ -140,49 +132,113 @@ def _weight_table(spark: SparkSession, weights: Mapping | DataFrame) -> DataFram
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*entries)))
 
 
-def _shares(weights: DataFrame, resolution: int) -> DataFrame:
-    """Each weighted source with its `slots` per period, not yet rounded, and its `stream`."""
-    usable = checkpoint(
+def _usable(weights: DataFrame) -> DataFrame:
+    return (
         weights.select(group_name("source").alias("source"), F.col("weight").cast("double"))
         .where((F.col("weight") > 0) & is_finite("weight"))
         .groupBy("source")
         .agg(F.sum("weight").alias("weight"))
     )
-    is_exact = F.every(F.col("weight") % 1 == 0) & (F.sum("weight") <= resolution)
-    scale = usable.agg(F.when(is_exact, 1.0).otherwise(resolution / F.sum("weight"))).scalar()
-    # As decimals, shares such as 0.3 do not fall just short of a whole slot, and add up exactly.
-    scaled = usable.withColumn("slots", (F.col("weight") * scale).cast("decimal(24, 10)"))
-    stream = F.when(F.col("slots") >= 1, F.col("source")).otherwise(_POOL)
-    return scaled.select("source", "slots", stream.alias("stream"))
 
 
-def _one_period(shares: DataFrame) -> DataFrame:
-    """One row per slot of a period: its `offset`, and which `turn` of which `stream` it is."""
-    quotas = shares.groupBy("stream").agg(F.expr("bigint(floor(sum(slots))) AS quota"))
+def _with_quotas(supplies: DataFrame, block_rows: int) -> DataFrame:
+    """Add each source's `share`, also as a ratio of 23-digit whole numbers, `quota` / `total`."""
+    total, longest = supplies.selectExpr("sum(weight)", "max((whole_blocks + 1) / weight)").first()
+    if total and total * longest * block_rows >= 1 << 62:
+        raise ValueError("The weights are so far apart that positions would not fit in 64 bits")
+    shift = 22 - math.floor(math.log10(total or 1))
+    # The decimal point is moved in the text, since a product would make 0.3 fall just short.
+    parts = F.split(F.col("weight").cast("string"), "E")
+    exponent = F.coalesce(F.get(parts, 1).cast("int"), F.lit(0)) + shift
+    quota = F.concat_ws("E", parts[0], exponent.cast("string")).cast("decimal(24, 0)")
+    quotas = supplies.withColumns({"quota": quota, "share": F.col("weight") / (total or 1)})
+    return quotas.withColumn("total", quotas.agg(F.sum("quota").cast("decimal(24, 0)")).scalar())
+
+
+def _blocks(quotas: DataFrame) -> DataFrame:
+    """Each source's whole blocks and the one after them, which `is_short` of rows."""
+    partitions = int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last = f"least(first + {_BLOCKS_PER_RANGE - 1}, whole_blocks)"
+    return (
+        quotas.selectExpr("*", f"explode(sequence(0L, whole_blocks, {_BLOCKS_PER_RANGE})) AS first")
+        .repartition(partitions, "source", "first")
+        .selectExpr("*", f"explode(sequence(first, {last})) AS block")
+        .selectExpr(
+            "source",
+            "block",
+            "block = whole_blocks AS is_short",
+            "share AS weight",
+            "cast(block AS decimal(13, 0)) * total div quota AS release",
+            "(cast(block + 1 AS decimal(13, 0)) * total - 1) div quota + 1 AS deadline",
+        )
+    )
+
+
+def _slots(blocks: DataFrame, lap_blocks: int) -> DataFrame:
+    """The `slot` of each block, which is known by its `source` and `deadline`."""
+    windows = blocks.select("source", "release", "deadline")
+    arrivals, n_blocks = number_rows(windows, ["release", "source"], "arrival")
+    own = checkpoint(_with_waiting(arrivals.withColumn("lap", F.expr(f"arrival div {lap_blocks}"))))
+    carried = _carried_over(own, (n_blocks - 1) // lap_blocks)
+    step = F.expr("struct(arrival, struct(deadline, source) AS due, waiting, release AS now)")
+    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        quotas.where("quota > 0")
-        .selectExpr("sort_array(collect_list(struct(*))) AS all", "sum(quota) AS period")
-        .selectExpr("all.stream AS streams", "all.quota AS quotas", "period")
-        .selectExpr("*", f"posexplode({_EARLIEST_DEADLINE_FIRST}) AS (offset, i)")
-        .selectExpr("streams[i] AS stream", "quotas[i] AS quota", "period", "offset")
-        .selectExpr("*", "row_number() OVER (PARTITION BY stream ORDER BY offset) - 1L AS turn")
+        own.unionByName(carried, allowMissingColumns=True)
+        .select("lap", step.alias("step"))
+        .repartition(partitions, "lap")
+        .groupBy("lap")
+        .agg(F.sort_array(F.collect_list("step")).alias("steps"))
+        .selectExpr(f"inline({_EARLIEST_DEADLINE_FIRST})")
     )
 
 
-def _with_stream(rows: DataFrame, shares: DataFrame) -> DataFrame:
-    """Sources with a slot of their own are few enough to broadcast; the pooled ones may not be."""
-    is_pooled = F.col("stream") == _POOL
-    own = shares.where(~is_pooled).select("source", "stream")
-    pooled = shares.where(is_pooled).select("source", F.col("stream").alias("pool"))
-    streamed = rows.join(F.broadcast(own), "source", "left")
-    if not pooled.isEmpty():
-        streamed = streamed.join(pooled, "source", "left")
-        streamed = streamed.withColumn("stream", F.coalesce("stream", "pool"))
-    return streamed.fillna({"stream": _LEFT_OUT}).drop("source", "pool")
+def _with_waiting(arrivals: DataFrame) -> DataFrame:
+    """Add the number of blocks still `waiting` when the next arrives, and the lap's `end` slot.
+
+    That number does not depend on which blocks are served: it is the arrivals so far, less the
+    slots that were not idle. The window over all laps sees one row per lap.
+    """
+    idle = F.max(F.col("release") - F.col("arrival"))
+    by_lap, in_lap = Window.orderBy("lap"), Window.partitionBy("lap").orderBy("arrival")
+    earlier_laps = by_lap.rowsBetween(Window.unboundedPreceding, -1)
+    laps = (
+        arrivals.groupBy("lap")
+        .agg(F.min("release").alias("start"), idle.alias("idle"))
+        .select(
+            "lap",
+            F.lead("start").over(by_lap).alias("end"),
+            F.max("idle").over(earlier_laps).alias("idle"),
+        )
+    )
+    drained = F.col("arrival") + 1 + F.greatest("idle", idle.over(in_lap))
+    next_release = F.coalesce(F.lead("release").over(in_lap), "end", drained)
+    waiting = F.greatest(drained - next_release, F.lit(0)).cast("int")
+    return arrivals.join(laps.hint("merge"), "lap").withColumn("waiting", waiting).drop("idle")
 
 
-def _with_slot(blocks: DataFrame, turns: DataFrame) -> DataFrame:
-    offsets = F.broadcast(turns.select("stream", "turn", "offset"))
-    in_turn = blocks.withColumn("turn", F.col("block") % F.col("quota"))
-    slot = F.expr("block div quota * period + offset")
-    return in_turn.join(offsets, ["stream", "turn"], "left").withColumn("slot", slot)
+def _carried_over(own: DataFrame, last_lap: int) -> DataFrame:
+    """For each lap, the earlier blocks that may still wait, each with the shortest queue since.
+
+    Replaying these leaves just the queue that the lap starts with, since a queue sheds its most
+    urgent blocks first. A block is due before the next but one of its source is released.
+    """
+    backwards = Window.partitionBy("lap").orderBy(F.desc("arrival"))
+    in_source = Window.partitionBy("source").orderBy("arrival")
+    since_arrival = Window.partitionBy("arrival").orderBy("passed")
+    shortest = own.groupBy(F.col("lap").alias("passed")).agg(F.min("waiting").alias("shortest"))
+    in_passed_lap = F.expr("if(passed = lap, waiting, shortest)")
+    return (
+        own.withColumn("waiting", F.min("waiting").over(backwards))
+        .where("deadline > end AND waiting > 0")
+        .withColumn("until", F.lead("lap", 2, last_lap).over(in_source))
+        .where("until > lap")
+        .withColumn("passed", F.explode(F.sequence("lap", F.col("until") - 1)))
+        .join(shortest.hint("merge"), "passed")
+        .select(
+            "source",
+            "deadline",
+            "arrival",
+            (F.col("passed") + 1).alias("lap"),
+            F.min(in_passed_lap).over(since_arrival).alias("waiting"),
+        )
+    )

@@ -9,6 +9,7 @@ from fractions import Fraction
 
 import pytest
 
+from hoistway.llm import mixing
 from hoistway.llm.mixing import levelled_weights, mix_sources
 from hoistway.llm.reports import source_schedule
 from tests.support import assert_rows, physical_plan
@@ -64,13 +65,49 @@ def test_only_the_seed_changes_the_order(table):
     assert sorted(mix_sources(df, weights, seed=1).collect()) != sorted(mixed)
 
 
-def test_sources_too_light_for_a_slot_share_one(table):
+def test_many_light_sources_alternate_with_a_heavy_one(table):
     df = table(DOCUMENTS, *corpus(hot=300, **{f"s{i}": 2 for i in range(50)}))
     weights = table("source string, weight int", ("hot", 100), *[(f"s{i}", 2) for i in range(50)])
-    stream = stream_of(mix_sources(df, weights, resolution=10).collect())
+    stream = stream_of(mix_sources(df, weights).collect())
     assert [row.source == "hot" for row in stream[:200]] == [True, False] * 100
 
 
+def test_small_sources_in_a_million_rows_stay_within_one_block(spark):
+    total = 1_000_270
+    source = "CASE WHEN id < 90 THEN 'tiny' WHEN id < 270 THEN 'small' ELSE string(id % 20) END"
+    df = spark.range(total).selectExpr("id AS doc_id", f"{source} AS source")
+    mixed = mix_sources(df, df.groupBy("source").count()).where("in_mix")
+    stream = mixed.select("source", "position").toArrow().sort_by("position").to_pydict()
+    assert len(stream["position"]) == total
+    assert stream["position"] == list(range(total))
+    sizes, given = Counter(stream["source"]), Counter()
+    assert (sizes["tiny"], sizes["small"]) == (90, 180)
+    for slot, name in enumerate(stream["source"]):
+        assert abs(given[name] * total - sizes[name] * slot) < total
+        given[name] += 1
+        assert abs(given[name] * total - sizes[name] * (slot + 1)) < total
+
+
+@pytest.mark.parametrize("exponent", [0, -4, 30])
+def test_short_laps_give_the_slot_by_slot_schedule(table, monkeypatch, exponent):
+    monkeypatch.setattr(mixing, "_LAP_BLOCKS", 1)
+    weights = dict(zip("abcdefghi", [701, 30_011, 1, 9_973, 97, 4_999, 97, 12_000, 350]))
+    sizes = {name: weight // 40 + 9 for name, weight in weights.items()}
+    scaled = {name: float(f"{weight}e{exponent}") for name, weight in weights.items()}
+    mixed = mix_sources(table(DOCUMENTS, *corpus(**sizes)), scaled).collect()
+    assert [row.source for row in stream_of(mixed)] == slot_by_slot(weights, sizes)
+    assert len({row.position for row in mixed}) == len(mixed) == sum(sizes.values())
+    for row in mixed:
+        share = Fraction(weights[row.source], sum(weights.values()))
+        assert math.floor(row.block / share) == row.release <= row.slot
+        assert row.slot < row.deadline == math.ceil((row.block + 1) / share)
+
+
+def test_weights_beyond_the_range_of_positions_are_refused(table):
+    with pytest.raises(ValueError, match="far apart"):
+        mix_sources(table(DOCUMENTS, *corpus(a=1, b=1)), {"a": 1, "b": 1e-30})
+
+
 def test_odd_rows_and_clashing_columns(table):
     rows = [(1, "a"), (1, "a"), (None, "a"), (None, None), (2, None), (3, "null"), (4, "zero")]
     df = table(f"{DOCUMENTS}, rank int, Slot string", *[(*row, 7, "x") for row in rows])
