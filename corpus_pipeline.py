@@ -42,9 +42,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep, in stream order, the mixture in which no source outweighs one of mean size.
+    """Keep, in stream order, the mixture in which no single source swamps the others.
 
-    The surplus of larger sources goes. Null is a source too, and repeated rows count separately.
+    Only the largest source can lose rows, down to about a quarter of the input but never below the
+    second largest or the mean size. Null is a source too, and repeated rows count separately.
     """
     rows = packed(docs, source=F.col("source"), doc_id=F.col("doc_id"), content=content_hash(docs))
     mixed = mix_sources(rows, levelled_weights(docs))

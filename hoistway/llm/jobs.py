@@ -79,8 +79,8 @@ def run_mix(
 ) -> DataFrame:
     """Store the longest mixture of the sources, in order, as `<output>/mixed`.
 
-    `weights` is a JSON object such as '{"web": 3, "books": 1}'. By default no source outweighs one
-    of mean size.
+    `weights` is a JSON object such as '{"web": 3, "books": 1}'. By default all sources stay
+    whole, except that a dominant one is cut back as `levelled_weights` says.
     """
     rows = _read(spark, documents, output)
     mixed = mix_sources(rows, json.loads(weights) if weights else levelled_weights(rows), seed=seed)

@@ -110,14 +110,18 @@ def mix_sources(
     )
 
 
-def levelled_weights(df: DataFrame, source: str = "source", cap: float = 1.0) -> DataFrame:
-    """Target weights that follow the sources' sizes, but only up to `cap` times their mean.
+def levelled_weights(df: DataFrame, source: str = "source", max_share: float = 0.25) -> DataFrame:
+    """Target weights that are the sources' sizes, the largest only up to `max_share` of all rows.
 
-    Small sources are then used up together, and no source swamps the others.
+    It is never levelled below the second largest or the mean size, and all others are used up
+    together, however many tiny ones there are. With a `max_share` of 1 the mixture has every row.
     """
-    sizes = df.groupBy(column(source).alias("source")).count()
-    most = sizes.agg(F.ceil(F.avg("count") * cap)).scalar()
-    return sizes.select("source", F.least("count", most).alias("weight"))
+    if not 0 < max_share <= 1:
+        raise ValueError("max_share must be above 0 and at most 1")
+    sizes = checkpoint(df.groupBy(column(source).alias("source")).count())
+    second = sizes.orderBy(F.desc("count")).limit(2).agg(F.min("count")).scalar()
+    most = sizes.agg(F.ceil(F.greatest(F.sum("count") * max_share, F.avg("count")))).scalar()
+    return sizes.select("source", F.least("count", F.greatest(most, second)).alias("weight"))
 
 
 def _weight_table(spark: SparkSession, weights: Mapping | DataFrame) -> DataFrame:

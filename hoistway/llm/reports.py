@@ -95,7 +95,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every document in a stream in which no source weighs more than one of mean size."""
+    """Place every document in a stream that weighs sources by size and levels a dominant one."""
     documents = corpus_table(spark, data_dir, "documents", ["doc_id", "source"])
     return mix_sources(documents, levelled_weights(documents))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.support import invented_words
@@ -51,6 +52,18 @@ def test_every_stage_takes_effect(spark, table, tmp_path):
     assert all(row.round_trip_ok and row.n_tokens == len(row.ids) for row in tokens)
 
 
+@pytest.mark.parametrize(
+    "sizes, kept", [([500, 500], [500, 500]), ([800, 200, 200, 220], [401, 200, 200, 220])]
+)
+def test_tiny_sources_do_not_shrink_the_mixture(spark, table, sizes, kept):
+    """A levelled source gets a quarter of the input, and the slot before another is found empty."""
+    tail = [1] * 180
+    sources = [str(i) for i, size in enumerate(sizes + tail) for _ in range(size)]
+    documents = table("doc_id bigint, source string", *enumerate(sources))
+    mixed = corpus_pipeline.mix_to_weights(spark, documents, "").collect()
+    assert Counter(int(row.source) for row in mixed) == dict(enumerate(kept + tail))
+
+
 def test_empty_tables_pass_through(spark, table, tmp_path):
     table(DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     table(LABELS).write.parquet(f"{tmp_path}/labels.parquet")
