@@ -5,6 +5,8 @@ end tags and blocks of text, each told apart by the path of elements that leads
 the same vector of occurrences over the pages of a host form an equivalence class, and classes that
 are large and frequent come from the template. Those that keep their order and nest in each other
 are valid. What the valid classes leave open are the slots, which hold a page's own data.
+
+A host may have several layouts, so classes are also deduced among the pages of each layout alone.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ from hoistway.llm.tasks import Memo, map_column, slices, text_or_empty
 from hoistway.operators.joins import lookup
 from hoistway.storage import checkpoint
 
-_OCCURRENCE_FIELDS = ("host", "page", "token", "first", "prose", "count")
+_OCCURRENCE_FIELDS = ("host", "layout", "page", "token", "first", "prose", "count")
+_ANY_LAYOUT = -1
 _REMEMBERED_TEMPLATES = 256
 _ROW_OVERHEAD_BYTES = 48
 
@@ -59,33 +62,53 @@ def extract_main_text(
     furniture that the markup names. `templates` is a result of `deduce_templates`, by default over
     `df`; it is broadcast up to `broadcast_bytes` and otherwise joined with large hosts sliced.
 
-    A null or empty page gives an empty text. A page without a URL, or from a host with too few
-    pages, is judged by its own structure. Broken markup is mended as in a browser. Every row stays,
-    repeated or not, with its other columns; one named `out` is replaced.
+    A null or empty page gives an empty text. A page is judged by its layout's template, failing
+    that by its host's, and without a URL or enough pages of its host by its own structure. Broken
+    markup is mended as in a browser. Every row stays, repeated or not, with its other columns; one
+    named `out` is replaced.
     """
     if templates is None:
         templates = checkpoint(deduce_templates(df, url, html))
     pages = packed(df, host=_host_key(url))
     size = templates.agg(F.sum(F.length("template") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    if size <= broadcast_bytes:
-        pages = pages.join(F.broadcast(templates), "host", "left")
-    else:
-        pages = lookup(pages, templates, "host")
+    content = text_or_empty(F.col("row")[html])
+
+    def attach(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        if size <= broadcast_bytes:
+            return rows.join(F.broadcast(table), key, "left")
+        return lookup(rows, table, key)
+
+    def layouts(part: pa.Array) -> list[int]:
+        return [_layout(parse_page(page)) for page in part.to_pylist()]
 
     def extract(part: pa.StructArray) -> list[str]:
         members = Memo(_members, _REMEMBERED_TEMPLATES)
-        return [main_text(page["html"], members[page["template"]]) for page in part.to_pylist()]
-
-    inputs = F.struct(text_or_empty(F.col("row")[html]).alias("html"), "template")
+        return [
+            main_text(page["html"], members[page["template"]], members[page["of_layout"]])
+            for page in part.to_pylist()
+        ]
+
+    is_for_host = F.col("layout") == _ANY_LAYOUT
+    by_layout = templates.where(~is_for_host).select(
+        F.xxhash64("host", "layout").alias("layout"), F.col("template").alias("of_layout")
+    )
+    if by_layout.isEmpty():
+        pages = pages.withColumn("of_layout", F.lit(None).cast("string"))
+    else:
+        layout = F.xxhash64("host", map_column(content, layouts, pa.int64()))
+        pages = attach(pages.withColumn("layout", layout), by_layout, "layout")
+    pages = attach(pages, templates.where(is_for_host).drop("layout"), "host")
+    inputs = F.struct(content.alias("html"), "template", "of_layout")
     return unpacked(pages, **{out: map_column(inputs, extract, pa.string())})
 
 
 def deduce_templates(
     df: DataFrame, url: str = "url", html: str = "html", min_pages: int = 5, min_share: float = 0.5
 ) -> DataFrame:
-    """Each host's large and frequent equivalence classes, as `host` (a hash) and `template`.
+    """The large and frequent equivalence classes, as `host`, `layout` (hashes) and `template`.
 
-    A class is frequent if it occurs in `min_pages` pages and in `min_share` of the host's pages,
+    Layout -1 stands for all pages of a host; a host with several layouts also has a row for each.
+    A class is frequent if it occurs in `min_pages` pages and in `min_share` of that row's pages,
     which bounds a template by the length of an average page. An occurrence vector is held as a sum
     of hashes, which tasks add up before the shuffle, so no task gathers the pages of a host.
     """
@@ -94,7 +117,8 @@ def deduce_templates(
         _occurrences, ", ".join(f"{name} bigint" for name in _OCCURRENCE_FIELDS)
     )
     tokens = checkpoint(
-        occurrences.groupBy("host", "token")
+        occurrences.withColumn("layout", F.explode(F.array("layout", F.lit(_ANY_LAYOUT))))
+        .groupBy("host", "layout", "token")
         .agg(
             F.count("*").alias("support"),
             F.sum(F.hash("page", "count")).alias("vector"),
@@ -104,25 +128,47 @@ def deduce_templates(
         .where(F.col("support") >= min_pages)
     )
     # The root element is in every page, so the greatest support is the number of pages.
-    hosts = checkpoint(tokens.groupBy("host").agg(F.max("support").alias("n_pages")))
+    hosts = tokens.groupBy("host").agg(F.max("support").alias("host_pages"))
+    layouts = checkpoint(
+        tokens.groupBy("host", "layout")
+        .agg(F.max("support").alias("n_pages"))
+        .join(hosts, "host")
+        .where((F.col("layout") == _ANY_LAYOUT) | (F.col("n_pages") < F.col("host_pages")))
+    )
     member = F.struct("order", F.array("token", "prose").alias("entry"))
     classes = (
-        tokens.join(hosts, "host")
+        tokens.join(layouts, ["host", "layout"])
         .where(F.col("support") >= min_share * F.col("n_pages"))
-        .groupBy("host", "support", "vector")
+        .groupBy("host", "layout", "support", "vector")
         .agg(F.sort_array(F.collect_list(member))["entry"].alias("members"))
         .where("size(members) > 1")
     )
-    return classes.groupBy("host").agg(
+    return classes.groupBy("host", "layout").agg(
         F.to_json(F.sort_array(F.collect_list("members"))).alias("template")
     )
 
 
-def main_text(html: str, members: dict[int, Member]) -> str:
-    """The article of one page, given the members of its host's classes."""
+def main_text(
+    html: str, members: dict[int, Member], layout_members: dict[int, Member] | None = None
+) -> str:
+    """The article of one page, given the members of its host's classes and of its layout's."""
     page = parse_page(html)
     everything = measure_prose(page)
-    typical = _match_template(_tokens(page), members) if members else {}
+    tokens = _tokens(page) if members or layout_members else []
+    # A layout of copies leaves no slot open, and then the rest of the host says more.
+    if layout_members:
+        if blocks := _slot_blocks(page, everything, _match_template(tokens, layout_members)):
+            return "\n\n".join(blocks)
+    typical = _match_template(tokens, members)
+    blocks = _slot_blocks(page, everything, typical)
+    # Where all pages of a host are the same, everything is constant and the classes say nothing.
+    if not blocks and typical.get(page, 0) <= everything.get(page, 0):
+        blocks = article_blocks(page, everything, everything.get)
+    return "\n\n".join(blocks)
+
+
+def _slot_blocks(page: Node, everything: Prose, typical: Prose) -> list[str]:
+    """The article among the slots that the template's nodes, `typical`, leave open."""
     constant = _constant_texts(typical, everything)
     own = measure_prose(page, constant) if constant else everything
 
@@ -130,11 +176,7 @@ def main_text(html: str, members: dict[int, Member]) -> str:
         """What fills the slot across the host says more than what fills it on this page."""
         return max(typical.get(node, everything[node]) - (everything[node] - own[node]), 0)
 
-    blocks = article_blocks(page, own, weight)
-    # Where all pages of a host are the same, everything is constant and the classes say nothing.
-    if not blocks and typical.get(page, 0) <= everything.get(page, 0):
-        blocks = article_blocks(page, everything, everything.get)
-    return "\n\n".join(blocks)
+    return article_blocks(page, own, weight)
 
 
 def _host_key(url: str) -> Column:
@@ -147,17 +189,31 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for host, html in zip(part["host"].to_pylist(), part["html"].to_pylist()):
             page, identity = parse_page(html), _hash(html, 0)
-            prose, seen = measure_prose(page), {}
+            layout, prose, seen = _layout(page), measure_prose(page), {}
             for place, (token, node) in enumerate(_tokens(page) if page.children else []):
                 if token in seen:
                     seen[token][-1] += 1
                 else:
-                    seen[token] = [host, identity, token, place, prose.get(node, 0), 1]
+                    seen[token] = [host, layout, identity, token, place, prose.get(node, 0), 1]
             rows += seen.values()
         table = np.array(rows, np.int64).reshape(-1, len(_OCCURRENCE_FIELDS))
         yield pa.record_batch(dict(zip(_OCCURRENCE_FIELDS, table.T)))
 
 
+def _layout(page: Node) -> int:
+    """A hash of a page's skeleton: its wrappers, and the kinds of the boxes that they hold."""
+    skeleton, boxes = [], [page]
+    while len(boxes) == 1 and boxes[0].tag != "article":
+        boxes = [child for child in boxes[0].children if child.tag in LAYOUT_TAGS]
+        skeleton.append(",".join(dict.fromkeys(map(_kind, boxes))))
+    return _hash("/".join(skeleton), 0)
+
+
+def _kind(element: Node) -> str:
+    """The names of an article or a body often carry the topic of the page, and are left out."""
+    return element.tag if element.tag in ("article", "body") else f"{element.tag} {element.names}"
+
+
 def _tokens(page: Node) -> Tokens:
     """Layout elements of one kind also differ by their number, as the columns of a table do."""
     tokens = []
@@ -169,8 +225,7 @@ def _tokens(page: Node) -> Tokens:
             if not child.tag:
                 tokens.append((_hash(child.text, role + 1), child))
                 continue
-            # The names of these two often carry the topic of the page.
-            kind = child.tag if child.tag in ("article", "body") else f"{child.tag} {child.names}"
+            kind = _kind(child)
             if child.tag in LAYOUT_TAGS:
                 siblings[kind] = number = siblings.get(kind, 0) + 1
                 kind = f"{kind} {number}"

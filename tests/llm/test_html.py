@@ -93,6 +93,17 @@ def test_the_template_finds_what_markup_does_not_name(table, large_table_paths,
     assert main_text(pages[0], {}) != texts[0]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_each_layout_of_a_host_has_its_template(table, large_table_paths, broadcast_bytes):
+    rows = []
+    for number, layout in enumerate("x" * 12 + "y" * 10 + "z" * 6):
+        page, text = unnamed_page(number)
+        rows.append((f"//site.example/{number}", page.replace("class=", f"class={layout}"), text))
+    pages = table(f"{PAGES}, article string", *rows)
+    found = extract_main_text(pages, broadcast_bytes=broadcast_bytes).collect()
+    assert sum(row.text == row.article for row in found) == len(found) == 28
+
+
 def test_copies_and_shared_lines_are_not_template(table):
     def page(number, *blocks):
         return f"<div class=ad>{number}</div><article><p>{'<p>'.join(blocks)}</article>"
