@@ -17,7 +17,7 @@ from hoistway.llm.grid_join import near_duplicate_vectors
 from hoistway.llm.html_templates import extract_main_text
 from hoistway.llm.minhash import MinHashSettings, near_duplicate_classes
 from hoistway.llm.mixing import levelled_weights, mix_sources
-from hoistway.llm.secret_scan import GENERIC_RULES, find_secrets
+from hoistway.llm.secret_scan import FORMAT_RULES, GENERIC_RULES, find_secrets
 from hoistway.llm.sharding import assign_shards
 from hoistway.llm.token_files import read_token_store, write_token_store
 from hoistway.llm.top_k import quantize, top_k_search
@@ -49,8 +49,12 @@ def token_round_trip(
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the secrets in every document, and count those of the three generic kinds."""
-    found = find_secrets(text_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    """List the secrets in every document, and count those of the three generic kinds.
+
+    An assignment is listed from the start of its name to the end of its value.
+    """
+    rules = [*(rule._replace(whole_match=True) for rule in GENERIC_RULES), *FORMAT_RULES]
+    found = find_secrets(text_table(spark, data_dir, "documents", ["doc_id", "text"]), rules=rules)
     generic = [rule.kind for rule in GENERIC_RULES]
 
     def of_kinds(*kinds: str) -> Column:

@@ -27,13 +27,15 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa
 class Rule(NamedTuple):
     """A kind of secret: `group` of each leftmost match, unless it is shorter than `min_length`.
 
-    Patterns are in Python's syntax and run under `re.ASCII`.
+    Patterns are in Python's syntax and run under `re.ASCII`. With `whole_match`, the span covers
+    the whole match, such as a name and its value, while `min_length` still applies to `group`.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 class Span(NamedTuple):
@@ -130,7 +132,8 @@ class Scanner:
                 for match in expression.finditer(strings[number]):
                     start, end = match.span(rule.group)
                     if end - start >= rule.min_length:
-                        found[number].append(Span(rule.kind, start, end))
+                        span = match.span() if rule.whole_match else (start, end)
+                        found[number].append(Span(rule.kind, *span))
         return [sorted(spans, key=lambda span: span.start) for spans in found]
 
 

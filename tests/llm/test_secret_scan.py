@@ -92,7 +92,7 @@ def test_the_report_agrees_with_a_full_scan(spark, table, tmp_path):
     expected = []
     for doc_id, text in rows:
         spans = sorted(
-            (match.start(group), number, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
             for number, (kind, pattern, group, least) in enumerate(kinds)
             for match in re.finditer(pattern, text or "", re.ASCII)
             if len(match[group]) >= least
@@ -103,6 +103,13 @@ def test_the_report_agrees_with_a_full_scan(spark, table, tmp_path):
     assert_rows(document_secrets(spark, str(tmp_path)), expected)
 
 
+def test_the_report_lists_an_assignment_from_its_name(spark, table, tmp_path):
+    rows = [(1, f"🙂 token = '{HEX}'"), (2, "password=short")]
+    table("doc_id bigint, text string", *rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = document_secrets(spark, str(tmp_path)).select("doc_id", "n_assign", "spans")
+    assert_rows(found, [(1, 1, "assign:2:43,hex:11:43"), (2, 0, "")])
+
+
 def test_redaction_masks_overlaps_once_and_leaves_the_rest(table):
     rows = table(
         "text string, n bigint, changed int",
