@@ -144,6 +144,27 @@ def test_tasks_and_partitions_do_not_change_the_model(tuning, tmp_path):
     assert models[0].distance_to(models[1]) < 1e-6 < 1 < models[0].distance_to(base)
 
 
+def test_small_steps_share_a_job(spark, tuning, tmp_path):
+    train, _, base, _ = tuning
+    context, n_steps = spark.sparkContext, train.select("batch_no").distinct().count()
+    context.setLocalProperty("spark.jobGroup.id", "small steps")
+    try:
+        fine_tune(train, "t", "label", base, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("small steps")) < n_steps / 4
+
+
+def test_tokens_outside_a_stretch_keep_their_momentum_and_decay(table, tuning, tmp_path):
+    _, _, base, settings = tuning
+    rows = [(n, n % 2, f"{['rope', 'door', 'brake'][n % 3]} w{n // 32}") for n in range(192)]
+    train, models = cut_into_batches(table("n int, label int, t string", *rows), "n"), []
+    for per_task in (2, 1):
+        divided = replace(settings, checkpoint_steps=2, batches_per_task=per_task)
+        models.append(fine_tune(train, "t", "label", base, str(tmp_path / str(per_task)), divided))
+    assert models[0].distance_to(models[1]) < 1e-6 < 1 < models[0].distance_to(base)
+
+
 def test_stopped_fine_tuning_resumes_to_the_same_model(tuning, tmp_path, monkeypatch):
     train, _, base, settings = tuning
     unbroken = fine_tune(train, "t", "label", base, str(tmp_path / "unbroken"), settings)
