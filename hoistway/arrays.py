@@ -6,6 +6,7 @@ import math
 import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame
 _MERGE_FAN_IN = 32
 _MERGE_BYTES = 256 << 20
 
+# Parts of at most this size in all are not worth a further stage.
+_COLLECTED_BYTES = 6 << 20
+
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -35,7 +39,8 @@ def map_to_arrays(df: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], I
 def tree_merge(parts: RDD, merge: Merge, part_bytes: int = 0) -> np.ndarray | None:
     """Merge all parts, if there are any, in a tree that is the deeper the larger they are.
 
-    No process receives more than a few dozen parts, or more than a few large ones.
+    No process receives more than a few dozen parts, or more than a few large ones. Unless the
+    parts are few and small, tasks merge them to the end and the caller receives only the result.
     """
 
     def merge_present(left: np.ndarray | None, right: np.ndarray | None) -> np.ndarray | None:
@@ -43,11 +48,16 @@ def tree_merge(parts: RDD, merge: Merge, part_bytes: int = 0) -> np.ndarray | No
             return right if left is None else left
         return merge(left, right)
 
+    def merged_with_index(index: int, own: Iterator[np.ndarray | None]) -> Iterator[tuple]:
+        yield index, reduce(merge_present, own, None)
+
     fan_in = max(2, min(_MERGE_FAN_IN, _MERGE_BYTES // max(part_bytes, 1)))
-    levels = math.ceil(math.log(max(parts.getNumPartitions(), 2), fan_in))
-    if levels == 1:
-        return parts.fold(None, merge_present)
-    return parts.treeAggregate(None, merge_present, merge_present, levels)
+    n_parts = parts.getNumPartitions()
+    if n_parts > fan_in or n_parts * part_bytes > _COLLECTED_BYTES:
+        while n_parts > 1:
+            n_parts = math.ceil(n_parts / fan_in)
+            parts = parts.mapPartitionsWithIndex(merged_with_index).partitionBy(n_parts).values()
+    return parts.fold(None, merge_present)
 
 
 def tree_sum(arrays: RDD, part_bytes: int = 0) -> np.ndarray | None:
