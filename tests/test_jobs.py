@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import gzip
 import json
 
 import pytest
@@ -121,6 +123,23 @@ def test_indicator_columns_may_differ_by_case_alone(spark, run, tmp_path):
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
+def test_a_large_embedded_export_is_compressed_without_loss(spark, run, awkward_dir, tmp_path):
+    tables = ("inspections", "inspection_orders", "encoder_tokens")
+    sources, folder = [f"{awkward_dir}/{name}.parquet" for name in tables], tmp_path / "embedded"
+    run("embeddings", *sources, tmp_path, "--max-plain-rows", 1)
+    records = []
+    for part in folder.glob("part-*"):
+        with gzip.open(part, "rt", encoding="utf-8", newline="") as lines:
+            records += csv.DictReader(lines)
+    vectors = {row[0]: row[-1] for row in sql_rows(awkward_dir, DEVICE_EMBEDDINGS_SQL)}
+    inputs = {row[DEVICE]: row.inputs for row in read_training_export(spark, str(folder)).collect()}
+    assert sorted(int(record[DEVICE]) for record in records) == sorted(vectors)
+    for record in records:
+        entries = [float(record[f"EMBEDDING - {index}"]) for index in range(384)]
+        assert entries == pytest.approx(vectors[int(record[DEVICE])], rel=1e-6)
+        assert entries == inputs[int(record[DEVICE])][-384:]
+
+
 def test_wide_exports_keep_each_device_with_its_own_values(spark, run, awkward_dir, tmp_path):
     tables = ("inspections", "inspection_orders", "encoder_tokens")
     sources = [f"{awkward_dir}/{name}.parquet" for name in tables]
