@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hoistway.arrays import from_matrix
 from hoistway.functions.names import column
+from hoistway.operators.skew import full_waves
 from hoistway.storage import child, require_path, total_bytes
 from hoistway.text.embeddings import DIMENSIONS, MAX_TOKENS, attach_vectors
 
@@ -48,7 +49,7 @@ class OnnxEncoder:
 
         rows = df.withColumn("_text", F.coalesce(column(text), F.lit("")))
         # A fixed number of tasks keeps Spark from merging partitions that are small only in bytes.
-        tasks = max(spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+        tasks = full_waves(spark, df.rdd.getNumPartitions())
         texts = rows.select("_text").distinct().repartition(tasks, F.xxhash64("_text"))
         vectors = texts.withColumn("_pooled", infer("_text")).select("_text", "_pooled.*")
         return attach_vectors(rows, vectors, "_text").drop("_text")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import onnxruntime
 import pytest
@@ -53,3 +55,11 @@ def test_a_folder_is_recognised_and_null_embeds_like_blank(spark, table, folder)
 def test_an_oversized_model_is_not_broadcast(table, folder):
     with pytest.raises(ValueError, match="expected 1 to 1000"):
         OnnxEncoder(str(folder), max_file_bytes=1000).embed(table("t string"), "t")
+
+
+def test_inference_leaves_no_core_idle_in_its_last_wave(spark, table, folder, capsys):
+    cores = spark.sparkContext.defaultParallelism
+    texts = table("t string", "worn rope", "loose door").repartition(cores + 1)
+    OnnxEncoder(str(folder)).embed(texts, "t").explain()
+    tasks = re.findall(r"hashpartitioning\(xxhash64\(_text[^)]*\), (\d+)", capsys.readouterr().out)
+    assert set(tasks) == {str(2 * cores)}
