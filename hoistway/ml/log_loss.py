@@ -98,7 +98,12 @@ def _softmax_loss(scores: np.ndarray, labels: np.ndarray, counted: np.ndarray) -
 def _binary_loss(scores: np.ndarray, is_target: np.ndarray, counted: np.ndarray) -> np.ndarray:
     """The loss per model. `scores` is overwritten with the loss's derivatives by the scores."""
     target = is_target.astype(np.float32)
-    odds = np.exp(scores.clip(_LOWEST_EXPONENT, -_LOWEST_EXPONENT))
-    losses = np.maximum(np.log(1 + odds), scores) - target * scores
-    np.multiply(odds / (1 + odds) - target, counted, out=scores)
-    return (losses * counted).sum(axis=1, dtype=np.float64)
+    odds = scores.clip(_LOWEST_EXPONENT, -_LOWEST_EXPONENT)
+    total = np.exp(odds, out=odds) + 1
+    errors = np.divide(odds, total, out=odds)
+    errors -= target
+    losses = np.maximum(np.log(total, out=total), scores, out=total)
+    losses -= np.multiply(target, scores, out=target)
+    losses *= counted
+    np.multiply(errors, counted, out=scores)
+    return losses.sum(axis=1, dtype=np.float64)

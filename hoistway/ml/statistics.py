@@ -151,15 +151,20 @@ def leading_eigenpairs(
 def _block_moments(block: Block) -> np.ndarray:
     """Count, mean, squared distance from the mean, minimum and maximum, by subset and feature."""
     moments = np.zeros((5, len(block.member), block.width))
+    values = block.values.astype(np.float64, copy=False)
+    has_gaps = np.isnan(values).any()
     for subset, own_rows in enumerate(block.member):
-        own = block.values[own_rows].astype(np.float64, copy=False)
+        own = values[own_rows]
         lowest, highest = np.fmin.reduce(own, initial=np.nan), np.fmax.reduce(own, initial=np.nan)
-        missing = np.isnan(own)
-        count = len(own) - np.count_nonzero(missing, axis=0)
-        own[missing] = 0
+        count = np.full(own.shape[1], len(own))
+        if has_gaps:
+            missing = np.isnan(own)
+            count -= np.count_nonzero(missing, axis=0)
+            own[missing] = 0
         mean = own.sum(axis=0) / np.maximum(count, 1)
         own -= mean
-        own[missing] = 0
+        if has_gaps:
+            own[missing] = 0
         squares = np.einsum("rf,rf->f", own, own)
         moments[0, subset], moments[3:, subset] = len(own), 0 if len(own) else np.nan
         moments[:, subset, block.features] = count, mean, squares, lowest, highest

@@ -20,19 +20,24 @@ from hoistway.ml.validation import FoldedRows, assign_folds, compare_models, cro
 from hoistway.operators.aggregates import value_counts
 from hoistway.operators.cleaning import OTHER
 from hoistway.operators.encoding import level_prefix
-from hoistway.plans.embeddings import embedding_sources, load_encoder, with_embeddings
+from hoistway.operators.skew import full_waves
+from hoistway.plans.embeddings import embedding_sources, load_encoder
 from hoistway.plans.features import TARGET, read_device_features, stored_counts
 from hoistway.plans.model_inputs import shuffled_counts, with_model_inputs
 from hoistway.plans.options import Cleaning
 from hoistway.schemas import DEVICE, ORDER_TEXT, OUTCOME
 from hoistway.sources.tables import read_table, write_table
 from hoistway.storage import checkpoint, child, require_apart, run_folder, write_text
+from hoistway.text.embeddings import embed_text
 
 log = logging.getLogger(__name__)
 
 PREDICTION = "predicted_outcome"
 UNION_FOLDS = Folds(k=10, repeats=3, seed=1)
 
+# With their embeddings, this many devices take about 170 MB.
+_DEVICES_PER_TASK = 100_000
+
 
 def prepare_experiment(
     spark: SparkSession,
@@ -52,9 +57,14 @@ def prepare_experiment(
     # Folds are drawn before the texts are embedded, so that the wide vectors miss that shuffle.
     # Counts are stored sparse, and spread out only on their way into the fit.
     folded = assign_folds(training_rows(split), DEVICE, TARGET, folds)
-    embedded = checkpoint(with_embeddings(folded.rows, model).drop(ORDER_TEXT))
-    train = replace(folded, rows=with_model_inputs(embedded, names))
-    return train, with_model_inputs(with_embeddings(held_out_rows(split), model), names)
+    # Every pass of a fit runs over these partitions, and Spark would size them by the narrow rows.
+    n_tasks = full_waves(spark, folded.n_rows / _DEVICES_PER_TASK)
+    train, test = (
+        embed_text(rows.repartition(n_tasks), ORDER_TEXT, model)
+        for rows in (folded.rows, held_out_rows(split))
+    )
+    stored = checkpoint(train.drop(ORDER_TEXT))
+    return replace(folded, rows=with_model_inputs(stored, names)), with_model_inputs(test, names)
 
 
 def run_train(

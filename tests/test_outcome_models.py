@@ -17,6 +17,7 @@ from hoistway.plans.evaluation_sql import BASELINE_PREDICTION_SCORES_SQL
 from hoistway.plans.features_sql import DEVICE_FEATURES_SQL, DEVICE_HISTORY_FEATURES_SQL
 from hoistway.plans.inspections_sql import CLEAN_INSPECTIONS_SQL
 from hoistway.plans.options import Cleaning
+from hoistway.session import session_settings
 from tests import exact_models as exact
 from tests.support import running_reports, sql_rows, write_tables
 
@@ -257,3 +258,18 @@ def single_device(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", SINGLE_DEVICE_RESULTS)
 def test_a_single_device_leaves_nothing_to_train_on(single_device, name):
     assert sorted(single_device(name).rows) == SINGLE_DEVICE_RESULTS[name]
+
+
+def test_every_core_gets_an_equal_share_of_an_experiment(spark, sample_dir):
+    cores = spark.sparkContext.defaultParallelism
+    one_too_many = {
+        "spark.sql.shuffle.partitions": str(cores + 1),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, one_too_many):
+        sources = embeddings.embedding_sources(spark, sample_dir)
+        train, test = evaluation.prepare_experiment(spark, *sources)
+        for rows in (train.rows, test):
+            sizes = Counter(rows.selectExpr("spark_partition_id()").collect()).values()
+            assert len(sizes) == cores
+            assert max(sizes) - min(sizes) <= cores + 1
