batch_triplet_loss: gather a batch's texts instead of its vectors

Symptom: Scoring the training batches wrote and read 484 MB of shuffle for 55 MB of input.
Evidence: One exchange held 170 MB of it: rows were embedded first, and their 384-float vectors were then sorted and shuffled by batch.
Fix: Gather each batch while its rows are still texts, then embed and score them as a stream in the same task. Encoders that shuffle rows themselves gather after embedding, as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 743 -> 623 s, shuffle 4.61 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2827 -> 2230 s, shuffle 27.97 -> 11.79 GB, spill 7.19 -> 0.00 GB, read 4.07 -> 4.07 GB, longest task 86 -> 23 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 647 -> 636 s, shuffle 4.23 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -36,6 +36,10 @@ class OnnxEncoder:
     batch_size: int = 32
     max_file_bytes: int = 1 << 29
 
+    @property
+    def keeps_order(self) -> bool:
+        return False
+
     def embed(self, df: DataFrame, text: str) -> DataFrame:
         """Inference dwarfs a shuffle, so each distinct text is embedded once and joined back."""
         spark = df.sparkSession

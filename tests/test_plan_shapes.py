@@ -57,3 +57,8 @@ def test_the_history_is_built_and_the_texts_are_embedded_once(spark, awkward_dir
     lines = "\n".join(plans).splitlines()
     assert sum("FileScan" in line and "earliest_inspection_date#" in line for line in lines) == 1
     assert sum("ArrowEvalPython" in line for line in lines) == 1
+
+
+def test_batches_are_scored_without_shuffling_their_vectors(plan_of):
+    after_embedding, _ = plan_of("batch_triplet_loss").split("ArrowEvalPython [pool(")
+    assert "Exchange" not in after_embedding

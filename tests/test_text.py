@@ -9,6 +9,9 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from hoistway.plans.embeddings import score_batches
+from hoistway.schemas import ORDER_TEXT
+from hoistway.session import session_settings
 from hoistway.text import finetune, terms
 from hoistway.text.embeddings import TokenTableEncoder, embed_text, mean_pool
 from hoistway.text.finetune import FineTuning, fine_tune
@@ -89,6 +92,26 @@ def test_triplet_loss_by_hand(table):
     assert_rows(triplet_loss(batches, "batch_no", "label", "v"), expected)
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1000])
+def test_scattered_batches_with_nulls_and_copies_are_scored_whole(
+    spark, table, max_broadcast_bytes
+):
+    tokens = table("token string, token_vector array<float>", ("a", [1.0]), ("b", [3.0]))
+    encoder = TokenTableEncoder(tokens, 1, 4, max_broadcast_bytes)
+    members = {
+        0: [(7, None), (7, "a"), (8, "b")],
+        1: [(None, ""), (None, "a"), (8, "b")],
+        2: [(None, "a")],
+        None: [(7, "a"), (7, "a"), (8, "b")],
+    }
+    rows = [(batch, *member) for batch, own in members.items() for member in own]
+    batches = table(f"batch_no int, label int, {ORDER_TEXT} string", *rows[::2], *rows[1::2])
+    expected = [(0, 3, 2, 2, 3.5), (1, 3, 2, 2, 3.5), (2, 1, 0, 0, 0.0), (None, 3, 2, 2, 3.0)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert_rows(score_batches(batches, encoder), expected)
+    assert_rows(score_batches(batches.where("batch_no > 2"), encoder), [])
+
+
 def test_the_triplet_gradient_matches_finite_differences():
     draw = np.random.default_rng(0)
     vectors, labels, nudge = draw.normal(size=(9, 4)), np.arange(9) % 3, draw.normal(size=(9, 4))
