device_embeddings: count each device's history in one aggregate

Symptom: Building the embedded training table wrote and read 306 MB of shuffle for 55 MB of input.
Evidence: The history counts took three exchanges, 111 MB in all: by device and level, by device and outcome, and by device to meet the order texts.
Fix: List the history's levels first and count each in a column of one aggregate by device, whose partitioning the join reuses. A hot device still collapses before the shuffle. More than 100 levels keep the former plan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1114 -> 1062 s, shuffle 2.81 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5084 -> 4843 s, shuffle 17.22 -> 10.95 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 4.07 GB, longest task 73 -> 51 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1117 -> 1082 s, shuffle 2.59 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -7,18 +7,24 @@ Results are arrays; `columns.spread_array` gives one named column per level for
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoistway.functions.names import ColumnOrName, column, columns
+from hoistway.functions.names import ColumnOrName, column, columns, listed
 from hoistway.functions.values import array_literal, category_ordinal
 from hoistway.operators.aggregates import Keys, grouped, nulls_last
 from hoistway.operators.bounds import rows_if_few
+from hoistway.operators.cleaning import drop_missing
 from hoistway.operators.joins import lookup
 from hoistway.operators.ordering import row_position
 
+# Every count column costs a comparison per row, and Spark compiles stages of up to 100 fields.
+MAX_COUNT_COLUMNS = 100
+
+Levels = Mapping[str, Sequence[str]]
+
 
 def level_prefix(col: str) -> str:
     return f"{col.upper()}_"
@@ -72,23 +78,40 @@ def category_counts(df: DataFrame, keys: Keys, cols: Sequence[str]) -> DataFrame
     return _level_counts(df, keys, cols).where(F.col("feature").isNotNull()).drop("_kind")
 
 
-def category_count_lists(df: DataFrame, keys: Keys, cols: Sequence[str]) -> DataFrame:
+def levels_if_few(df: DataFrame, cols: Sequence[str]) -> Levels | None:
+    """The values of each of `cols` in code-point order, or None if a plan cannot list them."""
+    found = rows_if_few(_level_counts(df, [], cols).select("_kind", "feature").dropna())
+    # Bytes that are no UTF-8 arrive as U+FFFD, and would no longer equal the stored text.
+    if found is None or any("\ufffd" in feature for _, feature in found):
+        return None
+    levels = {name: [] for name in cols}
+    for kind, feature in sorted(found):
+        levels[cols[kind]].append(feature.removeprefix(level_prefix(cols[kind])))
+    return levels
+
+
+def category_count_lists(
+    df: DataFrame,
+    keys: Keys,
+    cols: Sequence[str],
+    carry: Sequence[str] = (),
+    levels: Levels | None = None,
+) -> DataFrame:
     """One row per key with its levels as `features`, in vocabulary order, and their `counts`.
 
     The lists are built from counts, so their length is bounded by the vocabulary however large
-    the key's `n_rows` is. A key whose rows hold only nulls has empty lists.
+    the key's `n_rows` is. A key whose rows hold only nulls has empty lists. The text columns in
+    `carry` must have one value per key, and are kept; rows that lack one are left out.
+
+    `levels` may give all values of `cols` and `carry`, as `levels_if_few` finds them. If they are
+    few, one shuffle of a row per key does the work, instead of two of a row per key and level.
     """
-    entry = F.when(F.col("feature").isNotNull(), F.struct("_kind", "feature", "n_rows"))
-    return (
-        _level_counts(df, keys, cols)
-        .groupBy(*columns(keys))
-        .agg(
-            F.sum(F.when(F.col("_kind") == 0, F.col("n_rows"))).alias("n_rows"),
-            F.sort_array(F.collect_list(entry)).alias("_entries"),
-        )
-        .withColumns({"features": F.col("_entries.feature"), "counts": F.col("_entries.n_rows")})
-        .drop("_entries")
-    )
+    if levels and sum(len(levels[name]) for name in cols) <= MAX_COUNT_COLUMNS:
+        counted = _entries_from_columns(df, keys, cols, carry, levels)
+    else:
+        counted = _entries_from_rows(df, [*listed(keys), *carry], cols)
+    lists = {"features": F.col("_entries.feature"), "counts": F.col("_entries.n_rows")}
+    return counted.withColumns(lists).drop("_entries")
 
 
 def dense_counts(df: DataFrame, levels: Sequence[str]) -> DataFrame:
@@ -133,6 +156,40 @@ def _unit_vector(place: Column, size: int) -> Column:
     return F.when(place > 0, with_one).otherwise(zeros(size))
 
 
+def _entries_from_columns(
+    df: DataFrame, keys: Keys, cols: Sequence[str], carry: Sequence[str], levels: Levels
+) -> DataFrame:
+    """Each key's `n_rows` and its levels with their counts, from one count column per level."""
+
+    def carried(name: str) -> Column:
+        # Spark sorts the rows to aggregate a text, but not to aggregate its number.
+        place = F.max(category_ordinal(name, levels[name])).cast("int")
+        return F.get(array_literal(levels[name], "string"), place).alias(name)
+
+    pairs = [(name, value) for name in cols for value in levels[name]]
+    names = array_literal([level_prefix(name) + value for name, value in pairs], "string")
+    counts = F.array(*[F.count_if(column(name).cast("string") == value) for name, value in pairs])
+    entries = F.arrays_zip(names.alias("feature"), counts.cast("array<bigint>").alias("n_rows"))
+    return grouped(drop_missing(df, carry), keys).agg(
+        *map(carried, carry),
+        F.count("*").alias("n_rows"),
+        F.filter(entries, lambda entry: entry["n_rows"] > 0).alias("_entries"),
+    )
+
+
+def _entries_from_rows(df: DataFrame, keys: Keys, cols: Sequence[str]) -> DataFrame:
+    """The same for any number of levels, from one row per key and level."""
+    entry = F.when(F.col("feature").isNotNull(), F.struct("_kind", "feature", "n_rows"))
+    return (
+        _level_counts(df, keys, cols)
+        .groupBy(*columns(keys))
+        .agg(
+            F.sum(F.when(F.col("_kind") == 0, F.col("n_rows"))).alias("n_rows"),
+            F.sort_array(F.collect_list(entry)).alias("_entries"),
+        )
+    )
+
+
 def _level_counts(df: DataFrame, keys: Keys, cols: Sequence[str]) -> DataFrame:
     """Rows per key, column and value. Values get their long names only once they are counted."""
     values = F.array(*[value.cast("string") for value in columns(cols)])

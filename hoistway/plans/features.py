@@ -15,10 +15,12 @@ from hoistway.functions.values import category_ordinal
 from hoistway.operators.aggregates import grouped
 from hoistway.operators.columns import spread_array
 from hoistway.operators.encoding import (
+    Levels,
     category_count_lists,
     dense_counts,
     factorize,
     in_vocabulary_order,
+    levels_if_few,
     vocabulary,
 )
 from hoistway.operators.history import split_current_history
@@ -58,9 +60,9 @@ def history_of(cleaned: DataFrame) -> DataFrame:
     return usable.select(DEVICE, INSPECTION, *CATEGORIES, TARGET)
 
 
-def count_history(history: DataFrame) -> DataFrame:
+def count_history(history: DataFrame, levels: Levels | None = None) -> DataFrame:
     """One row per device: the `features` in its history, their `counts`, and the target."""
-    counted = category_count_lists(history, [DEVICE, TARGET], CATEGORIES)
+    counted = category_count_lists(history, DEVICE, CATEGORIES, [TARGET], levels)
     return counted.select(DEVICE, "features", "counts", TARGET)
 
 
@@ -100,9 +102,8 @@ def with_order_texts(history: DataFrame, cleaned_orders: DataFrame) -> DataFrame
         .groupBy(DEVICE)
         .agg(F.max("order")[ORDER_TEXT].alias(ORDER_TEXT))
     )
-    return attach_columns(
-        count_history(history), texts, DEVICE, DEVICE, [ORDER_TEXT], fill=NO_TEXT, hot={}
-    )
+    counted = count_history(history, levels_if_few(history, [*CATEGORIES, TARGET]))
+    return attach_columns(counted, texts, DEVICE, DEVICE, [ORDER_TEXT], fill=NO_TEXT, hot={})
 
 
 def build_device_features(cleaned_inspections: DataFrame, cleaned_orders: DataFrame) -> DataFrame:

@@ -167,6 +167,33 @@ def test_a_stored_vocabulary_ignores_new_levels(table):
     assert_rows(counts, [(1, 2, [0, 2, 1]), (2, 1, [0, 0, 0])])
 
 
+@pytest.mark.parametrize("max_columns", [-1, 100])
+@pytest.mark.parametrize("keys", [[0, 1, 2], [2], []])
+def test_count_lists_of_nulls_and_copies_with_few_and_many_levels(
+    table, monkeypatch, max_columns, keys
+):
+    monkeypatch.setattr(encoding, "MAX_COUNT_COLUMNS", max_columns)
+    rows = [(0, "x", "é", "p"), (0, "x", "é", "p"), (0, "x", "Z", None), (1, "", "", "T_p")]
+    rows = [row for row in [*rows, (2, "y", None, None)] if row[0] in keys]
+    expected = [
+        (0, "x", 3, ["T_Z", "T_é", "O_p"], [1, 2, 2]),
+        (1, "", 1, ["T_", "O_T_p"], [1, 1]),
+        (2, "y", 1, [], []),
+    ]
+    for left_out in ([], [(None, "y", "z", "q"), (3, None, "z", "q")]):
+        df = table("k int, c string, t string, o string", *rows, *left_out)
+        levels = encoding.levels_if_few(df, ["t", "o", "c"])
+        counted = encoding.category_count_lists(df, "k", ["t", "o"], ["c"], levels)
+        assert_rows(counted, [expected[key] for key in keys])
+
+
+def test_levels_that_are_no_valid_text_keep_their_own_counts(table):
+    # Broken UTF-8, made up for the test.
+    df = table("k int, t binary", (1, b"\xfe"), (1, b"\xff"), (1, b"\xff"))
+    levels = encoding.levels_if_few(df, ["t"])
+    assert encoding.category_count_lists(df, "k", ["t"], levels=levels).first().counts == [1, 2]
+
+
 def test_codes_follow_first_appearance(table):
     df = table("n int, v string", (0, "b"), (1, "a"), (2, "b"), (3, None))
     coded = encoding.factorize(df, "v", ["n"])

@@ -8,6 +8,8 @@ import pytest
 
 from hoistway.catalog import REPORTS
 from hoistway.plans import embeddings, features
+from hoistway.schemas import DEVICE
+from hoistway.session import session_settings
 from hoistway.storage import checkpoint
 from tests.support import physical_plan
 
@@ -62,3 +64,17 @@ def test_the_history_is_built_and_the_texts_are_embedded_once(spark, awkward_dir
 def test_batches_are_scored_without_shuffling_their_vectors(plan_of):
     after_embedding, _ = plan_of("batch_triplet_loss").split("ArrowEvalPython [pool(")
     assert "Exchange" not in after_embedding
+
+
+def test_history_counts_are_shuffled_once_and_meet_the_texts_there(spark, sample_dir, monkeypatch):
+    plans = []
+
+    def record(df):
+        plans.append(physical_plan(df))
+        return checkpoint(df)
+
+    monkeypatch.setattr(features, "checkpoint", record)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        features.read_device_features(spark, *features.feature_sources(spark, sample_dir))
+    # One for the counts and one for the texts.
+    assert plans[-1].count(f"Exchange hashpartitioning({DEVICE}") == 2
