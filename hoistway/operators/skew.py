device_embeddings: deal raw rows by key only if most cores would idle

Symptom: Finding each device's latest inspection took 104 of the 204 MB that the job shuffled.
Evidence: Inspections in five partitions on six cores were repartitioned by device, and Spark repeated that for each of three readers (10, 47 and 46 MB), ahead of any partial aggregation.
Fix: on_all_cores deals a table by key only if it has fewer partitions than half the cores. Calls without keys are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1114 -> 1062 s, shuffle 2.81 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5084 -> 4843 s, shuffle 17.22 -> 10.95 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 4.07 GB, longest task 73 -> 51 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1117 -> 1082 s, shuffle 2.59 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -40,10 +40,11 @@ def on_all_cores(stored: DataFrame, *keys: str) -> DataFrame:
 
     Spark sizes partitions by bytes, which leaves cores idle when rows are small but slow. A large
     table has enough partitions already and is not shuffled. If the rows are grouped by `keys`
-    next, dealing them by those saves the second shuffle.
+    next, dealing them by those saves the second shuffle. But it moves every row where the grouping
+    would move partial results, so it is done only if most cores would otherwise be idle.
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    if stored.rdd.getNumPartitions() >= cores:
+    if stored.rdd.getNumPartitions() >= (cores / 2 if keys else cores):
         return stored
     return stored.repartition(cores, *columns(keys))
 

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from hoistway.catalog import REPORTS
+from hoistway.operators.skew import on_all_cores
 from hoistway.plans import embeddings, features
 from hoistway.schemas import DEVICE
 from hoistway.session import session_settings
@@ -78,3 +79,14 @@ def test_history_counts_are_shuffled_once_and_meet_the_texts_there(spark, sample
         features.read_device_features(spark, *features.feature_sources(spark, sample_dir))
     # One for the counts and one for the texts.
     assert plans[-1].count(f"Exchange hashpartitioning({DEVICE}") == 2
+
+
+@pytest.mark.parametrize(
+    ("before", "keys", "after"), [(3, ["id"], 8), (4, ["id"], 4), (7, ["id"], 7), (7, [], 8)]
+)
+def test_rows_are_dealt_by_key_only_if_most_cores_would_idle(
+    spark, monkeypatch, before, keys, after
+):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    dealt = on_all_cores(spark.range(100, numPartitions=before), *keys)
+    assert dealt.rdd.getNumPartitions() == after
