rebuild_training_table: summarize the stored inspections in one pass

Symptom: A rebuild read 26.3 million rows in 17 scans, for 4.5 million rows of input.
Evidence: The stored inspections were scanned six times. Four of those only learned about them: the vocabulary, the hot devices, each device's latest inspection, and the stage's figures.
Fix: Read the stage back once into a checkpointed row per device, noting its types and outcomes on the way, and serve all four from that. Every stage is still described from its stored output.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1332 -> 1086 s, shuffle 3.07 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.97 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5693 -> 4551 s, shuffle 18.77 -> 12.21 GB, spill 0.18 -> 0.18 GB, read 18.95 -> 17.72 GB, longest task 85 -> 85 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1234 -> 1103 s, shuffle 2.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.93 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -11,6 +11,7 @@ from hoistway.functions.names import column, columns
 from hoistway.operators.aggregates import grouped, nulls_last
 from hoistway.operators.filters import filter_missing
 from hoistway.operators.joins import lookup
+from hoistway.operators.skew import hot_keys
 
 
 def split_current_history(
@@ -20,6 +21,7 @@ def split_current_history(
     event: str,
     current: str = "latest",
     carry: Sequence[str] = (),
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Add `is_current` to the rows that have a key: true for each entity's held-out event.
 
@@ -29,8 +31,28 @@ def split_current_history(
     the value of the winning row. `order_by` must include `event` and `carry`.
 
     The winner comes from an aggregate and is joined back; a window would sort a hot entity in
-    one task.
+    one task. `stored` may hold the `current_events` of the same arguments, so that `df` is read
+    once instead of three times.
     """
+    events = current_events(df, key, order_by, event, current, carry) if stored is None else stored
+    winners = filter_missing(events, key, missing=False)
+    hot = None if stored is None else hot_keys(winners, key, "n_rows")
+    return (
+        lookup(filter_missing(df, key, missing=False), winners.drop("n_rows"), key, "inner", hot)
+        .withColumn("is_current", column(event).eqNullSafe(F.col("_current_event")))
+        .drop("_current_event")
+    )
+
+
+def current_events(
+    df: DataFrame,
+    key: str,
+    order_by: Sequence[str],
+    event: str,
+    current: str = "latest",
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Per key, null included: its `n_rows`, and what `split_current_history` holds out."""
     if not {event, *carry} <= set(order_by):
         raise ValueError("order_by must include the event id and the carried columns")
     row = F.struct(*columns(order_by))
@@ -40,12 +62,8 @@ def split_current_history(
         winner = F.min_by(row, nulls_last(order_by))
     else:
         raise ValueError(f"current must be 'latest' or 'earliest', not {current!r}")
-    winners = grouped(df, key).agg(
+    return grouped(df, [], also=[key]).agg(
+        F.count("*").alias("n_rows"),
         winner[event].alias("_current_event"),
         *[winner[name].alias(f"current_{name}") for name in carry],
     )
-    return (
-        lookup(filter_missing(df, key, missing=False), winners, key, "inner")
-        .withColumn("is_current", column(event).eqNullSafe(F.col("_current_event")))
-        .drop("_current_event")
-    )

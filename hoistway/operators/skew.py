@@ -55,25 +55,30 @@ def full_waves(spark: SparkSession, n_tasks: float) -> int:
     return cores * max(1, math.ceil(n_tasks / cores))
 
 
-def hot_keys(df: DataFrame, key: str) -> HotKeys:
+def hot_keys(df: DataFrame, key: str, size: str | None = None) -> HotKeys:
     """Keys with too many rows for one task, null included, and the slices that each needs.
 
     A key is hot if it has more than `rows_per_slice` rows and more than half of what a shuffle
     partition gets on average. Sizes are estimated from a thin sample of the key column. They only
-    steer the partitioning: a join returns the same rows whatever the estimate.
+    steer the partitioning: a join returns the same rows whatever the estimate. If the rows are
+    counted already, pass the table of counts and name its `size` column.
     """
     spark = df.sparkSession
-    probes = min(_PROBES_PER_SLICE, rows_per_slice(spark))
-    heaviest = (
-        df.select(column(key).alias("key"))
-        .sample(fraction=probes / rows_per_slice(spark), seed=0)
-        .rollup("key")
-        .agg(F.count("*").alias("seen"), F.grouping("key").alias("is_total"))
-        .where(F.col("seen") > probes)
-        .orderBy(F.desc("seen"))
-        .limit(_MAX_HOT_KEYS)
-        .collect()
-    )
+    if size:
+        probes = rows_per_slice(spark)
+        each = df.select(column(key), column(size), F.lit(False))
+        whole = df.agg(F.lit(None), F.sum(column(size)), F.lit(True))
+        sizes = each.union(whole).toDF("key", "seen", "is_total")
+    else:
+        probes = min(_PROBES_PER_SLICE, rows_per_slice(spark))
+        sizes = (
+            df.select(column(key).alias("key"))
+            .sample(fraction=probes / rows_per_slice(spark), seed=0)
+            .rollup("key")
+            .agg(F.count("*").alias("seen"), F.grouping("key").alias("is_total"))
+        )
+    heavy = sizes.where(F.col("seen") > probes)
+    heaviest = heavy.orderBy(F.desc("seen")).limit(_MAX_HOT_KEYS).collect()
     total = sum(row.seen for row in heaviest if row.is_total)
     per_slice = max(probes, total / 2 / int(spark.conf.get("spark.sql.shuffle.partitions")))
     return {

@@ -7,12 +7,15 @@ orders, supply inputs: anything from the latest one would give the answer away.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import zip_longest
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hoistway.functions.values import category_ordinal
 from hoistway.operators.aggregates import grouped
+from hoistway.operators.bounds import small_table
 from hoistway.operators.columns import spread_array
 from hoistway.operators.encoding import (
     Levels,
@@ -23,7 +26,7 @@ from hoistway.operators.encoding import (
     levels_if_few,
     vocabulary,
 )
-from hoistway.operators.history import split_current_history
+from hoistway.operators.history import current_events, split_current_history
 from hoistway.operators.joins import attach_columns, lookup
 from hoistway.operators.skew import on_all_cores
 from hoistway.plans.inspections import (
@@ -45,18 +48,39 @@ from hoistway.storage import checkpoint, child, require_apart, run_folder
 TARGET = "current_outcome"
 
 _COLUMNS = [DEVICE, "features", "counts", TARGET, "label", ORDER_TEXT]
+_LATEST = {"order_by": [TIME, INSPECTION, OUTCOME], "event": INSPECTION, "carry": [OUTCOME]}
 
 
-def with_current_outcome(cleaned: DataFrame) -> DataFrame:
+class Summary(NamedTuple):
+    """Each device's `n_rows` and latest inspection, and a small table of all types and outcomes."""
+
+    devices: DataFrame
+    categories: DataFrame
+
+
+def summarize(cleaned: DataFrame) -> Summary:
+    """Learn in one pass what later steps would each read the cleaned inspections for."""
+    seen = Observation()
+    observed = cleaned.observe(seen, *[F.collect_set(name).alias(name) for name in CATEGORIES])
+    devices = checkpoint(current_events(observed, DEVICE, **_LATEST))
+    # Spark drops an empty stage from the plan, and its observation with it.
+    values = [seen.get[name] for name in CATEGORIES] if devices.take(1) else []
+    schema = ", ".join(f"{name} string" for name in CATEGORIES)
+    categories = small_table(cleaned.sparkSession, zip_longest(*values), schema)
+    return Summary(devices, categories.coalesce(1))
+
+
+def with_current_outcome(cleaned: DataFrame, summary: Summary | None = None) -> DataFrame:
     """Each device's inspections, with `is_current` on its latest and that one's outcome on all."""
-    return split_current_history(
-        cleaned, DEVICE, [TIME, INSPECTION, OUTCOME], INSPECTION, carry=[OUTCOME]
-    ).withColumnRenamed(f"current_{OUTCOME}", TARGET)
+    stored = summary.devices if summary else None
+    marked = split_current_history(cleaned, DEVICE, **_LATEST, stored=stored)
+    return marked.withColumnRenamed(f"current_{OUTCOME}", TARGET)
 
 
-def history_of(cleaned: DataFrame) -> DataFrame:
+def history_of(cleaned: DataFrame, summary: Summary | None = None) -> DataFrame:
     """Each device's inspections before its latest, with that one's outcome if it is known."""
-    usable = with_current_outcome(cleaned).where(~F.col("is_current") & F.col(TARGET).isNotNull())
+    marked = with_current_outcome(cleaned, summary)
+    usable = marked.where(~F.col("is_current") & F.col(TARGET).isNotNull())
     return usable.select(DEVICE, INSPECTION, *CATEGORIES, TARGET)
 
 
@@ -88,7 +112,9 @@ def learn_vocabulary(devices: DataFrame, kept_outcomes: list[str]) -> Vocabulary
     return Vocabulary(kept_outcomes, *_names_and_labels(devices))
 
 
-def with_order_texts(history: DataFrame, cleaned_orders: DataFrame) -> DataFrame:
+def with_order_texts(
+    history: DataFrame, cleaned_orders: DataFrame, summary: Summary | None = None
+) -> DataFrame:
     """`count_history` of a stored history, with the text of the latest order in it.
 
     Orders are reduced to one per inspection number before they meet the history, since a number
@@ -102,13 +128,17 @@ def with_order_texts(history: DataFrame, cleaned_orders: DataFrame) -> DataFrame
         .groupBy(DEVICE)
         .agg(F.max("order")[ORDER_TEXT].alias(ORDER_TEXT))
     )
-    counted = count_history(history, levels_if_few(history, [*CATEGORIES, TARGET]))
+    values = summary.categories.withColumn(TARGET, F.col(OUTCOME)) if summary else history
+    counted = count_history(history, levels_if_few(values, [*CATEGORIES, TARGET]))
     return attach_columns(counted, texts, DEVICE, DEVICE, [ORDER_TEXT], fill=NO_TEXT, hot={})
 
 
-def build_device_features(cleaned_inspections: DataFrame, cleaned_orders: DataFrame) -> DataFrame:
+def build_device_features(
+    cleaned_inspections: DataFrame, cleaned_orders: DataFrame, summary: Summary | None = None
+) -> DataFrame:
     """`with_order_texts` and a label, from cleaned records."""
-    return with_labels(_stored_devices(cleaned_inspections, cleaned_orders)).select(*_COLUMNS)
+    devices = _stored_devices(cleaned_inspections, cleaned_orders, summary)
+    return with_labels(devices).select(*_COLUMNS)
 
 
 def read_device_features(
@@ -189,8 +219,11 @@ def device_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_history_features(spark, source, run_folder(spark, "history-features"))
 
 
-def _stored_devices(cleaned_inspections: DataFrame, cleaned_orders: DataFrame) -> DataFrame:
-    return checkpoint(with_order_texts(checkpoint(history_of(cleaned_inspections)), cleaned_orders))
+def _stored_devices(
+    cleaned_inspections: DataFrame, cleaned_orders: DataFrame, summary: Summary | None = None
+) -> DataFrame:
+    history = checkpoint(history_of(cleaned_inspections, summary))
+    return checkpoint(with_order_texts(history, cleaned_orders, summary))
 
 
 def _names_and_labels(devices: DataFrame) -> tuple[list[str], list[str]]:

@@ -10,6 +10,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoistway.operators.encoding import vocabulary
 from hoistway.operators.profiling import stack
 from hoistway.plans.embeddings import (
     EMBEDDED_COLUMNS,
@@ -17,8 +18,8 @@ from hoistway.plans.embeddings import (
     load_encoder,
     with_embeddings,
 )
-from hoistway.plans.features import build_device_features
-from hoistway.plans.inspections import build_clean_inspections, build_indicators
+from hoistway.plans.features import build_device_features, summarize
+from hoistway.plans.inspections import CATEGORIES, build_clean_inspections, build_indicators
 from hoistway.plans.options import Cleaning
 from hoistway.plans.orders import build_clean_orders
 from hoistway.schemas import DEVICE, ORDER_TEXT
@@ -59,18 +60,26 @@ def run_rebuild(
         [inspections],
         lambda: build_clean_inspections(raw_inspections, options=options),
     )
-    stage("inspection_indicators", [inspections], lambda: build_indicators(cleaned)[0])
+    summary = summarize(cleaned)
+    stage(
+        "inspection_indicators",
+        [inspections],
+        lambda: build_indicators(cleaned, vocabulary(summary.categories, CATEGORIES))[0],
+    )
     devices = stage(
         "device_features",
         [inspections, orders],
-        lambda: build_device_features(cleaned, cleaned_orders),
+        lambda: build_device_features(cleaned, cleaned_orders, summary),
     )
     stage(
         "device_embeddings",
         [inspections, orders, tokens],
         lambda: with_embeddings(devices, encoder).select(*EMBEDDED_COLUMNS),
     )
-    return stack(_describe(df, name, no) for no, (name, df) in enumerate(stored.items(), start=1))
+    sizes = {name: _sizes_by_device(table) for name, table in stored.items()}
+    # The summary has already read this stage back and counted it.
+    sizes["clean_inspections"] = summary.devices.withColumn("text_chars", F.lit(0))
+    return stack(_describe(df, name, no) for no, (name, df) in enumerate(sizes.items(), start=1))
 
 
 def rebuild_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,12 +100,16 @@ def _store_once(
     return table
 
 
-def _describe(table: DataFrame, name: str, number: int) -> DataFrame:
+def _sizes_by_device(table: DataFrame) -> DataFrame:
     chars = F.length(ORDER_TEXT) if ORDER_TEXT in table.columns else F.lit(0)
-    return table.agg(
+    return table.groupBy(DEVICE).agg(F.count("*").alias("n_rows"), F.sum(chars).alias("text_chars"))
+
+
+def _describe(sizes: DataFrame, name: str, number: int) -> DataFrame:
+    return sizes.agg(
         F.lit(name).alias("stage"),
         F.lit(number).alias("stage_no"),
-        F.count("*").alias("n_rows"),
-        F.count_distinct(DEVICE).alias("n_devices"),
-        F.coalesce(F.sum(chars), F.lit(0)).alias("text_chars"),
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+        F.count(DEVICE).alias("n_devices"),
+        F.coalesce(F.sum("text_chars"), F.lit(0)).alias("text_chars"),
     )

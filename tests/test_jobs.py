@@ -311,6 +311,21 @@ def test_a_rebuild_redoes_the_stages_whose_input_changed(spark, tmp_path):
     assert sorted((output / "clean_inspections").iterdir()) == kept
 
 
+@pytest.mark.parametrize("with_devices", [False, True])
+def test_a_rebuild_keeps_copies_and_rows_without_a_device(spark, tmp_path, with_devices):
+    rows = [(1, None, None, "Stray", None)] * 2
+    if with_devices:
+        rows += [(2, 7, None, None, None)] * 2 + [(3, 7, "2015-01-01", "Latest", "Passed")]
+    data_dir, output = write_tables(tmp_path / "data", inspections=rows), tmp_path / "out"
+    summary = rebuild.run_rebuild(spark, data_dir, str(output)).collect()
+    assert ("clean_inspections", 2, len(rows), int(with_devices), 0) in summary
+    for name, sql in (
+        ("inspection_indicators", INSPECTION_INDICATORS_SQL),
+        ("device_features", DEVICE_FEATURES_SQL),
+    ):
+        assert_rows(spark.read.parquet(str(output / name)), sql_rows(data_dir, sql))
+
+
 def test_a_rebuild_checks_all_inputs_before_it_writes(spark, tmp_path, capsys):
     data_dir = write_tables(tmp_path / "data")
     write_parquet(tmp_path / "data" / "encoder_tokens.parquet" / "part-0.parquet", "stop_words", [])

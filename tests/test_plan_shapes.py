@@ -7,8 +7,8 @@ import re
 import pytest
 
 from hoistway.catalog import REPORTS
-from hoistway.operators.skew import on_all_cores
-from hoistway.plans import embeddings, features
+from hoistway.operators.skew import hot_keys, on_all_cores
+from hoistway.plans import embeddings, features, rebuild
 from hoistway.schemas import DEVICE
 from hoistway.session import session_settings
 from hoistway.storage import checkpoint
@@ -90,3 +90,30 @@ def test_rows_are_dealt_by_key_only_if_most_cores_would_idle(
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
     dealt = on_all_cores(spark.range(100, numPartitions=before), *keys)
     assert dealt.rdd.getNumPartitions() == after
+
+
+def test_a_rebuild_scans_the_stored_inspections_three_times(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    plans = []
+
+    def recording(action):
+        def record(df, *arguments):
+            plans.append(physical_plan(df))
+            return action(df, *arguments)
+
+        return record
+
+    frame = type(spark.range(0))
+    for owner, name in ((frame, "collect"), (frame, "checkpoint"), (rebuild, "write_table")):
+        monkeypatch.setattr(owner, name, recording(getattr(owner, name)))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        rebuild.run_rebuild(spark, awkward_dir, str(tmp_path)).collect()
+    # For the summary, the indicators and the history.
+    assert len(re.findall(r"FileScan .*/clean_inspections\]", "\n".join(plans))) == 3
+
+
+def test_counted_keys_are_sliced_like_sampled_ones(table, large_table_paths):
+    rows = table("k bigint", *[1] * 200, *[None] * 40, *[2] * 9, *range(3, 50))
+    assert hot_keys(rows.groupBy("k").count(), "k", "count") == hot_keys(rows, "k")
+    assert set(hot_keys(rows, "k")) == {1, None}
